@@ -1,0 +1,124 @@
+"""Graph algorithms as repeated joins over links from `src` to `dst`.
+
+Where a function takes `network` columns, each of their values is a graph of its own, and all
+graphs advance together. Every pass is checkpointed in the shared folder.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skylag.operators.joins import broadcast_if_small
+from skylag.workspace import materialize
+
+STEPS_PER_PASS = 12
+FLOAT_NOISE = 1e-13
+LEAP_BELOW_PATHS_PER_NODE = 4
+
+
+def _nodes(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+    return links.select(*network, F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The `score` of every `node`, summing to 1, for links with a `weight`.
+
+    A node without links out shares its score among all nodes. That only rescales the solution, so
+    such scores are left to drain and the result is normalised once. Passes end when none moves a
+    score by more than `tolerance` of its value. Parts of the graph that nothing leaves settle at
+    exactly the damping rate; every second pass extrapolates that error away (Haveliwala et al.,
+    "Computing PageRank using Power Extrapolation", 2003).
+    """
+    links = materialize(links)
+    nodes = _nodes(links)
+    weight_out = links.groupBy("src").agg(F.sum("weight").alias("weight_out"))
+    shares = links.join(weight_out, "src").select("src", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
+    # A loop without a share keeps each node, and its score at the start of the pass, in the result.
+    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    moves = broadcast_if_small(shares.unionByName(loops, allowMissingColumns=True).withColumnRenamed("src", "node"))
+
+    received = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0))
+    next_score = (1 - damping + damping * received).alias("score")
+    own_start = F.max(F.when(F.isnull("share"), F.col("start"))).alias("start")
+    decay = damping**STEPS_PER_PASS
+
+    scores = nodes.withColumn("score", F.lit(1.0))
+    for passes in count(1):
+        scores = scores.withColumn("start", F.col("score"))
+        for _ in range(STEPS_PER_PASS):
+            scores = scores.join(moves, "node").groupBy("dst").agg(next_score, own_start).toDF("node", "score", "start")
+        scores = materialize(scores)
+        if scores.where(F.abs(F.col("score") - F.col("start")) > tolerance * F.col("score")).isEmpty():
+            return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
+        if passes % 2 == 0:
+            scores = scores.withColumn("score", (F.col("score") - decay * F.col("start")) / (1 - decay))
+
+
+def least_cost_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+    """The least total `cost` from `src` to every other `dst` that it reaches, over any number of links.
+
+    Costs must not be negative. Each pass extends only the paths that the last one improved. While
+    those are many they grow by one link; when they are few they leap by any path known so far, so
+    a long chain takes a logarithmic number of passes.
+    """
+    pair = [*network, "src", "dst"]
+    links = broadcast_if_small(links.where(F.col("src") != F.col("dst")).select(*pair, "cost"))
+    leap_below = LEAP_BELOW_PATHS_PER_NODE * _nodes(links, network).count()
+    known = improved = links
+    while improvements := improved.count():
+        onward = (known if improvements < leap_below else links).toDF(*network, "via", "dst", "onward_cost")
+        longer = (
+            improved.withColumnRenamed("dst", "via")
+            .join(onward, [*network, "via"])
+            .where(F.col("src") != F.col("dst"))
+            .select(*pair, (F.col("cost") + F.col("onward_cost")).alias("cost"))
+        )
+        best = materialize(
+            known.withColumn("old_cost", F.col("cost"))
+            .unionByName(longer, allowMissingColumns=True)
+            .groupBy(*pair)
+            .agg(F.min("cost").alias("cost"), F.min("old_cost").alias("old_cost"))
+        )
+        is_better = F.isnull("old_cost") | (F.col("cost") < F.col("old_cost") * (1 - FLOAT_NOISE))
+        known, improved = best.drop("old_cost"), best.where(is_better).drop("old_cost")
+    return known
+
+
+def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+    """Every `node` with its `component`, named by the least node in it. Direction is ignored.
+
+    Links are rewired towards lesser nodes until each component is a star. That never adds links
+    and takes few passes even on long chains (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014).
+    """
+    node = [*network, "node"]
+    links = materialize(
+        links.select(*network, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    )
+
+    def rewire_greater_neighbours(downward: DataFrame) -> DataFrame:
+        least = downward.groupBy(*node).agg(F.min("lesser")).toDF(*network, "lesser", "least")
+        return downward.join(least, [*network, "lesser"], "left").select(
+            *node, F.coalesce("least", "lesser").alias("lesser"), F.isnotnull("least").alias("moved")
+        )
+
+    def rewire_lesser_neighbours(downward: DataFrame) -> DataFrame:
+        moves = F.col("lesser") != F.col("least")
+        return downward.join(downward.groupBy(*node).agg(F.min("lesser").alias("least")), node).select(
+            *network,
+            F.when(moves, F.col("lesser")).otherwise(F.col("node")).alias("node"),
+            F.col("least").alias("lesser"),
+            (moves | F.col("moved")).alias("moved"),
+        )
+
+    downward = links.where(F.col("src") != F.col("dst")).toDF(*node, "lesser")
+    while True:
+        rewired = rewire_lesser_neighbours(rewire_greater_neighbours(downward))
+        downward = materialize(rewired.groupBy(*node, "lesser").agg(F.max("moved").alias("moved")))
+        if downward.where("moved").isEmpty():
+            labelled = _nodes(links, network).join(downward, node, "left")
+            return labelled.select(*node, F.coalesce("lesser", "node").alias("component"))
