@@ -1,0 +1,286 @@
+"""Flight punctuality analytics on Apache Spark."""
+
+from __future__ import annotations
+
+import inspect
+import time
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skylag.catalog import QUERIES
+from skylag.plans import counters, ingest, legs, serving, snapshots
+from skylag.plans.rankings import OVERALL_QUESTIONS
+from skylag.session import build_session
+from skylag.sinks.store import Store
+from skylag.sources.landing import LandingFolders
+from skylag.sources.text_files import read_text_files
+from skylag.streaming import archives, monitors, rankings, trips
+from skylag.streaming.counters import start_all_counters, start_counters
+from skylag.streaming.runner import FEED_REJECTS, StreamJob, Subscription
+
+OVERALL = {question.name: question for question in OVERALL_QUESTIONS}
+COUNTERS = {question.name: question for question in counters.COUNTER_QUESTIONS}
+SNAPSHOTS = {snapshot.question.name: snapshot for snapshot in snapshots.SNAPSHOT_FORMATS}
+
+PLAIN_STREAMS = {
+    "all-counters": start_all_counters,
+    "leaderboard": rankings.start_daily_leaderboard,
+    "busiest-routes": rankings.start_busiest_routes,
+    "best-legs": trips.start_best_legs,
+    "daily-delays": monitors.start_daily_delays,
+    "carrier-windows": monitors.start_carrier_windows,
+    "episodes": monitors.start_delay_episodes,
+    "feed-lag": monitors.start_feed_lag,
+    "archive": archives.start_message_archive,
+    "latest-reports": archives.start_latest_reports,
+    "files": archives.start_file_loader,
+}
+TRIP_STREAMS = {"trip-candidates": trips.start_trip_candidates, "trip-itineraries": trips.start_trip_itineraries}
+LOADERS = {
+    "flights": ingest.load_files,
+    "quoted": ingest.load_quoted_files,
+    "months": ingest.reissue_months,
+    "counters": counters.rebuild_counters,
+}
+TABLES = {
+    table.name: table
+    for table in (
+        *(question.table for question in counters.COUNTER_QUESTIONS),
+        *(snapshot.table for snapshot in snapshots.SNAPSHOT_FORMATS),
+        FEED_REJECTS,
+        archives.LATEST_REPORTS,
+        archives.MESSAGE_ARCHIVE,
+        counters.COUNTED_FILES,
+        counters.COUNTER_REJECTS,
+        ingest.FILE_REJECTS,
+        ingest.FLIGHTS,
+        ingest.HISTORY,
+        ingest.LOADED_FILES,
+        ingest.QUOTED_FLIGHTS,
+        monitors.CARRIER_WINDOWS,
+        monitors.DAILY_DELAYS,
+        monitors.EPISODES,
+        monitors.FEED_HOURS,
+        rankings.CUTOVER_TOTALS,
+        rankings.LEADERBOARD,
+        rankings.LIFETIME_TOTALS,
+        rankings.ROUTE_SUMMARY,
+        snapshots.HANDLED_FOLDERS,
+        snapshots.IMPORTED_LEGS,
+        snapshots.LANDING_REJECTS,
+        trips.BEST_LEGS,
+        trips.CANDIDATES,
+        trips.ITINERARIES,
+    )
+}
+
+
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _store(args: Namespace) -> Store:
+    return Store(_session(), args.store)
+
+
+def _print(rows: DataFrame, args: Namespace) -> None:
+    rows.show(args.rows, truncate=False)
+
+
+def list_queries(args: Namespace) -> None:
+    """List the named queries."""
+    for name, query in sorted(QUERIES.items()):
+        print(f"{name}: {_summary(query)}")
+
+
+def run_query(args: Namespace) -> None:
+    """Run a named query over the tables of a data folder."""
+    result = QUERIES[args.name](_session(), args.data)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        _print(result, args)
+
+
+def run_stream(args: Namespace) -> None:
+    """Run a job on the flight feed until it is stopped."""
+    subscription = Subscription(args.source, args.checkpoint, args.interval, args.batch_size, args.until_caught_up)
+    job: StreamJob = args.start(subscription, _store(args), *args.job_arguments(args))
+    job.wait()
+
+
+def run_load(args: Namespace) -> None:
+    """Load a folder of monthly text files."""
+    LOADERS[args.target](read_text_files(_session(), args.files), _store(args))
+
+
+def run_merge(args: Namespace) -> None:
+    """Add the text files that a counter table has not counted yet."""
+    counters.merge_files(COUNTERS[args.question], read_text_files(_session(), args.files), _store(args))
+
+
+def run_import(args: Namespace) -> None:
+    """Import the CSV folders that wait in a landing area."""
+    landing, store = LandingFolders(_session(), args.landing), _store(args)
+    while True:
+        if args.kind in SNAPSHOTS:
+            snapshots.import_snapshot(SNAPSHOTS[args.kind], landing, store)
+        else:
+            snapshots.import_legs(landing, store)
+        if not args.every:
+            return
+        time.sleep(args.every)
+
+
+def run_export(args: Namespace) -> None:
+    """Publish the means of a counter table as the next snapshot folder."""
+    snapshot = SNAPSHOTS[args.question]
+    means = snapshot.question.means(_store(args).read(snapshot.question.table))
+    print(snapshots.publish_snapshot(snapshot, means, args.landing))
+
+
+def run_top(args: Namespace) -> None:
+    """Show the top ten of one airport or route."""
+    question, store = COUNTERS[args.question], _store(args)
+    if args.snapshot:
+        means = serving.one_group(question, store.read(SNAPSHOTS[args.question].table), args.codes)
+        _print(serving.rank_means(question, means, worst_first=args.snapshot == "worst").orderBy("rank"), args)
+    else:
+        _print(serving.look_up(question, store.read(question.table), *args.codes), args)
+
+
+def run_trip(args: Namespace) -> None:
+    """List the flights for one trip from X by way of Y to Z."""
+    request = legs.requests_from_arguments(_session(), [f"{args.x}:{args.y}:{args.z}"], args.date)
+    if args.imported:
+        options = legs.list_options(request, _store(args).read(snapshots.IMPORTED_LEGS))
+    else:
+        options = trips.answer_from_candidates(_store(args), request)
+    if refusal := legs.unanswered_requests(request, options).first():
+        raise SystemExit(f"nothing to offer: {refusal.status}")
+    _print(options.drop("request_id").orderBy("leg", "rank"), args)
+
+
+def show_table(args: Namespace) -> None:
+    """Show the first rows of a stored table, in key order."""
+    table = TABLES[args.table]
+    rows = _store(args).read(table)
+    _print(rows.orderBy(*table.key) if table.key else rows, args)
+
+
+def _ranking_arguments(args: Namespace) -> tuple:
+    return OVERALL[args.question], lambda ranking: _print(ranking, args)
+
+
+def _counter_arguments(args: Namespace) -> tuple:
+    return COUNTERS[args.question], _session().read.parquet(args.start_from) if args.start_from else None
+
+
+def _cutover_arguments(args: Namespace) -> tuple:
+    return read_text_files(_session(), args.files), args.cutover
+
+
+def _trip_arguments(args: Namespace) -> tuple:
+    if args.requests:
+        return (legs.parse_requests(_session().read.parquet(args.requests)),)
+    return (legs.requests_from_arguments(_session(), args.trips, args.date),)
+
+
+def _add_stream_jobs(stream: ArgumentParser) -> None:
+    jobs = stream.add_subparsers(required=True, metavar="JOB")
+
+    def job(name: str, start: Callable, arguments: Callable[[Namespace], tuple] = lambda args: ()) -> ArgumentParser:
+        parser = jobs.add_parser(name, help=_summary(start), description=inspect.getdoc(start))
+        parser.set_defaults(start=start, job_arguments=arguments)
+        parser.add_argument("--source", required=True, help="kafka://host:port/topic, or a folder")
+        parser.add_argument("--checkpoint", required=True, help="where the job keeps its progress")
+        parser.add_argument("--store", required=True, help="where the job keeps its tables")
+        parser.add_argument("--interval", default=Subscription.interval, help="time between batches")
+        parser.add_argument("--batch-size", type=int, help="most messages, or files, in one batch")
+        parser.add_argument("--until-caught-up", action="store_true", help="end when the backlog has been read")
+        return parser
+
+    job("ranking", rankings.start_live_ranking, _ranking_arguments).add_argument("question", choices=OVERALL)
+
+    parser = job("counters", start_counters, _counter_arguments)
+    parser.add_argument("question", choices=COUNTERS)
+    parser.add_argument("--start-from", help="Parquet table of earlier counters")
+
+    parser = job("cutover", rankings.start_after_backfill, _cutover_arguments)
+    parser.add_argument("--files", required=True, help="folder of monthly text files")
+    parser.add_argument("--cutover", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+
+    for name, start in TRIP_STREAMS.items():
+        parser = job(name, start, _trip_arguments)
+        parser.add_argument("trips", nargs="*", metavar="X:Y:Z")
+        parser.add_argument("--date", help="M/D/YYYY, the day of the first leg; itineraries need it")
+        parser.add_argument("--requests", help="Parquet table of trip requests, in place of trips and date")
+
+    for name, start in PLAIN_STREAMS.items():
+        job(name, start)
+
+
+def build_parser() -> ArgumentParser:
+    root = ArgumentParser(prog="skylag", description=__doc__)
+    root.add_argument("--rows", type=int, default=50, help="most rows to print")
+    commands = root.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable[[Namespace], None], needs_store: bool = True) -> ArgumentParser:
+        parser = commands.add_parser(name, help=_summary(run), description=_summary(run))
+        parser.set_defaults(run=run)
+        if needs_store:
+            parser.add_argument("--store", required=True, help="where the tables are kept")
+        return parser
+
+    command("list", list_queries, needs_store=False)
+
+    parser = command("query", run_query, needs_store=False)
+    parser.add_argument("name", choices=QUERIES, metavar="NAME")
+    parser.add_argument("--data", required=True, help="folder of input tables")
+    parser.add_argument("--out", help="write the whole result to this new Parquet folder")
+
+    _add_stream_jobs(command("stream", run_stream, needs_store=False))
+
+    parser = command("load", run_load)
+    targets = " ".join(f"{name}: {_summary(load)}" for name, load in LOADERS.items())
+    parser.add_argument("target", choices=LOADERS, help=targets)
+    parser.add_argument("--files", required=True, help="folder of monthly text files")
+
+    parser = command("merge", run_merge)
+    parser.add_argument("question", choices=COUNTERS)
+    parser.add_argument("--files", required=True, help="folder of monthly text files")
+
+    parser = command("import", run_import)
+    parser.add_argument("kind", choices=[*SNAPSHOTS, "legs"])
+    parser.add_argument("--landing", required=True, help="folder that holds the numbered folders")
+    parser.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new folders")
+
+    parser = command("export", run_export)
+    parser.add_argument("question", choices=SNAPSHOTS)
+    parser.add_argument("--landing", required=True, help="folder that holds the numbered folders")
+
+    parser = command("top", run_top)
+    parser.add_argument("question", choices=COUNTERS)
+    parser.add_argument("codes", nargs="+", metavar="AIRPORT", help="the origin, and for a route the dest")
+    parser.add_argument("--snapshot", choices=["best", "worst"], help="rank the imported means, not the counters")
+
+    parser = command("trip", run_trip)
+    for stop in legs.TRIP:
+        parser.add_argument(stop, metavar=stop.upper())
+    parser.add_argument("date", help="M/D/YYYY, the day of the first leg")
+    parser.add_argument("--imported", action="store_true", help="search the imported legs, not the streamed ones")
+
+    command("show", show_table).add_argument("table", choices=sorted(TABLES))
+    return root
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    args.run(args)

@@ -63,10 +63,11 @@ def within_reach(stored: DataFrame, batch: DataFrame, column: str, block: Column
     not widen the range of the rest. The ranges reach the Parquet scan, which skips all else. A batch
     that is spread over too many blocks is summarised as one range.
     """
-    ends = F.min(column).alias("low"), F.max(column).alias("high")
-    per_block = batch.groupBy(block).agg(*ends)
-    ranges = per_block.orderBy("low").take(MAX_PRUNING_RANGES + 1)
+    # The ends travel as text, because not every date survives the way through Python and back.
+    ends = F.min(column).cast("string").alias("low"), F.max(column).cast("string").alias("high")
+    ranges = batch.groupBy(block).agg(*ends).take(MAX_PRUNING_RANGES + 1)
     if len(ranges) > MAX_PRUNING_RANGES:
         ranges = batch.agg(*ends).take(1)
-    tests = [F.col(column).between(each.low, each.high) for each in ranges]
+    kind = batch.schema[column].dataType
+    tests = [F.col(column).between(F.lit(each.low).cast(kind), F.lit(each.high).cast(kind)) for each in ranges]
     return stored.where(reduce(operator.or_, tests, F.lit(False)))

@@ -13,16 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.delays import mean_delay
+from skylag.operators.filters import having
 from skylag.operators.ranking import TOP, top_k_per_group
-from skylag.plans.ingest import FILE_REJECTS
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table, add_up
-from skylag.sources.flight_lines import CODES, JOB_RULES, LineRule, parse_lines, reasons_by_job, rejected, usable
+from skylag.sources.flight_lines import CODES, JOB_RULES, LineRule, parse_lines, reasons_by_job, usable
 from skylag.sources.tables import read_table, read_tables
 from skylag.workspace import materialize
 
-MERGED_FILES = Table("merged_files", "question string, file_name string", key=("question", "file_name"))
-BACKFILL_REJECTS = Table("backfill_rejects", "job string, file_name string, line_no bigint, reason string, line string")
+COUNTED_FILES = Table("counted_files", "job string, file_name string", key=("job", "file_name"))
+COUNTER_REJECTS = Table("uncounted_lines", "job string, file_name string, line_no bigint, reason string, line string")
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,10 @@ class CounterQuestion:
         """What usable flights add to the counters."""
         return flights.select(*self.key, F.col(self.delay).alias(self.counter), F.lit(flights_per_row).alias("total"))
 
+    def means(self, counters: DataFrame) -> DataFrame:
+        """The `delayavg` of every key that has one."""
+        return having(counters.select(*self.key, mean_delay(self.counter, "total").alias("delayavg")), "delayavg")
+
     def ranking(self, counters: DataFrame, k: int = TOP) -> DataFrame:
         """The least delayed entries of every group. Counters without a mean come last."""
         means = counters.withColumn(self.mean, mean_delay(self.counter, "total"))
@@ -73,24 +77,32 @@ def seed_counters(question: CounterQuestion, counters: DataFrame, store: Store)
     store.seed(question.table, counters.fillna(0))
 
 
+def _counted_files(lines: DataFrame, *questions: CounterQuestion) -> DataFrame:
+    jobs = F.lit([question.name for question in questions])
+    return lines.select("file_name").distinct().withColumn("job", F.explode(jobs))
+
+
+def _uncounted_lines(lines: DataFrame, *questions: CounterQuestion) -> DataFrame:
+    return reasons_by_job(parse_lines(lines), {question.name: question.rule for question in questions})
+
+
 def rebuild_counters(lines: DataFrame, store: Store) -> None:
     """Replace all three counter tables by the counts of numbered file lines.
 
     The lines are summed once by everything that a rule or a key looks at. Each question then
     applies its own rule to those sums.
     """
-    parsed = parse_lines(lines)
-    sums = materialize(
-        parsed.groupBy(*CODES, "field_count").agg(
-            F.sum("arr_delay").alias("arr_delay"), F.sum("dep_delay").alias("dep_delay"), F.count("*").alias("lines")
-        )
-    )
+    delays = (F.sum(name).alias(name) for name in ("arr_delay", "dep_delay"))
+    sums = materialize(parse_lines(lines).groupBy(*CODES, "field_count").agg(*delays, F.count("*").alias("lines")))
     counters = [
         question.table.replace(question.increments(usable(question.rule.judge(sums)), F.col("lines")))
         for question in COUNTER_QUESTIONS
     ]
-    rejects = reasons_by_job(parsed, {question.name: question.rule for question in COUNTER_QUESTIONS})
-    store.commit(*counters, BACKFILL_REJECTS.replace(rejects))
+    store.commit(
+        *counters,
+        COUNTED_FILES.replace(_counted_files(lines, *COUNTER_QUESTIONS)),
+        COUNTER_REJECTS.replace(_uncounted_lines(lines, *COUNTER_QUESTIONS)),
+    )
 
 
 def merge_files(question: CounterQuestion, lines: DataFrame, store: Store) -> None:
@@ -98,13 +110,12 @@ def merge_files(question: CounterQuestion, lines: DataFrame, store: Store) -> No
 
     Counts and the record of their files are committed together, so no file is ever half counted.
     """
-    merged = store.read(MERGED_FILES).where(F.col("question") == question.name)
-    new_lines = lines.join(merged, "file_name", "left_anti")
-    judged = question.rule.parse(new_lines)
+    counted = store.read(COUNTED_FILES).where(F.col("job") == question.name)
+    new_lines = lines.join(counted, "file_name", "left_anti")
     store.commit(
-        question.table.add(question.increments(usable(judged))),
-        FILE_REJECTS.add(rejected(judged)),
-        MERGED_FILES.add(new_lines.select("file_name").distinct().withColumn("question", F.lit(question.name))),
+        question.table.add(question.increments(usable(question.rule.parse(new_lines)))),
+        COUNTED_FILES.add(_counted_files(new_lines, question)),
+        COUNTER_REJECTS.add(_uncounted_lines(new_lines, question)),
     )
 
 

@@ -116,6 +116,10 @@ def start_after_backfill(subscription: Subscription, store: Store, file_lines: D
     return start_on_flights(subscription, store, DATED_ROUTE_LINE, [*ROUTE, "flight_date"], handle)
 
 
+def cutover_totals(store: Store) -> DataFrame:
+    return store.read(CUTOVER_TOTALS).withColumn("total", F.col("from_files") + F.col("from_feed"))
+
+
 def start_daily_leaderboard(subscription: Subscription, store: Store, k: int = TOP) -> StreamJob:
     """Keep the busiest airports as they stood at the end of each UTC day of logging.
 
@@ -179,8 +183,7 @@ def stream_weekday_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_backfill_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the airport totals from the files and go on from the feed, without counting their overlap twice."""
     lines = read_table(spark, data_dir, "flight_files")
-    totals = run_over_feed(spark, data_dir, start_after_backfill, lines, DEFAULT_CUTOVER).read(CUTOVER_TOTALS)
-    return totals.withColumn("total", F.col("from_files") + F.col("from_feed"))
+    return cutover_totals(run_over_feed(spark, data_dir, start_after_backfill, lines, DEFAULT_CUTOVER))
 
 
 def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
