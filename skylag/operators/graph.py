@@ -1,19 +1,20 @@
 """Graph algorithms as repeated joins over links from `src` to `dst`.
 
 Where a function takes `network` columns, each of their values is a graph of its own, and all
-graphs advance together. Every pass is checkpointed in the shared folder.
+graphs advance together. Every pass is saved in the shared folder.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators.joins import broadcast_if_small
-from skylag.workspace import materialize
+from skylag.workspace import materialize, materialize_as_table
 
 STEPS_PER_PASS = 12
 FLOAT_NOISE = 1e-13
@@ -28,10 +29,11 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     """The `score` of every `node`, summing to 1, for links with a `weight`.
 
     A node without links out shares its score among all nodes. That only rescales the solution, so
-    such scores are left to drain and the result is normalised once. Passes end when none moves a
-    score by more than `tolerance` of its value. Parts of the graph that nothing leaves settle at
-    exactly the damping rate; every second pass extrapolates that error away (Haveliwala et al.,
-    "Computing PageRank using Power Extrapolation", 2003).
+    such scores are left to drain and the result is normalised once. Each pass takes a dozen power
+    steps and then jumps to the mix of them that is closest to settled, which saves two thirds of the
+    steps (Sidi, "Vector Extrapolation Methods with Applications to Solution of Large Systems of
+    Equations and to PageRank Computations", 2008). Passes end when one more step would move no score
+    by more than `tolerance` of its value.
     """
     links = materialize(links)
     nodes = _nodes(links)
@@ -41,21 +43,49 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
     moves = broadcast_if_small(shares.unionByName(loops, allowMissingColumns=True).withColumnRenamed("src", "node"))
 
-    received = F.coalesce(F.sum(F.col("share") * F.col("score")), F.lit(0.0))
-    next_score = (1 - damping + damping * received).alias("score")
-    own_start = F.max(F.when(F.isnull("share"), F.col("start"))).alias("start")
-    decay = damping**STEPS_PER_PASS
-
-    scores = nodes.withColumn("score", F.lit(1.0))
-    for passes in count(1):
-        scores = scores.withColumn("start", F.col("score"))
-        for _ in range(STEPS_PER_PASS):
-            scores = scores.join(moves, "node").groupBy("dst").agg(next_score, own_start).toDF("node", "score", "start")
-        scores = materialize(scores)
-        if scores.where(F.abs(F.col("score") - F.col("start")) > tolerance * F.col("score")).isEmpty():
+    steps = [F.col(f"step_{step}") for step in range(STEPS_PER_PASS + 1)]
+    changes = [after - before for before, after in zip(steps, steps[1:])]
+    scores, least_unrest = nodes.withColumn("score", F.lit(1.0)), math.inf
+    while True:
+        trail = materialize(_power_steps(scores, moves, damping))
+        weights, unrest = _calmest_mix(trail, changes)
+        if unrest < least_unrest / 2:
+            least_unrest = unrest
+        else:
+            # Jumps have stalled; plain steps always converge.
+            weights = np.eye(STEPS_PER_PASS)[-1]
+        score, change = (sum(term * float(weight) for term, weight in zip(terms, weights)) for terms in (steps[1:], changes))
+        scores = trail.select("node", score.alias("score"))
+        if trail.where(F.abs(change) > tolerance * score).isEmpty():
             return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
-        if passes % 2 == 0:
-            scores = scores.withColumn("score", (F.col("score") - decay * F.col("start")) / (1 - decay))
+
+
+def _power_steps(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """Each node's score now, as step_0, and after each step of one pass."""
+    trail = scores.toDF("node", "step_0")
+    for step in range(STEPS_PER_PASS):
+        carried = [F.expr(f"max({name}) FILTER (WHERE share IS NULL)") for name in trail.columns[1:]]
+        received = F.zeroifnull(F.sum(F.col("share") * F.col(f"step_{step}")))
+        after = trail.join(moves, "node").groupBy("dst").agg(*carried, 1 - damping + damping * received)
+        trail = after.toDF(*trail.columns, f"step_{step + 1}")
+    return trail
+
+
+def _calmest_mix(trail: DataFrame, changes: list[Column]) -> tuple[np.ndarray, float]:
+    """The weights, summing to 1, under which the changes cancel best, and the sum of squares that is left."""
+    sums = (
+        trail.select(F.array(*changes).alias("changes"))
+        .select("changes", F.posexplode("changes").alias("step", "change"))
+        .groupBy("step")
+        .agg(*(F.expr(f"sum(change * changes[{other}])") for other in range(len(changes))))
+    )
+    products = np.zeros((len(changes), len(changes)))
+    for step, *row in sums.collect():
+        products[step] = row
+    lengths = np.maximum(np.sqrt(products.diagonal()), FLOAT_NOISE)
+    cosines = products / np.outer(lengths, lengths) + FLOAT_NOISE * np.eye(len(changes))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum(), 1 / weights.sum()
 
 
 def least_cost_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +107,7 @@ def least_cost_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame
             .where(F.col("src") != F.col("dst"))
             .select(*pair, (F.col("cost") + F.col("onward_cost")).alias("cost"))
         )
-        best = materialize(
+        best = materialize_as_table(
             known.withColumn("old_cost", F.col("cost"))
             .unionByName(longer, allowMissingColumns=True)
             .groupBy(*pair)
@@ -118,7 +148,7 @@ def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataF
     downward = links.where(F.col("src") != F.col("dst")).toDF(*node, "lesser")
     while True:
         rewired = rewire_lesser_neighbours(rewire_greater_neighbours(downward))
-        downward = materialize(rewired.groupBy(*node, "lesser").agg(F.max("moved").alias("moved")))
+        downward = materialize_as_table(rewired.groupBy(*node, "lesser").agg(F.max("moved").alias("moved")))
         if downward.where("moved").isEmpty():
             labelled = _nodes(links, network).join(downward, node, "left")
             return labelled.select(*node, F.coalesce("lesser", "node").alias("component"))

@@ -37,17 +37,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     than once.
     """
 
-    def bands(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
+    def crowded(rows: DataFrame, band: str) -> DataFrame:
+        bands = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{band}s"))
+        return bands.where(F.col(f"{band}s") > 1)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grid, list(keys)).select(
+        own_bands, other_bands = (F.coalesce(f"{band}s", F.lit(1)) for band in (own, other))
+        return rows.join(grid, list(keys), "left").select(
             *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            F.pmod(F.xxhash64(*rows.columns), own_bands).alias(own),
+            F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(other),
         )
 
-    grid = bands(left, "_left_band").join(bands(right, "_right_band"), list(keys))
+    grid = crowded(left, "_left_band").join(crowded(right, "_right_band"), list(keys), "full")
+    if grid.isEmpty():
+        return left.join(right, list(keys))
+    grid = broadcast_if_small(grid)
     tile = [*keys, "_left_band", "_right_band"]
     # A fixed number of tasks, or Spark would pack many tiles into one for the smallness of their input.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import hour_of_day
 from skylag.functions.delays import LATE_FROM_MINUTES, flights_and_minutes, mean_delay, minutes_late
+from skylag.operators.effects import EFFECTS_SCHEMA, apply_effects, fit_effects
 from skylag.operators.filters import having
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
 from skylag.sources.flight_lines import CODES
 from skylag.sources.tables import read_table
-from skylag.workspace import materialize, scratch_path
+from skylag.workspace import materialize
 
 DEFAULT_CUTOFF = date(2023, 7, 1)
 
-TRAITS = (*CODES, "hour", "weekday")
-HASHED_FEATURES = 2**16
-CHANCE_MARGIN = 1e-6
+CHANCE_MARGIN = 1e-4
 ROC_STEPS = 10_000
 
-# The groups whose effects add up to a forecast, from the widest to the narrowest.
-EFFECT_LEVELS = (("carrier",), ("origin",), ("dest",), CODES)
+# The groups whose effects add up to a prediction, in the order in which they are fitted.
+LATE_LEVELS = (("hour",), ("carrier",), ("origin",), ("dest",), ("weekday",))
+DELAY_LEVELS = (("carrier",), ("origin",), ("dest",), CODES)
 
+LATE_MODEL = Table("late_model", EFFECTS_SCHEMA, key=("level", "member"))
 LATE_CHANCES = Table("late_chances", "record_id bigint, late_chance double, was_late boolean")
 LATE_MODEL_QUALITY = Table("late_model_quality", "flights bigint, late_share double, log_loss double, auc double")
 FORECASTS = Table(
@@ -54,38 +51,33 @@ def _with_traits(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"hour": hour_of_day(F.col("dep_time")), "weekday": F.dayofweek("flight_date")})
 
 
-def train_late_model(flights: DataFrame, model_path: str, effect_deviation: float = 0.15) -> None:
-    """Fit a logistic regression of late arrival on carrier, airports, hour and weekday, and save it.
+def _chance() -> Column:
+    """The chance whose log odds are `score`, kept off certainty."""
+    return F.least(F.greatest(1 / (1 + F.exp(-F.col("score"))), F.lit(CHANCE_MARGIN)), F.lit(1 - CHANCE_MARGIN))
 
-    Flights that are alike are counted into one weighted row first, so the solver's passes do not
-    grow with the history. `effect_deviation` is how far one trait is expected to move the log odds;
-    it keeps rare codes near the average. `model_path` must not exist yet.
+
+def train_late_model(flights: DataFrame) -> DataFrame:
+    """The effects of hour, carrier, airports and weekday on the log odds of arriving late.
+
+    Flights that are alike are counted into one row first, so the history is read only once.
     """
-    counts = (
-        _with_traits(having(flights, "arr_delay")).groupBy(*TRAITS, _was_late().cast("double").alias("label")).count()
+    traits = [trait for level in LATE_LEVELS for trait in level]
+    cells = materialize(
+        _with_traits(having(flights, "arr_delay"))
+        .groupBy(*traits)
+        .agg(F.count("*").alias("flights"), F.count_if(_was_late()).alias("late"))
     )
+    total, late = cells.agg(F.zeroifnull(F.sum("flights")), F.zeroifnull(F.sum("late"))).first()
     # One notional flight of each outcome keeps the odds finite whatever the history holds.
-    prior = flights.sparkSession.sql("SELECT explode(array(0D, 1D)) AS label, 1L AS count")
-    examples = materialize(counts.unionByName(prior, allowMissingColumns=True))
-    weight = examples.agg(F.sum("count")).first()[0]
-    stages = [
-        FeatureHasher(inputCols=TRAITS, categoricalCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES),
-        LogisticRegression(weightCol="count", regParam=1 / (weight * effect_deviation**2), standardization=False),
-    ]
-    Pipeline(stages=stages).fit(examples).save(model_path)
-
-
-def score_flights(flights: DataFrame, model_path: str) -> DataFrame:
-    """Each record's chance of arriving late according to a saved model, beside the outcome if known."""
-    chance = vector_to_array(F.col("probability"))[1]
-    return (
-        PipelineModel.load(model_path)
-        .transform(_with_traits(flights))
-        .select(
-            "record_id",
-            F.least(F.greatest(chance, F.lit(CHANCE_MARGIN)), F.lit(1 - CHANCE_MARGIN)).alias("late_chance"),
-            _was_late().alias("was_late"),
-        )
+    log_odds = math.log((late + 1) / (total - late + 1))
+    expected = F.col("flights") * _chance()
+    return fit_effects(cells, LATE_LEVELS, log_odds, F.col("late") - expected, expected * (1 - _chance()))
+
+
+def score_flights(flights: DataFrame, model: DataFrame) -> DataFrame:
+    """Each record's chance of arriving late, beside the outcome if it is known."""
+    return apply_effects(_with_traits(flights), model, LATE_LEVELS).select(
+        "record_id", _chance().alias("late_chance"), _was_late().alias("was_late")
     )
 
 
@@ -112,22 +104,6 @@ def score_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _add_effect(cells: DataFrame, level: Sequence[str], noise: float) -> DataFrame:
-    """Move `fitted` towards each group's own mean, as far as the group's number of flights justifies.
-
-    How much groups truly differ is estimated as the spread of their means beyond what `noise`, the
-    variance of single flights, explains.
-    """
-    flights, excess = F.col("flights"), F.col("excess")
-    groups = cells.groupBy(*level).agg(
-        F.sum(flights).alias("flights"), F.sum(F.col("capped") - flights * F.col("fitted")).alias("excess")
-    )
-    spread = groups.agg(F.greatest(F.sum(excess**2 / flights - noise) / F.sum(flights), F.lit(0.0))).scalar()
-    effects = groups.select(*level, F.try_divide(excess * spread, flights * spread + noise).alias("effect"))
-    fitted = cells.join(effects, list(level)).withColumn("fitted", F.col("fitted") + F.zeroifnull("effect"))
-    return materialize(fitted.drop("effect"))
-
-
 def forecast_delays(flights: DataFrame, cap_minutes: int = 90) -> DataFrame:
     """The expected arrival delay per route and carrier, by empirical Bayes.
 
@@ -143,15 +119,15 @@ def forecast_delays(flights: DataFrame, cap_minutes: int = 90) -> DataFrame:
     )
     means = (F.zeroifnull(mean_delay(F.sum(name), F.sum("flights"))) for name in ("minutes", "capped", "squares"))
     true_mean, capped_mean, mean_square = cells.agg(*means).first()
-    cells = cells.withColumn("fitted", F.lit(capped_mean))
-    for level in EFFECT_LEVELS:
-        cells = _add_effect(cells, level, noise=max(mean_square - capped_mean**2, 0.0))
+    noise = max(mean_square - capped_mean**2, 1.0)
+    excess = F.col("capped") - F.col("flights") * F.col("score")
+    model = fit_effects(cells, DELAY_LEVELS, capped_mean, excess / noise, F.col("flights") / noise)
     scale = true_mean / capped_mean if capped_mean else 1.0
-    return cells.select(
+    return apply_effects(cells, model, DELAY_LEVELS).select(
         *CODES,
         F.col("flights").alias("past_flights"),
         mean_delay("minutes", "flights").alias("past_avg"),
-        F.greatest(F.col("fitted") * scale, F.lit(0.0)).alias("expected_delay"),
+        F.greatest(F.col("score") * scale, F.lit(0.0)).alias("expected_delay"),
     )
 
 
@@ -173,11 +149,11 @@ def forecast_error(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
     )
 
 
-def backtest_late_model(history: DataFrame, store: Store, model_path: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Train before the cutoff, then store and return the later flights' scores and store their quality."""
+def backtest_late_model(history: DataFrame, store: Store, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """Store a model as of the cutoff, its scores for the later flights and their quality. Returns the scores."""
     past, later = split_history(history, cutoff)
-    train_late_model(past, model_path)
-    scores = store.save(LATE_CHANCES, score_flights(later, model_path))
+    model = store.save(LATE_MODEL, train_late_model(past))
+    scores = store.save(LATE_CHANCES, score_flights(later, model))
     store.commit(LATE_MODEL_QUALITY.replace(score_quality(scores)))
     return scores
 
@@ -192,8 +168,7 @@ def backtest_forecasts(history: DataFrame, store: Store, cutoff: date = DEFAULT_
 
 def predict_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of arriving at least 15 minutes late from past flights, and score later ones."""
-    history = read_table(spark, data_dir, "flight_history")
-    return backtest_late_model(history, Store.scratch(spark), scratch_path(spark, "model"))
+    return backtest_late_model(read_table(spark, data_dir, "flight_history"), Store.scratch(spark))
 
 
 def forecast_route_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from skylag.operators.ranking import number_rows
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
 from skylag.sources.tables import SCHEMAS, read_table
+from skylag.workspace import materialize
 
 NOON = 1200
 STOPOVER_DAYS = 2
@@ -132,7 +133,7 @@ def list_options(
         flights = flights.withColumn("leg", leg_of(F.col("dep_time")))
     ranked = number_rows(flights.join(wanted, slot, "left_semi"), slot, [F.asc_nulls_last("arrival_delay"), *ties])
     started = wanted.where(F.col("leg") == 1).join(ranked.where(F.col("rank") == 1), slot, "left_semi")
-    return (
+    return materialize(
         wanted.join(started, "request_id", "left_semi")
         .join(ranked, slot)
         .select(

@@ -124,7 +124,7 @@ def import_legs(landing: LandingArea, store: Store) -> None:
     waiting = _waiting(landing, area.LEGS_KIND, store)
     if waiting.isEmpty():
         return
-    judged = parse_csv_lines(area.with_folder_number(landing.lines(waiting)), LEG_FIELDS)
+    judged = parse_csv_lines(landing.lines(waiting), LEG_FIELDS)
     store.commit(IMPORTED_LEGS.add(usable(judged)), LANDING_REJECTS.add(rejected(judged)), HANDLED_FOLDERS.add(waiting))
 
 
@@ -159,8 +159,7 @@ def import_plan(files: DataFrame, every: int = 4) -> DataFrame:
     sizes = files.groupBy("dir_path").agg(
         F.count_if(F.col("file_name").contains(area.DATA_FILE_MARK)).alias("data_lines")
     )
-    folders = area.with_folder_number(sizes).where(F.isnotnull("snapshot_no"))
-    numbered = number_rows(folders, ["kind"], area.FOLDER_ORDER, "seq_no")
+    numbered = number_rows(area.with_folder_number(sizes), ["kind"], area.FOLDER_ORDER, "seq_no")
     seq_no = F.col("seq_no")
     to_import = (F.col("kind") == area.LEGS_KIND) | ((seq_no - 1) % every == 0) | (seq_no == F.col("count"))
     return numbered.join(numbered.groupBy("kind").count(), "kind").select(

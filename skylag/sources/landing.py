@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.filesystem import Folder
+from skylag.functions.text import evaluated_once
+from skylag.operators.filters import having
+from skylag.operators.joins import broadcast_if_small
 from skylag.sources.text_files import read_text_files
 
 # A folder is named KIND.NUMBER, and a greater number is newer. These are the kinds that senders use.
@@ -18,7 +21,7 @@ LEGS_KIND = "group3_2"
 KINDS = (ORIGIN_CARRIER_KIND, ORIGIN_DEST_KIND, ROUTE_CARRIER_KIND, LEGS_KIND)
 
 FOLDER_NUMBER = "[0-9]{1,18}"
-FOLDER_NAME = rf"({'|'.join(KINDS)})\.({FOLDER_NUMBER})\z"
+FOLDER_NAME = rf"(?:{'|'.join(KINDS)})\.{FOLDER_NUMBER}\z"
 FOLDER_ORDER = ("snapshot_no", "dir_path")
 
 # Data files have this in their name; markers and logs do not.
@@ -38,7 +41,7 @@ class LandingArea(Protocol):
         """The lines of one folder."""
 
     def lines(self, folders: DataFrame) -> DataFrame:
-        """The lines of the folders in the `dir_path` column of `folders`."""
+        """The lines of several folders, joined with their row of `folders` by `dir_path`."""
 
 
 class LandingFolders:
@@ -57,7 +60,8 @@ class LandingFolders:
         return self._read([dir_path])
 
     def lines(self, folders: DataFrame) -> DataFrame:
-        return self._read([row.dir_path for row in folders.select("dir_path").toLocalIterator()])
+        lines = self._read([row.dir_path for row in folders.select("dir_path").collect()])
+        return lines.join(broadcast_if_small(folders), "dir_path")
 
     def _read(self, dir_paths: list[str]) -> DataFrame:
         names = [path.rpartition("/")[2] for path in dir_paths]
@@ -85,16 +89,16 @@ class LandingTable:
         return self._data.where(F.col("dir_path") == dir_path)
 
     def lines(self, folders: DataFrame) -> DataFrame:
-        return self._data.join(folders, "dir_path", "left_semi")
+        return self._data.join(broadcast_if_small(folders), "dir_path")
 
 
 def with_folder_number(rows: DataFrame) -> DataFrame:
-    """Add the `kind` and `snapshot_no` that `dir_path` ends in. The number is null for other folders."""
-    return rows.withColumns(
-        {
-            "kind": F.regexp_extract("dir_path", FOLDER_NAME, 1),
-            "snapshot_no": F.regexp_extract("dir_path", FOLDER_NAME, 2).try_cast("bigint"),
-        }
+    """Add the `kind` and `snapshot_no` that `dir_path` ends in, and drop the rows of other folders."""
+    named = rows.withColumn("name", evaluated_once(F.regexp_substr("dir_path", F.lit(FOLDER_NAME))))
+    return having(named, "name").select(
+        *rows.columns,
+        F.substring_index("name", ".", 1).alias("kind"),
+        F.substring_index("name", ".", -1).cast("bigint").alias("snapshot_no"),
     )
 
 

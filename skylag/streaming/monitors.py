@@ -21,7 +21,6 @@ from skylag.streaming.runner import (
     start_on_flights,
     start_query,
 )
-from skylag.workspace import materialize
 
 EPISODE_GAP_SECONDS = 2 * SECONDS_PER_HOUR
 
@@ -111,7 +110,7 @@ def start_delay_episodes(subscription: Subscription, store: Store, min_delay: in
     """
 
     def handle(flights: DataFrame) -> list[Change]:
-        reports = materialize(first_deliveries(flights.where(F.col("dep_delay") >= min_delay), store, SEEN_MESSAGES))
+        reports = first_deliveries(flights.where(F.col("dep_delay") >= min_delay), store, SEEN_MESSAGES)
         episodes = reports.select("origin", "logged_at", "logged_at", F.lit(1), "dep_delay").toDF(*EPISODES.columns)
         return [EPISODES.add(episodes), SEEN_MESSAGES.add(reports)]
 
@@ -122,7 +121,7 @@ def start_feed_lag(subscription: Subscription, store: Store) -> StreamJob:
     """Keep, per hour of logging, how much arrived and how many days it lagged behind its flights."""
 
     def handle(deliveries: DataFrame) -> list[Change]:
-        messages = materialize(first_deliveries(deliveries.select("msg_id", "hour_start"), store, SEEN_MESSAGES))
+        messages = first_deliveries(deliveries.select("msg_id", "hour_start"), store, SEEN_MESSAGES)
         delivered = deliveries.groupBy("hour_start").agg(
             F.count("*").alias("deliveries"),
             F.count("lag").alias("dated"),

@@ -26,7 +26,6 @@ from skylag.streaming.runner import (
     start_query,
     state_partitions,
 )
-from skylag.workspace import materialize
 
 ROUTE = ("origin", "dest")
 DATED_ROUTE_LINE = LineRule("dest", needs_date=True)
@@ -129,8 +128,8 @@ def start_daily_leaderboard(subscription: Subscription, store: Store, k: int = T
 
     def handle(flights: DataFrame) -> list[Change]:
         movements = _movements(flights, utc_date("logged_at").alias("log_date"), F.lit(1).alias("movements"))
-        arrived = materialize(DAILY_MOVEMENTS.conform(movements))
-        since = arrived.agg(F.min("log_date")).scalar()
+        arrived = DAILY_MOVEMENTS.conform(movements)
+        since = F.lit(movements.agg(F.min("log_date").cast("string")).first()[0]).cast("date")
         all_days = store.read(DAILY_MOVEMENTS).unionByName(arrived)
         open_days = DAILY_MOVEMENTS.conform(all_days.withColumn("log_date", F.greatest("log_date", since)))
         totals = running_totals(open_days, "airport", "log_date", ["movements"])

@@ -25,6 +25,7 @@ FEED_REJECTS = Table("rejected_messages", "msg_id bigint, logged_at timestamp, r
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
 ID_BLOCK_BITS = 24
 
 
@@ -93,6 +94,8 @@ def start_query(
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         mark = BatchMark(batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY), batch_id)
+        # The batch has a session of its own. Compressing it for a few seconds costs more than parsing it.
+        batch.sparkSession.conf.set(COMPRESS_CACHE, False)
         batch.persist()
         try:
             # Counting reads the source once for all outputs. It also advances the state store, which a

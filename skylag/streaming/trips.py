@@ -23,7 +23,6 @@ from skylag.sinks.store import Store
 from skylag.sinks.table import Change, Table, keep_first
 from skylag.sources.flight_lines import JOB_RULES, LineRule, field
 from skylag.streaming.runner import StreamJob, Subscription, first_deliveries, run_over_feed, start_on_flights
-from skylag.workspace import materialize
 
 DATED_LEG_LINE = LineRule("dep_time", needs_date=True)
 FLIGHT_TIES = ("dep_time", "carrier", "flightno")
@@ -83,7 +82,7 @@ def start_trip_itineraries(subscription: Subscription, store: Store, requests: D
 
     def handle(flights: DataFrame) -> list[Change]:
         matches = flights.join(wanted, DATED_LEG, "left_semi").select(*REQUESTED_LEGS.columns)
-        arrived = materialize(first_deliveries(matches, store, REQUESTED_LEGS))
+        arrived = first_deliveries(matches, store, REQUESTED_LEGS)
         # Two legs that arrive together are paired from the first leg's side only.
         partners = store.read(REQUESTED_LEGS).unionByName(arrived.where(F.col("leg") == 2))
         is_first = F.col("leg") == 1

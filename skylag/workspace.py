@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark learns the true size of the rows.
+
+    A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
+    squared in every pass, until computing it takes longer than the job.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -33,9 +33,9 @@ def with_other_later_delays(flights):
     return flights.withColumns({name: F.when(later, 500).otherwise(F.col(name)) for name in ("arr_delay", "dep_delay")})
 
 
-def test_late_chances_beat_the_overall_and_the_carriers_share(spark, sample_dir, store, tmp_path):
+def test_late_chances_beat_the_overall_and_the_carriers_share(spark, sample_dir, store):
     flights = read_table(spark, sample_dir, "flight_history")
-    scores = forecasts.backtest_late_model(flights, store, str(tmp_path / "model")).toArrow().to_pandas()
+    scores = forecasts.backtest_late_model(flights, store).toArrow().to_pandas()
     past, later = past_and_later(flights)
     assert sorted(scores.record_id) == sorted(later.record_id)
 
@@ -51,19 +51,19 @@ def test_late_chances_beat_the_overall_and_the_carriers_share(spark, sample_dir,
     assert quality.auc == pytest.approx(auc(late, later.late_chance), abs=1e-3)
 
 
-def test_late_chances_ignore_later_outcomes(spark, odd_dir, store, tmp_path):
+def test_late_chances_ignore_later_outcomes(spark, odd_dir, store):
     flights = read_table(spark, odd_dir, "flight_history")
     first, second = (
-        forecasts.backtest_late_model(given, store, str(tmp_path / name)).drop("was_late")
-        for name, given in {"first": flights, "second": with_other_later_delays(flights)}.items()
+        forecasts.backtest_late_model(given, store).drop("was_late")
+        for given in (flights, with_other_later_delays(flights))
     )
     assert_same(first, second)
 
 
 @pytest.mark.parametrize("past", [[], [{"flight_date": date(2023, 1, 1), "arr_delay": 99}] * 5], ids=["none", "all late"])
-def test_a_chance_is_never_certain(spark, store, tmp_path, past):
+def test_a_chance_is_never_certain(spark, store, past):
     unseen = dict.fromkeys(["origin", "dest", "carrier", "dep_time", "arr_delay"])
-    scores = forecasts.backtest_late_model(history(spark, [unseen, *past]), store, str(tmp_path / "model"))
+    scores = forecasts.backtest_late_model(history(spark, [unseen, *past]), store)
     ((_, chance, was_late),) = rows(scores)
     assert 0 < chance < 1 and was_late is None
 
