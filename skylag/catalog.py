@@ -62,6 +62,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         legs.validate_trip_requests,
         legs.match_trip_legs,
         legs.serve_trip_legs,
+        legs.serve_imported_trip_legs,
         network.airport_pagerank,
         network.fewest_legs_between_airports,
         network.least_delay_paths,
@@ -98,6 +99,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         live_counters.stream_origin_dest_ranking,
         live_counters.stream_route_carrier_ranking,
         live_counters.stream_all_counters,
+        live_counters.stream_origin_carrier_snapshots,
         monitors.stream_daily_airport_delays,
         monitors.stream_sliding_carrier_delays,
         monitors.stream_delay_episodes,
@@ -112,5 +114,6 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         trips.stream_trip_options,
         trips.stream_trip_itineraries,
         trips.stream_best_legs,
+        trips.stream_best_trips,
     )
 }

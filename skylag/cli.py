@@ -19,7 +19,8 @@ from skylag.sources.landing import LandingFolders
 from skylag.sources.text_files import read_text_files
 from skylag.streaming import archives, monitors, rankings, trips
 from skylag.streaming.counters import start_all_counters, start_counters
-from skylag.streaming.runner import FEED_REJECTS, StreamJob, Subscription
+from skylag.streaming.intake import FEED_REJECTS
+from skylag.streaming.runner import StreamJob, Subscription
 
 OVERALL = {question.name: question for question in OVERALL_QUESTIONS}
 COUNTERS = {question.name: question for question in counters.COUNTER_QUESTIONS}

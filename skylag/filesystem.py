@@ -40,6 +40,10 @@ class Folder:
         entries = self._system.listStatus(self._hadoop_path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
+    def size(self, name: str) -> int:
+        """The bytes in all files below a name."""
+        return self._system.getContentSummary(self._hadoop_path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._hadoop_path(name))
         try:

@@ -13,12 +13,8 @@ SIGNED_DIGITS = r"\A-?[0-9]+\z"
 PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 PADDED_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# White space at either end. The look-behind keeps a long inner run from being scanned more than once.
+OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
 def _number(text: Column, pattern: str, data_type: str) -> Column:
@@ -64,7 +60,7 @@ def number_form(text: Column) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, OUTER_WHITE_SPACE, "")
 
 
 def tidy_code(code: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators.ranking import number_rows
+from skylag.session import tasks_for
 from skylag.workspace import materialize
 
 Centre = list[float]
@@ -26,12 +27,14 @@ def k_means(points: DataFrame, key: str, features: Sequence[str], k: int, max_pa
     and can only improve on that split. Each pass is one aggregation that returns k rows.
     """
     points = materialize(points)
+    size = points.count()
+    points = points.coalesce(tasks_for(size))
     centres = sorted(map(list, points.select(*features).distinct().take(k + 1)))
     if not centres:
         return points.withColumn("cluster_no", F.lit(0))
     if len(centres) > k:
         numbered = number_rows(points, [], [sum(map(F.col, features)), key], "_position")
-        centres = _means(numbered, features, _equal_groups(F.col("_position"), points.count(), k))
+        centres = _means(numbered, features, _equal_groups(F.col("_position"), size, k))
         for _ in range(max_passes):
             while len(centres) < k:
                 farthest = points.orderBy(F.array_min(_distances(features, centres)).desc(), key)
@@ -49,10 +52,11 @@ def _equal_groups(position: Column, size: int, k: int) -> Column:
 
 
 def _distances(features: Sequence[str], centres: list[Centre]) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        return sum((F.col(name) - centre[index]) ** 2 for index, name in enumerate(features))
-
-    return F.transform(F.lit(centres), squared_distance)
+    """The squared distance to each centre. The centres are one literal, so every pass runs the same code."""
+    coordinates = (", ".join(f"{value}D" for value in centre) for centre in centres)
+    literal = ", ".join(f"array({each})" for each in coordinates)
+    distance = " + ".join(f"pow(`{name}` - centre[{index}], 2)" for index, name in enumerate(features))
+    return F.expr(f"transform(array({literal}), centre -> {distance})")
 
 
 def _nearest(features: Sequence[str], centres: list[Centre]) -> Column:

@@ -1,14 +1,15 @@
 """Additive models of group effects, shrunk by empirical Bayes.
 
-A row's `score` is the sum of the effects of the groups it belongs to, one per level, such as its
-carrier and its origin. The model is a table of effects, so it is fitted by aggregation and applied
-by joins, and may have any number of groups.
+A row's `score` is a base value plus the effects of the groups it belongs to, one per level, such as
+its carrier and its origin. The model is a table of effects, so it is fitted by aggregation and
+applied by joins, and may have any number of groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,43 +17,63 @@ from pyspark.sql import functions as F
 from skylag.workspace import materialize_as_table
 
 Level = tuple[str, ...]
+"""The columns that tell the groups of a level apart."""
 
-EFFECTS_SCHEMA = "level string, member string, effect double"
+Stages = Sequence[Sequence[Level]]
+"""Levels in the order in which they are fitted. Those of one stage should have little to do with each other."""
+
+EFFECTS_SCHEMA = "level string, member array<string>, effect double"
+BASE_LEVEL = ""
+
+
+def _name(level: Level) -> str:
+    return ",".join(level)
 
 
 def _member(level: Level) -> Column:
-    """A row's group at a level, as text that tells null and empty codes apart."""
-    return F.to_json(F.struct(*level)).alias("member")
+    return F.array(*(F.col(column).cast("string") for column in level)).alias("member")
 
 
-def _add_level(rows: DataFrame, effects: DataFrame, level: Level) -> DataFrame:
-    own = effects.where(F.col("level") == ",".join(level)).drop("level")
-    scored = rows.select("*", _member(level)).join(own, "member", "left")
-    return scored.withColumn("score", F.col("score") + F.zeroifnull("effect")).drop("member", "effect")
+def _add_levels(rows: DataFrame, effects: DataFrame, levels: Iterable[Level]) -> DataFrame:
+    columns = [name for name in rows.columns if name != "score"]
+    for level in levels:
+        own = effects.where(F.col("level") == _name(level))
+        rows = rows.select("*", _member(level)).join(own, "member", "left")
+        rows = rows.selectExpr(*columns, "score + zeroifnull(effect) AS score")
+    return rows
 
 
-def fit_effects(cells: DataFrame, levels: Sequence[Level], base: float, slope: Column, curvature: Column) -> DataFrame:
-    """Fit one level after the other to what the earlier ones left unexplained.
+def fit_effects(cells: DataFrame, stages: Stages, base: float, slope: Column, curvature: Column) -> DataFrame:
+    """Fit one stage after the other to what the earlier ones left unexplained.
 
     `slope` and `curvature` describe a cell's log-likelihood at its current `score`. Each group takes
     one Newton step, damped by how little the groups of its level differ beyond chance. A group with
     little evidence, or a level that does not matter, therefore keeps an effect near 0.
     """
-    scored = cells.withColumn("score", F.lit(base))
-    overall = cells.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(""), F.lit(base))
-    model = [overall.toDF("level", "member", "effect")]
-    for level in levels:
-        groups = scored.groupBy(*level).agg(F.sum(slope).alias("slope"), F.sum(curvature).alias("curvature"))
-        beyond_chance = F.sum(F.col("slope") ** 2 / F.col("curvature") - 1) / F.sum("curvature")
-        variance = groups.agg(F.greatest(beyond_chance, F.lit(0.0))).scalar()
-        effect = F.col("slope") * variance / (F.col("curvature") * variance + 1)
-        effects = groups.select(F.lit(",".join(level)).alias("level"), _member(level), effect.alias("effect"))
+    overall = cells.sparkSession.range(1, numPartitions=1).select(
+        F.lit(BASE_LEVEL).alias("level"), F.array().cast("array<string>").alias("member"), F.lit(base).alias("effect")
+    )
+    model, scored = [overall], cells.withColumn("score", F.lit(base))
+    for levels in stages:
+        memberships = F.array(*(F.struct(F.lit(_name(level)).alias("level"), _member(level)) for level in levels))
+        groups = (
+            scored.select(slope.alias("slope"), curvature.alias("curvature"), F.inline(memberships))
+            .groupBy("level", "member")
+            .agg(F.sum("slope").alias("slope"), F.sum("curvature").alias("curvature"))
+        )
+        # One row per level, so it is safe to broadcast.
+        spreads = groups.groupBy("level").agg(
+            F.expr("greatest(sum(slope * slope / curvature - 1) / sum(curvature), 0) AS variance")
+        )
+        effects = groups.join(F.broadcast(spreads), "level").selectExpr(
+            "level", "member", "slope * variance / (curvature * variance + 1) AS effect"
+        )
         model.append(materialize_as_table(effects))
-        scored = _add_level(scored, model[-1], level)
+        scored = _add_levels(scored, model[-1], levels)
     return reduce(DataFrame.unionByName, model)
 
 
-def apply_effects(rows: DataFrame, effects: DataFrame, levels: Sequence[Level]) -> DataFrame:
+def apply_effects(rows: DataFrame, effects: DataFrame, stages: Stages) -> DataFrame:
     """Add each row's `score`. A group that the model has not seen has no effect."""
-    base = effects.where(F.col("level") == "").select("effect").scalar()
-    return reduce(lambda scored, level: _add_level(scored, effects, level), levels, rows.withColumn("score", base))
+    base = effects.where(F.col("level") == BASE_LEVEL).select("effect").scalar()
+    return _add_levels(rows.withColumn("score", base), effects, chain.from_iterable(stages))

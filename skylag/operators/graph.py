@@ -1,24 +1,28 @@
 """Graph algorithms as repeated joins over links from `src` to `dst`.
 
 Where a function takes `network` columns, each of their values is a graph of its own, and all
-graphs advance together. Every pass is saved in the shared folder.
+graphs advance together. A pass is one query of several steps, and is saved in the shared folder.
+Where a check of sizes allows it, rows are partitioned so that the steps of a pass need no shuffle.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.joins import broadcast_if_small
+from skylag.session import ROWS_PER_TASK, shuffle_partitions, tasks_for
 from skylag.workspace import materialize, materialize_as_table
 
-STEPS_PER_PASS = 12
-FLOAT_NOISE = 1e-13
+POWER_STEPS_PER_PASS = 12
+HOPS_PER_PASS = 4
+REWIRINGS_PER_PASS = 2
 LEAP_BELOW_PATHS_PER_NODE = 4
+FLOAT_NOISE = 1e-13
 
 
 def _nodes(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
@@ -35,52 +39,55 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     Equations and to PageRank Computations", 2008). Passes end when one more step would move no score
     by more than `tolerance` of its value.
     """
-    links = materialize(links)
+    links = materialize_as_table(links)
+    tasks = tasks_for(links.count())
     nodes = _nodes(links)
     weight_out = links.groupBy("src").agg(F.sum("weight").alias("weight_out"))
-    shares = links.join(weight_out, "src").select("src", "dst", (F.col("weight") / F.col("weight_out")).alias("share"))
-    # A loop without a share keeps each node, and its score at the start of the pass, in the result.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    moves = broadcast_if_small(shares.unionByName(loops, allowMissingColumns=True).withColumnRenamed("src", "node"))
+    shares = links.join(weight_out, "src").selectExpr("src AS node", "dst", "weight / weight_out AS share")
+    # A loop without a share keeps each node, and its scores after the earlier steps, in the result.
+    moves = broadcast_if_small(shares.unionByName(nodes.withColumn("dst", F.col("node")), allowMissingColumns=True))
 
-    steps = [F.col(f"step_{step}") for step in range(STEPS_PER_PASS + 1)]
-    changes = [after - before for before, after in zip(steps, steps[1:])]
+    steps = [f"step_{step}" for step in range(POWER_STEPS_PER_PASS + 1)]
+    changes = [f"({after} - {before})" for before, after in zip(steps, steps[1:])]
     scores, least_unrest = nodes.withColumn("score", F.lit(1.0)), math.inf
     while True:
-        trail = materialize(_power_steps(scores, moves, damping))
-        weights, unrest = _calmest_mix(trail, changes)
+        trail = materialize(_power_steps(scores.repartition(tasks, "node"), moves, damping, steps))
+        weights, unrest = _calmest_mix(trail.coalesce(tasks), changes)
         if unrest < least_unrest / 2:
             least_unrest = unrest
         else:
             # Jumps have stalled; plain steps always converge.
-            weights = np.eye(STEPS_PER_PASS)[-1]
-        score, change = (sum(term * float(weight) for term, weight in zip(terms, weights)) for terms in (steps[1:], changes))
+            weights = np.eye(len(changes))[-1]
+        score = _mix(steps[1:], weights)
         scores = trail.select("node", score.alias("score"))
-        if trail.where(F.abs(change) > tolerance * score).isEmpty():
+        if trail.where(F.abs(_mix(changes, weights)) > tolerance * score).isEmpty():
             return scores.select("node", (F.col("score") / scores.agg(F.sum("score")).scalar()).alias("score"))
 
 
-def _power_steps(scores: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
-    """Each node's score now, as step_0, and after each step of one pass."""
-    trail = scores.toDF("node", "step_0")
-    for step in range(STEPS_PER_PASS):
-        carried = [F.expr(f"max({name}) FILTER (WHERE share IS NULL)") for name in trail.columns[1:]]
-        received = F.zeroifnull(F.sum(F.col("share") * F.col(f"step_{step}")))
-        after = trail.join(moves, "node").groupBy("dst").agg(*carried, 1 - damping + damping * received)
-        trail = after.toDF(*trail.columns, f"step_{step + 1}")
+def _power_steps(scores: DataFrame, moves: DataFrame, damping: float, steps: list[str]) -> DataFrame:
+    """Each node's score now, in the first of the columns `steps`, and after each further step."""
+    trail = scores.toDF("node", steps[0])
+    for done in range(1, len(steps)):
+        carried = [F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in steps[:done]]
+        following = F.expr(f"1 - {damping}D + {damping}D * zeroifnull(sum(share * {steps[done - 1]})) AS {steps[done]}")
+        trail = trail.join(moves, "node").groupBy(F.expr("dst AS node")).agg(*carried, following)
     return trail
 
 
-def _calmest_mix(trail: DataFrame, changes: list[Column]) -> tuple[np.ndarray, float]:
+def _mix(terms: list[str], weights: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{term} * {weight}D" for term, weight in zip(terms, weights)))
+
+
+def _calmest_mix(trail: DataFrame, changes: list[str]) -> tuple[np.ndarray, float]:
     """The weights, summing to 1, under which the changes cancel best, and the sum of squares that is left."""
     sums = (
-        trail.select(F.array(*changes).alias("changes"))
-        .select("changes", F.posexplode("changes").alias("step", "change"))
+        trail.selectExpr(f"array({', '.join(changes)}) AS changes")
+        .selectExpr("changes", "posexplode(changes) AS (step, change)")
         .groupBy("step")
         .agg(*(F.expr(f"sum(change * changes[{other}])") for other in range(len(changes))))
     )
     products = np.zeros((len(changes), len(changes)))
-    for step, *row in sums.collect():
+    for step, *row in sums.take(len(changes)):
         products[step] = row
     lengths = np.maximum(np.sqrt(products.diagonal()), FLOAT_NOISE)
     cosines = products / np.outer(lengths, lengths) + FLOAT_NOISE * np.eye(len(changes))
@@ -91,64 +98,98 @@ def _calmest_mix(trail: DataFrame, changes: list[Column]) -> tuple[np.ndarray, f
 def least_cost_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
     """The least total `cost` from `src` to every other `dst` that it reaches, over any number of links.
 
-    Costs must not be negative. Each pass extends only the paths that the last one improved. While
-    those are many they grow by one link; when they are few they leap by any path known so far, so
-    a long chain takes a logarithmic number of passes.
+    Costs must not be negative. Paths are partitioned by where they start, and each step extends only
+    those that the last one improved. When few are left, a pass begins with a leap by any path known
+    so far, so a long chain takes a logarithmic number of passes.
     """
-    pair = [*network, "src", "dst"]
-    links = broadcast_if_small(links.where(F.col("src") != F.col("dst")).select(*pair, "cost"))
-    leap_below = LEAP_BELOW_PATHS_PER_NODE * _nodes(links, network).count()
-    known = improved = links
-    while improvements := improved.count():
-        onward = (known if improvements < leap_below else links).toDF(*network, "via", "dst", "onward_cost")
-        longer = (
-            improved.withColumnRenamed("dst", "via")
-            .join(onward, [*network, "via"])
-            .where(F.col("src") != F.col("dst"))
-            .select(*pair, (F.col("cost") + F.col("onward_cost")).alias("cost"))
+    start = [*network, "src"]
+    # Every node gets a free loop, by which a path that is extended also stays as it is.
+    with_loops = F.expr("stack(3, src, dst, cost, src, src, 0 * cost, dst, dst, 0 * cost) AS (src, dst, cost)")
+    moves = broadcast_if_small(links.select(*network, with_loops).groupBy(*start, "dst").agg(F.min("cost").alias("cost")))
+    leap_below = LEAP_BELOW_PATHS_PER_NODE * moves.where("src = dst").count()
+    paths = moves.withColumn("improved", F.expr("src != dst"))
+    while True:
+        paths = paths.repartition(shuffle_partitions(links.sparkSession), *start)
+        for _ in range(HOPS_PER_PASS):
+            paths = _extend(paths, moves, network)
+        paths = materialize(paths)
+        improvements = paths.where("improved").count()
+        if not improvements:
+            return paths.where("src != dst").drop("improved")
+        if improvements < leap_below:
+            paths = _extend(paths, paths.drop("improved"), network)
+
+
+def _extend(paths: DataFrame, moves: DataFrame, network: Sequence[str]) -> DataFrame:
+    """Continue the `improved` paths by every move, and keep the cheapest way to each node."""
+    # Being improved is part of the join key, so the other paths pass without a look at any move.
+    onward = moves.selectExpr(*network, "src AS dst", "cost >= 0 AS improved", "dst AS next", "cost AS toll")
+    return (
+        paths.join(onward, [*network, "dst", "improved"], "left")
+        .groupBy(*network, "src", F.expr("coalesce(next, dst) AS reached"))
+        .agg(
+            F.expr("min(cost + zeroifnull(toll)) AS least"),
+            F.expr("min(cost) FILTER (WHERE next IS NULL OR next = dst) AS before"),
         )
-        best = materialize_as_table(
-            known.withColumn("old_cost", F.col("cost"))
-            .unionByName(longer, allowMissingColumns=True)
-            .groupBy(*pair)
-            .agg(F.min("cost").alias("cost"), F.min("old_cost").alias("old_cost"))
+        .selectExpr(
+            *network, "src", "reached AS dst", "least AS cost", f"before IS NULL OR least < before * {1 - FLOAT_NOISE}D AS improved"
         )
-        is_better = F.isnull("old_cost") | (F.col("cost") < F.col("old_cost") * (1 - FLOAT_NOISE))
-        known, improved = best.drop("old_cost"), best.where(is_better).drop("old_cost")
-    return known
+    )
 
 
-def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+def connected_components(
+    links: DataFrame, network: Sequence[str] = (), links_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Every `node` with its `component`, named by the least node in it. Direction is ignored.
 
     Links are rewired towards lesser nodes until each component is a star. That never adds links
-    and takes few passes even on long chains (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014).
+    and takes few steps even on long chains (Kiveris et al., "Connected Components in MapReduce
+    and Beyond", 2014). If no network has more than `links_per_task` distinct links, each stays in
+    one partition during a pass. Otherwise links are shuffled by node.
     """
-    node = [*network, "node"]
-    links = materialize(
-        links.select(*network, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
+    links = materialize(links.select(*network, *ends).distinct())
+    by_network = bool(network) and links.groupBy(*network).count().where(F.col("count") > links_per_task).isEmpty()
+    downward = links.where("node != other")
+    while True:
+        if by_network:
+            downward = downward.repartition(*network)
+            for _ in range(REWIRINGS_PER_PASS):
+                downward = _rewire(downward, network, _least_by_window)
+            downward = materialize(downward)
+        else:
+            downward = materialize_as_table(_rewire(downward, network, _least_by_join))
+        if downward.where("moved").isEmpty():
+            break
+    stars = downward.drop("moved").unionByName(links.where("node = other"))
+    return stars.withColumn("node", F.explode(F.array("node", "other"))).groupBy(*network, "node").agg(
+        F.min("other").alias("component")
     )
 
-    def rewire_greater_neighbours(downward: DataFrame) -> DataFrame:
-        least = downward.groupBy(*node).agg(F.min("lesser")).toDF(*network, "lesser", "least")
-        return downward.join(least, [*network, "lesser"], "left").select(
-            *node, F.coalesce("least", "lesser").alias("lesser"), F.isnotnull("least").alias("moved")
-        )
 
-    def rewire_lesser_neighbours(downward: DataFrame) -> DataFrame:
-        moves = F.col("lesser") != F.col("least")
-        return downward.join(downward.groupBy(*node).agg(F.min("lesser").alias("least")), node).select(
-            *network,
-            F.when(moves, F.col("lesser")).otherwise(F.col("node")).alias("node"),
-            F.col("least").alias("lesser"),
-            (moves | F.col("moved")).alias("moved"),
-        )
+def _least_by_window(links: DataFrame, node: list[str]) -> DataFrame:
+    return links.withColumn("least", F.min("other").over(Window.partitionBy(*node)))
 
-    downward = links.where(F.col("src") != F.col("dst")).toDF(*node, "lesser")
-    while True:
-        rewired = rewire_lesser_neighbours(rewire_greater_neighbours(downward))
-        downward = materialize_as_table(rewired.groupBy(*node, "lesser").agg(F.max("moved").alias("moved")))
-        if downward.where("moved").isEmpty():
-            labelled = _nodes(links, network).join(downward, node, "left")
-            return labelled.select(*node, F.coalesce("lesser", "node").alias("component"))
+
+def _least_by_join(links: DataFrame, node: list[str]) -> DataFrame:
+    return links.join(links.groupBy(*node).agg(F.min("other").alias("least")), node)
+
+
+def _rewire(
+    downward: DataFrame, network: Sequence[str], with_least: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """Point each node's greater neighbours, and then its lesser ones, at the least node it knows.
+
+    Links lead from a `node` to a lesser `other`, before and after. `moved` marks those that changed.
+    """
+    node = ["node", *network]
+    both_ways = downward.selectExpr(*network, "stack(2, node, other, other, node) AS (node, other)")
+    greater_moved = (
+        with_least(both_ways, node)
+        .where("other > node")
+        .selectExpr(*network, "other AS node", "least(least, node) AS other", "least < node AS moved")
+    )
+    lesser_moved = with_least(greater_moved, node).selectExpr(
+        *network, "if(other = least, node, other) AS node", "least AS other", "moved OR other != least AS moved"
+    )
+    return lesser_moved.groupBy(*node, "other").agg(F.max("moved").alias("moved"))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skylag.session import shuffle_partitions
 from skylag.workspace import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
-MAX_PRUNING_RANGES = 64
+MAX_PRUNING_RANGES = 512
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -55,24 +54,26 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     grid = broadcast_if_small(grid)
     tile = [*keys, "_left_band", "_right_band"]
     # A fixed number of tasks, or Spark would pack many tiles into one for the smallness of their input.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     left_tiles = tiled(left, "_left_band", "_right_band").repartition(tasks, *tile)
     right_tiles = tiled(right, "_right_band", "_left_band").repartition(tasks, *tile)
     return left_tiles.join(right_tiles, tile).drop("_left_band", "_right_band")
 
 
-def within_reach(stored: DataFrame, batch: DataFrame, column: str, block: Column) -> DataFrame:
-    """The part of a large table that can share a value of `column` with a small batch.
+def within_reach(
+    stored: DataFrame, batch: DataFrame, column: str, block: Column, max_ranges: int = MAX_PRUNING_RANGES
+) -> DataFrame:
+    """The part of a large table that can share a number or date in `column` with a small batch.
 
     The batch's values are summarised as one range per value of `block`, so that a straggler does
     not widen the range of the rest. The ranges reach the Parquet scan, which skips all else. A batch
-    that is spread over too many blocks is summarised as one range.
+    that is spread over more than `max_ranges` blocks is summarised as one range.
     """
     # The ends travel as text, because not every date survives the way through Python and back.
-    ends = F.min(column).cast("string").alias("low"), F.max(column).cast("string").alias("high")
-    ranges = batch.groupBy(block).agg(*ends).take(MAX_PRUNING_RANGES + 1)
-    if len(ranges) > MAX_PRUNING_RANGES:
+    ends = F.min(column).cast("string"), F.max(column).cast("string")
+    ranges = batch.groupBy(block.alias("_block")).agg(*ends).drop("_block").take(max_ranges + 1)
+    if len(ranges) > max_ranges:
         ranges = batch.agg(*ends).take(1)
-    kind = batch.schema[column].dataType
-    tests = [F.col(column).between(F.lit(each.low).cast(kind), F.lit(each.high).cast(kind)) for each in ranges]
-    return stored.where(reduce(operator.or_, tests, F.lit(False)))
+    kind = batch.schema[column].dataType.simpleString()
+    tests = [f"`{column}` BETWEEN {kind}('{low}') AND {kind}('{high}')" for low, high in ranges if low is not None]
+    return stored.where(" OR ".join(tests) or "false")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.ranking import number_rows
+from skylag.workspace import materialize
 
 Fold = Callable[[Column | str], Column]
 """An aggregate that can be applied to its own results, such as `F.sum`, `F.min` or `F.max`."""
@@ -28,38 +29,42 @@ def runs(
 ) -> DataFrame:
     """One row per maximal run of consecutive `member` rows: group, `length` and each fold of its value.
 
-    The sorted rows are cut into even slices, so a large group is spread over many tasks. Runs are
-    found within each slice; only the two that touch its ends meet those of other slices.
+    Members belong to the same run if the same number of other rows sort before them. The sorted
+    rows are cut into even slices, so a large group is spread over many tasks. Each slice folds its
+    own part of every run, and only those parts are shuffled again.
     """
-    sliced = (
-        rows.withColumn("_member", member)
-        .repartitionByRange(*group, *order)
-        .withColumn("_slice", F.spark_partition_id())
-    )
-    in_slice = Window.partitionBy(*group, "_slice")
-    breaks = F.count_if(~F.col("_member")).over(in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    pieces = (
-        sliced.withColumn("_breaks", breaks)
+    place = F.monotonically_increasing_id()
+    # The second counter is evaluated for members only, so it skips the other rows.
+    breaks_before = F.col("_place") - F.when(member, F.monotonically_increasing_id())
+    parts = materialize(
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": place})
+        .withColumn("_breaks", breaks_before)
         .groupBy(*group, "_slice", "_breaks")
         .agg(
-            F.count_if("_member").alias("length"),
-            *(fold(F.when(F.col("_member"), value)).alias(name) for name, (fold, value) in folds.items()),
+            F.count("*").alias("length"),
+            *(fold(F.when(member, value)).alias(name) for name, (fold, value) in folds.items()),
+            F.min("_place").alias("_place"),
         )
     )
-    inside = (F.col("_breaks") > 0) & (F.col("_breaks") < F.max("_breaks").over(in_slice))
-    pieces = pieces.withColumn("_inside", F.when(inside, F.col("_slice")))
-    pieces = pieces.where((F.col("length") > 0) | F.isnull("_inside"))
-    # A piece that no break precedes in its slice continues the piece before it.
-    across_slices = Window.partitionBy(*group, "_inside").orderBy("_slice", "_breaks")
+    # One row per slice, so it is safe to sum in one task and to broadcast.
+    slices = parts.groupBy("_slice").agg(F.sum(F.when(F.isnull("_breaks"), F.col("length")).otherwise(0)).alias("_own"))
+    earlier = slices.select("_slice", (F.sum("_own").over(Window.orderBy("_slice")) - F.col("_own")).alias("_earlier"))
     return (
-        pieces.withColumn("_run", F.count_if(F.col("_breaks") > 0).over(across_slices))
-        .groupBy(*group, "_inside", "_run")
+        parts.where(F.isnotnull("_breaks"))
+        .join(F.broadcast(earlier), "_slice")
+        .groupBy(*group, (F.col("_earlier") + F.col("_breaks")).alias("_run"))
         .agg(*_folded({"length": F.sum} | {name: fold for name, (fold, _) in folds.items()}))
-        .where(F.col("length") > 0)
-        .drop("_inside", "_run")
+        .drop("_run")
     )
 
 
+def first_in_run(value: Column | str) -> Column:
+    """A fold for `runs` that takes the value of a run's first row."""
+    return F.min_by(value, "_place")
+
+
 def gaps(rows: DataFrame, number: str, witness: str) -> DataFrame:
     """The ranges of integers that are absent between the least and the greatest `number`.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skylag.functions.dates import day_name
 from skylag.functions.delays import mean_delay
 from skylag.functions.text import number_form, tidy_code
+from skylag.operators.filters import having
 from skylag.operators.joins import broadcast_if_small
 from skylag.operators.sequences import gaps
 from skylag.plans.counters import COUNTER_QUESTIONS, ORIGIN_DEST
@@ -47,8 +48,9 @@ def quarantined_messages(feed: DataFrame) -> DataFrame:
     rules = {job: replace(rule, trimmed=()) for job, rule in JOB_RULES.items()}
     return (
         reasons_by_job(parse_lines(feed), rules)
-        .groupBy("msg_id", "job", "reason", "field_count", "line")
+        .groupBy("msg_id", "job", "reason", "line")
         .agg(F.count("*").alias("deliveries"))
+        .withColumn("field_count", F.regexp_count("line", F.lit(",")) + 1)
     )
 
 
@@ -72,7 +74,7 @@ def reconcile_feed(files: DataFrame, feed: DataFrame, store: Store) -> DataFrame
     """
 
     def dated(lines: DataFrame, *more: str) -> DataFrame:
-        return parse_lines(lines).where(F.isnotnull("flight_date")).select("flight_date", "line", *more)
+        return having(parse_lines(lines, "flight_date"), "flight_date").select("flight_date", "line", *more)
 
     sent = dated(files)
     dates = broadcast_if_small(sent.select("flight_date").distinct())

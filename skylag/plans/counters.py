@@ -6,6 +6,7 @@ order, so stream batches, monthly files and earlier totals all merge the same wa
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from skylag.functions.delays import mean_delay
 from skylag.operators.filters import having
+from skylag.operators.merges import add_up
 from skylag.operators.ranking import TOP, top_k_per_group
 from skylag.sinks.store import Store
-from skylag.sinks.table import Table, add_up
-from skylag.sources.flight_lines import CODES, JOB_RULES, LineRule, parse_lines, reasons_by_job, usable
+from skylag.sinks.table import Table
+from skylag.sources.flight_lines import CODES, JOB_RULES, LineRule, fails_any, parse_lines, reasons_by_job, usable
 from skylag.sources.tables import read_table, read_tables
-from skylag.workspace import materialize
+from skylag.workspace import materialize_as_table
 
 COUNTED_FILES = Table("counted_files", "job string, file_name string", key=("job", "file_name"))
 COUNTER_REJECTS = Table("uncounted_lines", "job string, file_name string, line_no bigint, reason string, line string")
@@ -53,8 +55,8 @@ class CounterQuestion:
         return Table(f"{self.name}_counters", f"{codes}, {self.counter} bigint, total bigint", self.key, add_up)
 
     def increments(self, flights: DataFrame, flights_per_row: Column | int = 1) -> DataFrame:
-        """What usable flights add to the counters."""
-        return flights.select(*self.key, F.col(self.delay).alias(self.counter), F.lit(flights_per_row).alias("total"))
+        """Give flights the two counter columns, holding what each adds."""
+        return flights.withColumns({self.counter: F.col(self.delay), "total": F.lit(flights_per_row)})
 
     def means(self, counters: DataFrame) -> DataFrame:
         """The `delayavg` of every key that has one."""
@@ -77,32 +79,31 @@ def seed_counters(question: CounterQuestion, counters: DataFrame, store: Store)
     store.seed(question.table, counters.fillna(0))
 
 
-def _counted_files(lines: DataFrame, *questions: CounterQuestion) -> DataFrame:
-    jobs = F.lit([question.name for question in questions])
-    return lines.select("file_name").distinct().withColumn("job", F.explode(jobs))
+def _count_files(lines: DataFrame, questions: Sequence[CounterQuestion]) -> dict[Table, DataFrame]:
+    """What numbered file lines give each counter table, the record of counted files and that of unusable lines.
 
-
-def _uncounted_lines(lines: DataFrame, *questions: CounterQuestion) -> DataFrame:
-    return reasons_by_job(parse_lines(lines), {question.name: question.rule for question in questions})
+    The lines are read once and summed by everything that a rule or a key looks at; only those that
+    some rule rejects stay apart. Each question then applies its own rule to those sums.
+    """
+    rules = {question.name: question.rule for question in questions}
+    codes = [code for code in CODES if any(code in question.key for question in questions)]
+    suspect = F.when(fails_any(rules.values()), F.struct("line_no", "line")).alias("suspect")
+    delays = (F.sum(name).alias(name) for name in sorted({question.delay for question in questions}))
+    sums = materialize_as_table(
+        parse_lines(lines, "dep_delay")
+        .groupBy("file_name", *codes, "field_count", suspect)
+        .agg(*delays, F.count("*").alias("lines"))
+    )
+    return {
+        **{each.table: each.increments(usable(each.rule.judge(sums)), F.col("lines")) for each in questions},
+        COUNTED_FILES: sums.select("file_name").distinct().withColumn("job", F.explode(F.lit(list(rules)))),
+        COUNTER_REJECTS: reasons_by_job(sums, rules).select("job", "file_name", "reason", "suspect.*"),
+    }
 
 
 def rebuild_counters(lines: DataFrame, store: Store) -> None:
-    """Replace all three counter tables by the counts of numbered file lines.
-
-    The lines are summed once by everything that a rule or a key looks at. Each question then
-    applies its own rule to those sums.
-    """
-    delays = (F.sum(name).alias(name) for name in ("arr_delay", "dep_delay"))
-    sums = materialize(parse_lines(lines).groupBy(*CODES, "field_count").agg(*delays, F.count("*").alias("lines")))
-    counters = [
-        question.table.replace(question.increments(usable(question.rule.judge(sums)), F.col("lines")))
-        for question in COUNTER_QUESTIONS
-    ]
-    store.commit(
-        *counters,
-        COUNTED_FILES.replace(_counted_files(lines, *COUNTER_QUESTIONS)),
-        COUNTER_REJECTS.replace(_uncounted_lines(lines, *COUNTER_QUESTIONS)),
-    )
+    """Replace all three counter tables by the counts of numbered file lines."""
+    store.commit(*(table.replace(rows) for table, rows in _count_files(lines, COUNTER_QUESTIONS).items()))
 
 
 def merge_files(question: CounterQuestion, lines: DataFrame, store: Store) -> None:
@@ -112,11 +113,7 @@ def merge_files(question: CounterQuestion, lines: DataFrame, store: Store) -> No
     """
     counted = store.read(COUNTED_FILES).where(F.col("job") == question.name)
     new_lines = lines.join(counted, "file_name", "left_anti")
-    store.commit(
-        question.table.add(question.increments(usable(question.rule.parse(new_lines)))),
-        COUNTED_FILES.add(_counted_files(new_lines, question)),
-        COUNTER_REJECTS.add(_uncounted_lines(new_lines, question)),
-    )
+    store.commit(*(table.add(rows) for table, rows in _count_files(new_lines, [question]).items()))
 
 
 def group_rankings(store: Store, k: int = TOP) -> DataFrame:

@@ -24,8 +24,8 @@ CHANCE_MARGIN = 1e-4
 ROC_STEPS = 10_000
 
 # The groups whose effects add up to a prediction, in the order in which they are fitted.
-LATE_LEVELS = (("hour",), ("carrier",), ("origin",), ("dest",), ("weekday",))
-DELAY_LEVELS = (("carrier",), ("origin",), ("dest",), CODES)
+LATE_STAGES = ([("hour",), ("weekday",), ("carrier",)], [("origin",), ("dest",)])
+DELAY_STAGES = ([("carrier",)], [("origin",), ("dest",)], [CODES])
 
 LATE_MODEL = Table("late_model", EFFECTS_SCHEMA, key=("level", "member"))
 LATE_CHANCES = Table("late_chances", "record_id bigint, late_chance double, was_late boolean")
@@ -61,22 +61,21 @@ def train_late_model(flights: DataFrame) -> DataFrame:
 
     Flights that are alike are counted into one row first, so the history is read only once.
     """
-    traits = [trait for level in LATE_LEVELS for trait in level]
     cells = materialize(
         _with_traits(having(flights, "arr_delay"))
-        .groupBy(*traits)
+        .groupBy("hour", "weekday", *CODES)
         .agg(F.count("*").alias("flights"), F.count_if(_was_late()).alias("late"))
     )
     total, late = cells.agg(F.zeroifnull(F.sum("flights")), F.zeroifnull(F.sum("late"))).first()
     # One notional flight of each outcome keeps the odds finite whatever the history holds.
     log_odds = math.log((late + 1) / (total - late + 1))
     expected = F.col("flights") * _chance()
-    return fit_effects(cells, LATE_LEVELS, log_odds, F.col("late") - expected, expected * (1 - _chance()))
+    return fit_effects(cells, LATE_STAGES, log_odds, F.col("late") - expected, expected * (1 - _chance()))
 
 
 def score_flights(flights: DataFrame, model: DataFrame) -> DataFrame:
     """Each record's chance of arriving late, beside the outcome if it is known."""
-    return apply_effects(_with_traits(flights), model, LATE_LEVELS).select(
+    return apply_effects(_with_traits(flights), model, LATE_STAGES).select(
         "record_id", _chance().alias("late_chance"), _was_late().alias("was_late")
     )
 
@@ -121,9 +120,9 @@ def forecast_delays(flights: DataFrame, cap_minutes: int = 90) -> DataFrame:
     true_mean, capped_mean, mean_square = cells.agg(*means).first()
     noise = max(mean_square - capped_mean**2, 1.0)
     excess = F.col("capped") - F.col("flights") * F.col("score")
-    model = fit_effects(cells, DELAY_LEVELS, capped_mean, excess / noise, F.col("flights") / noise)
+    model = fit_effects(cells, DELAY_STAGES, capped_mean, excess / noise, F.col("flights") / noise)
     scale = true_mean / capped_mean if capped_mean else 1.0
-    return apply_effects(cells, model, DELAY_LEVELS).select(
+    return apply_effects(cells, model, DELAY_STAGES).select(
         *CODES,
         F.col("flights").alias("past_flights"),
         mean_delay("minutes", "flights").alias("past_avg"),

@@ -9,7 +9,7 @@ from skylag.functions.dates import day_name, month_label
 from skylag.functions.delays import minutes_late
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change, Table
-from skylag.sources.flight_lines import WHOLE_LINE, LineRule, rejected, usable
+from skylag.sources.flight_lines import WHOLE_LINE, LineRule, reject_where, rejected, usable
 from skylag.sources.quoted_lines import parse_quoted_lines
 from skylag.sources.tables import read_table, read_tables
 
@@ -38,24 +38,33 @@ HISTORY = Table(
     partition="flight_month",
 )
 REISSUED_MONTHS = Table("reissued_months", "flight_month string, replaced bigint", key=("flight_month",))
+REISSUE_REJECTS = Table("rejected_reissue_lines", FILE_REJECTS.schema)
 
-MONTHLY_FILE_PREFIX = "flights_%d_%d_"
+# A monthly file is named flights_YEAR_MONTH_SENDER, with no leading zero in the month.
+MONTHLY_FILE_STEM = "flights"
 DATED_WHOLE_LINE = LineRule("dow_num", needs_date=True)
 
 
 def new_file_changes(lines: DataFrame, store: Store) -> list[Change]:
-    """The flights, rejected lines and manifest entries of the files that the store has not loaded yet."""
+    """The flights, rejected lines and manifest entries of the files that the store has not loaded yet.
+
+    The manifest is counted from what was written, not from the text again.
+    """
     judged = WHOLE_LINE.parse(lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
-    flights = usable(judged).withColumns({"dow": day_name(F.col("dow_num")), "flight_month": month_label("flight_date")})
-    loaded_date = F.when(F.isnull("reason"), F.col("flight_date"))
-    manifest = judged.groupBy("file_name").agg(
-        F.count_if(F.col("reason") == "header").alias("headers"),
-        F.count_if(F.col("reason") != "header").alias("rejected"),
-        F.count_if(F.isnull("reason")).alias("loaded"),
-        F.min(loaded_date).alias("first_date"),
-        F.max(loaded_date).alias("last_date"),
+    labels = {"dow": day_name(F.col("dow_num")), "flight_month": month_label("flight_date")}
+    flights, rejects = store.stage(FLIGHTS.add(usable(judged).withColumns(labels)), FILE_REJECTS.add(rejected(judged)))
+    manifest = (
+        flights.rows.unionByName(rejects.rows, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.count_if(F.col("reason") == "header").alias("headers"),
+            F.count_if(F.col("reason") != "header").alias("rejected"),
+            F.count_if(F.isnull("reason")).alias("loaded"),
+            F.min("flight_date").alias("first_date"),
+            F.max("flight_date").alias("last_date"),
+        )
     )
-    return [FLIGHTS.add(flights), FILE_REJECTS.add(rejected(judged)), LOADED_FILES.add(manifest)]
+    return [flights, rejects, LOADED_FILES.add(manifest)]
 
 
 def load_files(lines: DataFrame, store: Store) -> None:
@@ -94,25 +103,21 @@ def reissue_months(lines: DataFrame, store: Store) -> None:
     A line that is dated outside its file's month is set aside, so that it cannot wipe out a month.
     The first time a month is replaced, the number of records that it lost is noted.
     """
-    judged = DATED_WHOLE_LINE.parse(lines)
-    own_prefix = F.format_string(MONTHLY_FILE_PREFIX, F.year("flight_date"), F.month("flight_date"))
-    stray = F.when(~F.col("file_name").startswith(own_prefix), "wrong_month")
-    judged = judged.withColumn("reason", F.coalesce("reason", stray))
-    flights = usable(judged).withColumn("flight_month", month_label("flight_date"))
-
+    own_prefix = F.concat_ws("_", F.lit(MONTHLY_FILE_STEM), F.year("flight_date"), F.month("flight_date"), F.lit(""))
+    judged = reject_where(DATED_WHOLE_LINE.parse(lines), ~F.col("file_name").startswith(own_prefix), "wrong_month")
+    flights, rejects = store.stage(
+        HISTORY.replace_partitions(usable(judged).withColumn("flight_month", month_label("flight_date"))),
+        REISSUE_REJECTS.replace(rejected(judged)),
+    )
     stored_sizes = store.read(HISTORY).groupBy("flight_month").agg(F.count("*").alias("replaced"))
     first_reissues = (
-        flights.select("flight_month")
+        flights.rows.select("flight_month")
         .distinct()
         .join(store.read(REISSUED_MONTHS), "flight_month", "left_anti")
         .join(stored_sizes, "flight_month", "left")
         .fillna(0)
     )
-    store.commit(
-        HISTORY.replace_partitions(flights),
-        REISSUED_MONTHS.add(first_reissues),
-        FILE_REJECTS.replace(rejected(judged)),
-    )
+    store.commit(flights, rejects, REISSUED_MONTHS.add(first_reissues))
 
 
 def history_months(store: Store) -> DataFrame:

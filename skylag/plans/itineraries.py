@@ -17,6 +17,7 @@ from skylag.functions.dates import month_label
 from skylag.functions.delays import LATE_FROM_MINUTES, mean_delay, minutes_sum
 from skylag.operators.filters import having
 from skylag.operators.joins import tiled_join
+from skylag.operators.merges import keep_first
 from skylag.operators.ranking import TOP, number_rows, top_k_per_group
 from skylag.plans.legs import (
     DATED_LEG,
@@ -26,23 +27,24 @@ from skylag.plans.legs import (
     flown_legs,
     is_valid,
     read_requests,
+    search_status,
     trip_legs,
     wanted_legs,
 )
 from skylag.sinks.store import Store
-from skylag.sinks.table import Table, keep_first
+from skylag.sinks.table import Table
 from skylag.sources.tables import read_table
 from skylag.workspace import materialize
 
-FIRST_LEG = ["x", "y", "first_date"]
-SECOND_LEG = ["y", "z", "first_date"]
+FIRST_LEG = ["first_date", "x", "y"]
+SECOND_LEG = ["first_date", "y", "z"]
 RECORD_IDS = ("first_record_id", "second_record_id")
 
 BEST_ITINERARIES = Table(
     "best_itineraries",
     "x string, y string, z string, flight_date date, first_record_id bigint, second_record_id bigint, "
     "total_delay bigint, flight_month string",
-    key=("x", "y", "z", "flight_date"),
+    key=("flight_date", "y"),
     partition="flight_month",
 )
 
@@ -62,7 +64,7 @@ def _as_trip_halves(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def half(leg: int, name: str, columns: list[str]) -> DataFrame:
         start = F.date_sub("flight_date", (leg - 1) * STOPOVER_DAYS)
-        flights = legs.where(F.col("leg") == leg).select("origin", "dest", start, "record_id", "delay")
+        flights = legs.where(F.col("leg") == leg).select(start, "origin", "dest", "record_id", "delay")
         return flights.toDF(*columns, f"{name}_record_id", f"{name}_delay")
 
     return half(1, "first", FIRST_LEG), half(2, "second", SECOND_LEG)
@@ -97,28 +99,18 @@ def best_itinerary(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def search_status(first_leg: str, second_leg: str) -> Column:
-    """The outcome for a parsed request, given columns that are null where a leg was not found."""
-    return (
-        F.when(~is_valid(), "invalid")
-        .when(F.isnull(first_leg), "no_first_leg")
-        .when(F.isnull(second_leg), "no_second_leg")
-        .otherwise("ok")
-    )
-
-
 def precompute_itineraries(history: DataFrame, store: Store) -> None:
-    """Store the best itinerary of every trip and start date, by month and sorted by trip.
+    """Store the best itinerary of every trip and start date, by month and sorted by day and stopover.
 
-    Each joined pair is a row of the result, and a hub's work is spread over its days.
+    Each joined pair is a row of the result, which is far larger than the two sides. It is stored in
+    the order in which the join yields it, so it is neither shuffled nor sorted.
     """
-    firsts, seconds = _as_trip_halves(best_flights(flown_legs(history)))
-    itineraries = (
-        firsts.withColumn("flight_month", month_label("first_date"))
-        .join(seconds, ["y", "first_date"])
-        .select(*TRIP, F.col("first_date").alias("flight_date"), *RECORD_IDS, _total_delay(), "flight_month")
+    firsts, seconds = (
+        half.withColumn("flight_month", month_label("first_date")).withColumnRenamed("first_date", "flight_date")
+        for half in _as_trip_halves(best_flights(flown_legs(history)))
     )
-    store.commit(BEST_ITINERARIES.replace(itineraries.hint("rebalance", "flight_month")))
+    pairs = tiled_join(firsts.hint("merge"), seconds, BEST_ITINERARIES.file_order)
+    store.commit(BEST_ITINERARIES.replace(pairs.select("*", _total_delay())))
 
 
 def look_up_itinerary(store: Store, x: str, y: str, z: str, start: date) -> DataFrame:

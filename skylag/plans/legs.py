@@ -1,7 +1,7 @@
 """The rules of a trip from X by way of Y to Z, and the lists of flights that serve one.
 
 Leg 1 flies X to Y before noon. Leg 2 flies Y to Z after noon, two days later. Requests and flights
-are both brought into the shape (leg, origin, dest, flight_date), so every search is an equi-join.
+are both brought into the shape (flight_date, origin, dest, leg), so every search is an equi-join.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from skylag.functions.dates import iso_date, us_date
 from skylag.functions.delays import minutes_late
 from skylag.operators.filters import having
 from skylag.operators.ranking import number_rows
+from skylag.plans.snapshots import import_leg_folders
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
 from skylag.sources.tables import SCHEMAS, read_table
@@ -24,9 +25,10 @@ NOON = 1200
 STOPOVER_DAYS = 2
 
 TRIP = ("x", "y", "z")
-ROUTE_LEG = ["leg", "origin", "dest"]
-DATED_LEG = [*ROUTE_LEG, "flight_date"]
-DATED_ROUTE = ["origin", "dest", "flight_date"]
+ROUTE_LEG = ["origin", "dest", "leg"]
+DATED_ROUTE = ["flight_date", "origin", "dest"]
+DATED_LEG = [*DATED_ROUTE, "leg"]
+LEG_NAMES = {1: "first", 2: "second"}
 
 UNANSWERED_REQUESTS = Table("unanswered_requests", "request_id bigint, status string", key=("request_id",))
 
@@ -62,6 +64,16 @@ def is_valid() -> Column:
     return F.isnotnull("x") & F.isnotnull("first_date")
 
 
+def search_status(first_leg: str, second_leg: str) -> Column:
+    """The outcome for a parsed request, given columns that are null where a leg was not found."""
+    return (
+        F.when(~is_valid(), "invalid")
+        .when(F.isnull(first_leg), "no_first_leg")
+        .when(F.isnull(second_leg), "no_second_leg")
+        .otherwise("ok")
+    )
+
+
 def trip_legs(trips: DataFrame) -> DataFrame:
     """Two rows per trip, each with the leg, origin and dest of one of its flights."""
 
@@ -151,6 +163,24 @@ def list_options(
     )
 
 
+def legs_side_by_side(requests: DataFrame, found: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per request: its status, and the `columns` of its legs as first_COLUMN and second_COLUMN.
+
+    `found` has at most one row per request_id and leg, and never a null in the first of the columns.
+    """
+    both_legs = found.groupBy("request_id").agg(
+        *(
+            F.max(F.when(F.col("leg") == leg, F.col(column))).alias(f"{name}_{column}")
+            for leg, name in LEG_NAMES.items()
+            for column in columns
+        )
+    )
+    status = search_status(*(f"{name}_{columns[0]}" for name in LEG_NAMES.values()))
+    return requests.join(both_legs, "request_id", "left").select(
+        "request_id", status.alias("status"), *both_legs.drop("request_id").columns
+    )
+
+
 def unanswered_requests(requests: DataFrame, options: DataFrame) -> DataFrame:
     """The requests that `list_options` gave nothing, as 'invalid' or 'no_first_leg'."""
     answered = options.where((F.col("leg") == 1) & (F.col("rank") == 1))
@@ -168,9 +198,18 @@ def match_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_flights(read_requests(spark, data_dir), read_table(spark, data_dir, "flight_history"))
 
 
-def serve_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each request's first and second legs from the stored candidates, least delayed first."""
+def _serve(spark: SparkSession, data_dir: str, candidates: DataFrame) -> DataFrame:
     requests = read_requests(spark, data_dir)
-    options = list_options(requests, read_table(spark, data_dir, "stored_legs"))
+    options = list_options(requests, candidates)
     Store.scratch(spark).commit(UNANSWERED_REQUESTS.replace(unanswered_requests(requests, options)))
     return options
+
+
+def serve_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each request's first and second legs from the stored candidates, least delayed first."""
+    return _serve(spark, data_dir, read_table(spark, data_dir, "stored_legs"))
+
+
+def serve_imported_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the leg folders of the landing area and list each request's first and second legs from them."""
+    return _serve(spark, data_dir, import_leg_folders(spark, data_dir))

@@ -14,8 +14,7 @@ from skylag.functions.dates import MINUTES_PER_DAY, minute_of_day
 from skylag.functions.delays import mean_delay, minutes_late
 from skylag.operators.filters import having
 from skylag.operators.ranking import top_k_per_group
-from skylag.plans.itineraries import search_status
-from skylag.plans.legs import DATED_LEG, leg_of, read_requests, wanted_legs
+from skylag.plans.legs import DATED_LEG, leg_of, legs_side_by_side, read_requests, wanted_legs
 from skylag.sources.tables import read_table
 from skylag.workspace import materialize
 
@@ -99,18 +98,8 @@ def recommend(requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row per request: a status, the service to take on each leg, and the delay to expect in all."""
     wanted = wanted_legs(requests).withColumn("travel_month", F.trunc("first_date", "month"))
     advice = best_services(wanted, materialize(service_months(history)))
-    both_legs = advice.groupBy("request_id").agg(
-        *(
-            F.max(F.when(F.col("leg") == leg, F.col(column))).alias(f"{name}_{column}")
-            for leg, name in ((1, "first"), (2, "second"))
-            for column in ADVICE
-        )
-    )
-    return requests.join(both_legs, "request_id", "left").select(
-        "request_id",
-        search_status("first_carrier", "second_carrier").alias("status"),
-        *both_legs.drop("request_id").columns,
-        (F.col("first_expected_delay") + F.col("second_expected_delay")).alias("expected_delay"),
+    return legs_side_by_side(requests, advice, ADVICE).withColumn(
+        "expected_delay", F.col("first_expected_delay") + F.col("second_expected_delay")
     )
 
 

@@ -13,14 +13,12 @@ from skylag.functions.dates import hour_of_day
 from skylag.functions.delays import LATE_FROM_MINUTES, flights_and_minutes, mean_delay, minutes_late, minutes_sum
 from skylag.operators.filters import having
 from skylag.operators.ranking import TOP, number_rows, top_k, top_k_per_group
-from skylag.operators.sequences import running_totals, runs
+from skylag.operators.sequences import first_in_run, running_totals, runs
 from skylag.operators.summaries import exact_percentiles
-from skylag.sources.flight_lines import CODES
+from skylag.sources.flight_lines import ANY_CODE, CODES
 from skylag.sources.tables import read_table, read_tables
 from skylag.workspace import materialize
 
-ANY_CODE = "*"
-
 
 def busiest_airports(history: DataFrame, airports: DataFrame, k: int = TOP) -> DataFrame:
     """The airports with the most departures and arrivals, with their names."""
@@ -205,21 +203,15 @@ def late_streaks(history: DataFrame, late_from: int = LATE_FROM_MINUTES, min_fli
     group, order = ["origin", "carrier"], ["flight_date", "dep_time", "record_id"]
     departures = having(history, *group, *order, "dep_delay").select(*group, *order, "dep_delay")
     folds = {
-        "first": (F.min, F.struct(*order)),
+        "first_record_id": (first_in_run, F.col("record_id")),
+        "first_date": (F.min, F.col("flight_date")),
         "last_date": (F.max, F.col("flight_date")),
         "depdelay": (F.sum, F.col("dep_delay")),
     }
     return (
         runs(departures, group, order, F.col("dep_delay") >= late_from, folds)
         .where(F.col("length") >= min_flights)
-        .select(
-            F.col("first.record_id").alias("first_record_id"),
-            *group,
-            F.col("first.flight_date").alias("first_date"),
-            "last_date",
-            F.col("length").alias("flights"),
-            "depdelay",
-        )
+        .select("first_record_id", *group, "first_date", "last_date", F.col("length").alias("flights"), "depdelay")
     )
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from skylag.filesystem import Folder
 from skylag.functions.text import decimal_text, evaluated_once, plain_decimal, signed_int
+from skylag.operators.merges import keep_last
 from skylag.operators.ranking import number_rows
 from skylag.plans.counters import ORIGIN_CARRIER, ORIGIN_DEST, ROUTE_CARRIER, CounterQuestion
 from skylag.sinks.store import Store
-from skylag.sinks.table import Table, keep_last
+from skylag.sinks.table import Table
 from skylag.sources import landing as area
 from skylag.sources.flight_lines import rejected, usable
 from skylag.sources.landing import LandingArea, LandingFolders, LandingTable, discover, newest_paths
@@ -184,6 +185,12 @@ def publish_snapshot(snapshot: SnapshotFormat, means: DataFrame, landing_path: s
     return root.path_of(name)
 
 
+def publish_counters(snapshot: SnapshotFormat, store: Store, landing_path: str) -> str:
+    """Publish the means of a stored counter table and return the new folder's path."""
+    question = snapshot.question
+    return publish_snapshot(snapshot, question.means(store.read(question.table)), landing_path)
+
+
 def landing_table(spark: SparkSession, data_dir: str) -> LandingTable:
     return LandingTable(read_table(spark, data_dir, "snapshot_files"))
 

@@ -4,21 +4,20 @@ Spark writes every change to a new folder. A small numbered manifest then names
 make up each table and the last micro-batch they hold. Readers follow the newest manifest, so a
 job that stops halfway has changed nothing, several tables move together, and a batch that is
 delivered again is recognised. An upsert costs as much as its batch: keys are merged when the table
-is read, and small folders are folded into larger ones as they pile up.
+is read, and Spark rewrites small folders as one when they pile up.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import threading
 import time
 import uuid
-from collections import deque
-from collections.abc import Iterable
+from collections import defaultdict, deque
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
-from itertools import count
-from posixpath import basename
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -30,6 +29,9 @@ from skylag.workspace import scratch_path
 
 MANIFESTS = "_manifests"
 
+# A folder of this size is never rewritten, so that no micro-batch waits for a rewrite of the whole table.
+SETTLED_BYTES = 8 * 1024**3
+
 
 class BatchMark(NamedTuple):
     """A micro-batch, named by its streaming query and its number within that query."""
@@ -40,8 +42,10 @@ class BatchMark(NamedTuple):
 
 @dataclass(frozen=True)
 class _Manifest:
+    """Per table, the size of each of its folders, which are named TABLE/write=ID[/PARTITION]."""
+
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, dict[str, int]] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -49,21 +53,15 @@ def _manifest_name(version: int) -> str:
     return f"{MANIFESTS}/{version:012d}.json"
 
 
-def _write_prefix(table: Table, folds: int) -> str:
-    """How the folders start whose rows have been folded so many times."""
-    return f"{table.name}/write=fold{folds}-"
-
-
-def _count_writes(folders: Iterable[str]) -> int:
-    return len({folder.split("/")[1] for folder in folders})
+def _partition(folder: str) -> tuple[str, ...]:
+    return tuple(folder.split("/")[2:])
 
 
-def _surviving(action: Action, old: list[str], new: list[str]) -> list[str]:
-    """The old folders of a table that stay when the new ones join it."""
-    if action is Action.REPLACE_PARTITIONS:
-        covered = set(map(basename, new))
-        return [folder for folder in old if basename(folder) not in covered]
-    return old if action is Action.ADD else []
+def _folders_after(change: Change, before: Mapping[str, int]) -> dict[str, int]:
+    if change.action is Action.REPLACE:
+        return dict(change.folders)
+    covered = set(map(_partition, change.folders)) if change.action is Action.REPLACE_PARTITIONS else set()
+    return {name: size for name, size in before.items() if _partition(name) not in covered} | change.folders
 
 
 class Store:
@@ -100,9 +98,10 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit; empty before the first."""
-        folders = self._manifest().folders.get(table.name, [])
+        folders = self._manifest().folders.get(table.name, {})
         rows = self._scan(table, folders)
-        return table.conform(rows) if table.merge and _count_writes(folders) > 1 else rows
+        keys_may_repeat = len(folders) > len(set(map(_partition, folders)))
+        return table.conform(rows) if keys_may_repeat else rows
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -114,23 +113,28 @@ class Store:
         if not self.exists(table):
             self.commit(table.replace(rows))
 
+    def stage(self, *changes: Change) -> list[Change]:
+        """Write changes side by side where no reader looks yet.
+
+        The `rows` of a staged change are read from its files, so further changes of the same commit
+        can be derived from them without computing them again.
+        """
+        with ThreadPoolExecutor() as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
+        return [write.result() for write in writes]
+
     def commit(self, *changes: Change, mark: BatchMark | None = None) -> None:
         """Apply all changes or none. A batch that the store already holds is ignored."""
         if mark and self.holds(mark):
             return
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), change.table, change.rows)
-                for change in changes
-            ]
-        written = [write.result() for write in writes]
+        staged = self.stage(*changes)
         with self._lock:
             before = self._manifest()
             folders = dict(before.folders)
-            for change, new in zip(changes, written):
-                self._own.update(new)
-                kept = _surviving(change.action, folders.get(change.table.name, []), new)
-                folders[change.table.name] = self._fold(change.table, kept + new)
+            for change in staged:
+                self._own.update(change.folders)
+                name = change.table.name
+                folders[name] = self._fold(change.table, _folders_after(change, folders.get(name, {})))
             last_batches = before.last_batches | dict([mark] if mark else [])
             self._publish(_Manifest(before.version + 1, folders, last_batches))
 
@@ -141,33 +145,39 @@ class Store:
         names = [name for name in self._root.names(MANIFESTS) if name.endswith(".json")]
         return _Manifest(**json.loads(self._root.read_text(f"{MANIFESTS}/{names[-1]}"))) if names else _Manifest()
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         reader = self.spark.read.schema(table.schema).option("basePath", self._root.path_of(table.name))
         return reader.parquet(*(escape_glob(self._root.path_of(name)) for name in folders)).select(*table.columns)
 
-    def _write(self, table: Table, rows: DataFrame, folds: int = 0) -> list[str]:
-        """Write rows where no reader looks yet, and return the folders that hold them."""
-        target = _write_prefix(table, folds) + uuid.uuid4().hex
-        rows = table.conform(rows)
-        if table.file_order:
-            rows = rows.repartitionByRange(*table.file_order) if folds else rows
-            rows = rows.sortWithinPartitions(*table.file_order)
+    def _write(self, change: Change) -> Change:
+        if change.folders is not None:
+            return change
+        table = change.table
+        target = f"{table.name}/write={uuid.uuid4()}"
+        rows = change.rows.sortWithinPartitions(*table.file_order) if table.file_order else change.rows
         rows.write.parquet(self._root.path_of(target), partitionBy=table.partition)
-        if not table.partition:
-            return [target]
-        return [f"{target}/{name}" for name in self._root.names(target, folders_only=True)]
-
-    def _fold(self, table: Table, folders: list[str]) -> list[str]:
-        """Keep the number of folders, and of rewrites per row, logarithmic in the number of batches."""
-        for folds in count():
-            alike = {folder for folder in folders if folder.startswith(_write_prefix(table, folds))}
-            if _count_writes(alike) < self._fold_after:
-                return folders
-            folded = self._write(table, self._scan(table, sorted(alike)), folds + 1)
-            self._own.update(folded)
-            folders = [folder for folder in folders if folder not in alike] + folded
+        if table.partition:
+            names = [f"{target}/{name}" for name in self._root.names(target, folders_only=True)]
+        else:
+            names = [target]
+        return replace(change, rows=self._scan(table, names), folders={name: self._root.size(name) for name in names})
+
+    def _fold(self, table: Table, folders: dict[str, int]) -> dict[str, int]:
+        """Rewrite piles of small folders. Folding like with like rewrites each row only a few times."""
+        piles = defaultdict(list)
+        for name, size in folders.items():
+            if size < SETTLED_BYTES:
+                piles[_partition(name), int(math.log10(size + 1))].append(name)
+        crowded = {name for pile in piles.values() if len(pile) >= self._fold_after for name in pile}
+        if not crowded:
+            return folders
+        rows = table.conform(self._scan(table, crowded))
+        rows = rows.repartitionByRange(*table.file_order) if table.key else rows.hint("rebalance", *table.file_order)
+        folded = self._write(table.add_merged(rows)).folders
+        self._own.update(folded)
+        return {name: size for name, size in folders.items() if name not in crowded} | folded
 
     def _publish(self, manifest: _Manifest) -> None:
         name = _manifest_name(manifest.version)

@@ -2,38 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
-"""Folds rows that share a key. The outcome must not depend on their order or on earlier folds."""
-
-
-def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge counters: every column outside the key is summed."""
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
-
-
-def _keep_one(choose: Callable, order: Sequence[str]) -> Merge:
-    def merge(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        others = [name for name in rows.columns if name not in (*key, *order)]
-        return rows.groupBy(*key).agg(choose(F.struct(*order, *others)).alias("kept")).select(*key, "kept.*")
-
-    return merge
-
-
-def keep_first(*order: str) -> Merge:
-    """Merge by keeping each key's first row in the given order."""
-    return _keep_one(F.min, order)
-
-
-def keep_last(*order: str) -> Merge:
-    """Merge by keeping each key's last row in the given order."""
-    return _keep_one(F.max, order)
+from skylag.operators.merges import Merge
 
 
 class Action(Enum):
@@ -74,27 +49,37 @@ class Table:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Rows as they are stored: merged, and with exactly the declared columns and types."""
-        if self.merge:
-            rows = self.merge(rows.select(*self.columns), self.key)
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns and types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.types.items()))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are stored: merged and typed."""
+        return self.typed(self.merge(rows.select(*self.columns), self.key) if self.merge else rows)
+
     def add(self, rows: DataFrame) -> Change:
-        return Change(self, Action.ADD, rows)
+        return Change(self, Action.ADD, self.conform(rows))
+
+    def add_merged(self, rows: DataFrame) -> Change:
+        """Like `add`, without the shuffle, for rows among which no key comes twice."""
+        return Change(self, Action.ADD, self.typed(rows))
 
     def replace(self, rows: DataFrame) -> Change:
-        return Change(self, Action.REPLACE, rows)
+        return Change(self, Action.REPLACE, self.conform(rows))
 
     def replace_partitions(self, rows: DataFrame) -> Change:
         """Replace the partitions that `rows` fall into and leave the others' files untouched."""
-        return Change(self, Action.REPLACE_PARTITIONS, rows)
+        return Change(self, Action.REPLACE_PARTITIONS, self.conform(rows))
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows on their way into a table. Nothing is written until a store commits the change."""
+    """Rows on their way into a table. No reader sees them until a store commits the change.
+
+    Once the change is staged, `folders` gives the size in bytes of each folder that holds its rows.
+    """
 
     table: Table
     action: Action
     rows: DataFrame
+    folders: Mapping[str, int] | None = None

@@ -6,28 +6,47 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skylag.filesystem import Folder, escape_glob
+from skylag.session import shuffle_partitions
 from skylag.sources.tables import SCHEMAS
 
 KAFKA_SCHEME = "kafka"
+FILE_FORMATS = ("parquet", "text")
 OFFSET_BITS = 48
 
+# Unless a job names a batch size, a micro-batch holds at most this much per shuffle partition.
+BYTES_PER_PARTITION = 64 * 1024**2
+MESSAGES_PER_PARTITION = 1_000_000
 
-def open_feed(spark: SparkSession, source: str, batch_size: int | None = None) -> DataFrame:
-    """Subscribe to `kafka://host:port[,host:port]/topic`, or to a Parquet file or folder of messages.
+
+def open_feed(
+    spark: SparkSession, source: str, batch_size: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Subscribe to `kafka://host:port[,host:port]/topic`, or to a file or folder of messages or of text lines.
 
     `batch_size` bounds one micro-batch, in messages for a topic and in files for a folder. The rest
     of a backlog waits for the next batches. A topic needs Spark's Kafka connector on the class path.
     """
     address = urlsplit(str(source))
     if address.scheme == KAFKA_SCHEME:
-        options = topic_options(address.netloc, address.path.strip("/"), batch_size)
+        most_messages = batch_size or MESSAGES_PER_PARTITION * shuffle_partitions(spark)
+        options = topic_options(address.netloc, address.path.strip("/"), most_messages)
         return messages_from_records(spark.readStream.format("kafka").options(**options).load())
-    reader = spark.readStream.schema(SCHEMAS["flight_feed"])
-    if batch_size:
-        reader = reader.option("maxFilesPerTrigger", batch_size)
-    return reader.parquet(_streamable(Folder(spark, source)))
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"a feed folder holds {' or '.join(FILE_FORMATS)}, not {file_format}")
+    reader, path = file_stream_reader(spark, batch_size), _streamable(Folder(spark, source))
+    if file_format == "text":
+        return messages_from_text(reader.text(path))
+    return reader.schema(SCHEMAS["flight_feed"]).parquet(path)
+
+
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that never takes a whole backlog as one micro-batch."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_PARTITION * shuffle_partitions(spark))
 
 
 def topic_options(servers: str, topic: str, batch_size: int | None = None) -> dict[str, str]:
@@ -48,6 +67,19 @@ def messages_from_records(records: DataFrame) -> DataFrame:
     )
 
 
+def messages_from_text(text: DataFrame) -> DataFrame:
+    """Lines of text files as messages, logged when their file was written.
+
+    The id is a hash of file and line, so a line that stands twice in a file counts as a redelivery.
+    """
+    return text.select(
+        F.xxhash64("_metadata.file_path", "value").alias("msg_id"),
+        F.col("_metadata.file_name").alias("msg_key"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("logged_at"),
+    )
+
+
 def _streamable(source: Folder) -> str:
     """Spark's file stream refuses the path of a single file, but takes a pattern that matches it."""
     if not source.is_file():

@@ -5,7 +5,7 @@ Everything here works alike on batch and streaming DataFrames with a `line` colu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -32,24 +32,32 @@ NUMBERS = ("flight_no", "arr_delay", "dep_time", "dep_delay", "dow_num")
 # What a header line holds in place of the origin.
 HEADER_ORIGIN = "Origin"
 
+# What a result holds in place of a code that it sums over.
+ANY_CODE = "*"
+
 
 def field(name: str) -> Column:
     """The text of a field of a parsed line, null if the line ends before it."""
     return F.get("fields", POSITIONS[name])
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `fields`, `field_count` and the nine typed flight columns. No row is dropped.
+def _typed(name: str) -> Column:
+    if name in CODES:
+        return field(name)
+    return digits_or_zero(field(name)) if name in NUMBERS else iso_date(field(name))
+
 
-    Lines are split at every comma, even inside quotes. Columns that a job does not select are
-    never computed.
+def parse_lines(lines: DataFrame, last_field: str = "dow_num") -> DataFrame:
+    """Add `fields`, `field_count` and the typed flight columns up to `last_field`. No row is dropped.
+
+    Lines are split at every comma, even inside quotes. Whatever follows `last_field` stays in one
+    piece and counts as one field. Columns that a job does not select are never computed.
     """
-    return lines.withColumn("fields", evaluated_once(F.split("line", ","))).select(
+    last = POSITIONS[last_field]
+    return lines.withColumn("fields", evaluated_once(F.split("line", ",", last + 2))).select(
         "*",
         F.array_size("fields").alias("field_count"),
-        iso_date(field("flight_date")).alias("flight_date"),
-        *(field(name).alias(name) for name in CODES),
-        *(digits_or_zero(field(name)).alias(name) for name in NUMBERS),
+        *(_typed(name).alias(name) for name, position in POSITIONS.items() if position <= last),
     )
 
 
@@ -79,7 +87,7 @@ class LineRule:
         return parsed.withColumns({"reason": self.reason()} | {name: strip_white_space(name) for name in self.trimmed})
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        return self.judge(parse_lines(lines))
+        return self.judge(parse_lines(lines, self.last_field))
 
 
 # The rules of the seven standing jobs on the feed. Their batch twins use the same ones.
@@ -103,9 +111,17 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("reason"))
 
 
+def reject_where(judged: DataFrame, condition: Column, reason: str) -> DataFrame:
+    """Give a reason to the lines that were usable so far and meet the condition."""
+    return judged.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+
+
+def fails_any(rules: Iterable[LineRule]) -> Column:
+    """Whether at least one of the rules rejects a parsed line."""
+    return F.isnotnull(F.coalesce(*(rule.reason() for rule in rules)))
+
+
 def reasons_by_job(parsed: DataFrame, rules: Mapping[str, LineRule]) -> DataFrame:
     """One row per parsed line and `job` that cannot use it, with the `reason`."""
-    reasons = {job: rule.reason() for job, rule in rules.items()}
-    verdicts = [F.struct(F.lit(job).alias("job"), reason.alias("reason")) for job, reason in reasons.items()]
-    suspects = parsed.where(F.isnotnull(F.coalesce(*reasons.values())))
-    return rejected(suspects.select("*", F.inline(F.array(*verdicts))))
+    verdicts = [F.struct(F.lit(job).alias("job"), rule.reason().alias("reason")) for job, rule in rules.items()]
+    return rejected(parsed.where(fails_any(rules.values())).select("*", F.inline(F.array(*verdicts))))

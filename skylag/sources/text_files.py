@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from skylag.filesystem import Folder, escape_glob
 from skylag.operators.joins import broadcast_if_small
+from skylag.sources.feed import file_stream_reader
+from skylag.workspace import materialize_as_table
 
 SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
@@ -23,17 +25,16 @@ def read_text_files(
     root = Folder(spark, folder)
     paths = [escape_glob(root.path_of(name)) for name in subfolders]
     text = spark.read.text(paths, pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    return number_lines(_with_origin(text, root))
+    return number_lines(materialize_as_table(with_place(_with_origin(text, root))))
 
 
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they appear below `folder`. Pass each micro-batch to `number_lines`.
+    """The lines of files as they appear below `folder`, for `with_place` and `number_lines`.
 
     Files must be moved into the folder when complete, or be written under a name starting with '_'.
     """
     root = Folder(spark, folder)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _with_origin(reader.text(root.path, recursiveFileLookup=True), root)
+    return _with_origin(file_stream_reader(spark, files_per_batch).text(root.path, recursiveFileLookup=True), root)
 
 
 def _with_origin(text: DataFrame, root: Folder) -> DataFrame:
@@ -47,14 +48,19 @@ def _with_origin(text: DataFrame, root: Folder) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Number freshly read lines from 1 within their file, without shuffling them.
+def with_place(lines: DataFrame) -> DataFrame:
+    """Give freshly read lines a `place` that counts up within each task."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(placed: DataFrame) -> DataFrame:
+    """Number lines from 1 within their file, without shuffling them.
 
     A first pass counts the lines of each split. A line's number is then its place in its split
-    plus the lines in the file's earlier splits.
+    plus the lines in the file's earlier splits. `placed` must be cached or saved: Spark cuts files
+    by the number of executors, so two separate scans may not see the same splits.
     """
     split = ["file_name", "split_start"]
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
     splits = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = splits.select(*split, (last_line_no - F.col("last_place")).alias("shift"))

@@ -4,30 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.operators.merges import keep_any, keep_last
 from skylag.plans.ingest import new_file_changes
 from skylag.sinks.store import Store
-from skylag.sinks.table import Change, Table, keep_last
+from skylag.sinks.table import Change, Table
 from skylag.sources.flight_lines import LineRule
 from skylag.sources.tables import SCHEMAS
-from skylag.sources.text_files import number_lines, watch_text_files
-from skylag.streaming.runner import (
-    StreamJob,
-    Subscription,
-    first_deliveries,
-    run_over_feed,
-    start_on_flights,
-    start_query,
-)
+from skylag.sources.text_files import number_lines, watch_text_files, with_place
+from skylag.streaming.intake import start_upserts, unseen
+from skylag.streaming.runner import StreamJob, Subscription, run_over_feed, start_query
 
-FLIGHT_KEY = ("flight_date", "carrier", "flight_no", "origin")
-REPORTED = ("dest", "dep_time", "dep_delay", "arr_delay")
+REPORT_LINE = LineRule("dep_delay", needs_date=True)
 
 MESSAGE_ARCHIVE = Table("message_archive", SCHEMAS["flight_feed"], key=("msg_id",))
 LATEST_REPORTS = Table(
     "latest_reports",
     "flight_date date, carrier string, flight_no bigint, origin string, dest string, dep_time bigint, "
     "dep_delay bigint, arr_delay bigint, msg_id bigint, logged_at timestamp",
-    key=FLIGHT_KEY,
+    key=("flight_date", "carrier", "flight_no", "origin"),
     merge=keep_last("logged_at", "msg_id"),
 )
 
@@ -36,19 +30,15 @@ def start_message_archive(subscription: Subscription, store: Store) -> StreamJob
     """Archive every message once. The archive is its own memory of ids, so no copy is ever too late to be known."""
 
     def handle(messages: DataFrame) -> list[Change]:
-        return [MESSAGE_ARCHIVE.add(first_deliveries(messages, store, MESSAGE_ARCHIVE))]
+        return [MESSAGE_ARCHIVE.add(unseen(messages, store, MESSAGE_ARCHIVE))]
 
-    return start_query(subscription.messages(store.spark), subscription, store, handle)
+    deliveries = subscription.messages(store.spark)
+    return start_query(deliveries, subscription, store, handle, condense=lambda batch: keep_any(batch, ["msg_id"]))
 
 
 def start_latest_reports(subscription: Subscription, store: Store) -> StreamJob:
     """Keep the last logged report of each flight, in whatever order reports are delivered."""
-
-    def handle(flights: DataFrame) -> list[Change]:
-        return [LATEST_REPORTS.add(flights)]
-
-    rule = LineRule("dep_delay", needs_date=True)
-    return start_on_flights(subscription, store, rule, [*FLIGHT_KEY, *REPORTED], handle)
+    return start_upserts(REPORT_LINE.parse(subscription.messages(store.spark)), subscription, store, LATEST_REPORTS)
 
 
 def start_file_loader(subscription: Subscription, store: Store) -> StreamJob:
@@ -61,7 +51,7 @@ def start_file_loader(subscription: Subscription, store: Store) -> StreamJob:
         return new_file_changes(number_lines(lines), store)
 
     files = watch_text_files(store.spark, subscription.source, subscription.batch_size)
-    return start_query(files, subscription, store, handle)
+    return start_query(files, subscription, store, handle, condense=with_place)
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.operators.merges import add_up
 from skylag.plans.counters import (
     COUNTER_QUESTIONS,
     ORIGIN_CARRIER,
@@ -16,21 +16,20 @@ from skylag.plans.counters import (
     CounterQuestion,
     seed_counters,
 )
-from skylag.plans.reports import ANY_CODE
+from skylag.plans.snapshots import ORIGIN_CARRIER_SNAPSHOT, SnapshotFormat, import_snapshot, publish_counters
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change
-from skylag.sources.flight_lines import CODES, LineRule
-from skylag.streaming.runner import StreamJob, Subscription, run_over_feed, start_on_flights
+from skylag.sources.flight_lines import ANY_CODE, CODES, LineRule
+from skylag.sources.landing import LandingFolders
+from skylag.streaming.intake import flight_columns, merged, start_on_flights, start_upserts
+from skylag.streaming.runner import StreamJob, Subscription, run_over_feed
+from skylag.workspace import scratch_path
 
 BOTH_DELAYS = LineRule("dep_delay")
 
 
-def _start(subscription: Subscription, store: Store, rule: LineRule, questions: Sequence[CounterQuestion]) -> StreamJob:
-    def handle(flights: DataFrame) -> list[Change]:
-        return [question.table.add(question.increments(flights)) for question in questions]
-
-    columns = sorted({name for question in questions for name in (*question.key, question.delay)})
-    return start_on_flights(subscription, store, rule, columns, handle)
+def _increments(subscription: Subscription, store: Store, question: CounterQuestion) -> DataFrame:
+    return question.increments(question.rule.parse(subscription.messages(store.spark)))
 
 
 def start_counters(
@@ -39,12 +38,33 @@ def start_counters(
     """Add the feed to one counter table. At the very first start the table is filled from `earlier`."""
     if earlier is not None:
         seed_counters(question, earlier, store)
-    return _start(subscription, store, question.rule, [question])
+    return start_upserts(_increments(subscription, store, question), subscription, store, question.table)
+
+
+def start_snapshot_publisher(
+    subscription: Subscription, store: Store, snapshot: SnapshotFormat, landing_path: str
+) -> StreamJob:
+    """Keep a counter table and publish its means as a new snapshot folder after every batch.
+
+    A replayed batch publishes the same means once more, which changes nothing for an importer.
+    """
+
+    def publish() -> None:
+        publish_counters(snapshot, store, landing_path)
+
+    question = snapshot.question
+    return start_upserts(_increments(subscription, store, question), subscription, store, question.table, publish)
 
 
 def start_all_counters(subscription: Subscription, store: Store) -> StreamJob:
     """Add the same lines to all three counter tables in one commit, so that they always agree."""
-    return _start(subscription, store, BOTH_DELAYS, COUNTER_QUESTIONS)
+
+    def handle(sums: DataFrame) -> list[Change]:
+        return [question.table.add(question.increments(sums, F.col("lines"))) for question in COUNTER_QUESTIONS]
+
+    judged = BOTH_DELAYS.parse(subscription.messages(store.spark))
+    flights = flight_columns(judged, *CODES, "arr_delay", "dep_delay", F.lit(1).alias("lines"))
+    return start_on_flights(flights, subscription, store, merged(add_up, CODES), handle)
 
 
 def all_counters(store: Store) -> DataFrame:
@@ -83,3 +103,12 @@ def stream_route_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFram
 def stream_all_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed all three counter tables from one subscription, so that they always agree."""
     return all_counters(run_over_feed(spark, data_dir, start_all_counters))
+
+
+def stream_origin_carrier_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the feed's mean departure delay per airport and carrier as snapshot folders, and import the newest."""
+    snapshot, landing_path = ORIGIN_CARRIER_SNAPSHOT, scratch_path(spark, "landing")
+    run_over_feed(spark, data_dir, start_snapshot_publisher, snapshot, landing_path)
+    imported = Store.scratch(spark)
+    import_snapshot(snapshot, LandingFolders(spark, landing_path), imported)
+    return imported.read(snapshot.table)

@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import SECONDS_PER_HOUR, period_start, utc_date
-from skylag.functions.delays import flights_and_minutes, mean_delay
+from skylag.functions.delays import mean_delay
+from skylag.operators.merges import add_up, keep_any
 from skylag.operators.sequences import join_spans
 from skylag.sinks.store import Store
-from skylag.sinks.table import Change, Table, add_up
-from skylag.sources.flight_lines import JOB_RULES, LineRule, parse_lines
-from skylag.streaming.runner import (
-    StreamJob,
-    Subscription,
-    first_deliveries,
-    run_over_feed,
-    start_on_flights,
-    start_query,
-)
+from skylag.sinks.table import Change, Table
+from skylag.sources.flight_lines import JOB_RULES, LineRule, parse_lines, reject_where
+from skylag.streaming.intake import filtered, flight_columns, merged, start_on_flights, start_upserts, unseen
+from skylag.streaming.runner import StreamJob, Subscription, run_over_feed, start_query
 
 EPISODE_GAP_SECONDS = 2 * SECONDS_PER_HOUR
 
@@ -35,7 +30,6 @@ def _merge_hours(hours: DataFrame, key: Sequence[str]) -> DataFrame:
     return hours.groupBy(*key).agg(*sums, F.max("max_lag_days").alias("max_lag_days"))
 
 
-SEEN_MESSAGES = Table("seen_messages", "msg_id bigint", key=("msg_id",))
 DAILY_DELAYS = Table(
     "daily_delays",
     "origin string, flight_date date, total bigint, depdelay bigint",
@@ -48,12 +42,16 @@ CARRIER_WINDOWS = Table(
     key=("window_start", "carrier"),
     merge=add_up,
 )
+DELAY_REPORTS = Table(
+    "delay_reports", "msg_id bigint, origin string, logged_at timestamp, dep_delay bigint", key=("msg_id",)
+)
 EPISODES = Table(
     "delay_episodes",
     "origin string, first_at timestamp, last_at timestamp, flights bigint, worst_delay bigint",
     key=("origin",),
     merge=_join_episodes,
 )
+MESSAGE_HOURS = Table("message_hours", "msg_id bigint, hour_start timestamp", key=("msg_id",))
 FEED_HOURS = Table(
     "feed_hours",
     "hour_start timestamp, deliveries bigint, messages bigint, dated bigint, lag_days bigint, max_lag_days int",
@@ -68,13 +66,10 @@ def start_daily_delays(subscription: Subscription, store: Store, grace_days: int
     Lateness is judged by when a message was logged, not by a watermark, so a replay in another
     order gives the same figures. Late messages go to the rejected ones as 'too_late'.
     """
-    too_late = F.when(F.datediff(utc_date("logged_at"), "flight_date") > grace_days, "too_late")
-
-    def handle(flights: DataFrame) -> list[Change]:
-        return [DAILY_DELAYS.add(flights.withColumn("total", F.lit(1)))]
-
-    columns = ["origin", "flight_date", F.col("dep_delay").alias("depdelay")]
-    return start_on_flights(subscription, store, LineRule("dep_delay", needs_date=True), columns, handle, too_late)
+    judged = LineRule("dep_delay", needs_date=True).parse(subscription.messages(store.spark))
+    judged = reject_where(judged, F.datediff(utc_date("logged_at"), "flight_date") > grace_days, "too_late")
+    increments = judged.withColumns({"total": F.lit(1), "depdelay": F.col("dep_delay")})
+    return start_upserts(increments, subscription, store, DAILY_DELAYS)
 
 
 def daily_delays(store: Store) -> DataFrame:
@@ -88,12 +83,17 @@ def start_carrier_windows(subscription: Subscription, store: Store, slide_hours:
     """
     window = F.window("slide", f"{slide_hours * slides} hours", f"{slide_hours} hours")
 
-    def handle(flights: DataFrame) -> list[Change]:
-        slide = period_start("logged_at", slide_hours).alias("slide")
-        per_slide = flights.groupBy(slide, "carrier").agg(*flights_and_minutes("arr_delay"))
+    def handle(per_slide: DataFrame) -> list[Change]:
         return [CARRIER_WINDOWS.add(per_slide.withColumn("window_start", window.start))]
 
-    return start_on_flights(subscription, store, JOB_RULES["carriers"], ["carrier", "arr_delay"], handle)
+    flights = flight_columns(
+        JOB_RULES["carriers"].parse(subscription.messages(store.spark)),
+        period_start("logged_at", slide_hours).alias("slide"),
+        "carrier",
+        F.lit(1).alias("flights"),
+        F.col("arr_delay").cast("double").alias("minutes"),
+    )
+    return start_on_flights(flights, subscription, store, merged(add_up, ["slide", "carrier"]), handle)
 
 
 def carrier_windows(store: Store) -> DataFrame:
@@ -109,29 +109,31 @@ def start_delay_episodes(subscription: Subscription, store: Store, min_delay: in
     of each other, so a late report can bridge two stored ones.
     """
 
-    def handle(flights: DataFrame) -> list[Change]:
-        reports = first_deliveries(flights.where(F.col("dep_delay") >= min_delay), store, SEEN_MESSAGES)
-        episodes = reports.select("origin", "logged_at", "logged_at", F.lit(1), "dep_delay").toDF(*EPISODES.columns)
-        return [EPISODES.add(episodes), SEEN_MESSAGES.add(reports)]
+    def handle(deliveries: DataFrame) -> list[Change]:
+        (reports,) = store.stage(DELAY_REPORTS.add(unseen(keep_any(deliveries, ["msg_id"]), store, DELAY_REPORTS)))
+        episodes = reports.rows.select("origin", "logged_at", "logged_at", F.lit(1), "dep_delay")
+        return [reports, EPISODES.add(episodes.toDF(*EPISODES.columns))]
 
-    return start_on_flights(subscription, store, LineRule("dep_delay"), ["origin", "dep_delay"], handle)
+    flights = flight_columns(LineRule("dep_delay").parse(subscription.messages(store.spark)), *DELAY_REPORTS.columns)
+    return start_on_flights(flights, subscription, store, filtered(F.col("dep_delay") >= min_delay), handle)
 
 
 def start_feed_lag(subscription: Subscription, store: Store) -> StreamJob:
     """Keep, per hour of logging, how much arrived and how many days it lagged behind its flights."""
 
     def handle(deliveries: DataFrame) -> list[Change]:
-        messages = first_deliveries(deliveries.select("msg_id", "hour_start"), store, SEEN_MESSAGES)
+        messages = deliveries.groupBy("msg_id").agg(F.min("hour_start").alias("hour_start"))
+        (arrived,) = store.stage(MESSAGE_HOURS.add(unseen(messages, store, MESSAGE_HOURS)))
         delivered = deliveries.groupBy("hour_start").agg(
             F.count("*").alias("deliveries"),
             F.count("lag").alias("dated"),
             F.sum("lag").alias("lag_days"),
             F.max("lag").alias("max_lag_days"),
         )
-        first_seen = messages.select("hour_start", F.lit(1).alias("messages"))
-        return [FEED_HOURS.add(delivered.unionByName(first_seen, allowMissingColumns=True)), SEEN_MESSAGES.add(messages)]
+        first_seen = arrived.rows.select("hour_start", F.lit(1).alias("messages"))
+        return [arrived, FEED_HOURS.add(delivered.unionByName(first_seen, allowMissingColumns=True))]
 
-    stream = parse_lines(subscription.messages(store.spark)).select(
+    stream = parse_lines(subscription.messages(store.spark), "flight_date").select(
         "msg_id",
         period_start("logged_at", 1).alias("hour_start"),
         F.datediff(utc_date("logged_at"), "flight_date").alias("lag"),

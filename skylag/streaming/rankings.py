@@ -5,27 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import utc_date
+from skylag.operators.merges import add_up
 from skylag.operators.ranking import TOP, top_k_per_group
 from skylag.operators.sequences import running_totals
 from skylag.operators.summaries import frequent_keys
 from skylag.plans.rankings import AIRPORTS, CARRIERS, WEEKDAYS, OverallQuestion, lifetime_totals
 from skylag.sinks.store import Store
-from skylag.sinks.table import Change, Table, add_up
+from skylag.sinks.table import Change, Table
 from skylag.sources.flight_lines import LineRule, rejected, usable
 from skylag.sources.tables import read_table
-from skylag.streaming.runner import (
-    FEED_REJECTS,
-    StreamJob,
-    Subscription,
-    run_over_feed,
-    start_on_flights,
-    start_query,
-    state_partitions,
-)
+from skylag.streaming.intake import FEED_REJECTS, flight_columns, merged, start_on_flights, start_upserts
+from skylag.streaming.runner import StreamJob, Subscription, run_over_feed, start_query, state_partitions
 
 ROUTE = ("origin", "dest")
 DATED_ROUTE_LINE = LineRule("dest", needs_date=True)
@@ -49,9 +43,10 @@ ROUTE_SUMMARY = Table("route_summary", "origin string, dest string, flights bigi
 FLIGHTS_SEEN = Table("flights_seen", "all_flights bigint", merge=add_up)
 
 
-def _movements(flights: DataFrame, *columns: Column) -> DataFrame:
-    """Two rows per flight: one for each `airport`."""
-    return flights.select(F.explode(F.array(*ROUTE)).alias("airport"), *columns)
+def _movements(flights: DataFrame, **counts: int) -> DataFrame:
+    """Two rows per flight, one for each `airport`, with what each adds to the named counts."""
+    airports = flights.withColumn("airport", F.explode(F.array(*ROUTE)))
+    return airports.withColumns({name: F.lit(count) for name, count in counts.items()})
 
 
 def start_live_ranking(
@@ -91,7 +86,7 @@ def start_live_ranking(
             after_batch=announce,
         )
     rejects = rejected(question.rule.parse(messages)).select(*FEED_REJECTS.columns)
-    return counting + start_query(rejects, subscription, store, lambda batch: [FEED_REJECTS.add(batch)], "rejects")
+    return counting + start_query(rejects, subscription, store, lambda rows: [FEED_REJECTS.add(rows)], name="rejects")
 
 
 def start_after_backfill(subscription: Subscription, store: Store, file_lines: DataFrame, cutover: date) -> StreamJob:
@@ -102,17 +97,15 @@ def start_after_backfill(subscription: Subscription, store: Store, file_lines: D
     if not store.exists(CUTOVER):
         earlier = usable(DATED_ROUTE_LINE.parse(file_lines)).where(F.col("flight_date") < cutover)
         store.commit(
-            CUTOVER_TOTALS.replace(_movements(earlier, F.lit(1).alias("from_files"), F.lit(0).alias("from_feed"))),
+            CUTOVER_TOTALS.replace(_movements(earlier, from_files=1, from_feed=0)),
             CUTOVER.replace(store.spark.range(1, numPartitions=1).select(F.lit(cutover).alias("cutover"))),
         )
     elif (stored := store.read(CUTOVER).first().cutover) != cutover:
         raise ValueError(f"this store was cut over on {stored}, not on {cutover}")
 
-    def handle(flights: DataFrame) -> list[Change]:
-        later = flights.where(F.col("flight_date") >= cutover)
-        return [CUTOVER_TOTALS.add(_movements(later, F.lit(0).alias("from_files"), F.lit(1).alias("from_feed")))]
-
-    return start_on_flights(subscription, store, DATED_ROUTE_LINE, [*ROUTE, "flight_date"], handle)
+    judged = DATED_ROUTE_LINE.parse(subscription.messages(store.spark))
+    later = judged.where((F.col("flight_date") >= cutover) | F.isnotnull("reason"))
+    return start_upserts(_movements(later, from_files=0, from_feed=1), subscription, store, CUTOVER_TOTALS)
 
 
 def cutover_totals(store: Store) -> DataFrame:
@@ -126,32 +119,37 @@ def start_daily_leaderboard(subscription: Subscription, store: Store, k: int = T
     opening balance and keep their standings.
     """
 
-    def handle(flights: DataFrame) -> list[Change]:
-        movements = _movements(flights, utc_date("logged_at").alias("log_date"), F.lit(1).alias("movements"))
-        arrived = DAILY_MOVEMENTS.conform(movements)
-        since = F.lit(movements.agg(F.min("log_date").cast("string")).first()[0]).cast("date")
+    def handle(arrived: DataFrame) -> list[Change]:
+        (earliest,) = arrived.agg(F.min(F.unix_date("log_date"))).first()
+        if earliest is None:
+            return []
+        since = F.date_from_unix_date(F.lit(earliest))
         all_days = store.read(DAILY_MOVEMENTS).unionByName(arrived)
         open_days = DAILY_MOVEMENTS.conform(all_days.withColumn("log_date", F.greatest("log_date", since)))
         totals = running_totals(open_days, "airport", "log_date", ["movements"])
         totals = totals.select("log_date", "airport", F.col("movements_to_date").alias("total"))
         restated = top_k_per_group(totals, ["log_date"], [F.desc("total"), "airport"], k)
         settled = store.read(LEADERBOARD).where(F.col("log_date") < since)
-        return [DAILY_MOVEMENTS.add(arrived), LEADERBOARD.replace(settled.unionByName(restated))]
+        return [DAILY_MOVEMENTS.add_merged(arrived), LEADERBOARD.replace(settled.unionByName(restated))]
 
-    return start_on_flights(subscription, store, AIRPORTS.rule, ROUTE, handle)
+    movements = _movements(AIRPORTS.rule.parse(subscription.messages(store.spark)), movements=1)
+    flights = flight_columns(movements, utc_date("logged_at").alias("log_date"), "airport", "movements")
+    return start_on_flights(flights, subscription, store, merged(add_up, DAILY_MOVEMENTS.key), handle)
 
 
 def start_busiest_routes(subscription: Subscription, store: Store, capacity: int = 2000) -> StreamJob:
     """Track the busiest routes in `capacity` counters. A count falls short by less than 1/capacity of all flights."""
 
-    def handle(flights: DataFrame) -> list[Change]:
-        counts = flights.select(*ROUTE, F.lit(1).alias("flights")).unionByName(store.read(ROUTE_SUMMARY))
+    def handle(arrived: DataFrame) -> list[Change]:
+        counts = arrived.unionByName(store.read(ROUTE_SUMMARY))
         return [
             ROUTE_SUMMARY.replace(frequent_keys(counts, ROUTE, "flights", capacity)),
-            FLIGHTS_SEEN.add(flights.select(F.lit(1).alias("all_flights"))),
+            FLIGHTS_SEEN.add(arrived.withColumnRenamed("flights", "all_flights")),
         ]
 
-    return start_on_flights(subscription, store, AIRPORTS.rule, ROUTE, handle)
+    judged = AIRPORTS.rule.parse(subscription.messages(store.spark))
+    flights = flight_columns(judged, *ROUTE, F.lit(1).alias("flights"))
+    return start_on_flights(flights, subscription, store, merged(add_up, ROUTE), handle)
 
 
 def busiest_routes(store: Store, one_in: int = 1000) -> DataFrame:

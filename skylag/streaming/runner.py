@@ -6,35 +6,40 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skylag.operators.joins import within_reach
+from skylag.session import SHUFFLE_PARTITIONS
 from skylag.sinks.store import BatchMark, Store
-from skylag.sinks.table import Change, Table
+from skylag.sinks.table import Change
 from skylag.sources.feed import open_feed
-from skylag.sources.flight_lines import LineRule, rejected, usable
 from skylag.sources.tables import table_path
 from skylag.workspace import scratch_path
 
+Condenser = Callable[[DataFrame], DataFrame]
+"""Shrinks a micro-batch to what its handler needs, in the one pass that reads the source."""
+
 BatchHandler = Callable[[DataFrame], Sequence[Change]]
 """Says what one micro-batch changes in the store."""
 
-FEED_REJECTS = Table("rejected_messages", "msg_id bigint, logged_at timestamp, reason string, line string")
-
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
-ID_BLOCK_BITS = 24
+
+# For the session that Spark gives each streaming query: a batch is cached for seconds only, so
+# compressing it does not pay, and a condensed batch may shrink to few partitions.
+BATCH_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 @dataclass(frozen=True)
 class Subscription:
     """What a job reads, where it keeps its progress and how often it looks for more.
 
-    `source` is kafka://host:port/topic or a folder. `batch_size` bounds a micro-batch in messages or
-    files. With `until_caught_up` the job ends when it has read what was there at its start.
+    `source` is kafka://host:port/topic, or a folder whose `file_format` is 'parquet' or 'text'.
+    `batch_size` bounds a micro-batch in messages or files; by default a backlog is read in batches
+    that fill each shuffle partition about once. With `until_caught_up` the job ends when it has read
+    what was there at its start.
     """
 
     source: str
@@ -42,9 +47,10 @@ class Subscription:
     interval: str = "1 second"
     batch_size: int | None = None
     until_caught_up: bool = False
+    file_format: str = "parquet"
 
     def messages(self, spark: SparkSession) -> DataFrame:
-        return open_feed(spark, self.source, self.batch_size)
+        return open_feed(spark, self.source, self.batch_size, self.file_format)
 
 
 @dataclass(frozen=True)
@@ -86,6 +92,8 @@ def start_query(
     subscription: Subscription,
     store: Store,
     handle: BatchHandler,
+    *,
+    condense: Condenser | None = None,
     name: str = "main",
     output_mode: str = "append",
     after_batch: Callable[[], None] | None = None,
@@ -93,17 +101,18 @@ def start_query(
     """Commit what `handle` makes of each micro-batch. Empty and replayed batches change nothing."""
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        mark = BatchMark(batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY), batch_id)
-        # The batch has a session of its own. Compressing it for a few seconds costs more than parsing it.
-        batch.sparkSession.conf.set(COMPRESS_CACHE, False)
-        batch.persist()
+        session = batch.sparkSession
+        mark = BatchMark(session.sparkContext.getLocalProperty(QUERY_ID_PROPERTY), batch_id)
+        for setting, value in BATCH_SETTINGS.items():
+            session.conf.set(setting, value)
+        rows = (condense(batch) if condense else batch).persist()
         try:
             # Counting reads the source once for all outputs. It also advances the state store, which a
             # replayed batch must do too.
-            if batch.count() and not store.holds(mark):
-                store.commit(*handle(batch), mark=mark)
+            if rows.count() and not store.holds(mark):
+                store.commit(*handle(rows), mark=mark)
         finally:
-            batch.unpersist()
+            rows.unpersist()
         if after_batch:
             after_batch()
 
@@ -112,40 +121,6 @@ def start_query(
     return StreamJob((writer.start(checkpointLocation=f"{subscription.checkpoint}/{name}"),))
 
 
-def start_on_flights(
-    subscription: Subscription,
-    store: Store,
-    rule: LineRule,
-    columns: Sequence[Column | str],
-    handle: BatchHandler,
-    further_reason: Column | None = None,
-) -> StreamJob:
-    """Pass `columns` of the feed's usable flights to `handle`, and set the other messages aside.
-
-    A flight always comes with its msg_id and logged_at. Only rejected messages keep their text, so
-    a cached batch is small.
-    """
-    judged = rule.parse(subscription.messages(store.spark))
-    if further_reason is not None:
-        judged = judged.withColumn("reason", F.coalesce("reason", further_reason))
-    rejected_text = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
-
-    def handle_both(batch: DataFrame) -> list[Change]:
-        return [*handle(usable(batch).drop("reason", "line")), FEED_REJECTS.add(rejected(batch))]
-
-    stream = judged.select("msg_id", "logged_at", *columns, "reason", rejected_text)
-    return start_query(stream, subscription, store, handle_both)
-
-
-def first_deliveries(messages: DataFrame, store: Store, seen: Table) -> DataFrame:
-    """One copy of each message whose msg_id the table `seen` lacks, however long ago the others came."""
-    fresh = messages.distinct()
-    if not store.exists(seen):
-        return fresh
-    earlier = within_reach(store.read(seen), messages, "msg_id", F.shiftright("msg_id", ID_BLOCK_BITS))
-    return fresh.join(earlier, "msg_id", "left_anti")
-
-
 def run_over_feed(spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *arguments: object) -> Store:
     """Run a job over the whole feed of a data folder, into a new scratch store."""
     source = table_path(data_dir, "flight_feed")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.operators.filters import having
-from skylag.operators.joins import broadcast_if_small, tiled_join, within_reach
+from skylag.operators.joins import tiled_join, within_reach
+from skylag.operators.merges import keep_any, keep_first
 from skylag.plans.legs import (
     DATED_LEG,
     DATED_ROUTE,
     ROUTE_LEG,
     UNANSWERED_REQUESTS,
     leg_of,
+    legs_side_by_side,
     list_options,
     read_requests,
     trip_legs,
@@ -20,9 +22,10 @@ from skylag.plans.legs import (
     wanted_legs,
 )
 from skylag.sinks.store import Store
-from skylag.sinks.table import Change, Table, keep_first
+from skylag.sinks.table import Change, Table
 from skylag.sources.flight_lines import JOB_RULES, LineRule, field
-from skylag.streaming.runner import StreamJob, Subscription, first_deliveries, run_over_feed, start_on_flights
+from skylag.streaming.intake import flight_columns, matched, merged, start_on_flights, unseen
+from skylag.streaming.runner import StreamJob, Subscription, run_over_feed
 
 DATED_LEG_LINE = LineRule("dep_time", needs_date=True)
 FLIGHT_TIES = ("dep_time", "carrier", "flightno")
@@ -48,24 +51,30 @@ BEST_LEGS = Table(
 )
 
 
+def _half_of_day(leg: Column) -> Column:
+    return F.when(leg == 1, "AM").when(leg == 2, "PM")
+
+
+def _judged_legs(subscription: Subscription, store: Store, rule: LineRule) -> DataFrame:
+    """The judged feed, with each flight's `leg` and under the column names of the trip tables."""
+    judged = rule.parse(subscription.messages(store.spark)).withColumn("leg", leg_of(F.col("dep_time")))
+    return judged.withColumnsRenamed({"flight_no": "flightno", "arr_delay": "delay"})
+
+
 def start_trip_candidates(subscription: Subscription, store: Store, requests: DataFrame) -> StreamJob:
     """Append every flight that could serve one of the requested trips, on any date, under an id of its own."""
-    routes = broadcast_if_small(trip_legs(requests).select(*ROUTE_LEG).distinct())
-    columns = [
-        F.col("flight_no").alias("flightno"),
-        "origin",
-        "dest",
-        "carrier",
-        field("flight_date").alias("flight_date"),
-        "dep_time",
-        F.col("arr_delay").alias("arrival_delay"),
-    ]
 
-    def handle(flights: DataFrame) -> list[Change]:
-        matches = flights.withColumn("leg", leg_of(F.col("dep_time"))).join(routes, ROUTE_LEG, "left_semi")
+    def handle(matches: DataFrame) -> list[Change]:
         return [CANDIDATES.add(matches.withColumn("leg_id", F.expr("uuid()")))]
 
-    return start_on_flights(subscription, store, JOB_RULES["trips"], columns, handle)
+    flights = flight_columns(
+        _judged_legs(subscription, store, JOB_RULES["trips"]),
+        *ROUTE_LEG,
+        *FLIGHT_TIES,
+        field("flight_date").alias("flight_date"),
+        F.col("delay").alias("arrival_delay"),
+    )
+    return start_on_flights(flights, subscription, store, matched(trip_legs(requests).select(*ROUTE_LEG)), handle)
 
 
 def answer_from_candidates(store: Store, requests: DataFrame) -> DataFrame:
@@ -73,56 +82,62 @@ def answer_from_candidates(store: Store, requests: DataFrame) -> DataFrame:
     return list_options(requests, store.read(CANDIDATES), [*FLIGHT_TIES, "leg_id"], check_times=True)
 
 
+def _new_itineraries(arrived: DataFrame, waiting: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The itineraries that newly arrived legs form with waiting ones or with each other."""
+    is_first = F.col("leg") == 1
+
+    def by_request(legs: DataFrame, name: str) -> DataFrame:
+        return legs.join(wanted, DATED_LEG).select("request_id", "leg", F.struct("msg_id", "delay").alias(name))
+
+    # Two legs that arrive together are paired from the first leg's side only.
+    partners = by_request(waiting.unionByName(arrived.where(~is_first)), "partner")
+    partners = partners.withColumn("leg", F.when(is_first, 2).otherwise(1))
+    own_id, partner_id = F.col("own.msg_id"), F.col("partner.msg_id")
+    return tiled_join(by_request(arrived, "own"), partners, ["request_id", "leg"]).select(
+        "request_id",
+        F.when(is_first, own_id).otherwise(partner_id).alias("first_msg_id"),
+        F.when(is_first, partner_id).otherwise(own_id).alias("second_msg_id"),
+        (F.col("own.delay") + F.col("partner.delay")).alias("total_delay"),
+    )
+
+
 def start_trip_itineraries(subscription: Subscription, store: Store, requests: DataFrame) -> StreamJob:
     """Append an itinerary as soon as both its legs have come in. Legs wait in the store for any time."""
-    wanted = broadcast_if_small(wanted_legs(requests).select("request_id", *DATED_LEG))
+    wanted = wanted_legs(requests).select("request_id", *DATED_LEG)
 
-    def side(legs: DataFrame, name: str) -> DataFrame:
-        return legs.join(wanted, DATED_LEG).select("request_id", "leg", F.struct("msg_id", "delay").alias(name))
+    def handle(matches: DataFrame) -> list[Change]:
+        (arrived,) = store.stage(REQUESTED_LEGS.add(unseen(keep_any(matches, ["msg_id"]), store, REQUESTED_LEGS)))
+        return [arrived, ITINERARIES.add(_new_itineraries(arrived.rows, store.read(REQUESTED_LEGS), wanted))]
 
-    def handle(flights: DataFrame) -> list[Change]:
-        matches = flights.join(wanted, DATED_LEG, "left_semi").select(*REQUESTED_LEGS.columns)
-        arrived = first_deliveries(matches, store, REQUESTED_LEGS)
-        # Two legs that arrive together are paired from the first leg's side only.
-        partners = store.read(REQUESTED_LEGS).unionByName(arrived.where(F.col("leg") == 2))
-        is_first = F.col("leg") == 1
-        partners = side(partners, "partner").withColumn("leg", F.when(is_first, 2).otherwise(1))
-        own_id, partner_id = F.col("own.msg_id"), F.col("partner.msg_id")
-        pairs = tiled_join(side(arrived, "own"), partners, ["request_id", "leg"]).select(
-            "request_id",
-            F.when(is_first, own_id).otherwise(partner_id).alias("first_msg_id"),
-            F.when(is_first, partner_id).otherwise(own_id).alias("second_msg_id"),
-            (F.col("own.delay") + F.col("partner.delay")).alias("total_delay"),
-        )
-        return [REQUESTED_LEGS.add(arrived), ITINERARIES.add(pairs)]
-
-    columns = [leg_of(F.col("dep_time")).alias("leg"), *DATED_ROUTE, F.col("arr_delay").alias("delay")]
-    return start_on_flights(subscription, store, DATED_LEG_LINE, columns, handle)
+    flights = flight_columns(_judged_legs(subscription, store, DATED_LEG_LINE), *REQUESTED_LEGS.columns)
+    return start_on_flights(flights, subscription, store, matched(wanted.select(*DATED_LEG)), handle)
 
 
 def start_best_legs(subscription: Subscription, store: Store) -> StreamJob:
     """Keep the least delayed flight of every route and half day. Only improvements are written."""
     merit = F.struct("delay", *FLIGHT_TIES)
 
-    def handle(flights: DataFrame) -> list[Change]:
-        contenders = having(flights, "half")
+    def handle(batch_best: DataFrame) -> list[Change]:
+        contenders = having(batch_best, "half")
         if store.exists(BEST_LEGS):
             nearby = within_reach(store.read(BEST_LEGS), contenders, "flight_date", F.trunc("flight_date", "week"))
             holders = nearby.select(*BEST_LEGS.key, merit.alias("to_beat"))
-            contenders = BEST_LEGS.conform(contenders).join(holders, list(BEST_LEGS.key), "left")
+            contenders = contenders.join(holders, list(BEST_LEGS.key), "left")
             contenders = contenders.where(F.isnull("to_beat") | (merit < F.col("to_beat")))
-        return [BEST_LEGS.add(contenders)]
+        return [BEST_LEGS.add_merged(contenders)]
 
-    leg = leg_of(F.col("dep_time"))
-    columns = [
-        *DATED_ROUTE,
-        F.when(leg == 1, "AM").when(leg == 2, "PM").alias("half"),
-        "carrier",
-        F.col("flight_no").alias("flightno"),
-        "dep_time",
-        F.col("arr_delay").alias("delay"),
-    ]
-    return start_on_flights(subscription, store, DATED_LEG_LINE, columns, handle)
+    judged = _judged_legs(subscription, store, DATED_LEG_LINE).withColumn("half", _half_of_day(F.col("leg")))
+    flights = flight_columns(judged, *BEST_LEGS.columns)
+    return start_on_flights(flights, subscription, store, merged(BEST_LEGS.merge, BEST_LEGS.key), handle)
+
+
+def answer_from_best_legs(store: Store, requests: DataFrame) -> DataFrame:
+    """One row per request: the best flight stored so far for each leg, and a status that says what is missing."""
+    wanted = wanted_legs(requests).withColumn("half", _half_of_day(F.col("leg")))
+    found = wanted.join(store.read(BEST_LEGS), list(BEST_LEGS.key))
+    return legs_side_by_side(requests, found, ["carrier", "flightno", "dep_time", "delay"]).withColumn(
+        "total_delay", F.col("first_delay") + F.col("second_delay")
+    )
 
 
 def stream_trip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +162,8 @@ def stream_trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_best_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the least delayed morning and afternoon flight of every route and day, for trips not yet asked for."""
     return run_over_feed(spark, data_dir, start_best_legs).read(BEST_LEGS)
+
+
+def stream_best_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every request from the best legs kept on the feed, although the stream knew no trip in advance."""
+    return answer_from_best_legs(run_over_feed(spark, data_dir, start_best_legs), read_requests(spark, data_dir))

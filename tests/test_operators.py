@@ -118,7 +118,7 @@ def test_a_side_is_broadcast_only_if_its_bytes_fit(spark):
 @pytest.mark.parametrize(("wanted", "most_rows"), [([], 0), ([3, 5, 905], 4), (range(0, 1000, 7), 1000)])
 def test_pruning_keeps_every_row_that_a_batch_can_match(spark, wanted, most_rows):
     batch = frame(spark, zip(wanted), "id bigint")
-    kept = rows(within_reach(spark.range(2000), batch, "id", F.floor(F.col("id") / 10)))
+    kept = rows(within_reach(spark.range(2000), batch, "id", F.floor(F.col("id") / 10), max_ranges=64))
     assert set(zip(wanted)) <= set(kept)
     assert len(kept) <= most_rows
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from skylag.operators.merges import add_up, keep_last
 from skylag.sinks.store import BatchMark, Store
-from skylag.sinks.table import Table, add_up, keep_last
+from skylag.sinks.table import Table
 from skylag.workspace import shared_folder
 from tests.support import frame, rows
 

@@ -14,7 +14,8 @@ from skylag.plans.rankings import AIRPORTS, CARRIERS
 from skylag.sinks.store import Store
 from skylag.sources.tables import read_table
 from skylag.streaming import archives, counters, monitors, rankings, trips
-from skylag.streaming.runner import FEED_REJECTS, Subscription
+from skylag.streaming.intake import FEED_REJECTS
+from skylag.streaming.runner import Subscription
 from tests.odd_tables import odd_tables
 from tests.support import (
     HEADER,
