@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators.ranking import number_rows
-from skylag.session import tasks_for
+from skylag.operators.sizes import tasks_for
 from skylag.workspace import materialize
 
 Centre = list[float]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skylag.workspace import materialize
+from skylag.operators.sizes import ROWS_PER_TASK, groups_fit
+from skylag.workspace import materialize, materialize_as_table
 
 TOP = 10
 
@@ -23,15 +24,31 @@ def top_k_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1, as a bigint, however large a group is.
+def number_rows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "rank",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Number all rows of each group from 1, as a bigint, however large a group is. `group` may be empty.
 
-    A window would sort a whole group in one task. Here the sorted rows are cut into even slices
-    that ignore group borders, and a row's number is its place in its slice plus the rows of its
-    group in earlier slices. `group` may be empty.
+    A window sorts a whole group in one task, so it is used only if no group exceeds `rows_per_task`.
+    The input is computed once.
+    """
+    rows = materialize(rows)
+    if groups_fit(rows, group, rows_per_task):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    return _number_in_slices(rows, group, order, name)
+
+
+def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Cut the sorted rows into even slices that ignore group borders.
+
+    A row's number is its place in its slice plus the rows of its group in earlier slices.
     """
     sort_key = [*group, *order]
-    placed = materialize(
+    placed = materialize_as_table(
         rows.repartitionByRange(*sort_key)
         .sortWithinPartitions(*sort_key)
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})

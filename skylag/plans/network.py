@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.delays import minutes_late
+from skylag.operators.components import connected_components
 from skylag.operators.filters import having
-from skylag.operators.graph import connected_components, least_cost_paths, pagerank
+from skylag.operators.pagerank import pagerank
+from skylag.operators.paths import least_cost_paths
 from skylag.sources.tables import read_table
 from skylag.workspace import materialize
 
@@ -24,8 +26,8 @@ def airport_importance(history: DataFrame) -> DataFrame:
 
 def fewest_legs(history: DataFrame) -> DataFrame:
     """The least number of legs between any two airports that one carrier connects."""
-    routes = _as_links(history, "carrier").select("carrier", "src", "dst").distinct()
-    return least_cost_paths(routes.withColumn("cost", F.lit(1)), ["carrier"]).toDF("carrier", "origin", "dest", "legs")
+    flights = _as_links(history, "carrier").withColumn("cost", F.lit(1))
+    return least_cost_paths(flights, ["carrier"]).toDF("carrier", "origin", "dest", "legs")
 
 
 def least_delays(history: DataFrame) -> DataFrame:
@@ -37,28 +39,41 @@ def least_delays(history: DataFrame) -> DataFrame:
 
 def monthly_components(history: DataFrame) -> DataFrame:
     """The group of connected airports that each airport belongs to, per carrier and month."""
-    network = ["carrier", "month_start"]
     links = _as_links(history, "carrier", "flight_date").withColumn("month_start", F.trunc("flight_date", "month"))
-    members = connected_components(links, network).withColumnRenamed("node", "airport")
-    sizes = members.groupBy(*network, "component").agg(F.count("*").alias("component_size"))
-    return members.join(sizes, [*network, "component"]).select(*members.columns, "component_size")
+    return connected_components(links, ["carrier", "month_start"]).withColumnRenamed("node", "airport")
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate airports by their importance in the route network rather than by plain traffic."""
+    """How central each airport is: the share of time that a traveller on random flights would spend there.
+
+    This is PageRank with a damping of 0.85, so a flight from a hub counts for more than one from a
+    backwater. The scores add up to 1.
+    """
     return airport_importance(read_table(spark, data_dir, "flight_history"))
 
 
 def fewest_legs_between_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find how many legs it takes from any airport to any other without changing carrier."""
+    """The reach of each carrier: every pair of airports that it connects, and in how few `legs`.
+
+    Any route that the carrier has ever flown counts, in that direction only. Pairs that it does not
+    connect have no row.
+    """
     return fewest_legs(read_table(spark, data_dir, "flight_history"))
 
 
 def least_delay_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the least expected arrival delay between any two airports, over any number of legs."""
+    """Where a detour is more reliable than the direct flight, for all connected pairs of airports.
+
+    A route costs its mean arrival delay. `path_delay` is the cost of the cheapest chain of routes, and
+    `direct_delay` that of the direct route, if there is one.
+    """
     return least_delays(read_table(spark, data_dir, "flight_history"))
 
 
 def carrier_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each carrier's monthly route network into groups of connected airports."""
+    """Whether a carrier's routes of a month hang together or fall apart into islands.
+
+    One row per carrier, month and airport served. Airports that routes join, in either direction,
+    share a `component`, which is named after the least code in it.
+    """
     return monthly_components(read_table(spark, data_dir, "flight_history"))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-ROWS_PER_TASK = 200_000
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,8 +29,3 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session's owner wants a shuffle to have, which is the best hint at the cluster's size."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
-
-
-def tasks_for(rows: int) -> int:
-    """How many tasks suit a counted table that a loop goes over again and again."""
-    return max(1, math.ceil(rows / ROWS_PER_TASK))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -104,6 +106,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     floats_last = sorted(enumerate(row), key=lambda cell: cell[1] is None or isinstance(cell[1], float))
     return [(position, value is not None, value) for position, value in floats_last]

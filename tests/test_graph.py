@@ -1,13 +1,23 @@
+"""Graph algorithms against brute force, both within tasks and by the joins that oversized networks take."""
+
 from collections import Counter
+from itertools import product
 from random import Random
 
 import numpy as np
 import pytest
 
-from skylag.operators.graph import connected_components, least_cost_paths, pagerank
+from skylag.operators.components import connected_components
+from skylag.operators.pagerank import pagerank
+from skylag.operators.paths import least_cost_paths
+from skylag.operators.sizes import ROWS_PER_TASK
 from skylag.plans.network import airport_pagerank
 from tests.support import frame, rows, run_sql
 
+COSTS = "src int, dst int, cost double"
+
+either_way = pytest.mark.parametrize("links_per_task", [ROWS_PER_TASK, 5], ids=["in tasks", "by joins"])
+
 
 def solved_pagerank(weights):
     """The exact scores, from the linear system."""
@@ -36,12 +46,33 @@ def test_pagerank_settles_on_chains_traps_and_dead_ends(spark):
 
 def test_paths_of_any_length_are_found_and_free_cycles_end(spark):
     chain = [(node, node + 1, 0.5) for node in range(100)]
-    links = frame(spark, chain + [(0, 100, 51.0), (200, 201, 0.0), (201, 200, 0.0), (7, 7, 0.0)], "src int, dst int, cost double")
+    links = frame(spark, chain + [(0, 100, 51.0), (200, 201, 0.0), (201, 200, 0.0), (7, 7, 0.0)], COSTS)
     along_chain = [(src, dst, (dst - src) / 2) for src in range(101) for dst in range(src + 1, 101)]
     assert rows(least_cost_paths(links)) == [*along_chain, (200, 201, 0.0), (201, 200, 0.0)]
 
 
-def test_components_of_long_chains_and_random_networks(spark):
+def floyd_warshall(links):
+    least = {(src, dst): cost for src, dst, cost in sorted(links, reverse=True)}
+    for via, src, dst in product({node for link in least for node in link}, repeat=3):
+        if (src, via) in least and (via, dst) in least:
+            least[src, dst] = min(least.get((src, dst), np.inf), least[src, via] + least[via, dst])
+    return [(src, dst, cost) for (src, dst), cost in least.items() if src != dst]
+
+
+@either_way
+def test_paths_stay_within_their_own_network(spark, links_per_task):
+    random = Random(5)
+    networks = {
+        name: [(random.randrange(size), random.randrange(size), random.randrange(8) / 4) for _ in range(3 * size)]
+        for name, size in {"large": 14, "small": 3, "loops only": 1}.items()
+    }
+    links = frame(spark, [(name, *link) for name in networks for link in networks[name]], f"name string, {COSTS}")
+    expected = sorted((name, *path) for name in networks for path in floyd_warshall(networks[name]))
+    assert rows(least_cost_paths(links, ["name"], links_per_task)) == expected
+
+
+@either_way
+def test_components_of_long_chains_and_random_networks(spark, links_per_task):
     random = Random(3)
     shuffled = random.sample(range(200), 200)
     networks = {
@@ -55,6 +86,7 @@ def test_components_of_long_chains_and_random_networks(spark):
         for src, dst in pairs:
             joined = members[src] | members[dst]
             members.update(dict.fromkeys(joined, joined))
-        expected += [(name, node, min(component)) for node, component in members.items()]
+        expected += [(name, node, min(component), len(component)) for node, component in members.items()]
     links = [(name, *pair) for name, pairs in networks.items() for pair in pairs]
-    assert rows(connected_components(frame(spark, links, "name string, src int, dst int"), ["name"])) == sorted(expected)
+    found = connected_components(frame(spark, links, "name string, src int, dst int"), ["name"], links_per_task)
+    assert rows(found) == sorted(expected)

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from skylag.operators.joins import broadcast_if_small, tiled_join, within_reach
 from skylag.operators.ranking import number_rows, top_k, top_k_per_group
 from skylag.operators.sequences import gaps, join_spans, running_totals, runs
+from skylag.operators.sizes import ROWS_PER_TASK, groups_fit
 from skylag.operators.summaries import exact_percentiles, frequent_keys, sample_per_group
-from tests.support import NEW_YEAR, frame, rows
+from tests.support import NEW_YEAR, frame, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
 SCHEMA = "code string, id bigint, value bigint"
 
+window_or_slices = pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 3], ids=["by window", "in slices"])
+
 
 def skewed_rows(size=600, codes=("hot", "hot", "hot", "cold", "", "zz")):
     random = Random(1)
@@ -29,22 +32,31 @@ def by_code(values):
     return {code: [row for row in values if row[0] == code] for code in {row[0] for row in values}}
 
 
-def test_rows_are_numbered_across_slices_also_in_a_null_group(spark):
+@window_or_slices
+def test_rows_are_numbered_in_every_group_also_a_null_one(spark, rows_per_task):
     values = skewed_rows(codes=("hot", "hot", "hot", "cold", None))
     expected = {
         row[1]: place
         for group in by_code(values).values()
         for place, row in enumerate(sorted(group, key=lambda row: (-row[2], row[1])), start=1)
     }
-    numbered = number_rows(frame(spark, values, SCHEMA), ["code"], [F.desc("value"), "id"])
+    numbered = number_rows(frame(spark, values, SCHEMA), ["code"], [F.desc("value"), "id"], "rank", rows_per_task)
     assert dict(rows(numbered.select("id", "rank"))) == expected
 
 
-def test_equal_rows_take_consecutive_numbers(spark):
-    numbered = number_rows(frame(spark, zip([2, 1, 2, 2]), "value int"), [], ["value"])
+@window_or_slices
+def test_equal_rows_take_consecutive_numbers(spark, rows_per_task):
+    numbered = number_rows(frame(spark, zip([2, 1, 2, 2]), "value int"), [], ["value"], "rank", rows_per_task)
     assert rows(numbered) == [(1, 1), (2, 2), (2, 3), (2, 4)]
 
 
+def test_one_oversized_group_is_noticed(spark):
+    values = frame(spark, zip(["a", None, None, None]), "code string")
+    assert groups_fit(values, ["code"], 3)
+    assert not groups_fit(values, ["code"], 2)
+    assert not groups_fit(values, [], 3)
+
+
 def test_top_lists_break_ties_by_the_next_column(spark):
     values = frame(spark, [("a", 3, 1), ("a", 2, 1), ("a", 1, 2), ("b", 4, 9)], SCHEMA)
     assert rows(top_k(values, ["value", "id"], 2).select("id", "rank")) == [(2, 1), (3, 2)]
@@ -100,7 +112,8 @@ def test_totals_are_carried_through_listed_periods_only(spark):
 def test_a_tiled_join_gives_every_pair_once_and_spreads_a_hot_key(spark):
     left = [("hot", number // 2) for number in range(60)] + [("cold", 1), ("alone", 1), (None, 1)]
     right = [("hot", number) for number in range(45)] + [("cold", 2), (None, 2)]
-    joined = tiled_join(frame(spark, left, "code string, a int"), frame(spark, right, "code string, b int"), ["code"], 10)
+    sides = frame(spark, left, "code string, a int"), frame(spark, right, "code string, b int")
+    joined = tiled_join(*sides, ["code"], tile_rows=10)
     assert rows(joined) == sorted((a[0], a[1], b[1]) for a, b in product(left, right) if a[0] and a[0] == b[0])
     per_task = [pairs for _, pairs in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < sum(per_task) / 2
@@ -109,7 +122,7 @@ def test_a_tiled_join_gives_every_pair_once_and_spreads_a_hot_key(spark):
 def test_a_side_is_broadcast_only_if_its_bytes_fit(spark):
     def plan(text):
         side = broadcast_if_small(frame(spark, [(1, text)], "id bigint, text string"), max_bytes=100)
-        return spark.range(5).join(side, "id")._jdf.queryExecution().executedPlan().toString()
+        return physical_plan(spark.range(5).join(side, "id"))
 
     assert "BroadcastHashJoin" in plan("short")
     assert "Broadcast" not in plan("long" * 100)
