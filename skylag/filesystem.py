@@ -40,6 +40,11 @@ class Folder:
         entries = self._system.listStatus(self._hadoop_path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
+    def last_name(self, subfolder: str, pattern: str) -> str | None:
+        """The greatest name in a subfolder that matches a glob pattern, if any does."""
+        matches = self._system.globStatus(self._path_class(f"{escape_glob(self.path_of(subfolder))}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def size(self, name: str) -> int:
         """The bytes in all files below a name."""
         return self._system.getContentSummary(self._hadoop_path(name)).getLength()

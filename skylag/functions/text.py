@@ -13,8 +13,11 @@ SIGNED_DIGITS = r"\A-?[0-9]+\z"
 PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 PADDED_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
-# White space at either end. The look-behind keeps a long inner run from being scanned more than once.
-OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
 
 
 def _number(text: Column, pattern: str, data_type: str) -> Column:
@@ -60,7 +63,7 @@ def number_form(text: Column) -> Column:
 
 def strip_white_space(text: Column | str) -> Column:
     """Remove Unicode white space from both ends. Spark's `trim` removes plain spaces only."""
-    return F.regexp_replace(text, OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def tidy_code(code: Column | str) -> Column:

@@ -22,23 +22,18 @@ Level = tuple[str, ...]
 Stages = Sequence[Sequence[Level]]
 """Levels in the order in which they are fitted. Those of one stage should have little to do with each other."""
 
-EFFECTS_SCHEMA = "level string, member array<string>, effect double"
-BASE_LEVEL = ""
+# A term names a level and one of its groups, such as ['origin,dest', 'AAA', 'BBB']. The base value's term is empty.
+EFFECTS_SCHEMA = "term array<string>, effect double"
 
 
-def _name(level: Level) -> str:
-    return ",".join(level)
-
-
-def _member(level: Level) -> Column:
-    return F.array(*(F.col(column).cast("string") for column in level)).alias("member")
+def _term(level: Level) -> Column:
+    return F.array(F.lit(",".join(level)), *(F.col(column).cast("string") for column in level))
 
 
 def _add_levels(rows: DataFrame, effects: DataFrame, levels: Iterable[Level]) -> DataFrame:
     columns = [name for name in rows.columns if name != "score"]
     for level in levels:
-        own = effects.where(F.col("level") == _name(level))
-        rows = rows.select("*", _member(level)).join(own, "member", "left")
+        rows = rows.withColumn("term", _term(level)).join(effects, "term", "left")
         rows = rows.selectExpr(*columns, "score + zeroifnull(effect) AS score")
     return rows
 
@@ -51,22 +46,23 @@ def fit_effects(cells: DataFrame, stages: Stages, base: float, slope: Column, cu
     little evidence, or a level that does not matter, therefore keeps an effect near 0.
     """
     overall = cells.sparkSession.range(1, numPartitions=1).select(
-        F.lit(BASE_LEVEL).alias("level"), F.array().cast("array<string>").alias("member"), F.lit(base).alias("effect")
+        F.array().cast("array<string>").alias("term"), F.lit(base).alias("effect")
     )
     model, scored = [overall], cells.withColumn("score", F.lit(base))
     for levels in stages:
-        memberships = F.array(*(F.struct(F.lit(_name(level)).alias("level"), _member(level)) for level in levels))
+        terms = F.explode(F.array(*map(_term, levels))).alias("term")
         groups = (
-            scored.select(slope.alias("slope"), curvature.alias("curvature"), F.inline(memberships))
-            .groupBy("level", "member")
+            scored.select(slope.alias("slope"), curvature.alias("curvature"), terms)
+            .groupBy("term")
             .agg(F.sum("slope").alias("slope"), F.sum("curvature").alias("curvature"))
+            .withColumn("level", F.slice("term", 1, 1))
         )
         # One row per level, so it is safe to broadcast.
         spreads = groups.groupBy("level").agg(
             F.expr("greatest(sum(slope * slope / curvature - 1) / sum(curvature), 0) AS variance")
         )
         effects = groups.join(F.broadcast(spreads), "level").selectExpr(
-            "level", "member", "slope * variance / (curvature * variance + 1) AS effect"
+            "term", "slope * variance / (curvature * variance + 1) AS effect"
         )
         model.append(materialize_as_table(effects))
         scored = _add_levels(scored, model[-1], levels)
@@ -75,5 +71,5 @@ def fit_effects(cells: DataFrame, stages: Stages, base: float, slope: Column, cu
 
 def apply_effects(rows: DataFrame, effects: DataFrame, stages: Stages) -> DataFrame:
     """Add each row's `score`. A group that the model has not seen has no effect."""
-    base = effects.where(F.col("level") == BASE_LEVEL).select("effect").scalar()
+    base = effects.where(F.array_size("term") == 0).select("effect").scalar()
     return _add_levels(rows.withColumn("score", base), effects, chain.from_iterable(stages))

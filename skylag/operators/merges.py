@@ -16,9 +16,9 @@ def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in key))
 
 
-def keep_any(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Merge copies: rows with the same key are equal, so any one serves."""
-    return rows.dropDuplicates(list(key))
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge rows that are equal whenever their key is. Comparing whole rows lets Spark hash instead of sort."""
+    return rows.distinct()
 
 
 def keep_first(*order: str) -> Merge:

@@ -149,10 +149,8 @@ def weekday_codes(lines: DataFrame) -> DataFrame:
 
 def unknown_codes(history: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
     """The codes in use that their list lacks, with the listed code that tidying them gives, if any."""
-    lists = {"origin": airports.select("airport"), "dest": airports.select("airport"), "carrier": carriers.select("carrier")}
-    listed = reduce(
-        DataFrame.union, (codes.select(F.lit(name), "*").toDF("field_name", "code") for name, codes in lists.items())
-    ).distinct()
+    airport_codes = airports.select(F.explode(F.lit(["origin", "dest"])), "airport")
+    listed = airport_codes.union(carriers.select(F.lit("carrier"), "carrier")).toDF("field_name", "code").distinct()
     suggestions = listed.select("field_name", F.col("code").alias("tidied"), F.col("code").alias("suggestion"))
     return (
         history.unpivot("flight_date", list(CODES), "field_name", "code")
@@ -170,41 +168,93 @@ def unknown_codes(history: DataFrame, airports: DataFrame, carriers: DataFrame)
     )
 
 
-def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store, job by job, the messages that the seven standing jobs cannot use, with the reason."""
-    return Store.scratch(spark).save(QUARANTINE, quarantined_messages(read_table(spark, data_dir, "flight_feed")))
+def duplicate_legs(candidates: DataFrame) -> DataFrame:
+    """The flights that a candidate table holds under more than one id, with the least of those ids."""
+    return (
+        candidates.groupBy(*candidates.drop("leg_id").columns)
+        .agg(F.count("*").alias("copies"), F.min("leg_id").alias("leg_id_to_keep"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def quarantine_feed_lines(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Which messages each standing job has to skip, and why.
+
+    Jobs read different fields, so a cut-off line can be good enough for one and useless to another.
+    The `reason` is 'null_line', 'header' or 'short'. Rows are kept in the table `quarantine`, with a
+    folder per job, for whoever takes them up with the sender.
+    """
+    messages = quarantined_messages(read_table(spark, data_dir, "flight_feed"))
+    return (store or Store.scratch(spark)).save(QUARANTINE, messages)
 
 
 def profile_numeric_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each carrier writes numbers, and so how many of them the digits-only rule reads as zero."""
+    """How each carrier spells the numbers in its messages.
+
+    Rankings read anything but plain digits as 0, so a carrier that writes '12.00' looks perfectly
+    punctual. One row per carrier, field and `form` of number, with its share of the carrier's lines.
+    """
     return number_forms(read_table(spark, data_dir, "flight_feed"))
 
 
-def audit_feed_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per flight date, the file lines that the feed lost and those that it added."""
-    return reconcile_feed(*read_tables(spark, data_dir, "flight_files", "flight_feed"), Store.scratch(spark))
+def audit_feed_loss(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Whether everything in the monthly files reached the feed, day by day.
+
+    Lines are compared by their whole text. `missing` counts file lines without a message and `surplus`
+    messages without a file line. The missing lines go to the table `missing_lines`, ready to be resent.
+    """
+    return reconcile_feed(*read_tables(spark, data_dir, "flight_files", "flight_feed"), store or Store.scratch(spark))
 
 
 def audit_message_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ranges of message numbers that never arrived."""
+    """Holes in the serial numbers of the feed, which reveal loss even where no file can confirm it.
+
+    One row per unbroken range of absent numbers. The logging times of its two neighbours tell where
+    to look for the outage.
+    """
     return message_gaps(read_table(spark, data_dir, "flight_feed"))
 
 
 def audit_replay_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how redeliveries inflate the airport and destination counters and shift their ranks."""
+    """What it costs in accuracy that the counters count a redelivered message again.
+
+    Each route's flights, mean departure delay and rank at its origin are given twice: `raw_` as the
+    counters have them, and `clean_` with every msg_id taken once.
+    """
     return replay_inflation(read_table(spark, data_dir, "flight_feed"))
 
 
 def audit_counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the three counter tables agree on the number of flights from each airport."""
+    """Whether the three counter tables have seen the same number of departures from each airport.
+
+    Separate jobs fill them, so a `spread` above 0 means that one fell behind, lost input or counted
+    some twice. A table's figure is null if it does not know the airport at all.
+    """
     return counter_totals(*read_tables(spark, data_dir, *(question.table.name for question in COUNTER_QUESTIONS)))
 
 
 def audit_weekday_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the weekday ranking's labels with the calendar, to expose shifted or invalid day numbers."""
+    """The day names that the weekday ranking would print, against the true weekday of each flight date.
+
+    The ranking takes day number 1 for Sunday. If senders mean Monday, nearly all flights land one step
+    off the diagonal, and the ranking should be given other day names.
+    """
     return weekday_codes(read_table(spark, data_dir, "flight_files"))
 
 
 def audit_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the airport and carrier codes that fly but are not listed, with the code that was likely meant."""
+    """Codes in the history that the lists of airports and carriers do not know.
+
+    Each comes with how often and when it was used. A `suggestion` marks a mere slip of case or
+    padding; without one, the list itself may be out of date.
+    """
     return unknown_codes(*read_tables(spark, data_dir, "flight_history", "airports", "carriers"))
+
+
+def audit_duplicate_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that are stored more than once among the trip candidates, and so are offered twice.
+
+    Every delivery of a message gets a new leg id, so copies differ in nothing else. One row per such
+    flight, with its number of `copies` and the id to keep.
+    """
+    return duplicate_legs(read_table(spark, data_dir, "stored_legs"))

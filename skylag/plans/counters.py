@@ -72,6 +72,7 @@ ORIGIN_CARRIER = CounterQuestion("origin_carrier", ("origin",), "carrier", "dep_
 ORIGIN_DEST = CounterQuestion("origin_dest", ("origin",), "dest", "dep_delay", "depdelay")
 ROUTE_CARRIER = CounterQuestion("route_carrier", ("origin", "dest"), "carrier", "arr_delay", "arrdelay")
 COUNTER_QUESTIONS = (ORIGIN_CARRIER, ORIGIN_DEST, ROUTE_CARRIER)
+COUNTERS_BY_NAME = {question.name: question for question in COUNTER_QUESTIONS}
 
 
 def seed_counters(question: CounterQuestion, counters: DataFrame, store: Store) -> None:
@@ -133,25 +134,37 @@ def group_rankings(store: Store, k: int = TOP) -> DataFrame:
     return reduce(DataFrame.unionByName, rankings)
 
 
-def backfill_group_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the three counter tables from the monthly files and list their top tens."""
-    store = Store.scratch(spark)
+def with_outcome(question: CounterQuestion, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The counters after a merge, each marked as 'inserted', 'updated' or 'kept'."""
+    totals_before = before.select(*question.key, F.zeroifnull("total").alias("total_before"))
+    outcome = (
+        F.when(F.isnull("total_before"), "inserted")
+        .when(F.col("total") == F.col("total_before"), "kept")
+        .otherwise("updated")
+    )
+    return after.join(totals_before, list(question.key), "left").select(*after.columns, outcome.alias("outcome"))
+
+
+def backfill_group_rankings(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Recount all three counter tables from the monthly files, and list the top tens that follow.
+
+    This is the way back to known figures after the feed lost or repeated messages. The tables are
+    replaced, and a stream job can go on from them. `route_dest` is empty unless the question ranks
+    the carriers of a route.
+    """
+    store = store or Store.scratch(spark)
     rebuild_counters(read_table(spark, data_dir, "flight_files"), store)
     return group_rankings(store)
 
 
-def merge_files_into_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each monthly file once to the airport and destination counters, showing which keys changed."""
+def merge_files_into_counters(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Top up the given airport and destination counters with the monthly files they have not seen.
+
+    The store remembers every file that it has counted, so the whole folder can be offered each time.
+    Returns all counters, with an `outcome` that tells how each differs from the given table.
+    """
+    store = store or Store.scratch(spark)
     before, lines = read_tables(spark, data_dir, "origin_dest_counters", "flight_files")
-    store = Store.scratch(spark)
     seed_counters(ORIGIN_DEST, before, store)
     merge_files(ORIGIN_DEST, lines, store)
-
-    totals_before = before.fillna(0).select(*ORIGIN_DEST.key, F.col("total").alias("total_before"))
-    outcome = (
-        F.when(F.isnull("total_before"), "inserted")
-        .when(F.col("total") == F.col("total_before"), "kept")
-        .otherwise("updated")
-    )
-    after = store.read(ORIGIN_DEST.table)
-    return after.join(totals_before, list(ORIGIN_DEST.key), "left").select(*after.columns, outcome.alias("outcome"))
+    return with_outcome(ORIGIN_DEST, before, store.read(ORIGIN_DEST.table))

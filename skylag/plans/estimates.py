@@ -64,19 +64,32 @@ def carrier_sample(history: DataFrame, one_in: int = 10, at_least: int = 100, se
 
 
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of departure delay at every airport, however many flights it has."""
+    """The typical and the bad departure delay of each airport, from quantile sketches.
+
+    `p50`, `p90` and `p99` are delays that did occur, early ones negative, and lie within a thousandth
+    of the airport's flights from the exact position. A hub takes hardly more memory than an airstrip.
+    """
     return departure_percentiles(read_table(spark, data_dir, "flight_history"))
 
 
-def approx_distinct_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different services leave each airport, per month and overall, from stored sketches."""
+def approx_distinct_services(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """About how many services, each a carrier's flight number to one destination, leave an airport.
+
+    Distinct counts cannot be added up, but the monthly sketches in the table `service_sketches` can
+    be merged. `span` is a month or 'all'; `services` errs by about 1% and `flights` is exact.
+    """
     sketches = service_sketches(read_table(spark, data_dir, "flight_history"))
-    return service_counts(Store.scratch(spark).save(SERVICE_SKETCHES, sketches))
+    return service_counts((store or Store.scratch(spark)).save(SERVICE_SKETCHES, sketches))
+
 
+def sampled_carrier_delays(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Keep a tenth of each carrier's flights for quick studies, and show the mean arrival delay in it.
 
-def sampled_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a repeatable sample of every carrier's flights and estimate mean arrival delay from it."""
-    sample = Store.scratch(spark).save(SAMPLED_FLIGHTS, carrier_sample(read_table(spark, data_dir, "flight_history")))
+    Small carriers contribute at least 100 flights, or all they have. The sample goes to the table
+    `sampled_flights` and is the same on every run.
+    """
+    drawn = carrier_sample(read_table(spark, data_dir, "flight_history"))
+    sample = (store or Store.scratch(spark)).save(SAMPLED_FLIGHTS, drawn)
     return sample.groupBy("carrier", F.col("group_size").alias("flights")).agg(
         F.count("*").alias("sampled"), F.avg(minutes_late("arr_delay")).alias("delayavg")
     )

@@ -143,20 +143,36 @@ def cluster_airports(history: DataFrame, store: Store, clusters: int = 4) -> Dat
 
 
 def fit_arrival_delay_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn, per carrier, how departure delay carries over into arrival delay."""
+    """Whether a carrier makes up time in the air: its regression line of arrival on departure delay.
+
+    A `slope` below 1 means that late flights catch up, and a negative `intercept` that the timetable
+    is padded. Delays keep their sign. Figures that the flights cannot determine are null.
+    """
     return delay_carry_over(read_table(spark, data_dir, "flight_history"))
 
 
 def fit_airport_popularity_law(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether airport traffic falls with rank like a power law or like an exponential."""
+    """How unevenly traffic is spread over airports, as two competing curves of traffic by rank.
+
+    The 'power' row fits log traffic to log rank, and the 'exponential' row fits it to rank. The model
+    with the greater `r2` describes the network better.
+    """
     return popularity_laws(read_table(spark, data_dir, "flight_history"))
 
 
 def fit_carrier_airport_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the carrier's share of departure delay from the airport's, for fairer rankings of both."""
+    """Departure delay per carrier as if all flew from the same airports, and per airport likewise.
+
+    A plain mean blames a carrier for its congested hub. `adjusted_delay` does not, and it stays near
+    the overall mean for codes with few flights.
+    """
     return carrier_and_airport_effects(read_table(spark, data_dir, "flight_history"))
 
 
-def cluster_airport_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group airports by how their departure delay varies over the day."""
-    return cluster_airports(read_table(spark, data_dir, "flight_history"), Store.scratch(spark))
+def cluster_airport_profiles(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Sort airports into four types by their mean departure delay from morning to evening.
+
+    It tells airports that clog up as the day goes on from those that are evenly good or bad. The
+    typical profile of each type goes to the table `cluster_centres`.
+    """
+    return cluster_airports(read_table(spark, data_dir, "flight_history"), store or Store.scratch(spark))

@@ -27,7 +27,7 @@ ROC_STEPS = 10_000
 LATE_STAGES = ([("hour",), ("weekday",), ("carrier",)], [("origin",), ("dest",)])
 DELAY_STAGES = ([("carrier",)], [("origin",), ("dest",)], [CODES])
 
-LATE_MODEL = Table("late_model", EFFECTS_SCHEMA, key=("level", "member"))
+LATE_MODEL = Table("late_model", EFFECTS_SCHEMA, key=("term",))
 LATE_CHANCES = Table("late_chances", "record_id bigint, late_chance double, was_late boolean")
 LATE_MODEL_QUALITY = Table("late_model_quality", "flights bigint, late_share double, log_loss double, auc double")
 FORECASTS = Table(
@@ -165,11 +165,21 @@ def backtest_forecasts(history: DataFrame, store: Store, cutoff: date = DEFAULT_
     return forecasts
 
 
-def predict_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the chance of arriving at least 15 minutes late from past flights, and score later ones."""
-    return backtest_late_model(read_table(spark, data_dir, "flight_history"), Store.scratch(spark))
+def predict_late_arrivals(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The risk of arriving 15 or more minutes late, for every flight from July 2023 on.
+
+    The model learns from the earlier flights and looks only at carrier, airports, weekday and hour.
+    It is kept as the table `late_model`; `late_model_quality` has its log loss and ROC area on the
+    flights that it has not seen.
+    """
+    return backtest_late_model(read_table(spark, data_dir, "flight_history"), store or Store.scratch(spark))
 
 
-def forecast_route_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each carrier's arrival delay on each route, so that one lucky flight tops no ranking."""
-    return backtest_forecasts(read_table(spark, data_dir, "flight_history"), Store.scratch(spark))
+def forecast_route_carrier_delay(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The arrival delay to expect from each carrier on each route, judged by flights before July 2023.
+
+    `past_avg` flatters a carrier that flew once and was on time. `expected_delay` leans on the
+    carrier's and the airports' records until the route has one of its own. The table `forecast_error`
+    compares the two on the later flights.
+    """
+    return backtest_forecasts(read_table(spark, data_dir, "flight_history"), store or Store.scratch(spark))

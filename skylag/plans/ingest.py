@@ -31,6 +31,7 @@ QUOTED_FLIGHTS = Table(
     "file_name string, line_no bigint, flight_date date, origin string, dest string, carrier string, "
     "arr_delay double, dep_delay double",
 )
+QUOTED_REJECTS = Table("rejected_quoted_lines", FILE_REJECTS.schema)
 HISTORY = Table(
     "history",
     "flight_date date, flight_no bigint, origin string, dest string, carrier string, arr_delay bigint, "
@@ -88,7 +89,7 @@ def file_manifest(store: Store) -> DataFrame:
 def load_quoted_files(lines: DataFrame, store: Store) -> None:
     """Rebuild the table of flights as reported, reading numbered lines as strict CSV."""
     judged = parse_quoted_lines(lines)
-    store.commit(QUOTED_FLIGHTS.replace(usable(judged)), FILE_REJECTS.replace(rejected(judged)))
+    store.commit(QUOTED_FLIGHTS.replace(usable(judged)), QUOTED_REJECTS.replace(rejected(judged)))
 
 
 def start_history(history: DataFrame, store: Store) -> None:
@@ -131,24 +132,37 @@ def history_months(store: Store) -> DataFrame:
     )
 
 
-def ingest_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the monthly files into a typed flight table, setting headers and short lines aside."""
-    store = Store.scratch(spark)
+def ingest_flight_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Turn the monthly text files into the table `flights`, so that no later job has to parse text.
+
+    Lines are read as the stream jobs read them, and each row keeps its file and line number. Headers
+    and lines under 14 fields go to `rejected_lines`. Files that the store has loaded before are skipped.
+    """
+    store = store or Store.scratch(spark)
     load_files(read_table(spark, data_dir, "flight_files"), store)
     return store.read(FLIGHTS).drop("flight_month")
 
 
-def ingest_quoted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly files as strict CSV, keeping early arrivals negative and unknown delays null."""
-    store = Store.scratch(spark)
+def ingest_quoted_files(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Turn the monthly text files into the table `quoted_flights`, with delays as they were reported.
+
+    Unlike the stream jobs, this honours CSV quoting, keeps the sign and decimals of a delay and leaves
+    an unknown one null. Headers, short lines and broken quoting go to `rejected_quoted_lines`.
+    """
+    store = store or Store.scratch(spark)
     load_quoted_files(read_table(spark, data_dir, "flight_files"), store)
     return store.read(QUOTED_FLIGHTS)
 
 
-def replace_history_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly files over the history, replacing just their months, and sum up every month."""
+def replace_history_months(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Let the monthly files overrule the stored history for the months that they are about.
+
+    Senders correct a month by issuing it again, so its old records must go, while no other month may
+    be touched. Returns every month's flights and minutes of arrival delay afterwards, and how many
+    records it lost.
+    """
+    store = store or Store.scratch(spark)
     history, lines = read_tables(spark, data_dir, "flight_history", "flight_files")
-    store = Store.scratch(spark)
     start_history(history, store)
     reissue_months(lines, store)
     return history_months(store)

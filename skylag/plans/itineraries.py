@@ -1,77 +1,53 @@
-"""Searching the flight history for itineraries.
+"""Searching the flight history for the itineraries that travellers have asked for.
 
 The delays of the legs are independent, so the best itinerary consists of the best flight of each
-leg. Searches therefore reduce the history to one flight per route and half day before they join;
-only the job that lists all itineraries pairs flights.
+leg. Searches therefore drop the flights that no request needs and reduce the rest to one per route
+and half day before they join. Only the job that lists all itineraries pairs flights.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.functions.dates import month_label
-from skylag.functions.delays import LATE_FROM_MINUTES, mean_delay, minutes_sum
 from skylag.operators.filters import having
 from skylag.operators.joins import tiled_join
-from skylag.operators.merges import keep_first
 from skylag.operators.ranking import TOP, number_rows, top_k_per_group
 from skylag.plans.legs import (
     DATED_LEG,
+    LEG_NAMES,
+    RECORD_IDS,
     ROUTE_LEG,
     STOPOVER_DAYS,
     TRIP,
+    best_flights,
     flown_legs,
     is_valid,
+    legs_side_by_side,
+    of_leg,
+    one_leg,
     read_requests,
-    search_status,
+    seen_from_stopover,
+    total_delay,
     trip_legs,
     wanted_legs,
 )
-from skylag.sinks.store import Store
-from skylag.sinks.table import Table
 from skylag.sources.tables import read_table
-from skylag.workspace import materialize
-
-FIRST_LEG = ["first_date", "x", "y"]
-SECOND_LEG = ["first_date", "y", "z"]
-RECORD_IDS = ("first_record_id", "second_record_id")
-
-BEST_ITINERARIES = Table(
-    "best_itineraries",
-    "x string, y string, z string, flight_date date, first_record_id bigint, second_record_id bigint, "
-    "total_delay bigint, flight_month string",
-    key=("flight_date", "y"),
-    partition="flight_month",
-)
-
-
-def _total_delay() -> Column:
-    return (F.col("first_delay") + F.col("second_delay")).alias("total_delay")
-
-
-def best_flights(legs: DataFrame) -> DataFrame:
-    """The least delayed flight per leg, route and day. Ties go to the least record_id."""
-    return keep_first("delay", "record_id")(having(legs, "flight_date").drop("dep_time"), DATED_LEG)
-
+from skylag.workspace import materialize, materialize_as_table
 
-def _as_trip_halves(legs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Flights as first and as second legs, both dated by the day on which their trip starts."""
-    legs = materialize(legs)
+SEARCH = [*TRIP, "first_date"]
 
-    def half(leg: int, name: str, columns: list[str]) -> DataFrame:
-        start = F.date_sub("flight_date", (leg - 1) * STOPOVER_DAYS)
-        flights = legs.where(F.col("leg") == leg).select(start, "origin", "dest", "record_id", "delay")
-        return flights.toDF(*columns, f"{name}_record_id", f"{name}_delay")
 
-    return half(1, "first", FIRST_LEG), half(2, "second", SECOND_LEG)
+def _least_delays(flights: DataFrame) -> DataFrame:
+    return having(flights, "flight_date").groupBy(*DATED_LEG).agg(F.min("delay").alias("delay"))
 
 
-def _requested_flights(requests: DataFrame, history: DataFrame) -> DataFrame:
-    return flown_legs(history).join(wanted_legs(requests), DATED_LEG, "left_semi")
+def _feasible(flights: DataFrame, *choice: str) -> DataFrame:
+    """The least `total_delay` of each choice for which there are flights on both legs."""
+    least_total = F.min(of_leg(1, F.col("delay"))) + F.min(of_leg(2, F.col("delay")))
+    return having(flights.groupBy(*choice).agg(least_total.alias("total_delay")), "total_delay")
 
 
 def all_itineraries(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -79,127 +55,33 @@ def all_itineraries(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     Equal requests share one search. Neither the pairing nor the ranking of a busy day runs in one task.
     """
-    search = [*TRIP, "first_date"]
-    searches = requests.where(is_valid()).select(*search).distinct()
-    firsts, seconds = _as_trip_halves(_requested_flights(requests, history))
-    pairs = tiled_join(searches.join(firsts, FIRST_LEG), searches.join(seconds, SECOND_LEG), search)
-    ranked = number_rows(pairs.select(*search, *RECORD_IDS, _total_delay()), search, ["total_delay", *RECORD_IDS])
-    return requests.join(ranked, search).select("request_id", *RECORD_IDS, "total_delay", F.col("rank").cast("int"))
+    flights = materialize(flown_legs(history).join(wanted_legs(requests.select(*SEARCH).distinct()), DATED_LEG))
+    firsts, seconds = (one_leg(flights, leg, *SEARCH) for leg in LEG_NAMES)
+    pairs = tiled_join(firsts, seconds, SEARCH).select(*SEARCH, *RECORD_IDS, total_delay())
+    ranked = number_rows(pairs, SEARCH, ["total_delay", *RECORD_IDS])
+    return requests.join(ranked, SEARCH).select("request_id", *RECORD_IDS, "total_delay", F.col("rank").cast("int"))
 
 
 def best_itinerary(requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row per request: its least delayed itinerary, or a status that says why there is none."""
-    firsts, seconds = _as_trip_halves(best_flights(_requested_flights(requests, history)))
-    found = F.col("status") == "ok"
-    return (
-        requests.join(firsts, FIRST_LEG, "left")
-        .join(seconds, SECOND_LEG, "left")
-        .withColumn("status", search_status(*RECORD_IDS))
-        .select("request_id", "status", *(F.when(found, F.col(name)).alias(name) for name in RECORD_IDS), _total_delay())
-    )
-
-
-def precompute_itineraries(history: DataFrame, store: Store) -> None:
-    """Store the best itinerary of every trip and start date, by month and sorted by day and stopover.
-
-    Each joined pair is a row of the result, which is far larger than the two sides. It is stored in
-    the order in which the join yields it, so it is neither shuffled nor sorted.
-    """
-    firsts, seconds = (
-        half.withColumn("flight_month", month_label("first_date")).withColumnRenamed("first_date", "flight_date")
-        for half in _as_trip_halves(best_flights(flown_legs(history)))
-    )
-    pairs = tiled_join(firsts.hint("merge"), seconds, BEST_ITINERARIES.file_order)
-    store.commit(BEST_ITINERARIES.replace(pairs.select("*", _total_delay())))
-
-
-def look_up_itinerary(store: Store, x: str, y: str, z: str, start: date) -> DataFrame:
-    """The precomputed itinerary of one trip and day. Only that month's folder is opened."""
-    wanted = {"flight_month": start.isoformat()[:7], "x": x, "y": y, "z": z, "flight_date": start}
-    itineraries = store.read(BEST_ITINERARIES)
-    for name, value in wanted.items():
-        itineraries = itineraries.where(F.col(name) == F.lit(value))
-    return itineraries.drop("flight_month")
-
-
-def return_trips(history: DataFrame) -> DataFrame:
-    """Per home airport and day, the least delayed trip out and straight back, and how many stopovers offer one."""
-    firsts, seconds = _as_trip_halves(best_flights(flown_legs(history).where(F.col("origin") != F.col("dest"))))
-    best = F.min(F.struct(_total_delay(), F.col("y").alias("stopover"), *RECORD_IDS))
-    return (
-        firsts.join(seconds.withColumnRenamed("z", "x"), FIRST_LEG)
-        .groupBy(F.col("x").alias("home"), F.col("first_date").alias("flight_date"))
-        .agg(best.alias("best"), F.count("*").alias("choices"))
-        .select("home", "flight_date", *(f"best.{name}" for name in ("stopover", *RECORD_IDS, "total_delay")), "choices")
+    wanted = wanted_legs(requests)
+    found = wanted.join(best_flights(flown_legs(history).join(wanted, DATED_LEG, "left_semi")), DATED_LEG)
+    is_complete = F.col("status") == "ok"
+    return legs_side_by_side(requests, found, ["record_id", "delay"]).select(
+        "request_id", "status", *(F.when(is_complete, F.col(name)).alias(name) for name in RECORD_IDS), total_delay()
     )
 
 
 def suggest_stopovers(requests: DataFrame, history: DataFrame, k: int = TOP) -> DataFrame:
     """The stopovers between each request's X and Z that allow the least total delay."""
-    search = ["x", "z", "first_date"]
-    own_end = F.when(F.col("leg") == 1, F.col("origin")).otherwise(F.col("dest"))
-    wanted = wanted_legs(requests).withColumn("end", own_end)
-    useful = flown_legs(history).withColumn("end", own_end).join(wanted, ["leg", "end", "flight_date"], "left_semi")
-    firsts, seconds = _as_trip_halves(best_flights(useful.drop("end")))
-    stopovers = (
-        requests.select(*search)
-        .distinct()
-        .join(firsts, ["x", "first_date"])
-        .join(seconds, SECOND_LEG)
-        .where((F.col("y") != F.col("x")) & (F.col("y") != F.col("z")))
-        .select(*search, F.col("y").alias("stopover"), _total_delay())
-    )
-    return requests.join(top_k_per_group(stopovers, search, ["total_delay", "stopover"], k), search).select(
-        "request_id", "stopover", "total_delay", "rank", (F.col("stopover") == F.col("y")).alias("requested")
-    )
-
-
-def stopover_figures(history: DataFrame, punctual_below: int = LATE_FROM_MINUTES) -> DataFrame:
-    """Count the itineraries by way of each airport per start date, without forming them.
-
-    Counts multiply and means add. Punctual pairs follow from how many flights in have each small
-    delay and how many flights out stay below what is then left of the limit.
-    """
-    inbound, delay = F.col("leg") == 1, F.col("delay")
-    small_delays = range(punctual_below)
-    per_route = (
-        having(flown_legs(history), "flight_date")
-        .groupBy(*DATED_LEG)
-        .agg(
-            F.count("*").alias("flights"),
-            minutes_sum(delay).alias("minutes"),
-            *(F.count_if(delay <= minutes).alias(f"within_{minutes}") for minutes in small_delays),
-        )
-    )
-    side = F.struct(
-        F.count("*").alias("routes"),
-        F.sum("flights").alias("flights"),
-        mean_delay(F.sum("minutes"), F.sum("flights")).alias("mean"),
-        F.array(*(F.sum(f"within_{minutes}") for minutes in small_delays)).alias("within"),
-    )
-    sides = (
-        per_route.groupBy(
-            F.when(inbound, F.col("dest")).otherwise(F.col("origin")).alias("stopover"),
-            F.date_sub("flight_date", (F.col("leg") - 1) * STOPOVER_DAYS).alias("flight_date"),
-            "leg",
-        )
-        .agg(side.alias("side"))
-        .groupBy("stopover", "flight_date")
-        .agg(F.max(F.when(inbound, F.col("side"))).alias("arriving"), F.max(F.when(~inbound, F.col("side"))).alias("leaving"))
-    )
-
-    def punctual_pairs(arrived_within: Column, minutes: Column) -> Column:
-        arrived_exactly = arrived_within - F.zeroifnull(F.get("arriving.within", minutes - 1))
-        return arrived_exactly * F.get("leaving.within", punctual_below - 1 - minutes)
-
-    pairs_by_first_delay = F.transform("arriving.within", punctual_pairs)
-    return having(sides, "arriving", "leaving").select(
-        "stopover",
-        "flight_date",
-        (F.col("arriving.flights") * F.col("leaving.flights")).alias("itineraries"),
-        (F.col("arriving.routes") * F.col("leaving.routes")).alias("trips"),
-        F.aggregate(pairs_by_first_delay, F.lit(0).cast("bigint"), lambda so_far, more: so_far + more).alias("punctual"),
-        (F.col("arriving.mean") + F.col("leaving.mean")).alias("delayavg"),
+    search, end = ["x", "z", "first_date"], ["leg", "far_end", "first_date"]
+    ends = seen_from_stopover(wanted_legs(requests)).select("x", "z", *end).distinct()
+    useful = seen_from_stopover(flown_legs(history)).join(ends, end, "left_semi")
+    stopover = F.col("stopover")
+    flights = seen_from_stopover(_least_delays(useful)).join(ends, end).where(~stopover.isin(F.col("x"), F.col("z")))
+    ranked = top_k_per_group(_feasible(flights, *search, "stopover"), search, ["total_delay", "stopover"], k)
+    return requests.join(ranked, search).select(
+        "request_id", "stopover", "total_delay", "rank", (stopover == F.col("y")).alias("requested")
     )
 
 
@@ -210,11 +92,10 @@ def nearest_start_dates(requests: DataFrame, history: DataFrame) -> DataFrame:
     neighbours, so no request is compared with every day.
     """
     valid = requests.where(is_valid())
-    search = [*TRIP, "first_date"]
-    trips = valid.select(*TRIP).distinct()
-    firsts, seconds = _as_trip_halves(best_flights(flown_legs(history).join(trip_legs(trips), ROUTE_LEG, "left_semi")))
-    offer = F.struct(F.col("first_date").alias("start_date"), _total_delay())
-    feasible = trips.join(firsts, ["x", "y"]).join(seconds, SECOND_LEG).select(*search, offer.alias("offer"))
+    legs = trip_legs(valid.select(*TRIP).distinct())
+    flights = _least_delays(flown_legs(history).join(legs, ROUTE_LEG, "left_semi")).join(legs, ROUTE_LEG)
+    offer = F.struct(F.col("first_date").alias("start_date"), "total_delay")
+    offers = _feasible(seen_from_stopover(flights), *SEARCH).select(*SEARCH, offer.alias("offer"))
 
     def last_offer(order: Column) -> Column:
         return F.last("offer", ignorenulls=True).over(Window.partitionBy(*TRIP).orderBy(order))
@@ -224,12 +105,12 @@ def nearest_start_dates(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     nearest = F.when(-shift("earlier") < shift("later"), F.col("earlier")).otherwise(F.coalesce("later", "earlier"))
     answers = (
-        feasible.unionByName(valid.select(*search).distinct(), allowMissingColumns=True)
+        offers.unionByName(valid.select(*SEARCH).distinct(), allowMissingColumns=True)
         .withColumns({"earlier": last_offer(F.asc("first_date")), "later": last_offer(F.desc("first_date"))})
         .where(F.isnull("offer"))
-        .select(*search, nearest.alias("nearest"))
+        .select(*SEARCH, nearest.alias("nearest"))
     )
-    return valid.join(answers, search).select(
+    return valid.join(answers, SEARCH).select(
         "request_id", "nearest.start_date", shift("nearest").alias("shift_days"), "nearest.total_delay"
     )
 
@@ -240,20 +121,17 @@ def tours(requests: DataFrame, history: DataFrame, max_legs: int = 5) -> DataFra
     After each leg only the least delay per airport is carried on, so tours are never enumerated.
     """
     start = ["x", "first_date"]
-    starts = requests.where(is_valid()).select(*start).distinct()
+    starts = requests.where(is_valid()).select(*start)
     legs_flown = F.col("legs")
     next_flight = {
         "leg": F.least(legs_flown + 1, F.lit(2)),
         "flight_date": F.date_add("first_date", legs_flown * STOPOVER_DAYS),
     }
     days = starts.withColumn("legs", F.explode(F.lit(list(range(max_legs))))).withColumns(next_flight)
-    flights = materialize(
-        flown_legs(history)
-        .join(days.select(*next_flight).distinct(), list(next_flight), "left_semi")
-        .groupBy(*next_flight, F.col("origin").alias("airport"), "dest")
-        .agg(F.min("delay").alias("delay"))
-    )
-    reached = [starts.withColumns({"legs": F.lit(0), "airport": F.col("x"), "total_delay": F.lit(0)})]
+    useful = flown_legs(history).join(days.select(*next_flight).distinct(), list(next_flight), "left_semi")
+    flights = materialize_as_table(_least_delays(useful).withColumnRenamed("origin", "airport"))
+
+    reached = [starts.distinct().withColumns({"legs": F.lit(0), "airport": F.col("x"), "total_delay": F.lit(0)})]
     for _ in range(max_legs):
         further = (
             reached[-1]
@@ -262,7 +140,7 @@ def tours(requests: DataFrame, history: DataFrame, max_legs: int = 5) -> DataFra
             .groupBy(*start, (legs_flown + 1).alias("legs"), F.col("dest").alias("airport"))
             .agg(F.min(F.col("total_delay") + F.col("delay")).alias("total_delay"))
         )
-        reached.append(materialize(further))
+        reached.append(materialize_as_table(further))
     return requests.join(reduce(DataFrame.unionByName, reached[1:]), start).select(
         "request_id", "legs", "airport", "total_delay"
     )
@@ -273,42 +151,45 @@ def _requests_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame
 
 
 def trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair first and second legs into complete itineraries for every request, ranked by total delay."""
+    """Every way to fly each requested trip, as pairs of history records.
+
+    For travellers who want to choose for themselves. Within a request, `rank` follows the sum of both
+    arrival delays. A request that lacks either leg has no rows.
+    """
     return all_itineraries(*_requests_and_history(spark, data_dir))
 
 
 def best_itinerary_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every request its least delayed itinerary, or the reason why there is none."""
-    return best_itinerary(*_requests_and_history(spark, data_dir))
-
-
-def best_itineraries_all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute the least delayed itinerary of every trip and start date, so that a request is a lookup."""
-    store = Store.scratch(spark)
-    precompute_itineraries(read_table(spark, data_dir, "flight_history"), store)
-    return store.read(BEST_ITINERARIES).drop("flight_month")
-
+    """One answer per request: the two flights to take, or why the trip cannot be flown.
 
-def best_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every home airport and day, the two-day return trip with the least total delay."""
-    return return_trips(read_table(spark, data_dir, "flight_history"))
+    `status` is 'invalid', 'no_first_leg', 'no_second_leg' or 'ok'. Only an 'ok' row names its two
+    records and their `total_delay`.
+    """
+    return best_itinerary(*_requests_and_history(spark, data_dir))
 
 
 def best_stopovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest up to ten stopovers between each request's start and end, least delayed first."""
-    return suggest_stopovers(*_requests_and_history(spark, data_dir))
+    """The ten best places to break each requested journey, whichever one the traveller asked for.
 
-
-def stopover_itinerary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every airport as a stopover: how many itineraries it offers per day, and how delayed."""
-    return stopover_figures(read_table(spark, data_dir, "flight_history"))
+    Start, end and date stay as requested. Airports are ranked by the least total delay by way of
+    them, and `requested` marks the traveller's own choice, to show what a change would gain.
+    """
+    return suggest_stopovers(*_requests_and_history(spark, data_dir))
 
 
 def nearest_feasible_trip_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer each request the nearest start date on which its trip can be flown."""
+    """Move each valid request by as few days as it takes for both its legs to fly.
+
+    For travellers who can change their date but not their route. `shift_days` is 0 if the requested
+    day works and negative if an earlier one is nearest. It is null for a trip that never works.
+    """
     return nearest_start_dates(*_requests_and_history(spark, data_dir))
 
 
 def multi_stop_tours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where tours of up to five legs can take each traveller, and with how little delay."""
+    """The airports that each traveller could reach by flying on every second afternoon, for up to five legs.
+
+    A tour leaves the request's first airport on its morning. One row per request, number of `legs`
+    and `airport`, with the least delay that adds up on the way there.
+    """
     return tours(*_requests_and_history(spark, data_dir))

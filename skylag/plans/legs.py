@@ -7,6 +7,7 @@ are both brought into the shape (flight_date, origin, dest, leg), so every searc
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from skylag.functions.dates import iso_date, us_date
 from skylag.functions.delays import minutes_late
 from skylag.operators.filters import having
+from skylag.operators.merges import keep_first
 from skylag.operators.ranking import number_rows
 from skylag.plans.snapshots import import_leg_folders
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
 from skylag.sources.tables import SCHEMAS, read_table
-from skylag.workspace import materialize
 
 NOON = 1200
 STOPOVER_DAYS = 2
@@ -29,6 +30,8 @@ ROUTE_LEG = ["origin", "dest", "leg"]
 DATED_ROUTE = ["flight_date", "origin", "dest"]
 DATED_LEG = [*DATED_ROUTE, "leg"]
 LEG_NAMES = {1: "first", 2: "second"}
+RECORD_IDS = ("first_record_id", "second_record_id")
+OPTION_COLUMNS = ("flightno", "origin", "dest", "carrier", "flight_date", "dep_time", "delay")
 
 UNANSWERED_REQUESTS = Table("unanswered_requests", "request_id bigint, status string", key=("request_id",))
 
@@ -105,6 +108,38 @@ def flown_legs(history: DataFrame) -> DataFrame:
     )
 
 
+def seen_from_stopover(legs: DataFrame) -> DataFrame:
+    """Add what two legs must share to form a trip, `stopover` and `first_date`, and each one's `far_end`."""
+    is_first = F.col("leg") == 1
+    return legs.withColumns(
+        {
+            "stopover": F.when(is_first, F.col("dest")).otherwise(F.col("origin")),
+            "far_end": F.when(is_first, F.col("origin")).otherwise(F.col("dest")),
+            "first_date": F.date_sub("flight_date", (F.col("leg") - 1) * STOPOVER_DAYS),
+        }
+    )
+
+
+def best_flights(flown: DataFrame) -> DataFrame:
+    """The least delayed flight per leg, route and day. Ties go to the least record_id."""
+    return keep_first("delay", "record_id")(having(flown, "flight_date").drop("dep_time"), DATED_LEG)
+
+
+def of_leg(leg: int, value: Column) -> Column:
+    """A value in the rows of one leg, and null in those of the other."""
+    return F.when(F.col("leg") == leg, value)
+
+
+def one_leg(flown: DataFrame, leg: int, *kept: Column | str) -> DataFrame:
+    """The flights of one leg, with first_record_id and first_delay, or second_record_id and second_delay."""
+    own = (F.col(column).alias(f"{LEG_NAMES[leg]}_{column}") for column in ("record_id", "delay"))
+    return flown.where(F.col("leg") == leg).select(*kept, *own)
+
+
+def total_delay() -> Column:
+    return (F.col("first_delay") + F.col("second_delay")).alias("total_delay")
+
+
 def check_requests(requests: DataFrame, airports: DataFrame) -> DataFrame:
     """Give each parsed request its second travel day and a status: 'ok' or the reason for refusal."""
     checked = requests
@@ -129,9 +164,21 @@ def tag_flights(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def list_options(
+class Offers(NamedTuple):
+    """The ranked flights per request and leg, and the requests left without any, each with its `status`."""
+
+    options: DataFrame
+    unanswered: DataFrame
+
+    def report(self, store: Store) -> DataFrame:
+        """Store the unanswered requests and return the options."""
+        store.commit(UNANSWERED_REQUESTS.replace(self.unanswered))
+        return self.options
+
+
+def search_candidates(
     requests: DataFrame, candidates: DataFrame, ties: Sequence[str] = ("leg_id",), check_times: bool = False
-) -> DataFrame:
+) -> Offers:
     """The flights of a candidate table that serve each leg of each request, least delayed first.
 
     A request without a first leg lists nothing. Without `check_times`, any candidate on the route
@@ -141,25 +188,17 @@ def list_options(
     slot = DATED_LEG if check_times else DATED_ROUTE
     wanted = wanted_legs(requests).select("request_id", *DATED_LEG)
     flights = candidates.withColumn("flight_date", iso_date(F.col("flight_date")))
+    flights = flights.withColumnRenamed("arrival_delay", "delay").select("leg_id", *OPTION_COLUMNS)
     if check_times:
         flights = flights.withColumn("leg", leg_of(F.col("dep_time")))
-    ranked = number_rows(flights.join(wanted, slot, "left_semi"), slot, [F.asc_nulls_last("arrival_delay"), *ties])
-    started = wanted.where(F.col("leg") == 1).join(ranked.where(F.col("rank") == 1), slot, "left_semi")
-    return materialize(
-        wanted.join(started, "request_id", "left_semi")
-        .join(ranked, slot)
-        .select(
-            "request_id",
-            "leg",
-            F.col("rank").cast("int"),
-            "flightno",
-            "origin",
-            "dest",
-            "carrier",
-            "flight_date",
-            "dep_time",
-            F.col("arrival_delay").alias("delay"),
-        )
+    ranked = number_rows(flights.join(wanted, slot, "left_semi"), slot, [F.asc_nulls_last("delay"), *ties])
+
+    started = wanted.where(F.col("leg") == 1).join(ranked.select(*slot).distinct(), slot, "left_semi")
+    options = wanted.join(started, "request_id", "left_semi").join(ranked, slot)
+    status = F.when(is_valid(), "no_first_leg").otherwise("invalid")
+    return Offers(
+        options.select("request_id", "leg", F.col("rank").cast("int"), *OPTION_COLUMNS),
+        requests.join(started, "request_id", "left_anti").select("request_id", status.alias("status")),
     )
 
 
@@ -170,7 +209,7 @@ def legs_side_by_side(requests: DataFrame, found: DataFrame, columns: Sequence[s
     """
     both_legs = found.groupBy("request_id").agg(
         *(
-            F.max(F.when(F.col("leg") == leg, F.col(column))).alias(f"{name}_{column}")
+            F.max(of_leg(leg, F.col(column))).alias(f"{name}_{column}")
             for leg, name in LEG_NAMES.items()
             for column in columns
         )
@@ -181,35 +220,41 @@ def legs_side_by_side(requests: DataFrame, found: DataFrame, columns: Sequence[s
     )
 
 
-def unanswered_requests(requests: DataFrame, options: DataFrame) -> DataFrame:
-    """The requests that `list_options` gave nothing, as 'invalid' or 'no_first_leg'."""
-    answered = options.where((F.col("leg") == 1) & (F.col("rank") == 1))
-    status = F.when(is_valid(), "no_first_leg").otherwise("invalid")
-    return requests.join(answered, "request_id", "left_anti").select("request_id", status.alias("status"))
-
-
 def validate_trip_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse and check trip requests before a search, giving both travel days or the reason for refusal."""
+    """Tell which trip requests can be searched, and what is wrong with the others.
+
+    A traveller who mistyped a code should hear so, not that there are no flights. Every request comes
+    back with its airports, both travel days and a `status`: 'bad_spec', 'bad_date', 'unknown_airport'
+    or 'ok', checked in that order.
+    """
     return check_requests(read_requests(spark, data_dir), read_table(spark, data_dir, "airports"))
 
 
 def match_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every flight with each requested trip and leg that it could serve, so that trips do not mix."""
+    """Label the flights of the history with the requested trips, and the legs of them, that they fit.
+
+    A route can be one trip's morning leg and another's afternoon leg; the labels keep the two apart.
+    Travel dates play no part, and a trip that is requested twice is listed once.
+    """
     return tag_flights(read_requests(spark, data_dir), read_table(spark, data_dir, "flight_history"))
 
 
-def _serve(spark: SparkSession, data_dir: str, candidates: DataFrame) -> DataFrame:
-    requests = read_requests(spark, data_dir)
-    options = list_options(requests, candidates)
-    Store.scratch(spark).commit(UNANSWERED_REQUESTS.replace(unanswered_requests(requests, options)))
-    return options
+def serve_trip_legs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Look up the flights for both days of every request in the table of stored legs.
 
+    Flights are ranked by arrival delay within each request and leg. The table was filtered by time of
+    day when it was filled, so times are not looked at again. Requests that are invalid or have no first
+    leg get no rows and are listed in the table `unanswered_requests`.
+    """
+    offers = search_candidates(read_requests(spark, data_dir), read_table(spark, data_dir, "stored_legs"))
+    return offers.report(store or Store.scratch(spark))
 
-def serve_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each request's first and second legs from the stored candidates, least delayed first."""
-    return _serve(spark, data_dir, read_table(spark, data_dir, "stored_legs"))
 
+def serve_imported_trip_legs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Import the leg folders of the landing area, then look up every request in them.
 
-def serve_imported_trip_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the leg folders of the landing area and list each request's first and second legs from them."""
-    return _serve(spark, data_dir, import_leg_folders(spark, data_dir))
+    This is the whole way from CSV folders to the traveller's lists, for sites whose candidates arrive
+    as files. The result has the shape and the rules of `serve_trip_legs`.
+    """
+    store = store or Store.scratch(spark)
+    return search_candidates(read_requests(spark, data_dir), import_leg_folders(spark, data_dir, store)).report(store)

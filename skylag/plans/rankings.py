@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skylag.functions.dates import DAY_NAMES, INVALID_DAY, day_name
 from skylag.functions.delays import mean_delay, minutes_sum
 from skylag.operators.ranking import TOP, top_k_per_group
-from skylag.sources.flight_lines import JOB_RULES, LineRule, parse_lines
+from skylag.sources.flight_lines import JOB_RULES, POSITIONS, LineRule, parse_lines
 from skylag.sources.tables import read_table
 
 
@@ -59,8 +59,9 @@ OVERALL_QUESTIONS = (AIRPORTS, CARRIERS, WEEKDAYS)
 def lifetime_totals(lines: DataFrame, *questions: OverallQuestion) -> DataFrame:
     """Flights and minutes of delay per question and entry, in one pass over a table or a stream."""
     contributions = [each for question in questions for each in question.contributions()]
+    last_field = max((question.rule.last_field for question in questions), key=POSITIONS.get)
     return (
-        parse_lines(lines)
+        parse_lines(lines, last_field)
         .select(F.inline(F.array(*contributions)))
         .where(F.isnotnull("entry"))
         .groupBy("question", "entry")
@@ -76,5 +77,9 @@ def rank_totals(totals: DataFrame, k: int = TOP) -> DataFrame:
 
 
 def backfill_overall_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank airports, carriers and weekdays from the monthly files, by the rules of the live rankings."""
+    """The three live rankings, computed from the monthly files in a single pass.
+
+    Use it to cross-check the stream jobs, whose code it shares, or for months that never went through
+    the feed. One row per `question` and ranked `entry`; airports have no `delayavg`.
+    """
     return rank_totals(lifetime_totals(read_table(spark, data_dir, "flight_files"), *OVERALL_QUESTIONS))

@@ -2,7 +2,7 @@
 
 The history has no timetable, so one is inferred: a service is a carrier's flight number on a route,
 and its planned time is its latest actual departure less the delay. A request sees only the months
-that ended before its trip starts.
+that ended before its trip starts, so advice for past dates can be checked against what came next.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from skylag.functions.dates import MINUTES_PER_DAY, minute_of_day
 from skylag.functions.delays import mean_delay, minutes_late
 from skylag.operators.filters import having
 from skylag.operators.ranking import top_k_per_group
-from skylag.plans.legs import DATED_LEG, leg_of, legs_side_by_side, read_requests, wanted_legs
+from skylag.plans.legs import DATED_LEG, ROUTE_LEG, leg_of, legs_side_by_side, read_requests, wanted_legs
 from skylag.sources.tables import read_table
-from skylag.workspace import materialize
+from skylag.workspace import materialize_as_table
 
 ROUTE = ["origin", "dest"]
 SERVICE = ["carrier", "flight_no"]
@@ -24,7 +24,7 @@ ADVICE = ("flight_date", "carrier", "flight_no", "planned_time", "past_flights",
 
 # A flight that was cancelled or diverted counts as this late, and none counts as later.
 WORST_CASE_MINUTES = 120
-# How many flights of its own it takes for a service's record to weigh as much as its carrier's.
+# How many flights of its own it takes for a service's record to weigh as much as that of its carrier and hour.
 PRIOR_FLIGHTS = 50
 # A service that has missed this many days of its route's traffic has probably been withdrawn.
 CURRENT_DAYS = 90
@@ -34,15 +34,28 @@ def _weekday_bit() -> Column:
     return F.expr("shiftleft(1, weekday(flight_date))")
 
 
-def service_months(history: DataFrame) -> DataFrame:
-    """Per service and month: flights, minutes late, the weekdays flown and the latest planned time."""
-    departed = minute_of_day(F.col("dep_time"))
-    planned = F.pmod(departed - F.col("dep_delay") % MINUTES_PER_DAY, F.lit(MINUTES_PER_DAY))
+def _latest_planned_time() -> Column:
+    """The aggregate that gives a service's latest planned time as HHMM."""
+    minute = F.pmod(F.max("last_planned_at"), F.lit(MINUTES_PER_DAY))
+    return (F.floor(minute / 60) * 100 + minute % 60).cast("int").alias("planned_time")
+
+
+def service_months(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per service, planned hour and month: flights, minutes late, weekdays flown and the latest planned time.
+
+    Flights on routes that nobody wants only add to the record of their carrier and hour. Their route
+    and number are set to null, which folds them into a few rows before the shuffle.
+    """
+    routes = wanted.select(*ROUTE).distinct().withColumn("is_wanted", F.lit(True))
+    if_wanted = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in (*ROUTE, "flight_no"))
+    planned = F.pmod(minute_of_day(F.col("dep_time")) - F.col("dep_delay") % MINUTES_PER_DAY, F.lit(MINUTES_PER_DAY))
     planned_at = F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY + planned
+    hour, month_start = F.floor(planned / 60).alias("hour"), F.trunc("flight_date", "month").alias("month_start")
     reported = F.when(F.isnotnull("arr_delay"), minutes_late("arr_delay"))
     return (
         having(history, "flight_date", *ROUTE, *SERVICE)
-        .groupBy(*ROUTE, *SERVICE, F.trunc("flight_date", "month").alias("month_start"))
+        .join(routes, ROUTE, "left")
+        .groupBy(*if_wanted, "carrier", hour, month_start)
         .agg(
             F.count("*").alias("flights"),
             F.sum(F.least(reported, F.lit(WORST_CASE_MINUTES))).alias("minutes"),
@@ -52,11 +65,25 @@ def service_months(history: DataFrame) -> DataFrame:
     )
 
 
-def _with_carrier_record(months: DataFrame) -> DataFrame:
-    """Add the carrier's mean delay, on all its routes, up to the end of each month."""
-    so_far = Window.partitionBy("carrier").orderBy("month_start")
-    record = mean_delay(F.sum(F.sum("minutes")).over(so_far), F.sum(F.sum("flights")).over(so_far))
-    return months.join(months.groupBy("carrier", "month_start").agg(record.alias("carrier_avg")), ["carrier", "month_start"])
+def _mean_so_far(months: DataFrame, key: str, minutes: str) -> DataFrame:
+    """Per value of `key` and month, as KEY_avg, the `minutes` per flight up to the month's end."""
+    so_far = Window.partitionBy(key).orderBy("month_start")
+    record = mean_delay(F.sum(F.sum(minutes)).over(so_far), F.sum(F.sum("flights")).over(so_far))
+    return months.groupBy(key, "month_start").agg(record.alias(f"{key}_avg"))
+
+
+def _with_priors(months: DataFrame) -> DataFrame:
+    """Add the carrier's mean delay on all its routes, and what the planned hour adds to a carrier's mean."""
+    same_carrier = Window.partitionBy("carrier", "month_start")
+    usual = mean_delay(F.sum("minutes").over(same_carrier), F.sum("flights").over(same_carrier))
+    hours = (
+        having(months, "hour")
+        .groupBy("carrier", "month_start", "hour")
+        .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
+        .withColumn("excess", F.col("minutes") - F.col("flights") * usual)
+    )
+    with_carrier = months.join(_mean_so_far(months, "carrier", "minutes"), ["carrier", "month_start"])
+    return with_carrier.join(_mean_so_far(hours, "hour", "excess"), ["hour", "month_start"], "left")
 
 
 def best_services(wanted: DataFrame, months: DataFrame) -> DataFrame:
@@ -66,18 +93,17 @@ def best_services(wanted: DataFrame, months: DataFrame) -> DataFrame:
     then those seen on that weekday, then those with the least expected delay.
     """
     search = [*DATED_LEG, "travel_month"]
-    minute = F.pmod(F.max("last_planned_at"), F.lit(MINUTES_PER_DAY))
-    prior_minutes = PRIOR_FLIGHTS * F.max_by("carrier_avg", "month_start")
+    prior = F.greatest(F.max_by("carrier_avg", "month_start") + F.max_by("hour_avg", "last_planned_at"), F.lit(0))
     services = (
         wanted.select(*search)
         .distinct()
-        .join(_with_carrier_record(months), ROUTE)
+        .join(_with_priors(months), ROUTE)
         .where(F.col("month_start") < F.col("travel_month"))
         .groupBy(*search, *SERVICE)
         .agg(
-            (F.floor(minute / 60) * 100 + minute % 60).cast("int").alias("planned_time"),
+            _latest_planned_time(),
             F.sum("flights").alias("past_flights"),
-            ((F.sum("minutes") + prior_minutes) / (F.sum("flights") + PRIOR_FLIGHTS)).alias("expected_delay"),
+            ((F.sum("minutes") + PRIOR_FLIGHTS * prior) / (F.sum("flights") + PRIOR_FLIGHTS)).alias("expected_delay"),
             F.bit_or("weekdays").alias("weekdays"),
             F.max("last_planned_at").alias("last_planned_at"),
         )
@@ -94,15 +120,60 @@ def best_services(wanted: DataFrame, months: DataFrame) -> DataFrame:
     return wanted.join(best, search)
 
 
+def _wanted_and_months(requests: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    wanted = wanted_legs(requests).withColumn("travel_month", F.trunc("first_date", "month"))
+    return wanted, materialize_as_table(service_months(history, wanted))
+
+
 def recommend(requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row per request: a status, the service to take on each leg, and the delay to expect in all."""
-    wanted = wanted_legs(requests).withColumn("travel_month", F.trunc("first_date", "month"))
-    advice = best_services(wanted, materialize(service_months(history)))
-    return legs_side_by_side(requests, advice, ADVICE).withColumn(
+    return legs_side_by_side(requests, best_services(*_wanted_and_months(requests, history)), ADVICE).withColumn(
         "expected_delay", F.col("first_expected_delay") + F.col("second_expected_delay")
     )
 
 
+def recommendation_outcomes(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Per travel month and leg, how the recommended services did in that month, which the advice had not seen."""
+    wanted, months = _wanted_and_months(requests, history)
+    choice = [*ROUTE_LEG, "travel_month"]
+    services = (
+        having(months, *ROUTE)
+        .groupBy(*ROUTE, *SERVICE, F.col("month_start").alias("travel_month"))
+        .agg(_latest_planned_time(), F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
+        .withColumn("leg", leg_of(F.col("planned_time")))
+    )
+    routes = services.groupBy(*choice).agg(mean_delay(F.sum("minutes"), F.sum("flights")).alias("route_delay"))
+    flew = F.isnotnull("flights")
+    return (
+        best_services(wanted, months)
+        .join(routes, choice)
+        .join(services, [*choice, *SERVICE], "left")
+        .groupBy("travel_month", "leg")
+        .agg(
+            F.count("*").alias("recommended"),
+            F.count_if(flew).alias("flown"),
+            F.avg(F.when(flew, F.col("expected_delay"))).alias("expected_delay"),
+            F.avg(mean_delay("minutes", "flights")).alias("actual_delay"),
+            F.avg(F.when(flew, F.col("route_delay"))).alias("route_delay"),
+        )
+    )
+
+
 def recommend_trip_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend both legs of each trip from the timetables and punctuality seen before it starts."""
+    """Which carrier and flight number to book for each leg of a trip that has yet to be flown.
+
+    Every request gets one row. For each leg it names the service, its planned time, how many past
+    flights the advice rests on and the delay to expect, with a cancellation counted as two hours.
+    `status` is 'ok', or says that the request is invalid or which leg has no known service.
+    """
     return recommend(read_requests(spark, data_dir), read_table(spark, data_dir, "flight_history"))
+
+
+def backtest_trip_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether following `recommend_trip_flights` would have paid, for requests whose month is history by now.
+
+    Of the `recommended` legs, `flown` counts those whose service still ran that month. For them,
+    `actual_delay` stands beside the `expected_delay` and the `route_delay` of a flight picked at random
+    on the same route and half of the day.
+    """
+    return recommendation_outcomes(read_requests(spark, data_dir), read_table(spark, data_dir, "flight_history"))

@@ -216,50 +216,88 @@ def late_streaks(history: DataFrame, late_from: int = LATE_FROM_MINUTES, min_fli
 
 
 def report_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ten busiest airports of the whole history, with their names."""
+    """The ten airports with the most departures and arrivals in the history, by name.
+
+    Cancelled flights count too. An airport that the list lacks keeps its rank, without a name.
+    """
     return busiest_airports(*read_tables(spark, data_dir, "flight_history", "airports"))
 
 
 def report_top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the ten most punctual airlines, crediting each flight to that day's holder of its code."""
+    """The ten airlines with the least mean arrival delay in the history, by name.
+
+    Carrier codes are handed on, so an airline is a code together with the date from which it held it.
+    Flights under a code that nobody held that day are left out.
+    """
     return most_punctual_airlines(*read_tables(spark, data_dir, "flight_history", "carriers"))
 
 
 def compare_delay_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how carriers rank when unknown delays are skipped or early arrivals keep their sign."""
+    """How much the carrier ranking owes to the convention that early and unknown delays are 0.
+
+    `zeroed_` figures follow that convention, which rewards cancelling. `reported_` figures leave out
+    flights without a delay, and `signed_` figures also give credit for arriving early.
+    """
     return delay_definitions(read_table(spark, data_dir, "flight_history"))
 
 
 def monthly_carrier_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the running carrier standings at the end of each month, with the rank a month before."""
+    """A league table of carriers for the end of every month, by mean arrival delay since the start.
+
+    A carrier stays in the table through months in which it does not fly. `previous_rank` shows who
+    is rising and who is falling.
+    """
     return carrier_standings(read_table(spark, data_dir, "flight_history"))
 
 
 def route_delay_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give flights and mean delays per route and carrier, per route, per airport and overall."""
+    """Flights and mean delays at four levels of detail, for drilling down from the whole network.
+
+    `grain` is 'all', 'origin', 'route' or 'carrier'. A code that a row sums over is shown as '*'.
+    """
     return delay_rollup(read_table(spark, data_dir, "flight_history"))
 
 
 def carrier_delay_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each carrier's arrival delay with that of its competitors on the same routes."""
+    """Each carrier's arrival delay against what its passengers would have had with the competition.
+
+    Only routes with at least two carriers count, each weighted by the carrier's own flights. A `ratio`
+    below 1 means that the carrier does better than the others where they meet.
+    """
     return delay_against_peers(read_table(spark, data_dir, "flight_history"))
 
 
 def best_times_to_depart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each airport's ten most punctual combinations of weekday and hour."""
+    """When to leave each airport: the ten hours of the week with the least mean departure delay.
+
+    An hour is given by the sender's day number and the hour of the clock. Records with an impossible
+    day number or time are left out.
+    """
     return best_departure_slots(read_table(spark, data_dir, "flight_history"))
 
 
 def rolling_airport_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each airport's daily departure delay against its trailing week and the four weeks before."""
+    """Whether an airport had a bad day or is having a bad spell, by its mean departure delay.
+
+    `day_avg` stands beside `week_avg`, over the seven days that end on it, and `baseline_avg`, over
+    the 28 days before it. Every flight weighs the same.
+    """
     return rolling_delay(read_table(spark, data_dir, "flight_history"))
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the exact median and tail of arrival delay on every route."""
+    """How much slack to plan on each route: exact percentiles of arrival delay, and the worst case.
+
+    Two routes with the same mean can differ widely in how often things go badly wrong. Early arrivals
+    are negative, and flights without a reported delay are left out.
+    """
     return arrival_percentiles(read_table(spark, data_dir, "flight_history"))
 
 
 def late_departure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the runs in which a carrier's departures from an airport were late one after another."""
+    """Spells in which a carrier left an airport 15 or more minutes late at least twice in a row.
+
+    A long streak points to trouble at the station rather than to bad luck. One row per streak, with
+    its first record, its dates, its length and the minutes lost.
+    """
     return late_streaks(read_table(spark, data_dir, "flight_history"))

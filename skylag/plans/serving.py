@@ -68,39 +68,54 @@ def _lookups_and_means(spark: SparkSession, data_dir: str, snapshot: SnapshotFor
 
 
 def preview_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the first ten airport and carrier counters in key order."""
+    """A glance at the airport and carrier counters: the ten rows with the least keys, as they are stored."""
     return read_table(spark, data_dir, "origin_carrier_counters").orderBy(*ORIGIN_CARRIER.key).limit(TOP)
 
 
 def serve_origin_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer calls for an airport's ten most punctual carriers from the stored counters."""
+    """Whom to fly with from an airport: up to ten carriers for every 'origin_carrier' lookup.
+
+    Mean departure delays are computed from the counters on reading, and a counter that gives none
+    comes last. A lookup for an unknown airport has no rows.
+    """
     return _from_counters(spark, data_dir, ORIGIN_CARRIER)
 
 
 def serve_origin_dests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer calls for the ten destinations that an airport leaves for most punctually, from the counters."""
+    """Where flights from an airport leave for on time: up to ten destinations for every 'origin_dest' lookup.
+
+    The rules are those of `serve_origin_carriers`.
+    """
     return _from_counters(spark, data_dir, ORIGIN_DEST)
 
 
 def serve_route_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer calls for a route's ten most punctual carriers from the stored counters."""
+    """Whom to fly with on a route: up to ten carriers for every 'route_carrier' lookup.
+
+    Carriers are ranked by mean arrival delay, and the way back is another route. Otherwise the rules
+    are those of `serve_origin_carriers`.
+    """
     return _from_counters(spark, data_dir, ROUTE_CARRIER)
 
 
 def serve_snapshot_origin_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer calls for an airport's ten best and ten worst carriers from the newest snapshot."""
+    """Whom to choose and whom to avoid at an airport, straight from the newest snapshot folder.
+
+    Every 'origin_carrier' lookup gets a 'best' and a 'worst' `side` of up to ten carriers each. At a
+    small airport, the same carriers are on both.
+    """
     lookups, means = _lookups_and_means(spark, data_dir, ORIGIN_CARRIER_SNAPSHOT)
     answers = answer_lookups(ORIGIN_CARRIER, lookups, best_and_worst(ORIGIN_CARRIER, means))
     return answers.select("lookup_id", "side", "rank", *means.columns)
 
 
 def serve_snapshot_origin_dests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer calls for an airport's ten most punctual destinations from the newest snapshot."""
+    """Up to ten destinations for every 'origin_dest' lookup, straight from the newest snapshot folder."""
     lookups, means = _lookups_and_means(spark, data_dir, ORIGIN_DEST_SNAPSHOT)
     return answer_lookups(ORIGIN_DEST, lookups, rank_means(ORIGIN_DEST, means))
 
 
 def serve_snapshot_route_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer calls for a route's ten most punctual carriers from the newest snapshot."""
+    """Up to ten carriers for every 'route_carrier' lookup, straight from the newest snapshot folder."""
     lookups, means = _lookups_and_means(spark, data_dir, ROUTE_CARRIER_SNAPSHOT)
     return answer_lookups(ROUTE_CARRIER, lookups, rank_means(ROUTE_CARRIER, means))

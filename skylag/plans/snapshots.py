@@ -26,7 +26,7 @@ from skylag.sources import landing as area
 from skylag.sources.flight_lines import rejected, usable
 from skylag.sources.landing import LandingArea, LandingFolders, LandingTable, discover, newest_paths
 from skylag.sources.tables import read_table
-from skylag.workspace import materialize, scratch_path
+from skylag.workspace import materialize
 
 LINE_ORDER = ("file_name", "line_no")
 
@@ -95,6 +95,7 @@ ROUTE_CARRIER_SNAPSHOT = SnapshotFormat(
     ROUTE_CARRIER, area.ROUTE_CARRIER_KIND, ("origin", "dest", "delayavg", "carrier")
 )
 SNAPSHOT_FORMATS = (ORIGIN_CARRIER_SNAPSHOT, ORIGIN_DEST_SNAPSHOT, ROUTE_CARRIER_SNAPSHOT)
+SNAPSHOTS_BY_NAME = {snapshot.question.name: snapshot for snapshot in SNAPSHOT_FORMATS}
 
 
 def _waiting(landing: LandingArea, kind: str, store: Store) -> DataFrame:
@@ -105,13 +106,13 @@ def _waiting(landing: LandingArea, kind: str, store: Store) -> DataFrame:
 def import_snapshot(snapshot: SnapshotFormat, landing: LandingArea, store: Store) -> None:
     """Replace a table of means by the newest snapshot, if that is new. Older ones are never opened."""
     waiting = _waiting(landing, snapshot.kind, store)
-    candidates = newest_paths(waiting, 1)
-    if not candidates:
+    if waiting.isEmpty():
         return
     changes = [HANDLED_FOLDERS.add(waiting)]
     handled = store.read(HANDLED_FOLDERS).where(F.col("kind") == snapshot.kind)
-    if candidates == newest_paths(waiting.unionByName(handled), 1):
-        lines = landing.folder_lines(candidates[0])
+    (newest,) = newest_paths(waiting.unionByName(handled), 1)
+    if handled.where(F.col("dir_path") == newest).isEmpty():
+        lines = landing.folder_lines(newest)
         changes.append(snapshot.table.replace(snapshot.means(lines)))
         changes.append(LANDING_REJECTS.add(rejected(parse_csv_lines(lines, snapshot.fields))))
     store.commit(*changes)
@@ -121,7 +122,7 @@ def import_legs(landing: LandingArea, store: Store) -> None:
     """Upsert by id the legs of all folders not handled yet. The very first import empties the table."""
     first_start = store.read(HANDLED_FOLDERS).where(F.col("kind") == area.LEGS_KIND).isEmpty()
     if first_start and store.exists(IMPORTED_LEGS):
-        store.save(IMPORTED_LEGS, store.read(IMPORTED_LEGS).limit(0))
+        store.commit(IMPORTED_LEGS.replace(IMPORTED_LEGS.empty(store.spark)))
     waiting = _waiting(landing, area.LEGS_KIND, store)
     if waiting.isEmpty():
         return
@@ -195,50 +196,75 @@ def landing_table(spark: SparkSession, data_dir: str) -> LandingTable:
     return LandingTable(read_table(spark, data_dir, "snapshot_files"))
 
 
-def _imported(spark: SparkSession, data_dir: str, snapshot: SnapshotFormat) -> DataFrame:
-    store = Store.scratch(spark)
+def _imported(spark: SparkSession, data_dir: str, store: Store | None, snapshot: SnapshotFormat) -> DataFrame:
+    store = store or Store.scratch(spark)
     import_snapshot(snapshot, landing_table(spark, data_dir), store)
     return store.read(snapshot.table)
 
 
-def import_origin_carrier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload mean departure delay per airport and carrier from the newest waiting snapshot."""
-    return _imported(spark, data_dir, ORIGIN_CARRIER_SNAPSHOT)
+def import_origin_carrier_snapshot(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Bring the table `origin_carrier_means` up to the newest snapshot in the landing area.
+
+    The snapshot replaces the whole table, so a key that it lacks is gone. A key that it repeats keeps
+    its last good line. Bad lines go to `rejected_csv_lines`, and no folder is imported twice.
+    """
+    return _imported(spark, data_dir, store, ORIGIN_CARRIER_SNAPSHOT)
+
+
+def import_origin_dest_snapshot(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Bring the table `origin_dest_means` up to the newest snapshot in the landing area.
+
+    The rules are those of `import_origin_carrier_snapshot`.
+    """
+    return _imported(spark, data_dir, store, ORIGIN_DEST_SNAPSHOT)
 
 
-def import_origin_dest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload mean departure delay per airport and destination from the newest waiting snapshot."""
-    return _imported(spark, data_dir, ORIGIN_DEST_SNAPSHOT)
+def import_route_carrier_snapshot(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Bring the table `route_carrier_means` up to the newest snapshot in the landing area.
 
+    The rules are those of `import_origin_carrier_snapshot`.
+    """
+    return _imported(spark, data_dir, store, ROUTE_CARRIER_SNAPSHOT)
 
-def import_route_carrier_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload mean arrival delay per route and carrier from the newest waiting snapshot."""
-    return _imported(spark, data_dir, ROUTE_CARRIER_SNAPSHOT)
 
+def import_leg_folders(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Gather the trip candidates of all leg folders in the landing area into the table `imported_legs`.
 
-def import_leg_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every folder of trip candidates into a table that keeps the last line of each leg id."""
-    store = Store.scratch(spark)
+    Unlike snapshots, leg folders add up. Where a leg id comes again, the newer folder wins, and within
+    a folder the later line. Bad lines go to `rejected_csv_lines`, and no folder is imported twice.
+    """
+    store = store or Store.scratch(spark)
     import_legs(landing_table(spark, data_dir), store)
     return store.read(IMPORTED_LEGS).select(*LEG_FIELDS)
 
 
 def plan_snapshot_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the waiting folders in order, thinning full snapshots to the first, every fourth and the last."""
+    """An inventory of the landing area: its folders in order, their sizes, and which are worth loading.
+
+    To replay a long backlog it is enough to load every fourth snapshot of a kind and the newest.
+    `to_import` marks those, and every leg folder.
+    """
     return import_plan(read_table(spark, data_dir, "snapshot_files"))
 
 
 def diff_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what the newest airport and destination snapshot changes against the one before."""
+    """What importing the newest airport and destination snapshot would change, for a look before it goes live.
+
+    One row per route whose mean is 'added', 'removed' or 'changed' since the snapshot before.
+    """
     new, old = newest_means(spark, ORIGIN_DEST_SNAPSHOT, landing_table(spark, data_dir), 2)
     return snapshot_changes(old, new, ORIGIN_DEST.key)
 
 
-def export_route_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the monthly files' mean arrival delay per route and carrier as a snapshot, and read it back."""
+def export_route_snapshot(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Write the monthly files' mean arrival delay per route and carrier as the next snapshot folder.
+
+    The folder goes to `landing` under the store's path. The result is what the importer reads from
+    it, which shows that nothing was lost on the way through text.
+    """
     flights = usable(ROUTE_CARRIER.rule.parse(read_table(spark, data_dir, "flight_files")))
     means = flights.groupBy(*ROUTE_CARRIER.key).agg(F.avg("arr_delay").alias("delayavg"))
-    landing_path = scratch_path(spark, "landing")
+    landing_path = (store or Store.scratch(spark)).path_of("landing")
     folder = publish_snapshot(ROUTE_CARRIER_SNAPSHOT, means, landing_path)
     lines = LandingFolders(spark, landing_path).folder_lines(folder)
     return ROUTE_CARRIER_SNAPSHOT.means(lines).select(*ROUTE_CARRIER_SNAPSHOT.fields)

@@ -15,7 +15,7 @@ import threading
 import time
 import uuid
 from collections import defaultdict, deque
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -29,6 +29,9 @@ from skylag.workspace import scratch_path
 
 MANIFESTS = "_manifests"
 
+# The manifest says which folders are complete, so they need no marker files.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # A folder of this size is never rewritten, so that no micro-batch waits for a rewrite of the whole table.
 SETTLED_BYTES = 8 * 1024**3
 
@@ -89,11 +92,19 @@ class Store:
         """An empty store in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, "store"))
 
+    def path_of(self, name: str) -> str:
+        """A place beside the tables, for other things that the job keeps."""
+        return self._root.path_of(name)
+
+    def table_names(self) -> list[str]:
+        return sorted(self._manifest().folders)
+
     def exists(self, table: Table) -> bool:
         """Whether the table was ever committed, even without rows."""
         return table.name in self._manifest().folders
 
     def holds(self, mark: BatchMark) -> bool:
+        """Whether this micro-batch, or a later one of its query, has been committed."""
         return mark.batch_id <= self._manifest().last_batches.get(mark.query_id, -1)
 
     def read(self, table: Table) -> DataFrame:
@@ -119,15 +130,13 @@ class Store:
         The `rows` of a staged change are read from its files, so further changes of the same commit
         can be derived from them without computing them again.
         """
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-        return [write.result() for write in writes]
+        return [replace(change, rows=self._scan(change.table, change.folders)) for change in self._write_all(changes)]
 
     def commit(self, *changes: Change, mark: BatchMark | None = None) -> None:
         """Apply all changes or none. A batch that the store already holds is ignored."""
         if mark and self.holds(mark):
             return
-        staged = self.stage(*changes)
+        staged = self._write_all(changes)
         with self._lock:
             before = self._manifest()
             folders = dict(before.folders)
@@ -142,8 +151,8 @@ class Store:
         known = self._last_published
         if known and not self._root.has(_manifest_name(known.version + 1)):
             return known
-        names = [name for name in self._root.names(MANIFESTS) if name.endswith(".json")]
-        return _Manifest(**json.loads(self._root.read_text(f"{MANIFESTS}/{names[-1]}"))) if names else _Manifest()
+        newest = self._root.last_name(MANIFESTS, "*.json")
+        return _Manifest(**json.loads(self._root.read_text(f"{MANIFESTS}/{newest}"))) if newest else _Manifest()
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -151,18 +160,23 @@ class Store:
         reader = self.spark.read.schema(table.schema).option("basePath", self._root.path_of(table.name))
         return reader.parquet(*(escape_glob(self._root.path_of(name)) for name in folders)).select(*table.columns)
 
+    def _write_all(self, changes: Sequence[Change]) -> list[Change]:
+        with ThreadPoolExecutor() as pool:
+            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
+        return [write.result() for write in writes]
+
     def _write(self, change: Change) -> Change:
         if change.folders is not None:
             return change
         table = change.table
         target = f"{table.name}/write={uuid.uuid4()}"
         rows = change.rows.sortWithinPartitions(*table.file_order) if table.file_order else change.rows
-        rows.write.parquet(self._root.path_of(target), partitionBy=table.partition)
+        rows.write.options(**WRITE_OPTIONS).parquet(self._root.path_of(target), partitionBy=table.partition)
         if table.partition:
             names = [f"{target}/{name}" for name in self._root.names(target, folders_only=True)]
         else:
             names = [target]
-        return replace(change, rows=self._scan(table, names), folders={name: self._root.size(name) for name in names})
+        return replace(change, folders={name: self._root.size(name) for name in names})
 
     def _fold(self, table: Table, folders: dict[str, int]) -> dict[str, int]:
         """Rewrite piles of small folders. Folding like with like rewrites each row only a few times."""

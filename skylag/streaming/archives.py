@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators.merges import keep_any, keep_last
+from skylag.operators.merges import keep_last
 from skylag.plans.ingest import new_file_changes
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change, Table
@@ -33,7 +33,7 @@ def start_message_archive(subscription: Subscription, store: Store) -> StreamJob
         return [MESSAGE_ARCHIVE.add(unseen(messages, store, MESSAGE_ARCHIVE))]
 
     deliveries = subscription.messages(store.spark)
-    return start_query(deliveries, subscription, store, handle, condense=lambda batch: keep_any(batch, ["msg_id"]))
+    return start_query(deliveries, subscription, store, handle, condense=lambda batch: batch.distinct())
 
 
 def start_latest_reports(subscription: Subscription, store: Store) -> StreamJob:
@@ -54,11 +54,19 @@ def start_file_loader(subscription: Subscription, store: Store) -> StreamJob:
     return start_query(files, subscription, store, handle, condense=with_place)
 
 
-def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the feed with every message exactly once, dropping redeliveries."""
-    return run_over_feed(spark, data_dir, start_message_archive).read(MESSAGE_ARCHIVE)
+def stream_dedup_messages(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """A lasting copy of the feed, one row per msg_id, from which any job can be run again.
+
+    A topic forgets old messages and delivers some twice. The table `message_archive` does neither.
+    It judges nothing, so headers and broken lines are kept too.
+    """
+    return run_over_feed(spark, data_dir, store, start_message_archive).read(MESSAGE_ARCHIVE)
 
 
-def upsert_latest_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one current row per flight as resent and corrected reports arrive, in any order."""
-    return run_over_feed(spark, data_dir, start_latest_reports).read(LATEST_REPORTS).drop("logged_at")
+def upsert_latest_flight_reports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """What is currently known of each flight, once corrections have replaced earlier reports.
+
+    A flight is a date, carrier, flight number and origin. The report that was logged last wins, not
+    the one that was delivered last.
+    """
+    return run_over_feed(spark, data_dir, store, start_latest_reports).read(LATEST_REPORTS).drop("logged_at")

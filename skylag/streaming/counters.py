@@ -23,7 +23,6 @@ from skylag.sources.flight_lines import ANY_CODE, CODES, LineRule
 from skylag.sources.landing import LandingFolders
 from skylag.streaming.intake import flight_columns, merged, start_on_flights, start_upserts
 from skylag.streaming.runner import StreamJob, Subscription, run_over_feed
-from skylag.workspace import scratch_path
 
 BOTH_DELAYS = LineRule("dep_delay")
 
@@ -81,34 +80,52 @@ def all_counters(store: Store) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _final_ranking(spark: SparkSession, data_dir: str, question: CounterQuestion) -> DataFrame:
-    return question.ranking(run_over_feed(spark, data_dir, start_counters, question).read(question.table))
+def _final_ranking(spark: SparkSession, data_dir: str, store: Store | None, question: CounterQuestion) -> DataFrame:
+    return question.ranking(run_over_feed(spark, data_dir, store, start_counters, question).read(question.table))
 
 
-def stream_origin_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream departure delays into counters and rank the ten most punctual carriers at every airport."""
-    return _final_ranking(spark, data_dir, ORIGIN_CARRIER)
+def stream_origin_carrier_ranking(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The ten carriers that leave each airport with the least delay, from counters that the feed keeps current.
 
+    The job adds minutes and flights to the table `origin_carrier_counters`, and the ranking is read from
+    there. It is the one job that trims white space from its codes.
+    """
+    return _final_ranking(spark, data_dir, store, ORIGIN_CARRIER)
+
+
+def stream_origin_dest_ranking(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The ten destinations that flights from each airport leave for with the least delay, kept current by the feed.
+
+    The job adds minutes and flights to the table `origin_dest_counters`, and the ranking is read from there.
+    """
+    return _final_ranking(spark, data_dir, store, ORIGIN_DEST)
 
-def stream_origin_dest_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream departure delays into counters and rank every airport's ten most punctual destinations."""
-    return _final_ranking(spark, data_dir, ORIGIN_DEST)
 
+def stream_route_carrier_ranking(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The ten carriers that arrive with the least delay on each route, kept current by the feed.
+
+    The job adds minutes and flights to the table `route_carrier_counters`, and the ranking is read from there.
+    """
+    return _final_ranking(spark, data_dir, store, ROUTE_CARRIER)
 
-def stream_route_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream arrival delays into counters and rank the ten most punctual carriers on every route."""
-    return _final_ranking(spark, data_dir, ROUTE_CARRIER)
 
+def stream_all_counters(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """All three counter tables from a single job, which reads the feed once and cannot let them drift apart.
 
-def stream_all_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed all three counter tables from one subscription, so that they always agree."""
-    return all_counters(run_over_feed(spark, data_dir, start_all_counters))
+    Every table counts the same lines, those that reach the departure delay, and no code is trimmed.
+    One row per `question` and key, with '*' for a code that the question does not look at.
+    """
+    return all_counters(run_over_feed(spark, data_dir, store, start_all_counters))
 
 
-def stream_origin_carrier_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the feed's mean departure delay per airport and carrier as snapshot folders, and import the newest."""
-    snapshot, landing_path = ORIGIN_CARRIER_SNAPSHOT, scratch_path(spark, "landing")
-    run_over_feed(spark, data_dir, start_snapshot_publisher, snapshot, landing_path)
-    imported = Store.scratch(spark)
-    import_snapshot(snapshot, LandingFolders(spark, landing_path), imported)
-    return imported.read(snapshot.table)
+def stream_origin_carrier_snapshots(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Hand the feed's mean departure delays per airport and carrier to a site that can only take files.
+
+    Every batch publishes a snapshot folder in `landing` under the store's path. The result is the table
+    that the receiving side has after importing them.
+    """
+    store = store or Store.scratch(spark)
+    snapshot, landing_path = ORIGIN_CARRIER_SNAPSHOT, store.path_of("landing")
+    run_over_feed(spark, data_dir, store, start_snapshot_publisher, snapshot, landing_path)
+    import_snapshot(snapshot, LandingFolders(spark, landing_path), store)
+    return store.read(snapshot.table)

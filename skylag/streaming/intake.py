@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylag.operators.joins import broadcast_if_small, within_reach
-from skylag.operators.merges import Merge, keep_any
+from skylag.operators.merges import Merge, drop_copies
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change, Table
 from skylag.streaming.runner import BatchHandler, Condenser, StreamJob, Subscription, start_query
@@ -22,7 +22,7 @@ FEED_REJECTS = Table(
     "rejected_messages",
     "msg_id bigint, logged_at timestamp, reason string, line string",
     key=("msg_id",),
-    merge=keep_any,
+    merge=drop_copies,
 )
 
 # Stored ids are looked up in blocks of 2**24 consecutive numbers.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.dates import SECONDS_PER_HOUR, period_start, utc_date
 from skylag.functions.delays import mean_delay
-from skylag.operators.merges import add_up, keep_any
+from skylag.operators.merges import add_up
 from skylag.operators.sequences import join_spans
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change, Table
@@ -110,7 +110,7 @@ def start_delay_episodes(subscription: Subscription, store: Store, min_delay: in
     """
 
     def handle(deliveries: DataFrame) -> list[Change]:
-        (reports,) = store.stage(DELAY_REPORTS.add(unseen(keep_any(deliveries, ["msg_id"]), store, DELAY_REPORTS)))
+        (reports,) = store.stage(DELAY_REPORTS.add(unseen(deliveries.distinct(), store, DELAY_REPORTS)))
         episodes = reports.rows.select("origin", "logged_at", "logged_at", F.lit(1), "dep_delay")
         return [reports, EPISODES.add(episodes.toDF(*EPISODES.columns))]
 
@@ -146,21 +146,37 @@ def feed_hours(store: Store) -> DataFrame:
     return store.read(FEED_HOURS).select("hour_start", "deliveries", "messages", "dated", mean_lag, "max_lag_days")
 
 
-def stream_daily_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish departure delay per airport and flight day, closing each day three days after it ends."""
-    return daily_delays(run_over_feed(spark, data_dir, start_daily_delays))
+def stream_daily_airport_delays(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Daily departure figures per airport that can be quoted, because they stop changing after three days.
+
+    Reports that were logged later than that, by UTC date, do not count. They are kept in the table
+    `rejected_messages` with the reason 'too_late'.
+    """
+    return daily_delays(run_over_feed(spark, data_dir, store, start_daily_delays))
+
+
+def stream_sliding_carrier_delays(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """How each carrier is doing lately, which a lifetime mean is too sluggish to show.
+
+    Flights and mean arrival delay for 24-hour windows of logging time that start every six hours from
+    midnight UTC. A message that is delivered late still corrects its four windows.
+    """
+    return carrier_windows(run_over_feed(spark, data_dir, store, start_carrier_windows))
 
 
-def stream_sliding_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor each carrier's arrival delay over the last 24 hours, refreshed every six hours."""
-    return carrier_windows(run_over_feed(spark, data_dir, start_carrier_windows))
+def stream_delay_episodes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """When and how badly each airport was disrupted, told by departures that were an hour or more late.
 
+    Such reports form one episode for as long as no more than two hours pass between them. An episode
+    has its first and last logging time, its number of flights and its worst delay.
+    """
+    return run_over_feed(spark, data_dir, store, start_delay_episodes).read(EPISODES)
 
-def stream_delay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect disruptions at airports as bursts of reports of badly delayed departures."""
-    return run_over_feed(spark, data_dir, start_delay_episodes).read(EPISODES)
 
+def stream_feed_lag(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The health of the feed per UTC hour, and so how fresh the live figures are.
 
-def stream_feed_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the feed hour by hour: how much arrives and how far it lags behind the flights it reports."""
-    return feed_hours(run_over_feed(spark, data_dir, start_feed_lag))
+    More `deliveries` than `messages` mean redelivery. The lag is the number of days from a flight to
+    the logging of its report.
+    """
+    return feed_hours(run_over_feed(spark, data_dir, store, start_feed_lag))

@@ -158,36 +158,58 @@ def busiest_routes(store: Store, one_in: int = 1000) -> DataFrame:
     return routes.where(F.col("flights") * one_in >= F.col("all_flights"))
 
 
-def _final_ranking(spark: SparkSession, data_dir: str, question: OverallQuestion) -> DataFrame:
-    return question.ranking(run_over_feed(spark, data_dir, start_live_ranking, question).read(LIFETIME_TOTALS))
+def _final_ranking(spark: SparkSession, data_dir: str, store: Store | None, question: OverallQuestion) -> DataFrame:
+    return question.ranking(run_over_feed(spark, data_dir, store, start_live_ranking, question).read(LIFETIME_TOTALS))
 
 
-def stream_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live top ten of airports by the number of flights to and from them."""
-    return _final_ranking(spark, data_dir, AIRPORTS)
+def stream_top_airports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The ten busiest airports since the feed began. A flight counts for its origin and for its destination.
+
+    The totals of all airports can be queried as the SQL view `airports_totals`.
+    """
+    return _final_ranking(spark, data_dir, store, AIRPORTS)
+
+
+def stream_top_carriers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The ten carriers with the least mean arrival delay since the feed began, however few their flights.
+
+    The totals of all carriers can be queried as the SQL view `carriers_totals`.
+    """
+    return _final_ranking(spark, data_dir, store, CARRIERS)
 
 
-def stream_top_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live top ten of carriers by least mean arrival delay."""
-    return _final_ranking(spark, data_dir, CARRIERS)
+def stream_weekday_ranking(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The best days of the week to fly, by mean arrival delay since the feed began.
 
+    Days are named after the sender's day number, with 1 as SUN; `audit_weekday_codes` tells whether that
+    is right. The totals can be queried as the SQL view `weekdays_totals`.
+    """
+    return _final_ranking(spark, data_dir, store, WEEKDAYS)
 
-def stream_weekday_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live ranking of the days of the week by mean arrival delay."""
-    return _final_ranking(spark, data_dir, WEEKDAYS)
 
+def stream_backfill_cutover(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Live airport totals that also cover the time before the feed was read.
 
-def stream_backfill_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start the airport totals from the files and go on from the feed, without counting their overlap twice."""
+    Files and feed overlap, so the flight date decides: flights before March 2024 are counted from the
+    files and later ones from the feed. `start_after_backfill` takes any other date.
+    """
     lines = read_table(spark, data_dir, "flight_files")
-    return cutover_totals(run_over_feed(spark, data_dir, start_after_backfill, lines, DEFAULT_CUTOVER))
+    return cutover_totals(run_over_feed(spark, data_dir, store, start_after_backfill, lines, DEFAULT_CUTOVER))
+
 
+def stream_daily_leaderboard(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """How the race for busiest airport went: the top ten at the close of every UTC day with messages.
+
+    Totals run from the start of the feed. A message that is delivered out of order corrects the day
+    on which it was logged and all days since.
+    """
+    return run_over_feed(spark, data_dir, store, start_daily_leaderboard).read(LEADERBOARD)
 
-def stream_daily_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the history of the airport top ten as it stood at the end of each day."""
-    return run_over_feed(spark, data_dir, start_daily_leaderboard).read(LEADERBOARD)
 
+def stream_approx_busiest_routes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The heaviest routes of the feed, from 2,000 counters however many routes there are.
 
-def stream_approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the busiest routes with a memory that does not grow with the number of routes."""
-    return busiest_routes(run_over_feed(spark, data_dir, start_busiest_routes))
+    A route with one in 500 flights is sure to be listed, and one with under one in 1,000 is sure not
+    to be. `flights` falls short by less than one in 2,000 of `all_flights`.
+    """
+    return busiest_routes(run_over_feed(spark, data_dir, store, start_busiest_routes))

@@ -14,7 +14,6 @@ from skylag.sinks.store import BatchMark, Store
 from skylag.sinks.table import Change
 from skylag.sources.feed import open_feed
 from skylag.sources.tables import table_path
-from skylag.workspace import scratch_path
 
 Condenser = Callable[[DataFrame], DataFrame]
 """Shrinks a micro-batch to what its handler needs, in the one pass that reads the source."""
@@ -121,9 +120,14 @@ def start_query(
     return StreamJob((writer.start(checkpointLocation=f"{subscription.checkpoint}/{name}"),))
 
 
-def run_over_feed(spark: SparkSession, data_dir: str, start: Callable[..., StreamJob], *arguments: object) -> Store:
-    """Run a job over the whole feed of a data folder, into a new scratch store."""
-    source = table_path(data_dir, "flight_feed")
-    store = Store.scratch(spark)
-    start(Subscription(source, scratch_path(spark, "progress"), until_caught_up=True), store, *arguments).wait()
+def run_over_feed(
+    spark: SparkSession, data_dir: str, store: Store | None, start: Callable[..., StreamJob], *arguments: object
+) -> Store:
+    """Run a job until it has caught up with the feed of a data folder, and return its store.
+
+    Progress is kept in the store, so a second run on the same store reads only the files that are new.
+    """
+    store = store or Store.scratch(spark)
+    subscription = Subscription(table_path(data_dir, "flight_feed"), store.path_of("_progress"), until_caught_up=True)
+    start(subscription, store, *arguments).wait()
     return store

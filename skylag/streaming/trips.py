@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from skylag.operators.filters import having
 from skylag.operators.joins import tiled_join, within_reach
-from skylag.operators.merges import keep_any, keep_first
+from skylag.operators.merges import keep_first
 from skylag.plans.legs import (
     DATED_LEG,
-    DATED_ROUTE,
     ROUTE_LEG,
-    UNANSWERED_REQUESTS,
+    Offers,
     leg_of,
     legs_side_by_side,
-    list_options,
     read_requests,
+    search_candidates,
+    total_delay,
     trip_legs,
-    unanswered_requests,
     wanted_legs,
 )
 from skylag.sinks.store import Store
@@ -77,9 +76,9 @@ def start_trip_candidates(subscription: Subscription, store: Store, requests: Da
     return start_on_flights(flights, subscription, store, matched(trip_legs(requests).select(*ROUTE_LEG)), handle)
 
 
-def answer_from_candidates(store: Store, requests: DataFrame) -> DataFrame:
+def answer_from_candidates(store: Store, requests: DataFrame) -> Offers:
     """Each request's morning first legs and afternoon second legs among the candidates stored so far."""
-    return list_options(requests, store.read(CANDIDATES), [*FLIGHT_TIES, "leg_id"], check_times=True)
+    return search_candidates(requests, store.read(CANDIDATES), [*FLIGHT_TIES, "leg_id"], check_times=True)
 
 
 def _new_itineraries(arrived: DataFrame, waiting: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def start_trip_itineraries(subscription: Subscription, store: Store, requests: D
     wanted = wanted_legs(requests).select("request_id", *DATED_LEG)
 
     def handle(matches: DataFrame) -> list[Change]:
-        (arrived,) = store.stage(REQUESTED_LEGS.add(unseen(keep_any(matches, ["msg_id"]), store, REQUESTED_LEGS)))
+        (arrived,) = store.stage(REQUESTED_LEGS.add(unseen(matches.distinct(), store, REQUESTED_LEGS)))
         return [arrived, ITINERARIES.add(_new_itineraries(arrived.rows, store.read(REQUESTED_LEGS), wanted))]
 
     flights = flight_columns(_judged_legs(subscription, store, DATED_LEG_LINE), *REQUESTED_LEGS.columns)
@@ -135,35 +134,53 @@ def answer_from_best_legs(store: Store, requests: DataFrame) -> DataFrame:
     """One row per request: the best flight stored so far for each leg, and a status that says what is missing."""
     wanted = wanted_legs(requests).withColumn("half", _half_of_day(F.col("leg")))
     found = wanted.join(store.read(BEST_LEGS), list(BEST_LEGS.key))
-    return legs_side_by_side(requests, found, ["carrier", "flightno", "dep_time", "delay"]).withColumn(
-        "total_delay", F.col("first_delay") + F.col("second_delay")
-    )
+    return legs_side_by_side(requests, found, ["carrier", "flightno", "dep_time", "delay"]).select("*", total_delay())
+
+
+def stream_trip_candidates(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The small part of the feed that matters to travellers, kept in the table `trip_candidates`.
+
+    A flight is kept if its route and half of the day fit any requested trip. Dates are not looked at,
+    so a traveller can still change theirs. Every delivery gets a row and an id of its own.
+    """
+    requests = read_requests(spark, data_dir)
+    return run_over_feed(spark, data_dir, store, start_trip_candidates, requests).read(CANDIDATES)
+
 
+def stream_trip_options(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Collect trip candidates from the feed, then give every request its list of flights for each day.
+
+    Flights are ranked by arrival delay within each request and leg. Requests that are invalid or have
+    no first leg get no rows and are listed in the table `unanswered_requests`.
+    """
+    requests = read_requests(spark, data_dir)
+    store = run_over_feed(spark, data_dir, store, start_trip_candidates, requests)
+    return answer_from_candidates(store, requests).report(store)
 
-def stream_trip_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filter the feed down to the flights that could serve a requested trip, and store them."""
-    return run_over_feed(spark, data_dir, start_trip_candidates, read_requests(spark, data_dir)).read(CANDIDATES)
 
+def stream_trip_itineraries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Pairs of messages that complete a requested trip, appended to the table `itineraries` as they form.
 
-def stream_trip_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each request's morning first legs and afternoon second legs from the feed, least delayed first."""
+    It does not matter which leg is reported first, or how long the other takes. A pair is appended
+    once, even if its messages are delivered again.
+    """
     requests = read_requests(spark, data_dir)
-    store = run_over_feed(spark, data_dir, start_trip_candidates, requests)
-    options = answer_from_candidates(store, requests)
-    store.commit(UNANSWERED_REQUESTS.replace(unanswered_requests(requests, options)))
-    return options
+    return run_over_feed(spark, data_dir, store, start_trip_itineraries, requests).read(ITINERARIES)
 
 
-def stream_trip_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit a complete itinerary for a requested trip as soon as both legs have come in on the feed."""
-    return run_over_feed(spark, data_dir, start_trip_itineraries, read_requests(spark, data_dir)).read(ITINERARIES)
+def stream_best_legs(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The flight with the least arrival delay per route, day and `half` of the day, 'AM' or 'PM'.
 
+    Two rows of the table `best_legs` answer any trip, so it serves requests that come in after the
+    flights did.
+    """
+    return run_over_feed(spark, data_dir, store, start_best_legs).read(BEST_LEGS)
 
-def stream_best_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the least delayed morning and afternoon flight of every route and day, for trips not yet asked for."""
-    return run_over_feed(spark, data_dir, start_best_legs).read(BEST_LEGS)
 
+def stream_best_trips(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Keep the best legs of the feed, then answer every request from them.
 
-def stream_best_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every request from the best legs kept on the feed, although the stream knew no trip in advance."""
-    return answer_from_best_legs(run_over_feed(spark, data_dir, start_best_legs), read_requests(spark, data_dir))
+    One row per request, with the flight to take on each leg and a `status` that says what is missing.
+    """
+    store = run_over_feed(spark, data_dir, store, start_best_legs)
+    return answer_from_best_legs(store, read_requests(spark, data_dir))

@@ -12,12 +12,21 @@ from skylag.sinks.store import Store
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Far from UTC, so that a result that depends on the time zone fails.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    # So that a join that loses its keys fails, wherever in a job it is.
+    "spark.sql.crossJoin.enabled": "false",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, for which the JVM's optimising compiler does not pay.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    """A session far from UTC, so that a result that depends on the time zone fails."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session("local[*]", settings | {"spark.driver.memory": "4g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = build_session("local[*]", SETTINGS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -43,6 +52,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())

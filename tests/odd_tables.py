@@ -148,7 +148,8 @@ def _counters(random: Random, *codes) -> list[tuple]:
 
 def _requests(random: Random) -> list[tuple]:
     dates = [f"{day.month}/{day.day}/2024" for day in DAYS] + ["02/27/2024", "1/1/2020", "12/31/2030"]
-    odd_dates = [None, "", "2/30/2024", "2024-02-27", " 2/27/2024", "2/27/24", "2/27/0000", "002/27/2024", "2/27/2024\n"]
+    odd_dates = [None, "", "2/30/2024", "2024-02-27", " 2/27/2024", "2/27/24"]
+    odd_dates += ["2/27/0000", "002/27/2024", "2/27/2024\n"]
     odd_specs = [None, "", "AAA:BBB", "AAA:BBB:CCC:DDD", "::", "AAA::BBB", "AAA:BBB:"]
     return [
         (

@@ -1,5 +1,7 @@
 """The command line, from files and messages to printed answers."""
 
+import re
+
 import pytest
 
 from skylag.catalog import QUERIES
@@ -22,7 +24,8 @@ def column(printed, name):
 
 
 def test_every_query_is_listed_with_its_purpose(run):
-    assert [line.split(": ")[0] for line in run("list").splitlines()] == sorted(QUERIES)
+    assert re.findall(r"^  (\w+): \w", run("list"), re.MULTILINE) == list(QUERIES)
+    assert "missing_lines" in run("describe", "audit_feed_loss")
 
 
 def test_a_query_is_printed_or_written(spark, run, sample_dir, tmp_path):
@@ -31,6 +34,14 @@ def test_a_query_is_printed_or_written(spark, run, sample_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
+def test_the_tables_of_a_query_can_be_kept_and_queried(run, odd_dir, tmp_path):
+    run("query", "quarantine_feed_lines", "--data", odd_dir, "--keep", tmp_path)
+    store = ["--store", tmp_path / "quarantine_feed_lines"]
+    assert run("show", *store).startswith("quarantine: msg_id bigint")
+    reasons = run("sql", "SELECT DISTINCT reason FROM quarantine WHERE job = 'trips' ORDER BY 1", *store)
+    assert column(reasons, "reason") == ["header", "null_line", "short"]
+
+
 def test_files_become_counters_then_a_snapshot_then_an_answer(run, tmp_path):
     files = write_files(tmp_path / "files", {"a.txt": [flight_line(carrier="SLOW", dep_delay=9), flight_line()]})
     store, landing = ["--store", tmp_path / "store"], ["--landing", tmp_path / "landing"]
@@ -49,11 +60,17 @@ def test_messages_become_a_ranking_and_a_trip(run, tmp_path):
     onward = flight_line(origin="BBB", dest="CCC", flight_date="2024-01-03", dep_time=1300, flight_no=2)
     deliver(tmp_path / "feed", [message(1, flight_line()), message(2, onward)])
 
-    def stream(job, *arguments):
-        places = ["--source", tmp_path / "feed", "--checkpoint", tmp_path / job / "progress", "--store", tmp_path / job]
+    def stream(job, *arguments, folder=None):
+        store = tmp_path / (folder or job)
+        places = ["--source", tmp_path / "feed", "--checkpoint", store / "progress", "--store", store]
         return run("stream", job, *arguments, *places, "--until-caught-up")
 
     assert column(stream("ranking", "airports"), "airport") == ["BBB", "AAA", "CCC"]
+    assert column(stream("ranking", "weekdays", "--day-one", "MON", folder="weekdays"), "dow") == ["MON"]
+
+    stream("best-legs")
+    best = run("trip", "--store", tmp_path / "best-legs", "AAA", "BBB", "CCC", "1/1/2024", "--among", "best")
+    assert column(best, "second_flightno") == ["2"]
 
     stream("trip-candidates", "AAA:BBB:CCC")
     trip = ["trip", "--store", tmp_path / "trip-candidates", "AAA", "BBB", "CCC"]

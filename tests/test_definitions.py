@@ -1,18 +1,22 @@
 """Every query that SQL can state returns what its statement says, on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from skylag.catalog import QUERIES
 from skylag.definitions import library_definitions
 from skylag.streaming.trips import stream_trip_candidates
-from tests.support import assert_same, rows, run_sql
+from tests.support import assert_same, physical_plan, rows, run_sql
 
 DEFINITIONS = library_definitions()
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS.keys() & QUERIES.keys()))
 def test_query_equals_its_definition(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), run_sql(DEFINITIONS[name], data_dir))
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same(result, run_sql(DEFINITIONS[name], data_dir))
 
 
 def test_trip_candidates_equal_their_definition_under_unique_ids(spark, data_dir):

@@ -36,7 +36,8 @@ def assert_solves_ridge(result, flights):
 
 
 def test_effects_solve_the_ridge_regression(spark, data_dir):
-    assert_solves_ridge(fits.fit_carrier_airport_effects(spark, data_dir), read_table(spark, data_dir, "flight_history"))
+    flights = read_table(spark, data_dir, "flight_history")
+    assert_solves_ridge(fits.fit_carrier_airport_effects(spark, data_dir), flights)
 
 
 @pytest.mark.parametrize(
@@ -66,7 +67,8 @@ def assert_good_clusters(clustered):
         distances = ((points[:, None] - centres) ** 2).sum(axis=2)
         own = distances[np.arange(len(points)), labels]
         assert np.all(own <= distances.min(axis=1) + 1e-9)
-        assert own.sum() <= sum(part.var(axis=0).sum() * len(part) for part in np.array_split(points, 4) if len(part)) + 1e-9
+        quarters = [part for part in np.array_split(points, 4) if len(part)]
+        assert own.sum() <= sum(part.var(axis=0).sum() * len(part) for part in quarters) + 1e-9
 
 
 def test_airports_are_clustered_by_their_day_profile(spark, data_dir, store):

@@ -1,15 +1,13 @@
 """Models are judged on flights that they have not seen."""
 
 import math
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from skylag.plans import forecasts
-from skylag.plans.legs import requests_from_arguments
-from skylag.plans.recommendations import recommend, recommend_trip_flights
 from skylag.sources.tables import read_table
 from tests.support import assert_same, history, rows
 
@@ -60,8 +58,9 @@ def test_late_chances_ignore_later_outcomes(spark, odd_dir, store):
     assert_same(first, second)
 
 
-@pytest.mark.parametrize("past", [[], [{"flight_date": date(2023, 1, 1), "arr_delay": 99}] * 5], ids=["none", "all late"])
-def test_a_chance_is_never_certain(spark, store, past):
+@pytest.mark.parametrize("late_flights", [0, 5])
+def test_a_chance_is_never_certain(spark, store, late_flights):
+    past = [{"flight_date": date(2023, 1, 1), "arr_delay": 99}] * late_flights
     unseen = dict.fromkeys(["origin", "dest", "carrier", "dep_time", "arr_delay"])
     scores = forecasts.backtest_late_model(history(spark, [unseen, *past]), store)
     ((_, chance, was_late),) = rows(scores)
@@ -97,36 +96,3 @@ def test_one_lucky_flight_does_not_beat_a_good_record(spark):
     result = forecasts.forecast_delays(history(spark, [*good, *poor, {"carrier": "POOR"}])).where("dest = 'BBB'")
     expected = dict(rows(result.select("carrier", "expected_delay")))
     assert expected["GOOD"] < expected["POOR"]
-
-
-def weekly(first_day, weeks=20, **flight):
-    return [{"flight_date": first_day + timedelta(weeks=week), **flight} for week in range(weeks)]
-
-
-def test_a_recommendation_is_current_on_the_right_day_and_blind_to_the_future(spark):
-    monday, tuesday, wednesday = (date(2023, 8, day) for day in (7, 8, 9))
-    flights = [
-        *weekly(monday, carrier="BEST", arr_delay=10, dep_time=1210, dep_delay=20),
-        *weekly(monday, carrier="LATE", arr_delay=40),
-        *weekly(monday, 5, carrier="CANCELS"),
-        *weekly(monday + timedelta(weeks=15), 5, carrier="CANCELS", arr_delay=None),
-        *weekly(monday, carrier="AFTERNOON", dep_time=1300),
-        *weekly(tuesday, carrier="TUESDAYS"),
-        *weekly(monday - timedelta(weeks=52), carrier="WITHDRAWN"),
-        *weekly(date(2024, 1, 8), carrier="FUTURE"),
-        *weekly(wednesday, origin="BBB", dest="CCC", carrier="NIGHT", arr_delay=5, dep_time=10, dep_delay=30),
-    ]
-    requests = requests_from_arguments(spark, ["AAA:BBB:CCC", "AAA:BBB:DDD", "DDD:BBB:CCC", "AAA:BBB"], "1/8/2024")
-    advice = recommend(requests, history(spark, flights))
-    columns = ["request_id", "status", "first_carrier", "first_planned_time", "second_planned_time", "expected_delay"]
-    assert rows(advice.select(*columns)) == [
-        (1, "ok", "BEST", 1150, 2340, pytest.approx(15)),
-        (2, "no_second_leg", "BEST", 1150, None, None),
-        (3, "no_first_leg", None, None, 2340, None),
-        (4, "invalid", None, None, None, None),
-    ]
-
-
-def test_every_request_gets_one_answer(spark, data_dir):
-    requests = read_table(spark, data_dir, "trip_requests")
-    assert rows(recommend_trip_flights(spark, data_dir).select("request_id")) == rows(requests.select("request_id"))

@@ -8,7 +8,10 @@ from tests.support import HEADER, file_rows, flight_line, frame, history, messag
 
 JANUARY = {"flights_2024_1_001.txt": [HEADER, flight_line(dep_delay=5), flight_line(dep_delay=5), flight_line(10)]}
 FEBRUARY = {
-    "flights_2024_2_001.txt": [flight_line(flight_date="2024-02-01", arr_delay=7), flight_line(flight_date="2023-12-31")]
+    "flights_2024_2_001.txt": [
+        flight_line(flight_date="2024-02-01", arr_delay=7),
+        flight_line(flight_date="2023-12-31"),
+    ]
 }
 
 
@@ -29,7 +32,8 @@ def test_each_file_is_loaded_once_and_no_line_is_lost(spark, store):
 
 
 def test_reissued_months_replace_only_themselves(spark, store):
-    earlier = history(spark, [{"flight_date": day, "arr_delay": 1} for day in (None, date(2023, 12, 5), date(2024, 1, 9))])
+    days = (None, date(2023, 12, 5), date(2024, 1, 9))
+    earlier = history(spark, [{"flight_date": day, "arr_delay": 1} for day in days])
     for _ in range(2):
         ingest.start_history(earlier, store)
         ingest.reissue_months(files(spark, JANUARY | FEBRUARY), store)
@@ -39,7 +43,7 @@ def test_reissued_months_replace_only_themselves(spark, store):
             ("2024-02", 1, 7, 0),
             ("unknown", 1, 1, 0),
         ]
-    assert rows(store.read(ingest.FILE_REJECTS).select("reason")) == [("header",), ("short",), ("wrong_month",)]
+    assert rows(store.read(ingest.REISSUE_REJECTS).select("reason")) == [("header",), ("short",), ("wrong_month",)]
 
 
 def test_each_file_is_counted_once_per_counter_table(spark, store):

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from skylag.plans import itineraries, legs
+from skylag.plans import connections, legs
 from skylag.plans.counters import ORIGIN_CARRIER, ROUTE_CARRIER
 from skylag.plans.rankings import lifetime_totals, weekday_question
 from skylag.plans.serving import look_up
@@ -38,10 +38,10 @@ def test_a_second_leg_is_listed_only_after_a_first_and_the_rest_is_reported(spar
     ]
     candidates = frame(spark, stored, "stored_legs")
     requests = legs.requests_from_arguments(spark, ["AAA:BBB:CCC", "DDD:BBB:CCC", "AAA-BBB-CCC"], "1/1/2024")
-    options = legs.list_options(requests, candidates)
+    options, unanswered = legs.search_candidates(requests, candidates)
     assert rows(options.select("request_id", "leg", "flightno")) == [(1, 1, 1), (1, 2, 3)]
-    assert rows(legs.unanswered_requests(requests, options)) == [(2, "no_first_leg"), (3, "invalid")]
-    assert legs.list_options(requests, candidates, check_times=True).isEmpty()
+    assert rows(unanswered) == [(2, "no_first_leg"), (3, "invalid")]
+    assert legs.search_candidates(requests, candidates, check_times=True).options.isEmpty()
 
 
 def test_a_route_shared_by_two_trips_serves_each_in_its_own_half_of_the_day(spark):
@@ -56,8 +56,8 @@ def test_a_route_shared_by_two_trips_serves_each_in_its_own_half_of_the_day(spar
 
 def test_a_precomputed_itinerary_is_found_by_trip_and_date(spark, store):
     onward = {"origin": "BBB", "dest": "CCC", "flight_date": THIRD_DAY, "dep_time": 1300, "arr_delay": 2}
-    itineraries.precompute_itineraries(history(spark, [{"arr_delay": 9}, {"arr_delay": 1}, onward]), store)
-    assert rows(itineraries.look_up_itinerary(store, "AAA", "BBB", "CCC", FIRST_DAY)) == [
+    connections.precompute_itineraries(history(spark, [{"arr_delay": 9}, {"arr_delay": 1}, onward]), store)
+    assert rows(connections.look_up_itinerary(store, "AAA", "BBB", "CCC", FIRST_DAY)) == [
         ("AAA", "BBB", "CCC", FIRST_DAY, 2, 3, 3)
     ]
-    assert itineraries.look_up_itinerary(store, "AAA", "BBB", "CCC", THIRD_DAY).isEmpty()
+    assert connections.look_up_itinerary(store, "AAA", "BBB", "CCC", THIRD_DAY).isEmpty()

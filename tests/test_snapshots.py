@@ -59,10 +59,8 @@ def test_leg_folders_add_up_and_a_late_old_folder_undoes_nothing(spark, inbox, s
 
     leftover = ("leftover", *[None] * 11)
     store.save(snapshots.IMPORTED_LEGS, frame(spark, [leftover], snapshots.IMPORTED_LEGS.schema))
-    assert run({"group3_2.9/part-0": [leg("a", 9), leg("b", 9)], "group3_2.10/part-0": [leg("a", 10), leg("", 10)]}) == [
-        ("a", 10),
-        ("b", 9),
-    ]
+    backlog = {"group3_2.9/part-0": [leg("a", 9), leg("b", 9)], "group3_2.10/part-0": [leg("a", 10), leg("", 10)]}
+    assert run(backlog) == [("a", 10), ("b", 9)]
     expected = [("a", 10), ("b", 11), ("c", 8)]
     assert run({"group3_2.8/part-0": [leg("a", 8), leg("c", 8)], "group3_2.11/part-0": [leg("b", 11)]}) == expected
     assert run({}) == expected
@@ -70,7 +68,7 @@ def test_leg_folders_add_up_and_a_late_old_folder_undoes_nothing(spark, inbox, s
 
 
 def test_a_published_snapshot_is_imported_without_loss(spark, inbox, store):
-    means = sorted([("", " B\t", '"C"', 1 / 3), ("A", "", "", 1e-13 / 3), ("É\\", "B", "C", 2.0**63), ("A", "B", "C", 0.0)])
+    means = [("", " B\t", '"C"', 1 / 3), ("A", "", "", 1e-13 / 3), ("A", "B", "C", 0.0), ("É\\", "B", "C", 2.0**63)]
     write_files(inbox, {"group2_3.99/part-0": [], "group2_3.tmp500/part-0": [], "group2_1.700/part-0": []})
     table = ROUTE_CARRIER_SNAPSHOT.table
     folder = snapshots.publish_snapshot(ROUTE_CARRIER_SNAPSHOT, frame(spark, means, table.schema), str(inbox))

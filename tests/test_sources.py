@@ -50,7 +50,8 @@ def test_quoted_lines_follow_csv_strictly(spark, line, expected):
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
-    files = {"big+1 %.txt": [f"line {number}" * (number % 3) for number in range(3000)], "sub/small.txt": ["a", "", "a"]}
+    many_lines = [f"line {number}" * (number % 3) for number in range(3000)]
+    files = {"big+1 %.txt": many_lines, "sub/small.txt": ["a", "", "a"]}
     folder = tmp_path / "in box"
     write_files(folder, files)
     (folder / "packed.txt.gz").write_bytes(gzip.compress(b"x\ny\n"))

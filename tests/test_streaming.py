@@ -11,7 +11,9 @@ from skylag.plans import ingest
 from skylag.plans.counters import ORIGIN_CARRIER, ROUTE_CARRIER
 from skylag.plans.legs import read_requests, requests_from_arguments
 from skylag.plans.rankings import AIRPORTS, CARRIERS
+from skylag.plans.snapshots import ORIGIN_CARRIER_SNAPSHOT, newest_means
 from skylag.sinks.store import Store
+from skylag.sources.landing import LandingFolders
 from skylag.sources.tables import read_table
 from skylag.streaming import archives, counters, monitors, rankings, trips
 from skylag.streaming.intake import FEED_REJECTS
@@ -54,7 +56,11 @@ JOBS = {
         fixed(CARRIERS),
         lambda store, question: question.ranking(store.read(rankings.LIFETIME_TOTALS)),
     ),
-    "stream_backfill_cutover": (rankings.start_after_backfill, baseline, lambda store, *_: rankings.cutover_totals(store)),
+    "stream_backfill_cutover": (
+        rankings.start_after_backfill,
+        baseline,
+        lambda store, *_: rankings.cutover_totals(store),
+    ),
     "stream_daily_leaderboard": (rankings.start_daily_leaderboard, fixed(), stored(rankings.LEADERBOARD)),
     "stream_origin_carrier_ranking": (
         counters.start_counters,
@@ -63,7 +69,11 @@ JOBS = {
     ),
     "stream_all_counters": (counters.start_all_counters, fixed(), counters.all_counters),
     "trip_candidates_without_ids": (trips.start_trip_candidates, requests, stored(trips.CANDIDATES, "leg_id")),
-    "stream_trip_options": (trips.start_trip_candidates, requests, trips.answer_from_candidates),
+    "stream_trip_options": (
+        trips.start_trip_candidates,
+        requests,
+        lambda store, asked: trips.answer_from_candidates(store, asked).options,
+    ),
     "stream_trip_itineraries": (trips.start_trip_itineraries, requests, stored(trips.ITINERARIES)),
     "stream_best_legs": (trips.start_best_legs, fixed(), stored(trips.BEST_LEGS)),
     "stream_daily_airport_delays": (monitors.start_daily_delays, fixed(), monitors.daily_delays),
@@ -71,7 +81,11 @@ JOBS = {
     "stream_delay_episodes": (monitors.start_delay_episodes, fixed(), stored(monitors.EPISODES)),
     "stream_feed_lag": (monitors.start_feed_lag, fixed(), monitors.feed_hours),
     "stream_dedup_messages": (archives.start_message_archive, fixed(), stored(archives.MESSAGE_ARCHIVE)),
-    "upsert_latest_flight_reports": (archives.start_latest_reports, fixed(), stored(archives.LATEST_REPORTS, "logged_at")),
+    "upsert_latest_flight_reports": (
+        archives.start_latest_reports,
+        fixed(),
+        stored(archives.LATEST_REPORTS, "logged_at"),
+    ),
 }
 
 
@@ -128,6 +142,22 @@ def test_a_running_ranking_is_emitted_and_queryable_after_each_batch(spark, feed
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_plain_text_files_can_stand_in_for_the_topic(feed, subscription, store):
+    write_files(feed, {"a.txt": [HEADER, flight_line(dep_delay=4)], "b.txt": [flight_line(dep_delay=4), "cut,off"]})
+    counters.start_counters(replace(subscription, file_format="text"), store, ORIGIN_CARRIER).wait()
+    assert rows(store.read(ORIGIN_CARRIER.table)) == [("AAA", "C1", 8, 2)]
+    assert rows(store.read(FEED_REJECTS).select("reason", "line")) == [("header", HEADER), ("short", "cut,off")]
+
+
+def test_every_batch_publishes_the_means_so_far(spark, feed, subscription, store, tmp_path):
+    for msg_id, delay in enumerate([10, 0]):
+        deliver(feed, [message(msg_id, flight_line(dep_delay=delay))])
+    landing = str(tmp_path / "landing")
+    counters.start_snapshot_publisher(subscription, store, ORIGIN_CARRIER_SNAPSHOT, landing).wait()
+    snapshots = newest_means(spark, ORIGIN_CARRIER_SNAPSHOT, LandingFolders(spark, landing), 3)
+    assert list(map(rows, snapshots)) == [[("AAA", "C1", 5.0)], [("AAA", "C1", 10.0)], []]
+
+
 def test_earlier_counters_are_taken_over_once(spark, feed, subscription, store):
     earlier = frame(spark, [("AAA", "BBB", "C1", 100, 10), ("OLD", "KEY", "", None, None)], "route_carrier_counters")
     for msg_id in (1, 2):
