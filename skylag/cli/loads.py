@@ -10,7 +10,7 @@ from skylag.plans import counters, ingest, snapshots
 from skylag.plans.counters import COUNTERS_BY_NAME
 from skylag.plans.snapshots import SNAPSHOTS_BY_NAME
 from skylag.sources.landing import LandingFolders
-from skylag.sources.text_files import read_text_files
+from skylag.sources.text_files import read_new_text_files, read_text_files
 
 LOADERS = {
     "flights": ingest.load_files,
@@ -22,12 +22,19 @@ LOADERS = {
 
 def run_load(args: Namespace) -> None:
     """Load a folder of monthly text files."""
-    LOADERS[args.target](read_text_files(session(), args.files), open_store(args))
+    store = open_store(args)
+    if args.target == "flights":
+        lines = read_new_text_files(store.spark, args.files, store.read(ingest.LOADED_FILES))
+    else:
+        lines = read_text_files(store.spark, args.files)
+    LOADERS[args.target](lines, store)
 
 
 def run_merge(args: Namespace) -> None:
     """Add the text files that a counter table has not counted yet."""
-    counters.merge_files(COUNTERS_BY_NAME[args.question], read_text_files(session(), args.files), open_store(args))
+    question, store = COUNTERS_BY_NAME[args.question], open_store(args)
+    lines = read_new_text_files(store.spark, args.files, counters.counted_files(question, store))
+    counters.merge_files(question, lines, store)
 
 
 def run_import(args: Namespace) -> None:

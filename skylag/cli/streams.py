@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 from datetime import date
 
 from skylag.cli.common import AddParser, command, open_store, print_rows, session, summary
 from skylag.functions.dates import DAY_NAMES
 from skylag.plans.counters import COUNTERS_BY_NAME
-from skylag.plans.legs import parse_requests, requests_from_arguments
+from skylag.plans.legs import TRIP, parse_requests, requests_from_arguments
 from skylag.plans.rankings import AIRPORTS, CARRIERS, OVERALL_QUESTIONS, weekday_question
 from skylag.plans.snapshots import SNAPSHOTS_BY_NAME
 from skylag.sources.feed import FILE_FORMATS
-from skylag.sources.text_files import read_text_files
 from skylag.streaming import archives, counters, monitors, rankings, trips
 from skylag.streaming.runner import StreamJob, Subscription
 
@@ -59,12 +58,20 @@ def _snapshot_arguments(args: Namespace) -> tuple:
 
 
 def _cutover_arguments(args: Namespace) -> tuple:
-    return read_text_files(session(), args.files), args.cutover
+    return session().read.text(args.files, recursiveFileLookup=True).toDF("line"), args.cutover
+
+
+def _trip(text: str) -> str:
+    if len(text.split(":")) < len(TRIP):
+        raise ArgumentTypeError(f"a trip is written X:Y:Z, not {text}")
+    return text
 
 
 def _trip_arguments(args: Namespace) -> tuple:
     if args.requests:
         return (parse_requests(session().read.parquet(args.requests)),)
+    if args.start is trips.start_trip_itineraries and not args.date:
+        raise SystemExit("itineraries need --date or --requests")
     return (requests_from_arguments(session(), args.trips, args.date),)
 
 
@@ -101,7 +108,7 @@ def add_commands(add: AddParser) -> None:
 
     for name, start in TRIP_JOBS.items():
         parser = job(name, start, _trip_arguments)
-        parser.add_argument("trips", nargs="*", metavar="X:Y:Z")
+        parser.add_argument("trips", nargs="*", type=_trip, metavar="X:Y:Z")
         parser.add_argument("--date", help="M/D/YYYY, the day of the first leg; itineraries need it")
         parser.add_argument("--requests", help="Parquet table of trip requests, in place of trips and date")
 

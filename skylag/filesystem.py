@@ -16,7 +16,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(root).toString()

@@ -66,14 +66,14 @@ def within_reach(
     """The part of a large table that can share a number or date in `column` with a small batch.
 
     The batch's values are summarised as one range per value of `block`, so that a straggler does
-    not widen the range of the rest. The ranges reach the Parquet scan, which skips all else. A batch
-    that is spread over more than `max_ranges` blocks is summarised as one range.
+    not widen the range of the rest. The ranges reach the Parquet scan, which skips all else. If the
+    batch is spread over more than `max_ranges` blocks, the table is scanned and joined with them.
     """
     # The ends travel as text, because not every date survives the way through Python and back.
-    ends = F.min(column).cast("string"), F.max(column).cast("string")
-    ranges = batch.groupBy(block.alias("_block")).agg(*ends).drop("_block").take(max_ranges + 1)
+    blocks = batch.groupBy(block.alias("_block")).agg(F.min(column).cast("string"), F.max(column).cast("string"))
+    ranges = blocks.drop("_block").take(max_ranges + 1)
     if len(ranges) > max_ranges:
-        ranges = batch.agg(*ends).take(1)
+        return stored.join(broadcast_if_small(blocks.select("_block")), block == F.col("_block"), "left_semi")
     kind = batch.schema[column].dataType.simpleString()
     tests = [f"`{column}` BETWEEN {kind}('{low}') AND {kind}('{high}')" for low, high in ranges if low is not None]
     return stored.where(" OR ".join(tests) or "false")

@@ -107,13 +107,16 @@ def rebuild_counters(lines: DataFrame, store: Store) -> None:
     store.commit(*(table.replace(rows) for table, rows in _count_files(lines, COUNTER_QUESTIONS).items()))
 
 
+def counted_files(question: CounterQuestion, store: Store) -> DataFrame:
+    return store.read(COUNTED_FILES).where(F.col("job") == question.name)
+
+
 def merge_files(question: CounterQuestion, lines: DataFrame, store: Store) -> None:
     """Add to a counter table the files that it has not counted yet.
 
     Counts and the record of their files are committed together, so no file is ever half counted.
     """
-    counted = store.read(COUNTED_FILES).where(F.col("job") == question.name)
-    new_lines = lines.join(counted, "file_name", "left_anti")
+    new_lines = lines.join(counted_files(question, store), "file_name", "left_anti")
     store.commit(*(table.add(rows) for table, rows in _count_files(new_lines, [question]).items()))
 
 

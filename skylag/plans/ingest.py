@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skylag.functions.dates import day_name, month_label
 from skylag.functions.delays import minutes_late
 from skylag.sinks.store import Store
-from skylag.sinks.table import Change, Table
-from skylag.sources.flight_lines import WHOLE_LINE, LineRule, reject_where, rejected, usable
+from skylag.sinks.table import Action, Change, Table
+from skylag.sources.flight_lines import WHOLE_LINE, LineRule, reject_where
 from skylag.sources.quoted_lines import parse_quoted_lines
 from skylag.sources.tables import read_table, read_tables
 
@@ -29,7 +29,8 @@ LOADED_FILES = Table(
 QUOTED_FLIGHTS = Table(
     "quoted_flights",
     "file_name string, line_no bigint, flight_date date, origin string, dest string, carrier string, "
-    "arr_delay double, dep_delay double",
+    "arr_delay double, dep_delay double, flight_month string",
+    partition="flight_month",
 )
 QUOTED_REJECTS = Table("rejected_quoted_lines", FILE_REJECTS.schema)
 HISTORY = Table(
@@ -45,6 +46,27 @@ REISSUE_REJECTS = Table("rejected_reissue_lines", FILE_REJECTS.schema)
 MONTHLY_FILE_STEM = "flights"
 DATED_WHOLE_LINE = LineRule("dow_num", needs_date=True)
 
+# Stands in for the month of an unusable line while it is staged.
+SET_ASIDE = "set-aside"
+
+
+def _stage_by_month(judged: DataFrame, store: Store, table: Table, action: Action) -> tuple[Change, DataFrame]:
+    """Stage the usable lines as a change of a table by month, and return the unusable ones beside it.
+
+    The text is read and parsed once: unusable lines are written along, to a folder that the change
+    then leaves out.
+    """
+    is_usable, wide = F.isnull("reason"), table.widened(FILE_REJECTS)
+    routed = judged.withColumns(
+        {
+            "flight_month": F.when(is_usable, month_label("flight_date")).otherwise(SET_ASIDE),
+            "line": F.when(~is_usable, F.col("line")),
+        }
+    )
+    (staged,) = store.stage(Change(wide, action, wide.typed(routed)))
+    flights, rejects = staged.split_off(SET_ASIDE)
+    return flights, rejects.select(*FILE_REJECTS.columns)
+
 
 def new_file_changes(lines: DataFrame, store: Store) -> list[Change]:
     """The flights, rejected lines and manifest entries of the files that the store has not loaded yet.
@@ -52,10 +74,9 @@ def new_file_changes(lines: DataFrame, store: Store) -> list[Change]:
     The manifest is counted from what was written, not from the text again.
     """
     judged = WHOLE_LINE.parse(lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
-    labels = {"dow": day_name(F.col("dow_num")), "flight_month": month_label("flight_date")}
-    flights, rejects = store.stage(FLIGHTS.add(usable(judged).withColumns(labels)), FILE_REJECTS.add(rejected(judged)))
+    flights, rejects = _stage_by_month(judged.withColumn("dow", day_name(F.col("dow_num"))), store, FLIGHTS, Action.ADD)
     manifest = (
-        flights.rows.unionByName(rejects.rows, allowMissingColumns=True)
+        flights.rows.unionByName(rejects, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
             F.count_if(F.col("reason") == "header").alias("headers"),
@@ -65,7 +86,7 @@ def new_file_changes(lines: DataFrame, store: Store) -> list[Change]:
             F.max("flight_date").alias("last_date"),
         )
     )
-    return [flights, rejects, LOADED_FILES.add(manifest)]
+    return [flights, FILE_REJECTS.add(rejects), LOADED_FILES.add(manifest)]
 
 
 def load_files(lines: DataFrame, store: Store) -> None:
@@ -88,8 +109,8 @@ def file_manifest(store: Store) -> DataFrame:
 
 def load_quoted_files(lines: DataFrame, store: Store) -> None:
     """Rebuild the table of flights as reported, reading numbered lines as strict CSV."""
-    judged = parse_quoted_lines(lines)
-    store.commit(QUOTED_FLIGHTS.replace(usable(judged)), QUOTED_REJECTS.replace(rejected(judged)))
+    flights, rejects = _stage_by_month(parse_quoted_lines(lines), store, QUOTED_FLIGHTS, Action.REPLACE)
+    store.commit(flights, QUOTED_REJECTS.replace(rejects))
 
 
 def start_history(history: DataFrame, store: Store) -> None:
@@ -106,10 +127,7 @@ def reissue_months(lines: DataFrame, store: Store) -> None:
     """
     own_prefix = F.concat_ws("_", F.lit(MONTHLY_FILE_STEM), F.year("flight_date"), F.month("flight_date"), F.lit(""))
     judged = reject_where(DATED_WHOLE_LINE.parse(lines), ~F.col("file_name").startswith(own_prefix), "wrong_month")
-    flights, rejects = store.stage(
-        HISTORY.replace_partitions(usable(judged).withColumn("flight_month", month_label("flight_date"))),
-        REISSUE_REJECTS.replace(rejected(judged)),
-    )
+    flights, rejects = _stage_by_month(judged, store, HISTORY, Action.REPLACE_PARTITIONS)
     stored_sizes = store.read(HISTORY).groupBy("flight_month").agg(F.count("*").alias("replaced"))
     first_reissues = (
         flights.rows.select("flight_month")
@@ -118,7 +136,7 @@ def reissue_months(lines: DataFrame, store: Store) -> None:
         .join(stored_sizes, "flight_month", "left")
         .fillna(0)
     )
-    store.commit(flights, rejects, REISSUED_MONTHS.add(first_reissues))
+    store.commit(flights, REISSUE_REJECTS.replace(rejects), REISSUED_MONTHS.add(first_reissues))
 
 
 def history_months(store: Store) -> DataFrame:
@@ -151,7 +169,7 @@ def ingest_quoted_files(spark: SparkSession, data_dir: str, store: Store | None
     """
     store = store or Store.scratch(spark)
     load_quoted_files(read_table(spark, data_dir, "flight_files"), store)
-    return store.read(QUOTED_FLIGHTS)
+    return store.read(QUOTED_FLIGHTS).drop("flight_month")
 
 
 def replace_history_months(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

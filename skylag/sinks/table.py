@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,10 @@ class Table:
     def file_order(self) -> tuple[str, ...]:
         return (self.partition, *self.key) if self.partition else self.key
 
+    def widened(self, other: Table) -> Table:
+        """This table with the further columns of another."""
+        return replace(self, schema=", ".join(f"{name} {kind}" for name, kind in (self.types | other.types).items()))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets Catalyst drop joins against it."""
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
@@ -83,3 +87,10 @@ class Change:
     action: Action
     rows: DataFrame
     folders: Mapping[str, int] | None = None
+
+    def split_off(self, value: str) -> tuple[Change, DataFrame]:
+        """A staged change without one of its partitions, and the rows of that partition."""
+        column = self.table.partition
+        folders = {name: size for name, size in self.folders.items() if not name.endswith(f"/{column}={value}")}
+        inside = self.rows[column] == value
+        return replace(self, rows=self.rows.where(~inside), folders=folders), self.rows.where(inside)

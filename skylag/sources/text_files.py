@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.filesystem import Folder, escape_glob
@@ -19,15 +19,24 @@ SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
 
 def read_text_files(
-    spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",), name_pattern: str = "*"
+    spark: SparkSession, folder: str, names: Sequence[str] = ("",), name_pattern: str = "*"
 ) -> DataFrame:
-    """The lines of all files below `folder`, or below some of its subfolders, whose name matches."""
+    """The lines of all files below `folder`, or of the named files and subfolders, whose own name matches."""
     root = Folder(spark, folder)
-    paths = [escape_glob(root.path_of(name)) for name in subfolders]
+    paths = [escape_glob(root.path_of(name)) for name in names]
     text = spark.read.text(paths, pathGlobFilter=name_pattern, recursiveFileLookup=True)
     return number_lines(materialize_as_table(with_place(_with_origin(text, root))))
 
 
+def read_new_text_files(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
+    """The lines of the files below `folder` whose `file_name` is not in `known`. The others are not opened."""
+    root = Folder(spark, folder)
+    files = spark.read.load(escape_glob(root.path), "binaryFile", recursiveFileLookup=True).select(_file_name(root))
+    # These names are a part of the listing, which Spark has in this process already.
+    names = [row.file_name for row in files.join(known, "file_name", "left_anti").collect()]
+    return read_text_files(spark, folder, names)
+
+
 def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of files as they appear below `folder`, for `with_place` and `number_lines`.
 
@@ -37,15 +46,17 @@ def watch_text_files(spark: SparkSession, folder: str, files_per_batch: int | No
     return _with_origin(file_stream_reader(spark, files_per_batch).text(root.path, recursiveFileLookup=True), root)
 
 
-def _with_origin(text: DataFrame, root: Folder) -> DataFrame:
-    """Add the file and the byte offset of the split that each line was read from."""
+def _file_name(root: Folder) -> Column:
+    """The path below `root` of the file that a row was read from. Spark reports it as a URL."""
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     root_length = F.length(F.regexp_replace(F.lit(root.path), SCHEME_AND_HOST, ""))
-    return text.select(
-        F.substr(F.regexp_replace(path, SCHEME_AND_HOST, ""), root_length + 2).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
+    return F.substr(F.regexp_replace(path, SCHEME_AND_HOST, ""), root_length + 2).alias("file_name")
+
+
+def _with_origin(text: DataFrame, root: Folder) -> DataFrame:
+    """Add the file and the byte offset of the split that each line was read from."""
+    split_start = F.col("_metadata.file_block_start").alias("split_start")
+    return text.select(_file_name(root), split_start, F.col("value").alias("line"))
 
 
 def with_place(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from skylag.sources.feed import messages_from_records, topic_options
 from skylag.sources.flight_lines import JOB_RULES, parse_lines, reasons_by_job
 from skylag.sources.quoted_lines import parse_quoted_lines
-from skylag.sources.text_files import read_text_files
+from skylag.sources.text_files import read_new_text_files, read_text_files
 from tests.support import HEADER, NEW_YEAR, file_rows, flight_line, frame, rows, write_files
 
 
@@ -63,6 +63,18 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert numbered == sorted(file_rows(files | {"packed.txt.gz": ["x", "y"]}))
 
 
+def test_known_files_are_not_opened(spark, tmp_path):
+    files = {"new [1].txt": ["a"], "sub/new.txt": ["b", "c"]}
+    # The broken archive is made up for the test: reading it would fail.
+    folder = write_files(tmp_path, files | {"known.txt.gz": ["not an archive"]})
+
+    def read(*known):
+        return rows(read_new_text_files(spark, folder, frame(spark, zip(known), "file_name string")))
+
+    assert read("known.txt.gz") == file_rows(files)
+    assert read("known.txt.gz", *files) == []
+
+
 def test_kafka_records_get_ids_that_differ_between_partitions(spark):
     records = frame(
         spark,
