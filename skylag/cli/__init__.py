@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
@@ -12,6 +13,7 @@ from skylag.cli import loads, lookups, queries, streams
 def build_parser() -> ArgumentParser:
     root = ArgumentParser(prog="skylag", description=skylag.__doc__)
     root.add_argument("--rows", type=int, default=50, help="most rows to print")
+    root.add_argument("--verbose", action="store_true", help="log every commit to a store")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
     for family in (queries, streams, loads, lookups):
         family.add_commands(commands.add_parser)
@@ -20,4 +22,6 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(skylag.__name__).setLevel(logging.INFO if args.verbose else logging.WARNING)
     args.run(args)

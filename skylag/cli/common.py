@@ -38,3 +38,14 @@ def open_store(args: Namespace) -> Store:
 
 def print_rows(rows: DataFrame, args: Namespace) -> None:
     rows.show(args.rows, truncate=False)
+
+
+def add_out_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--out", help="write the whole result to this new Parquet folder instead of printing")
+
+
+def deliver(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        print_rows(result, args)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from argparse import Namespace
 
+from pyspark.sql import DataFrame
+
 from skylag.catalog import TABLES
-from skylag.cli.common import AddParser, command, open_store, print_rows, session
+from skylag.cli.common import AddParser, add_out_option, command, deliver, open_store, print_rows
 from skylag.plans import legs, serving
 from skylag.plans.counters import COUNTERS_BY_NAME
 from skylag.plans.snapshots import IMPORTED_LEGS, SNAPSHOTS_BY_NAME
+from skylag.sinks.store import Store
 from skylag.streaming import trips
 
+LEG_SOURCES = ("streamed", "imported", "best")
+
 
 def show_top(args: Namespace) -> None:
     """Show the top ten of one airport or route."""
@@ -22,6 +27,12 @@ def show_top(args: Namespace) -> None:
         print_rows(serving.look_up(question, store.read(question.table), *args.codes), args)
 
 
+def _offers(store: Store, requests: DataFrame, among: str) -> legs.Offers:
+    if among == "imported":
+        return legs.search_candidates(requests, store.read(IMPORTED_LEGS))
+    return trips.answer_from_candidates(store, requests)
+
+
 def show_trip(args: Namespace) -> None:
     """Show the flights for one trip from X by way of Y to Z."""
     store = open_store(args)
@@ -29,13 +40,22 @@ def show_trip(args: Namespace) -> None:
     if args.among == "best":
         print_rows(trips.answer_from_best_legs(store, request).drop("request_id"), args)
         return
-    if args.among == "imported":
-        offers = legs.search_candidates(request, store.read(IMPORTED_LEGS))
-    else:
-        offers = trips.answer_from_candidates(store, request)
-    if refusal := offers.unanswered.first():
+    options, unanswered = _offers(store, request, args.among)
+    if refusal := unanswered.first():
         raise SystemExit(f"nothing to offer: {refusal.status}")
-    print_rows(offers.options.drop("request_id").orderBy("leg", "rank"), args)
+    print_rows(options.drop("request_id").orderBy("leg", "rank"), args)
+
+
+def answer_trips(args: Namespace) -> None:
+    """Answer a whole table of trip requests, and print those that get no answer."""
+    store = open_store(args)
+    requests = legs.parse_requests(store.spark.read.parquet(args.requests))
+    if args.among == "best":
+        deliver(trips.answer_from_best_legs(store, requests), args)
+        return
+    options, unanswered = _offers(store, requests, args.among)
+    deliver(options, args)
+    print_rows(unanswered.orderBy("request_id"), args)
 
 
 def show_table(args: Namespace) -> None:
@@ -55,7 +75,7 @@ def run_sql(args: Namespace) -> None:
     store = open_store(args)
     for name in store.table_names():
         store.read(TABLES[name]).createOrReplaceTempView(name)
-    print_rows(session().sql(args.statement), args)
+    deliver(store.spark.sql(args.statement), args)
 
 
 def add_commands(add: AddParser) -> None:
@@ -64,11 +84,18 @@ def add_commands(add: AddParser) -> None:
     parser.add_argument("codes", nargs="+", metavar="AIRPORT", help="the origin, and for a route the dest")
     parser.add_argument("--snapshot", choices=["best", "worst"], help="rank the imported means, not the counters")
 
-    parser = command(add, "trip", show_trip)
+    one = command(add, "trip", show_trip)
     for stop in legs.TRIP:
-        parser.add_argument(stop, metavar=stop.upper())
-    parser.add_argument("date", help="M/D/YYYY, the day of the first leg")
-    parser.add_argument("--among", choices=["streamed", "imported", "best"], default="streamed", help="legs to search")
+        one.add_argument(stop, metavar=stop.upper())
+    one.add_argument("date", help="M/D/YYYY, the day of the first leg")
+    many = command(add, "trips", answer_trips)
+    many.add_argument("--requests", required=True, help="Parquet table of trip requests")
+    add_out_option(many)
+    for parser in (one, many):
+        parser.add_argument("--among", choices=LEG_SOURCES, default=LEG_SOURCES[0], help="which stored legs to search")
 
     command(add, "show", show_table).add_argument("table", nargs="?", choices=sorted(TABLES), metavar="TABLE")
-    command(add, "sql", run_sql).add_argument("statement")
+
+    parser = command(add, "sql", run_sql)
+    parser.add_argument("statement")
+    add_out_option(parser)

@@ -6,7 +6,7 @@ import inspect
 from argparse import Namespace
 
 from skylag.catalog import QUERIES, THEMES, keeps_tables
-from skylag.cli.common import AddParser, command, print_rows, session, summary
+from skylag.cli.common import AddParser, add_out_option, command, deliver, session, summary
 from skylag.sinks.store import Store
 
 
@@ -27,13 +27,9 @@ def run_query(args: Namespace) -> None:
     """Run a named query over the tables of a data folder."""
     query, spark = QUERIES[args.name], session()
     if args.keep and keeps_tables(query):
-        result = query(spark, args.data, Store(spark, f"{args.keep}/{args.name}"))
+        deliver(query(spark, args.data, Store(spark, f"{args.keep}/{args.name}")), args)
     else:
-        result = query(spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        print_rows(result, args)
+        deliver(query(spark, args.data), args)
 
 
 def add_commands(add: AddParser) -> None:
@@ -46,4 +42,4 @@ def add_commands(add: AddParser) -> None:
     parser.add_argument("name", choices=QUERIES, metavar="NAME")
     parser.add_argument("--data", required=True, help="folder of input tables")
     parser.add_argument("--keep", metavar="FOLDER", help="keep the query's tables and progress in FOLDER/NAME")
-    parser.add_argument("--out", help="write the whole result to this new Parquet folder")
+    add_out_option(parser)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.sizes import ROWS_PER_TASK, groups_fit
-from skylag.session import shuffle_partitions
 from skylag.workspace import materialize, materialize_as_table
 
 STARTS_PER_SEARCH = 64
@@ -60,9 +59,8 @@ def _search_in_tasks(links: DataFrame, network: Sequence[str]) -> DataFrame:
         links.withColumn("_start_no", F.dense_rank().over(whole.orderBy("src")))
         .withColumn("_last_block", last_block)
         .select(*links.columns, F.explode(F.sequence(F.lit(0), "_last_block")).alias("_block"))
+        .repartition(*network, "_block")
     )
-    # A fixed number of tasks, or Spark would pack all searches into one for the smallness of their input.
-    copies = copies.repartition(shuffle_partitions(links.sparkSession), *network, "_block")
     return copies.groupBy(*network, "_block").applyInArrow(search, links.schema.toNullable())
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import day_name, month_label
 from skylag.functions.delays import minutes_late
 from skylag.sinks.store import Store
-from skylag.sinks.table import Action, Change, Table
+from skylag.sinks.table import Change, Table
 from skylag.sources.flight_lines import WHOLE_LINE, LineRule, reject_where
 from skylag.sources.quoted_lines import parse_quoted_lines
 from skylag.sources.tables import read_table, read_tables
@@ -50,8 +52,10 @@ DATED_WHOLE_LINE = LineRule("dow_num", needs_date=True)
 SET_ASIDE = "set-aside"
 
 
-def _stage_by_month(judged: DataFrame, store: Store, table: Table, action: Action) -> tuple[Change, DataFrame]:
-    """Stage the usable lines as a change of a table by month, and return the unusable ones beside it.
+def _stage_by_month(
+    judged: DataFrame, store: Store, table: Table, change: Callable[[Table, DataFrame], Change]
+) -> tuple[Change, DataFrame]:
+    """Stage the usable lines as a `change` of a table by month, and return the unusable ones beside it.
 
     The text is read and parsed once: unusable lines are written along, to a folder that the change
     then leaves out.
@@ -63,7 +67,7 @@ def _stage_by_month(judged: DataFrame, store: Store, table: Table, action: Actio
             "line": F.when(~is_usable, F.col("line")),
         }
     )
-    (staged,) = store.stage(Change(wide, action, wide.typed(routed)))
+    (staged,) = store.stage(change(wide, routed))
     flights, rejects = staged.split_off(SET_ASIDE)
     return flights, rejects.select(*FILE_REJECTS.columns)
 
@@ -74,7 +78,7 @@ def new_file_changes(lines: DataFrame, store: Store) -> list[Change]:
     The manifest is counted from what was written, not from the text again.
     """
     judged = WHOLE_LINE.parse(lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
-    flights, rejects = _stage_by_month(judged.withColumn("dow", day_name(F.col("dow_num"))), store, FLIGHTS, Action.ADD)
+    flights, rejects = _stage_by_month(judged.withColumn("dow", day_name(F.col("dow_num"))), store, FLIGHTS, Table.add)
     manifest = (
         flights.rows.unionByName(rejects, allowMissingColumns=True)
         .groupBy("file_name")
@@ -109,7 +113,7 @@ def file_manifest(store: Store) -> DataFrame:
 
 def load_quoted_files(lines: DataFrame, store: Store) -> None:
     """Rebuild the table of flights as reported, reading numbered lines as strict CSV."""
-    flights, rejects = _stage_by_month(parse_quoted_lines(lines), store, QUOTED_FLIGHTS, Action.REPLACE)
+    flights, rejects = _stage_by_month(parse_quoted_lines(lines), store, QUOTED_FLIGHTS, Table.replace)
     store.commit(flights, QUOTED_REJECTS.replace(rejects))
 
 
@@ -127,7 +131,7 @@ def reissue_months(lines: DataFrame, store: Store) -> None:
     """
     own_prefix = F.concat_ws("_", F.lit(MONTHLY_FILE_STEM), F.year("flight_date"), F.month("flight_date"), F.lit(""))
     judged = reject_where(DATED_WHOLE_LINE.parse(lines), ~F.col("file_name").startswith(own_prefix), "wrong_month")
-    flights, rejects = _stage_by_month(judged, store, HISTORY, Action.REPLACE_PARTITIONS)
+    flights, rejects = _stage_by_month(judged, store, HISTORY, Table.replace_partitions)
     stored_sizes = store.read(HISTORY).groupBy("flight_month").agg(F.count("*").alias("replaced"))
     first_reissues = (
         flights.rows.select("flight_month")

@@ -20,7 +20,7 @@ from skylag.operators.ranking import number_rows
 from skylag.plans.snapshots import import_leg_folders
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
-from skylag.sources.tables import SCHEMAS, read_table
+from skylag.sources.tables import read_table
 
 NOON = 1200
 STOPOVER_DAYS = 2
@@ -58,8 +58,9 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_from_arguments(spark: SparkSession, trips: Sequence[str], travel_date: str | None = None) -> DataFrame:
     """Parsed requests, numbered from 1, for trips written as X:Y:Z and a date written as M/D/YYYY."""
-    rows = [(number, trip, travel_date) for number, trip in enumerate(trips, start=1)]
-    return parse_requests(spark.createDataFrame(rows, SCHEMAS["trip_requests"]))
+    specs = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(list(trips)).cast("array<string>")))
+    raw = specs.select(F.col("pos").cast("bigint") + 1, "col", F.lit(travel_date).cast("string"))
+    return parse_requests(raw.toDF("request_id", "trip_spec", "travel_date"))
 
 
 def is_valid() -> Column:

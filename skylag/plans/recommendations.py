@@ -7,7 +7,7 @@ that ended before its trip starts, so advice for past dates can be checked again
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import MINUTES_PER_DAY, minute_of_day
@@ -21,6 +21,7 @@ from skylag.workspace import materialize_as_table
 ROUTE = ["origin", "dest"]
 SERVICE = ["carrier", "flight_no"]
 ADVICE = ("flight_date", "carrier", "flight_no", "planned_time", "past_flights", "expected_delay")
+UNKNOWN_HOUR = -1
 
 # A flight that was cancelled or diverted counts as this late, and none counts as later.
 WORST_CASE_MINUTES = 120
@@ -50,12 +51,12 @@ def service_months(history: DataFrame, wanted: DataFrame) -> DataFrame:
     if_wanted = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in (*ROUTE, "flight_no"))
     planned = F.pmod(minute_of_day(F.col("dep_time")) - F.col("dep_delay") % MINUTES_PER_DAY, F.lit(MINUTES_PER_DAY))
     planned_at = F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY + planned
-    hour, month_start = F.floor(planned / 60).alias("hour"), F.trunc("flight_date", "month").alias("month_start")
+    hour = F.coalesce(F.floor(planned / 60), F.lit(UNKNOWN_HOUR)).alias("hour")
     reported = F.when(F.isnotnull("arr_delay"), minutes_late("arr_delay"))
     return (
         having(history, "flight_date", *ROUTE, *SERVICE)
         .join(routes, ROUTE, "left")
-        .groupBy(*if_wanted, "carrier", hour, month_start)
+        .groupBy(*if_wanted, "carrier", hour, F.trunc("flight_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("flights"),
             F.sum(F.least(reported, F.lit(WORST_CASE_MINUTES))).alias("minutes"),
@@ -65,25 +66,26 @@ def service_months(history: DataFrame, wanted: DataFrame) -> DataFrame:
     )
 
 
-def _mean_so_far(months: DataFrame, key: str, minutes: str) -> DataFrame:
-    """Per value of `key` and month, as KEY_avg, the `minutes` per flight up to the month's end."""
-    so_far = Window.partitionBy(key).orderBy("month_start")
-    record = mean_delay(F.sum(F.sum(minutes)).over(so_far), F.sum(F.sum("flights")).over(so_far))
-    return months.groupBy(key, "month_start").agg(record.alias(f"{key}_avg"))
+def _with_priors(months: DataFrame) -> DataFrame:
+    """Add the carrier's mean delay on all its routes, and what the planned hour adds to a carrier's mean.
+
+    Both cover the time up to the end of the row's month.
+    """
+    cell = ["carrier", "hour", "month_start"]
 
+    def mean_over(window: WindowSpec, minutes: str) -> Column:
+        return mean_delay(F.sum(minutes).over(window), F.sum("flights").over(window))
 
-def _with_priors(months: DataFrame) -> DataFrame:
-    """Add the carrier's mean delay on all its routes, and what the planned hour adds to a carrier's mean."""
-    same_carrier = Window.partitionBy("carrier", "month_start")
-    usual = mean_delay(F.sum("minutes").over(same_carrier), F.sum("flights").over(same_carrier))
-    hours = (
-        having(months, "hour")
-        .groupBy("carrier", "month_start", "hour")
+    # Cancelled flights have no hour, so they must not raise the bar for the flights that have one.
+    usual = mean_over(Window.partitionBy("carrier", "month_start", F.col("hour") == UNKNOWN_HOUR), "minutes")
+    priors = (
+        months.groupBy(*cell)
         .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
+        .withColumn("carrier_avg", mean_over(Window.partitionBy("carrier").orderBy("month_start"), "minutes"))
         .withColumn("excess", F.col("minutes") - F.col("flights") * usual)
+        .withColumn("hour_effect", mean_over(Window.partitionBy("hour").orderBy("month_start"), "excess"))
     )
-    with_carrier = months.join(_mean_so_far(months, "carrier", "minutes"), ["carrier", "month_start"])
-    return with_carrier.join(_mean_so_far(hours, "hour", "excess"), ["hour", "month_start"], "left")
+    return months.join(priors.select(*cell, "carrier_avg", "hour_effect"), cell)
 
 
 def best_services(wanted: DataFrame, months: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def best_services(wanted: DataFrame, months: DataFrame) -> DataFrame:
     then those seen on that weekday, then those with the least expected delay.
     """
     search = [*DATED_LEG, "travel_month"]
-    prior = F.greatest(F.max_by("carrier_avg", "month_start") + F.max_by("hour_avg", "last_planned_at"), F.lit(0))
+    prior = F.greatest(F.max_by("carrier_avg", "month_start") + F.max_by("hour_effect", "last_planned_at"), F.lit(0))
     services = (
         wanted.select(*search)
         .distinct()

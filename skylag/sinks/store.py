@@ -10,6 +10,7 @@ is read, and Spark rewrites small folders as one when they pile up.
 from __future__ import annotations
 
 import json
+import logging
 import math
 import threading
 import time
@@ -27,6 +28,8 @@ from skylag.filesystem import Folder, escape_glob
 from skylag.sinks.table import Action, Change, Table
 from skylag.workspace import scratch_path
 
+log = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
 
 # The manifest says which folders are complete, so they need no marker files.
@@ -146,6 +149,8 @@ class Store:
                 folders[name] = self._fold(change.table, _folders_after(change, folders.get(name, {})))
             last_batches = before.last_batches | dict([mark] if mark else [])
             self._publish(_Manifest(before.version + 1, folders, last_batches))
+        written = ", ".join(f"{sum(change.folders.values())} bytes to {change.table.name}" for change in staged)
+        log.info("%s is at version %d: wrote %s", self._root.path, before.version + 1, written or "nothing")
 
     def _manifest(self) -> _Manifest:
         known = self._last_published

@@ -65,7 +65,8 @@ def parse_lines(lines: DataFrame, last_field: str = "dow_num") -> DataFrame:
 class LineRule:
     """What a job asks of a line: it must reach `last_field`, and perhaps hold a real date.
 
-    The `trimmed` codes lose the white space at their ends before the line is judged.
+    The `trimmed` codes lose the white space at their ends before the line is judged. To a job that
+    needs a date, a line that has one is no header, whatever its origin.
     """
 
     last_field: str
@@ -75,12 +76,14 @@ class LineRule:
     def reason(self) -> Column:
         """Why a parsed line is unusable, null if it is usable."""
         origin = strip_white_space("origin") if "origin" in self.trimmed else F.col("origin")
+        is_undated = F.isnull("flight_date")
+        is_header = (origin == HEADER_ORIGIN) & is_undated if self.needs_date else origin == HEADER_ORIGIN
         reason = (
             F.when(F.isnull("field_count"), "null_line")
-            .when(origin == HEADER_ORIGIN, "header")
+            .when(is_header, "header")
             .when(F.col("field_count") <= POSITIONS[self.last_field], "short")
         )
-        return reason.when(F.isnull("flight_date"), "bad_date") if self.needs_date else reason
+        return reason.when(is_undated, "bad_date") if self.needs_date else reason
 
     def judge(self, parsed: DataFrame) -> DataFrame:
         """Add the `reason` column to parsed lines, and trim their codes."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,8 @@ class LandingFolders:
 
     def paths(self) -> DataFrame:
         names = self._root.names(folders_only=True)
-        finished = [(self._root.path_of(name),) for name in names if not self._root.has(f"{name}/{UNFINISHED_MARK}")]
-        return self._spark.createDataFrame(finished, "dir_path string")
+        finished = [self._root.path_of(name) for name in names if not self._root.has(f"{name}/{UNFINISHED_MARK}")]
+        return self._spark.createDataFrame(pa.table({"dir_path": pa.array(finished, pa.string())}))
 
     def folder_lines(self, dir_path: str) -> DataFrame:
         return self._read([dir_path])

@@ -60,14 +60,16 @@ def _judged_legs(subscription: Subscription, store: Store, rule: LineRule) -> Da
     return judged.withColumnsRenamed({"flight_no": "flightno", "arr_delay": "delay"})
 
 
-def start_trip_candidates(subscription: Subscription, store: Store, requests: DataFrame) -> StreamJob:
+def start_trip_candidates(
+    subscription: Subscription, store: Store, requests: DataFrame, rule: LineRule = JOB_RULES["trips"]
+) -> StreamJob:
     """Append every flight that could serve one of the requested trips, on any date, under an id of its own."""
 
     def handle(matches: DataFrame) -> list[Change]:
         return [CANDIDATES.add(matches.withColumn("leg_id", F.expr("uuid()")))]
 
     flights = flight_columns(
-        _judged_legs(subscription, store, JOB_RULES["trips"]),
+        _judged_legs(subscription, store, rule),
         *ROUTE_LEG,
         *FLIGHT_TIES,
         field("flight_date").alias("flight_date"),
@@ -154,7 +156,7 @@ def stream_trip_options(spark: SparkSession, data_dir: str, store: Store | None
     no first leg get no rows and are listed in the table `unanswered_requests`.
     """
     requests = read_requests(spark, data_dir)
-    store = run_over_feed(spark, data_dir, store, start_trip_candidates, requests)
+    store = run_over_feed(spark, data_dir, store, start_trip_candidates, requests, DATED_LEG_LINE)
     return answer_from_candidates(store, requests).report(store)
 
 

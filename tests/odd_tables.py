@@ -11,7 +11,7 @@ from random import Random
 from tests.support import HEADER, file_rows, flight_line, history_rows, message
 
 AIRPORTS = ["AAA", "BBB", "CCC", "DDD"]
-ODD_CODES = ["", "aaa", " AAA", "AAA\t", "\N{NO-BREAK SPACE}BBB", "*", "A:B", " Origin", "x' OR ''='"]
+ODD_CODES = ["", "aaa", " AAA", "AAA\t", "\N{NO-BREAK SPACE}BBB", "*", "A:B", "Origin", " Origin", "x' OR ''='"]
 # UTF-8 and UTF-16 sort these two in opposite order.
 WIDE_CODES = ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{AIRPLANE DEPARTURE}"]
 CARRIERS = [f"C{number}" for number in range(1, 14)]

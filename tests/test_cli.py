@@ -6,7 +6,7 @@ import pytest
 
 from skylag.catalog import QUERIES
 from skylag.cli import main
-from tests.support import deliver, flight_line, message, write_files
+from tests.support import deliver, flight_line, message, write_files, write_tables
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_files_become_counters_then_a_snapshot_then_an_answer(run, tmp_path):
     assert column(run("top", "origin_carrier", "AAA", "--snapshot", "worst", *store), "carrier") == ["SLOW", "C1"]
 
 
-def test_messages_become_a_ranking_and_a_trip(run, tmp_path):
+def test_messages_become_a_ranking_and_a_trip(spark, run, tmp_path):
     onward = flight_line(origin="BBB", dest="CCC", flight_date="2024-01-03", dep_time=1300, flight_no=2)
     deliver(tmp_path / "feed", [message(1, flight_line()), message(2, onward)])
 
@@ -77,3 +77,8 @@ def test_messages_become_a_ranking_and_a_trip(run, tmp_path):
     assert column(run(*trip, "1/1/2024"), "flightno") == ["1", "2"]
     with pytest.raises(SystemExit, match="no_first_leg"):
         run(*trip, "1/2/2024")
+
+    write_tables(tmp_path, {"trip_requests": [(1, "AAA:BBB:CCC", "1/1/2024"), (2, "AAA", None)]})
+    places = ["--store", tmp_path / "trip-candidates", "--out", tmp_path / "options"]
+    assert column(run("trips", "--requests", tmp_path / "trip_requests.parquet", *places), "status") == ["invalid"]
+    assert spark.read.parquet(str(tmp_path / "options")).count() == 2

@@ -71,8 +71,8 @@ JOBS = {
     "trip_candidates_without_ids": (trips.start_trip_candidates, requests, stored(trips.CANDIDATES, "leg_id")),
     "stream_trip_options": (
         trips.start_trip_candidates,
-        requests,
-        lambda store, asked: trips.answer_from_candidates(store, asked).options,
+        lambda spark, data_dir: (read_requests(spark, data_dir), trips.DATED_LEG_LINE),
+        lambda store, asked, _: trips.answer_from_candidates(store, asked).options,
     ),
     "stream_trip_itineraries": (trips.start_trip_itineraries, requests, stored(trips.ITINERARIES)),
     "stream_best_legs": (trips.start_best_legs, fixed(), stored(trips.BEST_LEGS)),
