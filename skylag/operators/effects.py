@@ -38,12 +38,17 @@ def _add_levels(rows: DataFrame, effects: DataFrame, levels: Iterable[Level]) ->
     return rows
 
 
+def limit_weight(cells: DataFrame, size: str, sums: Sequence[str], most_rows: int = 200) -> DataFrame:
+    """Scale cells down to at most `most_rows` rows, so that a flood of copies cannot drag a whole model along."""
+    share = F.least(most_rows / F.col(size), F.lit(1))
+    return cells.withColumns({name: F.col(name) * share for name in (size, *sums)})
+
+
 def fit_effects(cells: DataFrame, stages: Stages, base: float, slope: Column, curvature: Column) -> DataFrame:
     """Fit one stage after the other to what the earlier ones left unexplained.
 
-    `slope` and `curvature` describe a cell's log-likelihood at its current `score`. Each group takes
-    one Newton step, damped by how little the groups of its level differ beyond chance. A group with
-    little evidence, or a level that does not matter, therefore keeps an effect near 0.
+    `slope` and `curvature` describe a cell's log-likelihood at its current `score`. The boolean
+    column `half` divides the cells into two parts whose errors are independent.
     """
     overall = cells.sparkSession.range(1, numPartitions=1).select(
         F.array().cast("array<string>").alias("term"), F.lit(base).alias("effect")
@@ -51,24 +56,42 @@ def fit_effects(cells: DataFrame, stages: Stages, base: float, slope: Column, cu
     model, scored = [overall], cells.withColumn("score", F.lit(base))
     for levels in stages:
         terms = F.explode(F.array(*map(_term, levels))).alias("term")
-        groups = (
-            scored.select(slope.alias("slope"), curvature.alias("curvature"), terms)
-            .groupBy("term")
-            .agg(F.sum("slope").alias("slope"), F.sum("curvature").alias("curvature"))
-            .withColumn("level", F.slice("term", 1, 1))
-        )
-        # One row per level, so it is safe to broadcast.
-        spreads = groups.groupBy("level").agg(
-            F.expr("greatest(sum(slope * slope / curvature - 1) / sum(curvature), 0) AS variance")
-        )
-        effects = groups.join(F.broadcast(spreads), "level").selectExpr(
-            "term", "slope * variance / (curvature * variance + 1) AS effect"
-        )
-        model.append(materialize_as_table(effects))
+        evidence = scored.select(slope.alias("slope"), curvature.alias("curvature"), "half", terms)
+        model.append(materialize_as_table(_shrunken_steps(evidence)))
         scored = _add_levels(scored, model[-1], levels)
     return reduce(DataFrame.unionByName, model)
 
 
+def _shrunken_steps(evidence: DataFrame) -> DataFrame:
+    """One Newton step per term, damped by how much of the difference between its level's groups is chance.
+
+    What the steps taken from the two halves have in common is `signal`, and what sets them apart is
+    `noise`. A group with little evidence, or a level that does not matter, keeps an effect near 0.
+    Where no group has both halves, rows are trusted to be independent.
+    """
+    groups = (
+        evidence.groupBy("term")
+        .agg(
+            F.sum("slope").alias("slope"),
+            F.sum("curvature").alias("curvature"),
+            F.expr("sum(slope) FILTER (WHERE half) / sum(curvature) FILTER (WHERE half) AS one"),
+            F.expr("sum(slope) FILTER (WHERE NOT half) / sum(curvature) FILTER (WHERE NOT half) AS other"),
+            F.expr("sum(curvature) FILTER (WHERE half) / sum(curvature) AS balance"),
+        )
+        .selectExpr("*", "slice(term, 1, 1) AS level", "curvature * balance * (1 - balance) AS weight")
+    )
+    shared = F.expr("sum(weight * one * other) / sum(weight)")
+    beyond_chance = F.expr("sum(slope * slope / curvature - 1) / sum(curvature)")
+    # One row per level, so it is safe to broadcast.
+    levels = groups.groupBy("level").agg(
+        F.greatest(F.coalesce(shared, beyond_chance), F.lit(0)).alias("signal"),
+        F.expr("greatest(avg(weight * pow(one - other, 2)), 1) AS noise"),
+    )
+    return groups.join(F.broadcast(levels), "level").selectExpr(
+        "term", "slope * signal / (curvature * signal + noise) AS effect"
+    )
+
+
 def apply_effects(rows: DataFrame, effects: DataFrame, stages: Stages) -> DataFrame:
     """Add each row's `score`. A group that the model has not seen has no effect."""
     base = effects.where(F.array_size("term") == 0).select("effect").scalar()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skylag.functions.dates import hour_of_day
 from skylag.functions.delays import LATE_FROM_MINUTES, flights_and_minutes, mean_delay, minutes_late
-from skylag.operators.effects import EFFECTS_SCHEMA, apply_effects, fit_effects
+from skylag.operators.effects import EFFECTS_SCHEMA, apply_effects, fit_effects, limit_weight
 from skylag.operators.filters import having
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
@@ -23,6 +23,9 @@ DEFAULT_CUTOFF = date(2023, 7, 1)
 CHANCE_MARGIN = 1e-4
 ROC_STEPS = 10_000
 
+# With this many flights, a route and carrier's plain mean weighs as much as the model's forecast.
+SELF_EVIDENT_FLIGHTS = 5000
+
 # The groups whose effects add up to a prediction, in the order in which they are fitted.
 LATE_STAGES = ([("hour",), ("weekday",), ("carrier",)], [("origin",), ("dest",)])
 DELAY_STAGES = ([("carrier",)], [("origin",), ("dest",)], [CODES])
@@ -47,6 +50,11 @@ def _was_late() -> Column:
     return F.col("arr_delay") >= LATE_FROM_MINUTES
 
 
+def _half() -> Column:
+    """Odd against even months. Flights that share a storm, or are copies of each other, stay together."""
+    return (F.month("flight_date") % 2 == 1).alias("half")
+
+
 def _with_traits(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"hour": hour_of_day(F.col("dep_time")), "weekday": F.dayofweek("flight_date")})
 
@@ -63,9 +71,10 @@ def train_late_model(flights: DataFrame) -> DataFrame:
     """
     cells = materialize(
         _with_traits(having(flights, "arr_delay"))
-        .groupBy("hour", "weekday", *CODES)
+        .groupBy("hour", "weekday", *CODES, _half())
         .agg(F.count("*").alias("flights"), F.count_if(_was_late()).alias("late"))
     )
+    cells = limit_weight(cells, "flights", ["late"])
     total, late = cells.agg(F.zeroifnull(F.sum("flights")), F.zeroifnull(F.sum("late"))).first()
     # One notional flight of each outcome keeps the odds finite whatever the history holds.
     log_odds = math.log((late + 1) / (total - late + 1))
@@ -108,26 +117,29 @@ def forecast_delays(flights: DataFrame, cap_minutes: int = 90) -> DataFrame:
 
     The forecast is the overall mean plus shrunken effects of carrier, origin, dest and the service
     itself. Effects are learnt from delays capped at `cap_minutes`, so that a freak delay cannot mark
-    a route, and are then scaled back to the true mean.
+    a route, and are then scaled back to the true mean. A very long record speaks for itself.
     """
     capped = F.least(minutes_late("arr_delay"), F.lit(cap_minutes))
-    cells = materialize(
+    sums = ("minutes", "capped", "squares")
+    halves = materialize(
         having(flights, *CODES)
-        .groupBy(*CODES)
+        .groupBy(*CODES, _half())
         .agg(*flights_and_minutes("arr_delay"), F.sum(capped).alias("capped"), F.sum(capped * capped).alias("squares"))
     )
-    means = (F.zeroifnull(mean_delay(F.sum(name), F.sum("flights"))) for name in ("minutes", "capped", "squares"))
+    cells = limit_weight(halves, "flights", sums)
+    means = (F.zeroifnull(mean_delay(F.sum(name), F.sum("flights"))) for name in sums)
     true_mean, capped_mean, mean_square = cells.agg(*means).first()
-    noise = max(mean_square - capped_mean**2, 1.0)
+    variance = max(mean_square - capped_mean**2, 1.0)
     excess = F.col("capped") - F.col("flights") * F.col("score")
-    model = fit_effects(cells, DELAY_STAGES, capped_mean, excess / noise, F.col("flights") / noise)
-    scale = true_mean / capped_mean if capped_mean else 1.0
-    return apply_effects(cells, model, DELAY_STAGES).select(
-        *CODES,
-        F.col("flights").alias("past_flights"),
-        mean_delay("minutes", "flights").alias("past_avg"),
-        F.greatest(F.col("score") * scale, F.lit(0.0)).alias("expected_delay"),
+    model = fit_effects(cells, DELAY_STAGES, capped_mean, excess / variance, F.col("flights") / variance)
+
+    records = halves.groupBy(*CODES).agg(
+        F.sum("flights").alias("past_flights"), mean_delay(F.sum("minutes"), F.sum("flights")).alias("past_avg")
     )
+    modelled = F.greatest(F.col("score") * (true_mean / capped_mean if capped_mean else 1.0), F.lit(0.0))
+    trust = F.col("past_flights") / (F.col("past_flights") + SELF_EVIDENT_FLIGHTS)
+    expected = trust * F.col("past_avg") + (1 - trust) * modelled
+    return apply_effects(records, model, DELAY_STAGES).select(*records.columns, expected.alias("expected_delay"))
 
 
 def forecast_error(forecasts: DataFrame, flights: DataFrame) -> DataFrame:

@@ -96,3 +96,13 @@ def test_one_lucky_flight_does_not_beat_a_good_record(spark):
     result = forecasts.forecast_delays(history(spark, [*good, *poor, {"carrier": "POOR"}])).where("dest = 'BBB'")
     expected = dict(rows(result.select("carrier", "expected_delay")))
     assert expected["GOOD"] < expected["POOR"]
+
+
+def test_a_flood_of_copies_of_one_flight_hardly_moves_the_other_forecasts(spark, sample_dir):
+    past, _ = forecasts.split_history(read_table(spark, sample_dir, "flight_history"), forecasts.DEFAULT_CUTOFF)
+    flood = history(spark, [{"flight_date": date(2023, 1, 1), "arr_delay": 30}] * (past.count() // 2))
+    calm, flooded = (
+        forecasts.forecast_delays(flights).where("origin != 'AAA'").agg(F.avg("expected_delay")).first()[0]
+        for flights in (past, past.union(flood))
+    )
+    assert flooded == pytest.approx(calm, rel=0.05)
