@@ -152,6 +152,7 @@ QUERIES: dict[str, Query] = {query.__name__: query for queries in THEMES.values(
 
 
 def keeps_tables(query: Query) -> bool:
+    """Whether a named query takes a `store`."""
     return "store" in inspect.signature(query).parameters
 
 

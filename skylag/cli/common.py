@@ -45,6 +45,7 @@ def add_out_option(parser: ArgumentParser) -> None:
 
 
 def deliver(result: DataFrame, args: Namespace) -> None:
+    """Write a result to --out, or else print its first rows."""
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -33,4 +33,5 @@ def read_definitions(folder: Path) -> dict[str, str]:
 
 
 def library_definitions() -> dict[str, str]:
+    """The statements of all batch and stream queries."""
     return read_definitions(PACKAGE / "plans" / "sql") | read_definitions(PACKAGE / "streaming" / "sql")

@@ -70,4 +70,5 @@ class Folder:
             raise FileExistsError(f"{self.path_of(name)} was written by another job")
 
     def remove(self, name: str) -> None:
+        """Delete a file or folder. Only for names that the caller itself has written."""
         self._system.delete(self._hadoop_path(name), True)

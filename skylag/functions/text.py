@@ -61,9 +61,13 @@ def number_form(text: Column) -> Column:
     )
 
 
-def strip_white_space(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends. Spark's `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip_white_space(text: Column) -> Column:
+    """Remove Unicode white space from both ends. Spark's `trim` removes plain spaces only.
+
+    Trimming is slow, so text that begins and ends in a visible ASCII character is passed as it is.
+    """
+    first, last = (F.substring(text, position, 1).between("!", "~") for position in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def tidy_code(code: Column | str) -> Column:

@@ -35,29 +35,30 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     join key of its own. A small key is one tile and is not replicated. Both inputs are read more
     than once.
     """
-
-    def crowded(rows: DataFrame, band: str) -> DataFrame:
-        bands = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias(f"{band}s"))
-        return bands.where(F.col(f"{band}s") > 1)
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    grid = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_bands"),
+        F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_bands"),
+    )
+    crowded = grid.where(F.greatest("_left_bands", "_right_bands") > 1)
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    crowded = broadcast_if_small(crowded)
+    tile = [*keys, "_left_band", "_right_band"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_bands, other_bands = (F.coalesce(f"{band}s", F.lit(1)) for band in (own, other))
-        return rows.join(grid, list(keys), "left").select(
+        """Put each row into one band of its own side, and copy it to every band of the other."""
+        own_bands, other_bands = (F.greatest(f"{band}s", F.lit(1)) for band in (own, other))
+        tiles = rows.join(crowded, list(keys), "left").select(
             *rows.columns,
             F.pmod(F.xxhash64(*rows.columns), own_bands).alias(own),
             F.explode(F.sequence(F.lit(0), other_bands - 1)).alias(other),
         )
+        # A fixed number of tasks, or Spark would pack many tiles into one for the smallness of their input.
+        return tiles.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-    grid = crowded(left, "_left_band").join(crowded(right, "_right_band"), list(keys), "full")
-    if grid.isEmpty():
-        return left.join(right, list(keys))
-    grid = broadcast_if_small(grid)
-    tile = [*keys, "_left_band", "_right_band"]
-    # A fixed number of tasks, or Spark would pack many tiles into one for the smallness of their input.
-    tasks = shuffle_partitions(left.sparkSession)
-    left_tiles = tiled(left, "_left_band", "_right_band").repartition(tasks, *tile)
-    right_tiles = tiled(right, "_right_band", "_left_band").repartition(tasks, *tile)
-    return left_tiles.join(right_tiles, tile).drop("_left_band", "_right_band")
+    pairs = tiled(left, "_left_band", "_right_band").join(tiled(right, "_right_band", "_left_band"), tile)
+    return pairs.drop("_left_band", "_right_band")
 
 
 def within_reach(

@@ -44,7 +44,7 @@ def _share_of(count: str, *group: str) -> Column:
 
 
 def quarantined_messages(feed: DataFrame) -> DataFrame:
-    """One row per message and standing job that cannot use it. Codes are judged as they were sent."""
+    """One row per message and standing job that cannot use it. Codes are taken as they were sent."""
     rules = {job: replace(rule, trimmed=()) for job, rule in JOB_RULES.items()}
     return (
         reasons_by_job(parse_lines(feed), rules)

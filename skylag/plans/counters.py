@@ -96,7 +96,7 @@ def _count_files(lines: DataFrame, questions: Sequence[CounterQuestion]) -> dict
         .agg(*delays, F.count("*").alias("lines"))
     )
     return {
-        **{each.table: each.increments(usable(each.rule.judge(sums)), F.col("lines")) for each in questions},
+        **{each.table: each.increments(usable(each.rule.screen(sums)), F.col("lines")) for each in questions},
         COUNTED_FILES: sums.select("file_name").distinct().withColumn("job", F.explode(F.lit(list(rules)))),
         COUNTER_REJECTS: reasons_by_job(sums, rules).select("job", "file_name", "reason", "suspect.*"),
     }
@@ -108,6 +108,7 @@ def rebuild_counters(lines: DataFrame, store: Store) -> None:
 
 
 def counted_files(question: CounterQuestion, store: Store) -> DataFrame:
+    """The files whose lines are in this question's counter table."""
     return store.read(COUNTED_FILES).where(F.col("job") == question.name)
 
 

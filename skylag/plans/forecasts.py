@@ -1,4 +1,4 @@
-"""Models that look ahead. They learn from flights before a cutoff and are judged on those after it."""
+"""Models that look ahead. They learn from flights before a cutoff and are tested on those after it."""
 
 from __future__ import annotations
 
@@ -188,7 +188,7 @@ def predict_late_arrivals(spark: SparkSession, data_dir: str, store: Store | Non
 
 
 def forecast_route_carrier_delay(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """The arrival delay to expect from each carrier on each route, judged by flights before July 2023.
+    """The arrival delay to expect from each carrier on each route, learnt from flights before July 2023.
 
     `past_avg` flatters a carrier that flew once and was on time. `expected_delay` leans on the
     carrier's and the airports' records until the route has one of its own. The table `forecast_error`

@@ -53,7 +53,7 @@ SET_ASIDE = "set-aside"
 
 
 def _stage_by_month(
-    judged: DataFrame, store: Store, table: Table, change: Callable[[Table, DataFrame], Change]
+    screened: DataFrame, store: Store, table: Table, change: Callable[[Table, DataFrame], Change]
 ) -> tuple[Change, DataFrame]:
     """Stage the usable lines as a `change` of a table by month, and return the unusable ones beside it.
 
@@ -61,7 +61,7 @@ def _stage_by_month(
     then leaves out.
     """
     is_usable, wide = F.isnull("reason"), table.widened(FILE_REJECTS)
-    routed = judged.withColumns(
+    routed = screened.withColumns(
         {
             "flight_month": F.when(is_usable, month_label("flight_date")).otherwise(SET_ASIDE),
             "line": F.when(~is_usable, F.col("line")),
@@ -77,8 +77,9 @@ def new_file_changes(lines: DataFrame, store: Store) -> list[Change]:
 
     The manifest is counted from what was written, not from the text again.
     """
-    judged = WHOLE_LINE.parse(lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
-    flights, rejects = _stage_by_month(judged.withColumn("dow", day_name(F.col("dow_num"))), store, FLIGHTS, Table.add)
+    screened = WHOLE_LINE.parse(lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
+    labelled = screened.withColumn("dow", day_name(F.col("dow_num")))
+    flights, rejects = _stage_by_month(labelled, store, FLIGHTS, Table.add)
     manifest = (
         flights.rows.unionByName(rejects, allowMissingColumns=True)
         .groupBy("file_name")
@@ -130,8 +131,8 @@ def reissue_months(lines: DataFrame, store: Store) -> None:
     The first time a month is replaced, the number of records that it lost is noted.
     """
     own_prefix = F.concat_ws("_", F.lit(MONTHLY_FILE_STEM), F.year("flight_date"), F.month("flight_date"), F.lit(""))
-    judged = reject_where(DATED_WHOLE_LINE.parse(lines), ~F.col("file_name").startswith(own_prefix), "wrong_month")
-    flights, rejects = _stage_by_month(judged, store, HISTORY, Table.replace_partitions)
+    screened = reject_where(DATED_WHOLE_LINE.parse(lines), ~F.col("file_name").startswith(own_prefix), "wrong_month")
+    flights, rejects = _stage_by_month(screened, store, HISTORY, Table.replace_partitions)
     stored_sizes = store.read(HISTORY).groupBy("flight_month").agg(F.count("*").alias("replaced"))
     first_reissues = (
         flights.rows.select("flight_month")

@@ -138,6 +138,7 @@ def one_leg(flown: DataFrame, leg: int, *kept: Column | str) -> DataFrame:
 
 
 def total_delay() -> Column:
+    """The sum of first_delay and second_delay, null if a leg is missing."""
     return (F.col("first_delay") + F.col("second_delay")).alias("total_delay")
 
 

@@ -126,8 +126,10 @@ def import_legs(landing: LandingArea, store: Store) -> None:
     waiting = _waiting(landing, area.LEGS_KIND, store)
     if waiting.isEmpty():
         return
-    judged = parse_csv_lines(landing.lines(waiting), LEG_FIELDS)
-    store.commit(IMPORTED_LEGS.add(usable(judged)), LANDING_REJECTS.add(rejected(judged)), HANDLED_FOLDERS.add(waiting))
+    screened = parse_csv_lines(landing.lines(waiting), LEG_FIELDS)
+    store.commit(
+        IMPORTED_LEGS.add(usable(screened)), LANDING_REJECTS.add(rejected(screened)), HANDLED_FOLDERS.add(waiting)
+    )
 
 
 def newest_means(spark: SparkSession, snapshot: SnapshotFormat, landing: LandingArea, how_many: int) -> list[DataFrame]:

@@ -21,9 +21,19 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without `master`, the one given to spark-submit applies."""
+    """Start or join a session. Without `master`, the one given to spark-submit applies.
+
+    On a single machine, shuffles get one partition per core unless a number has been set.
+    """
     builder = SparkSession.builder.appName("skylag").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

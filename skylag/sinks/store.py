@@ -38,6 +38,9 @@ WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # A folder of this size is never rewritten, so that no micro-batch waits for a rewrite of the whole table.
 SETTLED_BYTES = 8 * 1024**3
 
+# For so long after a commit, its writer just checks for a successor instead of listing all manifests.
+RECENT_SECONDS = 60
+
 
 class BatchMark(NamedTuple):
     """A micro-batch, named by its streaming query and its number within that query."""
@@ -87,6 +90,7 @@ class Store:
         self._retention_seconds = retention_seconds
         self._lock = threading.Lock()
         self._last_published: _Manifest | None = None
+        self._published_at = 0.0
         self._own: set[str] = set()
         self._superseded: deque[tuple[float, str]] = deque()
 
@@ -154,7 +158,8 @@ class Store:
 
     def _manifest(self) -> _Manifest:
         known = self._last_published
-        if known and not self._root.has(_manifest_name(known.version + 1)):
+        is_recent = time.monotonic() - self._published_at < RECENT_SECONDS
+        if known and is_recent and not self._root.has(_manifest_name(known.version + 1)):
             return known
         newest = self._root.last_name(MANIFESTS, "*.json")
         return _Manifest(**json.loads(self._root.read_text(f"{MANIFESTS}/{newest}"))) if newest else _Manifest()
@@ -203,7 +208,7 @@ class Store:
         draft = f"{MANIFESTS}/draft-{uuid.uuid4().hex}"
         self._root.create_text(draft, json.dumps(asdict(manifest)))
         self._root.publish(draft, name)
-        self._last_published = manifest
+        self._last_published, self._published_at = manifest, time.monotonic()
         self._own.add(name)
         self._retire(in_use={name}.union(*manifest.folders.values()))
 

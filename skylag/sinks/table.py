@@ -12,6 +12,8 @@ from skylag.operators.merges import Merge
 
 
 class Action(Enum):
+    """What a change does to the rows that a table already has."""
+
     ADD = auto()
     REPLACE = auto()
     REPLACE_PARTITIONS = auto()
@@ -62,6 +64,7 @@ class Table:
         return self.typed(self.merge(rows.select(*self.columns), self.key) if self.merge else rows)
 
     def add(self, rows: DataFrame) -> Change:
+        """Append the rows, or upsert them if the table has a `merge`."""
         return Change(self, Action.ADD, self.conform(rows))
 
     def add_merged(self, rows: DataFrame) -> Change:
@@ -69,6 +72,7 @@ class Table:
         return Change(self, Action.ADD, self.typed(rows))
 
     def replace(self, rows: DataFrame) -> Change:
+        """Make the rows the table's whole content."""
         return Change(self, Action.REPLACE, self.conform(rows))
 
     def replace_partitions(self, rows: DataFrame) -> Change:

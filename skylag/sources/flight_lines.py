@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame, last_field: str = "dow_num") -> DataFrame:
 class LineRule:
     """What a job asks of a line: it must reach `last_field`, and perhaps hold a real date.
 
-    The `trimmed` codes lose the white space at their ends before the line is judged. To a job that
+    The `trimmed` codes lose the white space at their ends before the line is screened. To a job that
     needs a date, a line that has one is no header, whatever its origin.
     """
 
@@ -75,7 +75,7 @@ class LineRule:
 
     def reason(self) -> Column:
         """Why a parsed line is unusable, null if it is usable."""
-        origin = strip_white_space("origin") if "origin" in self.trimmed else F.col("origin")
+        origin = strip_white_space(F.col("origin")) if "origin" in self.trimmed else F.col("origin")
         is_undated = F.isnull("flight_date")
         is_header = (origin == HEADER_ORIGIN) & is_undated if self.needs_date else origin == HEADER_ORIGIN
         reason = (
@@ -85,12 +85,14 @@ class LineRule:
         )
         return reason.when(is_undated, "bad_date") if self.needs_date else reason
 
-    def judge(self, parsed: DataFrame) -> DataFrame:
+    def screen(self, parsed: DataFrame) -> DataFrame:
         """Add the `reason` column to parsed lines, and trim their codes."""
-        return parsed.withColumns({"reason": self.reason()} | {name: strip_white_space(name) for name in self.trimmed})
+        codes = {name: strip_white_space(F.col(name)) for name in self.trimmed}
+        return parsed.withColumns({"reason": self.reason(), **codes})
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        return self.judge(parse_lines(lines, self.last_field))
+        """Parse and screen lines. `usable` and `rejected` then tell them apart."""
+        return self.screen(parse_lines(lines, self.last_field))
 
 
 # The rules of the seven standing jobs on the feed. Their batch twins use the same ones.
@@ -106,17 +108,17 @@ JOB_RULES = {
 WHOLE_LINE = LineRule("dow_num")
 
 
-def usable(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnull("reason"))
+def usable(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnull("reason"))
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.isnotnull("reason"))
+def rejected(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnotnull("reason"))
 
 
-def reject_where(judged: DataFrame, condition: Column, reason: str) -> DataFrame:
+def reject_where(screened: DataFrame, condition: Column, reason: str) -> DataFrame:
     """Give a reason to the lines that were usable so far and meet the condition."""
-    return judged.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+    return screened.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
 
 
 def fails_any(rules: Iterable[LineRule]) -> Column:
@@ -126,5 +128,5 @@ def fails_any(rules: Iterable[LineRule]) -> Column:
 
 def reasons_by_job(parsed: DataFrame, rules: Mapping[str, LineRule]) -> DataFrame:
     """One row per parsed line and `job` that cannot use it, with the `reason`."""
-    verdicts = [F.struct(F.lit(job).alias("job"), rule.reason().alias("reason")) for job, rule in rules.items()]
-    return rejected(parsed.where(fails_any(rules.values())).select("*", F.inline(F.array(*verdicts))))
+    findings = [F.struct(F.lit(job).alias("job"), rule.reason().alias("reason")) for job, rule in rules.items()]
+    return rejected(parsed.where(fails_any(rules.values())).select("*", F.inline(F.array(*findings))))

@@ -58,7 +58,7 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str, store: Store | Non
     """A lasting copy of the feed, one row per msg_id, from which any job can be run again.
 
     A topic forgets old messages and delivers some twice. The table `message_archive` does neither.
-    It judges nothing, so headers and broken lines are kept too.
+    It parses nothing, so headers and broken lines are kept too.
     """
     return run_over_feed(spark, data_dir, store, start_message_archive).read(MESSAGE_ARCHIVE)
 

@@ -61,8 +61,8 @@ def start_all_counters(subscription: Subscription, store: Store) -> StreamJob:
     def handle(sums: DataFrame) -> list[Change]:
         return [question.table.add(question.increments(sums, F.col("lines"))) for question in COUNTER_QUESTIONS]
 
-    judged = BOTH_DELAYS.parse(subscription.messages(store.spark))
-    flights = flight_columns(judged, *CODES, "arr_delay", "dep_delay", F.lit(1).alias("lines"))
+    screened = BOTH_DELAYS.parse(subscription.messages(store.spark))
+    flights = flight_columns(screened, *CODES, "arr_delay", "dep_delay", F.lit(1).alias("lines"))
     return start_on_flights(flights, subscription, store, merged(add_up, CODES), handle)
 
 

@@ -29,10 +29,10 @@ FEED_REJECTS = Table(
 ID_BLOCK_BITS = 24
 
 
-def flight_columns(judged: DataFrame, *columns: Column | str) -> DataFrame:
-    """The columns that a job needs of judged messages, and their `rejection`."""
+def flight_columns(screened: DataFrame, *columns: Column | str) -> DataFrame:
+    """The columns that a job needs of screened messages, and their `rejection`."""
     rejection = F.when(F.isnotnull("reason"), F.struct(*FEED_REJECTS.columns))
-    return judged.select(*columns, rejection.alias("rejection"))
+    return screened.select(*columns, rejection.alias("rejection"))
 
 
 def merged(merge: Merge, key: Sequence[str]) -> Condenser:
@@ -71,14 +71,14 @@ def start_on_flights(
 
 
 def start_upserts(
-    judged: DataFrame,
+    screened: DataFrame,
     subscription: Subscription,
     store: Store,
     table: Table,
     after_batch: Callable[[], None] | None = None,
 ) -> StreamJob:
-    """Merge a stream of judged messages into a table whose columns they have."""
-    flights = flight_columns(judged, *table.columns)
+    """Merge a stream of screened messages into a table whose columns they have."""
+    flights = flight_columns(screened, *table.columns)
     condense = merged(table.merge, table.key)
     return start_on_flights(flights, subscription, store, condense, lambda rows: [table.add_merged(rows)], after_batch)
 

@@ -63,16 +63,17 @@ FEED_HOURS = Table(
 def start_daily_delays(subscription: Subscription, store: Store, grace_days: int = 3) -> StreamJob:
     """Sum departure delay per origin and flight day, closing a day `grace_days` after it.
 
-    Lateness is judged by when a message was logged, not by a watermark, so a replay in another
+    Lateness is decided by when a message was logged, not by a watermark, so a replay in another
     order gives the same figures. Late messages go to the rejected ones as 'too_late'.
     """
-    judged = LineRule("dep_delay", needs_date=True).parse(subscription.messages(store.spark))
-    judged = reject_where(judged, F.datediff(utc_date("logged_at"), "flight_date") > grace_days, "too_late")
-    increments = judged.withColumns({"total": F.lit(1), "depdelay": F.col("dep_delay")})
+    screened = LineRule("dep_delay", needs_date=True).parse(subscription.messages(store.spark))
+    screened = reject_where(screened, F.datediff(utc_date("logged_at"), "flight_date") > grace_days, "too_late")
+    increments = screened.withColumns({"total": F.lit(1), "depdelay": F.col("dep_delay")})
     return start_upserts(increments, subscription, store, DAILY_DELAYS)
 
 
 def daily_delays(store: Store) -> DataFrame:
+    """The stored days, with their mean delay."""
     return store.read(DAILY_DELAYS).withColumn("depdelayavg", mean_delay("depdelay", "total"))
 
 
@@ -97,6 +98,7 @@ def start_carrier_windows(subscription: Subscription, store: Store, slide_hours:
 
 
 def carrier_windows(store: Store) -> DataFrame:
+    """The stored windows, with their mean delay."""
     return store.read(CARRIER_WINDOWS).select(
         "window_start", "carrier", F.col("flights").alias("total"), mean_delay("minutes", "flights").alias("delayavg")
     )
@@ -142,6 +144,7 @@ def start_feed_lag(subscription: Subscription, store: Store) -> StreamJob:
 
 
 def feed_hours(store: Store) -> DataFrame:
+    """The stored hours, with their mean lag."""
     mean_lag = F.try_divide("lag_days", "dated").alias("mean_lag_days")
     return store.read(FEED_HOURS).select("hour_start", "deliveries", "messages", "dated", mean_lag, "max_lag_days")
 

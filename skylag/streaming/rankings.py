@@ -103,12 +103,13 @@ def start_after_backfill(subscription: Subscription, store: Store, file_lines: D
     elif (stored := store.read(CUTOVER).first().cutover) != cutover:
         raise ValueError(f"this store was cut over on {stored}, not on {cutover}")
 
-    judged = DATED_ROUTE_LINE.parse(subscription.messages(store.spark))
-    later = judged.where((F.col("flight_date") >= cutover) | F.isnotnull("reason"))
+    screened = DATED_ROUTE_LINE.parse(subscription.messages(store.spark))
+    later = screened.where((F.col("flight_date") >= cutover) | F.isnotnull("reason"))
     return start_upserts(_movements(later, from_files=0, from_feed=1), subscription, store, CUTOVER_TOTALS)
 
 
 def cutover_totals(store: Store) -> DataFrame:
+    """Each airport's movements from the files, from the feed and in all."""
     return store.read(CUTOVER_TOTALS).withColumn("total", F.col("from_files") + F.col("from_feed"))
 
 
@@ -147,8 +148,8 @@ def start_busiest_routes(subscription: Subscription, store: Store, capacity: int
             FLIGHTS_SEEN.add(arrived.withColumnRenamed("flights", "all_flights")),
         ]
 
-    judged = AIRPORTS.rule.parse(subscription.messages(store.spark))
-    flights = flight_columns(judged, *ROUTE, F.lit(1).alias("flights"))
+    screened = AIRPORTS.rule.parse(subscription.messages(store.spark))
+    flights = flight_columns(screened, *ROUTE, F.lit(1).alias("flights"))
     return start_on_flights(flights, subscription, store, merged(add_up, ROUTE), handle)
 
 

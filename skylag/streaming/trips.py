@@ -11,6 +11,7 @@ from skylag.operators.merges import keep_first
 from skylag.plans.legs import (
     DATED_LEG,
     ROUTE_LEG,
+    STOPOVER_DAYS,
     Offers,
     leg_of,
     legs_side_by_side,
@@ -54,10 +55,14 @@ def _half_of_day(leg: Column) -> Column:
     return F.when(leg == 1, "AM").when(leg == 2, "PM")
 
 
-def _judged_legs(subscription: Subscription, store: Store, rule: LineRule) -> DataFrame:
-    """The judged feed, with each flight's `leg` and under the column names of the trip tables."""
-    judged = rule.parse(subscription.messages(store.spark)).withColumn("leg", leg_of(F.col("dep_time")))
-    return judged.withColumnsRenamed({"flight_no": "flightno", "arr_delay": "delay"})
+def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return within_reach(stored, batch, "flight_date", F.trunc("flight_date", "week"))
+
+
+def _screened_legs(subscription: Subscription, store: Store, rule: LineRule) -> DataFrame:
+    """The screened feed, with each flight's `leg` and under the column names of the trip tables."""
+    screened = rule.parse(subscription.messages(store.spark)).withColumn("leg", leg_of(F.col("dep_time")))
+    return screened.withColumnsRenamed({"flight_no": "flightno", "arr_delay": "delay"})
 
 
 def start_trip_candidates(
@@ -69,7 +74,7 @@ def start_trip_candidates(
         return [CANDIDATES.add(matches.withColumn("leg_id", F.expr("uuid()")))]
 
     flights = flight_columns(
-        _judged_legs(subscription, store, rule),
+        _screened_legs(subscription, store, rule),
         *ROUTE_LEG,
         *FLIGHT_TIES,
         field("flight_date").alias("flight_date"),
@@ -83,6 +88,16 @@ def answer_from_candidates(store: Store, requests: DataFrame) -> Offers:
     return search_candidates(requests, store.read(CANDIDATES), [*FLIGHT_TIES, "leg_id"], check_times=True)
 
 
+def _waiting_for(arrived: DataFrame, store: Store) -> DataFrame:
+    """The stored legs from around the days on which newly arrived legs need a partner."""
+    stored = store.read(REQUESTED_LEGS)
+    if not store.exists(REQUESTED_LEGS):
+        return stored
+    days_apart = F.when(F.col("leg") == 1, STOPOVER_DAYS).otherwise(-STOPOVER_DAYS)
+    partner_days = arrived.select(F.date_add("flight_date", days_apart).alias("flight_date"))
+    return _on_days_of(stored, partner_days)
+
+
 def _new_itineraries(arrived: DataFrame, waiting: DataFrame, wanted: DataFrame) -> DataFrame:
     """The itineraries that newly arrived legs form with waiting ones or with each other."""
     is_first = F.col("leg") == 1
@@ -108,9 +123,9 @@ def start_trip_itineraries(subscription: Subscription, store: Store, requests: D
 
     def handle(matches: DataFrame) -> list[Change]:
         (arrived,) = store.stage(REQUESTED_LEGS.add(unseen(matches.distinct(), store, REQUESTED_LEGS)))
-        return [arrived, ITINERARIES.add(_new_itineraries(arrived.rows, store.read(REQUESTED_LEGS), wanted))]
+        return [arrived, ITINERARIES.add(_new_itineraries(arrived.rows, _waiting_for(arrived.rows, store), wanted))]
 
-    flights = flight_columns(_judged_legs(subscription, store, DATED_LEG_LINE), *REQUESTED_LEGS.columns)
+    flights = flight_columns(_screened_legs(subscription, store, DATED_LEG_LINE), *REQUESTED_LEGS.columns)
     return start_on_flights(flights, subscription, store, matched(wanted.select(*DATED_LEG)), handle)
 
 
@@ -121,14 +136,13 @@ def start_best_legs(subscription: Subscription, store: Store) -> StreamJob:
     def handle(batch_best: DataFrame) -> list[Change]:
         contenders = having(batch_best, "half")
         if store.exists(BEST_LEGS):
-            nearby = within_reach(store.read(BEST_LEGS), contenders, "flight_date", F.trunc("flight_date", "week"))
-            holders = nearby.select(*BEST_LEGS.key, merit.alias("to_beat"))
+            holders = _on_days_of(store.read(BEST_LEGS), contenders).select(*BEST_LEGS.key, merit.alias("to_beat"))
             contenders = contenders.join(holders, list(BEST_LEGS.key), "left")
             contenders = contenders.where(F.isnull("to_beat") | (merit < F.col("to_beat")))
         return [BEST_LEGS.add_merged(contenders)]
 
-    judged = _judged_legs(subscription, store, DATED_LEG_LINE).withColumn("half", _half_of_day(F.col("leg")))
-    flights = flight_columns(judged, *BEST_LEGS.columns)
+    screened = _screened_legs(subscription, store, DATED_LEG_LINE).withColumn("half", _half_of_day(F.col("leg")))
+    flights = flight_columns(screened, *BEST_LEGS.columns)
     return start_on_flights(flights, subscription, store, merged(BEST_LEGS.merge, BEST_LEGS.key), handle)
 
 

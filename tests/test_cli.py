@@ -1,6 +1,7 @@
 """The command line, from files and messages to printed answers."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +29,11 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert "missing_lines" in run("describe", "audit_feed_loss")
 
 
+def test_every_query_is_in_the_documentation():
+    listing = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_query_is_printed_or_written(spark, run, sample_dir, tmp_path):
     assert len(column(run("query", "report_top_airports", "--data", sample_dir), "rank")) == 10
     run("query", "preview_counters", "--data", sample_dir, "--out", tmp_path / "out")

@@ -1,4 +1,4 @@
-"""Models are judged on flights that they have not seen."""
+"""Models are measured on flights that they have not seen."""
 
 import math
 from datetime import date

@@ -1,4 +1,4 @@
-"""Advice rests on the months before a trip, and is judged by the month in which the trip falls."""
+"""Advice rests on the months before a trip, and is measured in the month in which the trip falls."""
 
 from datetime import date, timedelta
 
@@ -47,7 +47,7 @@ def test_a_recommendation_is_current_on_the_right_day_and_blind_to_the_future(sp
     ]
 
 
-def test_a_new_service_is_judged_by_how_its_hour_does_elsewhere(spark):
+def test_a_new_service_is_rated_by_how_its_hour_does_elsewhere(spark):
     flights = [
         *weekly(MONDAY, origin="FAR", dep_time=600, arr_delay=10),
         *weekly(MONDAY, origin="FAR", dep_time=1100, arr_delay=50, flight_no=2),

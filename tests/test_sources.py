@@ -14,8 +14,8 @@ def lines(spark, *texts):
 
 
 def test_a_line_needs_only_the_fields_that_a_job_reads(spark):
-    verdicts = reasons_by_job(parse_lines(lines(spark, flight_line(9))), JOB_RULES)
-    assert rows(verdicts.select("job", "reason")) == [
+    findings = reasons_by_job(parse_lines(lines(spark, flight_line(9))), JOB_RULES)
+    assert rows(findings.select("job", "reason")) == [
         (job, "short") for job in ("origin_carrier", "origin_dest", "trips", "weekdays")
     ]
 
