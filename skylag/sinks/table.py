@@ -52,8 +52,7 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets Catalyst drop joins against it."""
-        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return spark.createDataFrame([], self.schema).limit(0)
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types."""

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import SparkSession
 from skylag.session import build_session
 from skylag.sinks.store import Store
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import DATA_KINDS, write_tables
 
+OUTCOME = pytest.StashKey[Future]()
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Far from UTC, so that a result that depends on the time zone fails.
@@ -67,6 +69,30 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir: str, odd_dir: str, empty_dir: str) -> dict[str, str]:
+    return dict(zip(DATA_KINDS, (sample_dir, odd_dir, empty_dir)))
+
+
+@pytest.fixture(params=DATA_KINDS)
+def data_dir(request: pytest.FixtureRequest, data_dirs: dict[str, str]) -> str:
+    return data_dirs[request.param]
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest) -> Callable[[Callable], None]:
+    """Run a check with the parameters of this test case, together with those of the test's other cases.
+
+    A job on tiny data mostly waits, so several at a time finish much sooner. The first case runs all
+    that are selected, and each reports its own outcome.
+    """
+
+    def run(check: Callable) -> None:
+        if OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[OUTCOME].result()
+
+    return run

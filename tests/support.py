@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
-from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from skylag.sources.flight_lines import POSITIONS
 from skylag.sources.tables import SCHEMAS, table_path
 
 HEADER = "Year,Date,Number,Origin,Dest,Aircraft,Carrier,Arrival,ArrDelay,Planned,Departure,DepDelay,Miles,Day"
+DATA_KINDS = ("sample", "odd", "empty")
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 ARROW_TYPES = {
@@ -107,9 +106,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What `explain("formatted")` prints. Capturing that would not be safe beside other threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def _sort_key(row: tuple) -> list:
@@ -130,8 +128,13 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert [(field.name, field.type.id) for field in actual.schema] == [
         (field.name, field.type.id) for field in expected.schema
     ]
-    tolerant = [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in rows(expected)
-    ]
-    assert rows(actual) == tolerant
+    doubles = [field.name for field in actual.schema if field.type == pa.float64()]
+    order = [(name, "ascending") for name in sorted(actual.column_names, key=doubles.__contains__)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.column_names:
+        if name in doubles:
+            assert actual[name].is_null() == expected[name].is_null(), name
+            values = (table[name].drop_null().to_numpy() for table in (actual, expected))
+            np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-12, equal_nan=False, err_msg=name)
+        else:
+            assert actual[name].to_pylist() == expected[name].to_pylist(), name

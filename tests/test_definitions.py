@@ -7,16 +7,20 @@ import pytest
 from skylag.catalog import QUERIES
 from skylag.definitions import library_definitions
 from skylag.streaming.trips import stream_trip_candidates
-from tests.support import assert_same, physical_plan, rows, run_sql
+from tests.support import DATA_KINDS, assert_same, physical_plan, rows, run_sql
 
 DEFINITIONS = library_definitions()
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS.keys() & QUERIES.keys()))
-def test_query_equals_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same(result, run_sql(DEFINITIONS[name], data_dir))
+@pytest.mark.parametrize("data", DATA_KINDS)
+def test_query_equals_its_definition(spark, data_dirs, side_by_side, name, data):
+    def check(name, data):
+        result = QUERIES[name](spark, data_dirs[data])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert_same(result, run_sql(DEFINITIONS[name], data_dirs[data]))
+
+    side_by_side(check)
 
 
 def test_trip_candidates_equal_their_definition_under_unique_ids(spark, data_dir):

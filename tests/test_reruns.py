@@ -23,12 +23,15 @@ KEPT_TABLES = {
 
 
 @pytest.mark.parametrize("name", KEPT_TABLES)
-def test_a_second_run_over_the_same_input_changes_nothing(spark, odd_dir, tmp_path, name):
-    first = QUERIES[name](spark, odd_dir, Store(spark, str(tmp_path))).toArrow()
-    store = Store(spark, str(tmp_path))
-    assert_same(QUERIES[name](spark, odd_dir, store), first)
-    assert store.table_names() == KEPT_TABLES[name]
-    assert not any(store.read(TABLES[table]).isEmpty() for table in KEPT_TABLES[name])
+def test_a_second_run_over_the_same_input_changes_nothing(spark, odd_dir, tmp_path, side_by_side, name):
+    def check(name):
+        first = QUERIES[name](spark, odd_dir, Store(spark, str(tmp_path / name))).toArrow()
+        store = Store(spark, str(tmp_path / name))
+        assert_same(QUERIES[name](spark, odd_dir, store), first)
+        assert store.table_names() == KEPT_TABLES[name]
+        assert not any(store.read(TABLES[table]).isEmpty() for table in KEPT_TABLES[name])
+
+    side_by_side(check)
 
 
 def test_a_second_run_reads_only_the_new_files_of_the_feed(spark, store, tmp_path):

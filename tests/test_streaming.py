@@ -110,19 +110,22 @@ def subscription(feed, tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_a_crash_and_a_replay_change_nothing(spark, odd_dir, feed, subscription, tmp_path, name):
-    start, make_arguments, read_result = JOBS[name]
-    arguments, path = make_arguments(spark, odd_dir), str(tmp_path / "store")
+def test_batches_a_crash_and_a_replay_change_nothing(spark, odd_dir, feed, subscription, tmp_path, side_by_side, name):
     messages = odd_tables()["flight_feed"]
     by_time = sorted(messages[300:], key=lambda row: row[3])
     for batch in (messages[:300], [], by_time[300:], by_time[:300]):
         deliver(feed, batch)
 
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        start(subscription, CrashingStore(spark, path), *arguments).wait()
-    start(subscription, Store(spark, path, fold_after=2, retention_seconds=0), *arguments).wait()
+    def check(name):
+        start, make_arguments, read_result = JOBS[name]
+        arguments, path = make_arguments(spark, odd_dir), str(tmp_path / name)
+        own_subscription = replace(subscription, checkpoint=f"{path}/progress")
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            start(own_subscription, CrashingStore(spark, path), *arguments).wait()
+        start(own_subscription, Store(spark, path, fold_after=2, retention_seconds=0), *arguments).wait()
+        assert_same(read_result(Store(spark, path), *arguments), run_sql(library_definitions()[name], odd_dir))
 
-    assert_same(read_result(Store(spark, path), *arguments), run_sql(library_definitions()[name], odd_dir))
+    side_by_side(check)
 
 
 def test_a_running_ranking_is_emitted_and_queryable_after_each_batch(spark, feed, subscription, store):
