@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
 from skylag.catalog import TABLES
-from skylag.cli.common import AddParser, add_out_option, command, deliver, open_store, print_rows
+from skylag.cli.common import AddParser, add_out_option, command, deliver, open_store, print_rows, session
 from skylag.plans import legs, serving
 from skylag.plans.counters import COUNTERS_BY_NAME
 from skylag.plans.snapshots import IMPORTED_LEGS, SNAPSHOTS_BY_NAME
-from skylag.sinks.store import Store
 from skylag.streaming import trips
 
 LEG_SOURCES = ("streamed", "imported", "best")
@@ -19,28 +18,34 @@ LEG_SOURCES = ("streamed", "imported", "best")
 
 def show_top(args: Namespace) -> None:
     """Show the top ten of one airport or route."""
-    question, store = COUNTERS_BY_NAME[args.question], open_store(args)
+    question = COUNTERS_BY_NAME[args.question]
+    if len(args.codes) != len(question.group):
+        raise SystemExit(f"{question.name} is looked up by {' and '.join(question.group)}")
+    if args.counters and args.snapshot:
+        raise SystemExit("--snapshot needs the --store that snapshots were imported into")
     if args.snapshot:
-        means = serving.one_group(question, store.read(SNAPSHOTS_BY_NAME[args.question].table), args.codes)
+        means = serving.one_group(question, open_store(args).read(SNAPSHOTS_BY_NAME[args.question].table), args.codes)
         print_rows(serving.rank_means(question, means, worst_first=args.snapshot == "worst").orderBy("rank"), args)
     else:
-        print_rows(serving.look_up(question, store.read(question.table), *args.codes), args)
+        counters = session().read.parquet(args.counters) if args.counters else open_store(args).read(question.table)
+        print_rows(serving.look_up(question, counters, *args.codes), args)
 
 
-def _offers(store: Store, requests: DataFrame, among: str) -> legs.Offers:
-    if among == "imported":
-        return legs.search_candidates(requests, store.read(IMPORTED_LEGS))
-    return trips.answer_from_candidates(store, requests)
+def _offers(requests: DataFrame, args: Namespace) -> legs.Offers:
+    if args.legs:
+        return legs.search_candidates(requests, session().read.parquet(args.legs))
+    if args.among == "imported":
+        return legs.search_candidates(requests, open_store(args).read(IMPORTED_LEGS))
+    return trips.answer_from_candidates(open_store(args), requests)
 
 
 def show_trip(args: Namespace) -> None:
     """Show the flights for one trip from X by way of Y to Z."""
-    store = open_store(args)
-    request = legs.requests_from_arguments(store.spark, [f"{args.x}:{args.y}:{args.z}"], args.date)
-    if args.among == "best":
-        print_rows(trips.answer_from_best_legs(store, request).drop("request_id"), args)
+    request = legs.requests_from_arguments(session(), [f"{args.x}:{args.y}:{args.z}"], args.date)
+    if args.store and args.among == "best":
+        print_rows(trips.answer_from_best_legs(open_store(args), request).drop("request_id"), args)
         return
-    options, unanswered = _offers(store, request, args.among)
+    options, unanswered = _offers(request, args)
     if refusal := unanswered.first():
         raise SystemExit(f"nothing to offer: {refusal.status}")
     print_rows(options.drop("request_id").orderBy("leg", "rank"), args)
@@ -48,12 +53,11 @@ def show_trip(args: Namespace) -> None:
 
 def answer_trips(args: Namespace) -> None:
     """Answer a whole table of trip requests, and print those that get no answer."""
-    store = open_store(args)
-    requests = legs.parse_requests(store.spark.read.parquet(args.requests))
-    if args.among == "best":
-        deliver(trips.answer_from_best_legs(store, requests), args)
+    requests = legs.parse_requests(session().read.parquet(args.requests))
+    if args.store and args.among == "best":
+        deliver(trips.answer_from_best_legs(open_store(args), requests), args)
         return
-    options, unanswered = _offers(store, requests, args.among)
+    options, unanswered = _offers(requests, args)
     deliver(options, args)
     print_rows(unanswered.orderBy("request_id"), args)
 
@@ -78,21 +82,29 @@ def run_sql(args: Namespace) -> None:
     deliver(store.spark.sql(args.statement), args)
 
 
+def _add_store_or_table(parser: ArgumentParser, option: str, description: str) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--store", help="where the tables are kept")
+    place.add_argument(option, help=description)
+
+
 def add_commands(add: AddParser) -> None:
-    parser = command(add, "top", show_top)
+    parser = command(add, "top", show_top, needs_store=False)
+    _add_store_or_table(parser, "--counters", "a plain Parquet table of counters")
     parser.add_argument("question", choices=COUNTERS_BY_NAME)
     parser.add_argument("codes", nargs="+", metavar="AIRPORT", help="the origin, and for a route the dest")
     parser.add_argument("--snapshot", choices=["best", "worst"], help="rank the imported means, not the counters")
 
-    one = command(add, "trip", show_trip)
+    one = command(add, "trip", show_trip, needs_store=False)
     for stop in legs.TRIP:
         one.add_argument(stop, metavar=stop.upper())
     one.add_argument("date", help="M/D/YYYY, the day of the first leg")
-    many = command(add, "trips", answer_trips)
+    many = command(add, "trips", answer_trips, needs_store=False)
     many.add_argument("--requests", required=True, help="Parquet table of trip requests")
     add_out_option(many)
     for parser in (one, many):
-        parser.add_argument("--among", choices=LEG_SOURCES, default=LEG_SOURCES[0], help="which stored legs to search")
+        _add_store_or_table(parser, "--legs", "a plain Parquet table of stored legs")
+        parser.add_argument("--among", choices=LEG_SOURCES, default=LEG_SOURCES[0], help="which legs of the store")
 
     command(add, "show", show_table).add_argument("table", nargs="?", choices=sorted(TABLES), metavar="TABLE")
 

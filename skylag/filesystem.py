@@ -40,11 +40,18 @@ class Folder:
         entries = self._system.listStatus(self._hadoop_path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
 
-    def last_name(self, subfolder: str, pattern: str) -> str | None:
-        """The greatest name in a subfolder that matches a glob pattern, if any does."""
-        matches = self._system.globStatus(self._path_class(f"{escape_glob(self.path_of(subfolder))}/{pattern}"))
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
+
+    def last_name(self, pattern: str) -> str | None:
+        """The final part of the greatest path that matches a glob pattern, if any does."""
+        matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def subfolders_with(self, name: str) -> set[str]:
+        """The subfolders that hold a file or folder of this name."""
+        return {match.getPath().getParent().getName() for match in self._matches(f"*/{name}")}
+
     def size(self, name: str) -> int:
         """The bytes in all files below a name."""
         return self._system.getContentSummary(self._hadoop_path(name)).getLength()

@@ -20,8 +20,8 @@ def least_cost_paths(links: DataFrame, network: Sequence[str] = (), links_per_ta
     """The least total `cost` from `src` to every other `dst` that it reaches, over any number of links.
 
     Costs must not be negative. Each value of the `network` columns is a graph of its own. The result
-    can be far larger than the links, so the work is divided by where paths start. That takes one
-    shuffle if no network has more than `links_per_task` links, and one join per hop otherwise.
+    can be far larger than the links, so the work is divided by where paths start. If no network has
+    more than `links_per_task` links, tasks search it on their own. Otherwise every hop is a join.
     """
     between_nodes = links.where(F.col("src") != F.col("dst"))
     links = materialize(between_nodes.groupBy(*network, "src", "dst").agg(F.min("cost").alias("cost")))

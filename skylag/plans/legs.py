@@ -246,7 +246,8 @@ def serve_trip_legs(spark: SparkSession, data_dir: str, store: Store | None = No
 
     Flights are ranked by arrival delay within each request and leg. The table was filtered by time of
     day when it was filled, so times are not looked at again. Requests that are invalid or have no first
-    leg get no rows and are listed in the table `unanswered_requests`.
+    leg get no rows and are listed in the table `unanswered_requests`. `skylag trip` answers a single
+    X, Y, Z and date.
     """
     offers = search_candidates(read_requests(spark, data_dir), read_table(spark, data_dir, "stored_legs"))
     return offers.report(store or Store.scratch(spark))

@@ -76,7 +76,8 @@ def serve_origin_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whom to fly with from an airport: up to ten carriers for every 'origin_carrier' lookup.
 
     Mean departure delays are computed from the counters on reading, and a counter that gives none
-    comes last. A lookup for an unknown airport has no rows.
+    comes last. A lookup for an unknown airport has no rows. `look_up` and `skylag top` answer a single
+    call.
     """
     return _from_counters(spark, data_dir, ORIGIN_CARRIER)
 

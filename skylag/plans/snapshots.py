@@ -208,7 +208,8 @@ def import_origin_carrier_snapshot(spark: SparkSession, data_dir: str, store: St
     """Bring the table `origin_carrier_means` up to the newest snapshot in the landing area.
 
     The snapshot replaces the whole table, so a key that it lacks is gone. A key that it repeats keeps
-    its last good line. Bad lines go to `rejected_csv_lines`, and no folder is imported twice.
+    its last good line. Bad lines go to `rejected_csv_lines`, and no folder is imported twice. This reads
+    the landing area from the table `snapshot_files`; `skylag import` does the same for real folders.
     """
     return _imported(spark, data_dir, store, ORIGIN_CARRIER_SNAPSHOT)
 

@@ -161,7 +161,7 @@ class Store:
         is_recent = time.monotonic() - self._published_at < RECENT_SECONDS
         if known and is_recent and not self._root.has(_manifest_name(known.version + 1)):
             return known
-        newest = self._root.last_name(MANIFESTS, "*.json")
+        newest = self._root.last_name(f"{MANIFESTS}/*.json")
         return _Manifest(**json.loads(self._root.read_text(f"{MANIFESTS}/{newest}"))) if newest else _Manifest()
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:

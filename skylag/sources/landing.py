@@ -54,7 +54,8 @@ class LandingFolders:
 
     def paths(self) -> DataFrame:
         names = self._root.names(folders_only=True)
-        finished = [self._root.path_of(name) for name in names if not self._root.has(f"{name}/{UNFINISHED_MARK}")]
+        unfinished = self._root.subfolders_with(UNFINISHED_MARK)
+        finished = [self._root.path_of(name) for name in names if name not in unfinished]
         return self._spark.createDataFrame(pa.table({"dir_path": pa.array(finished, pa.string())}))
 
     def folder_lines(self, dir_path: str) -> DataFrame:

@@ -62,6 +62,18 @@ def test_files_become_counters_then_a_snapshot_then_an_answer(run, tmp_path):
     assert column(run("top", "origin_carrier", "AAA", "--snapshot", "worst", *store), "carrier") == ["SLOW", "C1"]
 
 
+def test_single_calls_are_answered_from_plain_tables(run, tmp_path):
+    counters = [("AAA", "BBB", "SLOW", 9, 1), ("AAA", "BBB", "C1", 9, 2)]
+    stored = [("a", 7, "AAA", "BBB", "C1", "2024-01-01", 900, 0)]
+    write_tables(tmp_path, {"route_carrier_counters": counters, "stored_legs": stored})
+    top = ["top", "--counters", tmp_path / "route_carrier_counters.parquet", "route_carrier", "AAA"]
+    assert column(run(*top, "BBB"), "carrier") == ["C1", "SLOW"]
+    with pytest.raises(SystemExit, match="origin and dest"):
+        run(*top)
+    trip = run("trip", "AAA", "BBB", "CCC", "1/1/2024", "--legs", tmp_path / "stored_legs.parquet")
+    assert column(trip, "flightno") == ["7"]
+
+
 def test_messages_become_a_ranking_and_a_trip(spark, run, tmp_path):
     onward = flight_line(origin="BBB", dest="CCC", flight_date="2024-01-03", dep_time=1300, flight_no=2)
     deliver(tmp_path / "feed", [message(1, flight_line()), message(2, onward)])

@@ -1,9 +1,12 @@
+import csv
 import gzip
+import io
+from random import Random
 
 import pytest
 
 from skylag.sources.feed import messages_from_records, topic_options
-from skylag.sources.flight_lines import JOB_RULES, parse_lines, reasons_by_job
+from skylag.sources.flight_lines import JOB_RULES, parse_lines, reasons_by_job, usable
 from skylag.sources.quoted_lines import parse_quoted_lines
 from skylag.sources.text_files import read_new_text_files, read_text_files
 from tests.support import HEADER, NEW_YEAR, file_rows, flight_line, frame, rows, write_files
@@ -49,6 +52,38 @@ def test_quoted_lines_follow_csv_strictly(spark, line, expected):
     assert rows(parse_quoted_lines(lines(spark, line)).select("origin", "arr_delay", "reason")) == [expected]
 
 
+def random_lines(pieces, how_many=3000):
+    """Made-up lines of 12 to 16 fields, each pasted together from a few pieces."""
+    random = Random(4)
+    return [
+        ",".join("".join(random.choices(pieces, k=random.randrange(3))) for _ in range(random.randrange(12, 17)))
+        for _ in range(how_many)
+    ]
+
+
+def test_random_lines_are_read_as_plain_python_reads_them(spark):
+    def number(text):
+        return int(text) if text.isascii() and text.isdigit() and int(text) < 2**63 else 0
+
+    texts = random_lines(["7", "0", "9" * 18, "-", " ", "\n", "\N{EM SPACE}", "\N{ARABIC-INDIC DIGIT ONE}", "Origin"])
+    expected = [
+        (fields[3].strip(), fields[4], fields[6].strip(), number(fields[8]), number(fields[11]))
+        for fields in (text.split(",") for text in texts)
+        if fields[3].strip() != "Origin"
+    ]
+    flights = usable(JOB_RULES["origin_carrier"].parse(lines(spark, *texts)))
+    assert rows(flights.select("origin", "dest", "carrier", "arr_delay", "dep_delay")) == sorted(expected)
+
+
+def test_whatever_the_csv_module_writes_is_read_back(spark):
+    random = Random(6)
+    records = [["".join(random.choices('a," \\', k=random.randrange(1, 5))) for _ in range(14)] for _ in range(1000)]
+    written = io.StringIO()
+    csv.writer(written).writerows(records)
+    flights = usable(parse_quoted_lines(lines(spark, *written.getvalue().splitlines())))
+    assert rows(flights.select("origin", "dest", "carrier")) == sorted((each[3], each[4], each[6]) for each in records)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     many_lines = [f"line {number}" * (number % 3) for number in range(3000)]
     files = {"big+1 %.txt": many_lines, "sub/small.txt": ["a", "", "a"]}

@@ -209,24 +209,32 @@ def test_without_trips_no_candidate_is_kept(spark, feed, subscription, store):
     assert store.read(trips.CANDIDATES).isEmpty()
 
 
-def test_busiest_routes_stay_within_their_error_over_many_batches(spark, sample_dir, feed, subscription, store):
-    messages = rows(run_sql("FROM flight_feed", sample_dir))
-    for first in range(4):
-        deliver(feed, messages[first::4])
-    rankings.start_busiest_routes(subscription, store, capacity=1000).wait()
-
+def assert_routes_within_their_error(result, data_dir):
     sql = """
         SELECT f[4], f[5], count(*) FROM (SELECT string_split(line, ',') AS f FROM flight_feed)
         WHERE len(f) >= 5 AND f[4] <> 'Origin' GROUP BY ALL
     """
-    truth = {(origin, dest): flights for origin, dest, flights in rows(run_sql(sql, sample_dir))}
+    truth = {(origin, dest): flights for origin, dest, flights in rows(run_sql(sql, data_dir))}
     total = sum(truth.values())
-    found = {(origin, dest): counts for origin, dest, *counts in rows(rankings.busiest_routes(store))}
-    assert store.read(rankings.ROUTE_SUMMARY).count() <= 1000 < len(truth)
+    found = {(origin, dest): counts for origin, dest, *counts in rows(result)}
     assert {route for route in truth if truth[route] >= total / 500} <= found.keys()
     for route, counts in found.items():
         assert truth[route] >= total / 1000
         assert counts == [pytest.approx(truth[route], abs=total / 1000), total]
+    return len(truth)
+
+
+def test_busiest_routes_stay_within_their_error(spark, data_dir):
+    assert_routes_within_their_error(rankings.stream_approx_busiest_routes(spark, data_dir), data_dir)
+
+
+def test_busiest_routes_stay_within_their_error_over_many_batches(spark, sample_dir, feed, subscription, store):
+    messages = rows(run_sql("FROM flight_feed", sample_dir))
+    for first in range(4):
+        deliver(feed, messages[first::4])
+    rankings.start_busiest_routes(subscription, store, capacity=1000).wait()
+    routes = assert_routes_within_their_error(rankings.busiest_routes(store), sample_dir)
+    assert store.read(rankings.ROUTE_SUMMARY).count() <= 1000 < routes
 
 
 def test_files_load_once_even_if_progress_is_lost(feed, subscription, store, tmp_path):
