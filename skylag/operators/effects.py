@@ -69,18 +69,26 @@ def _shrunken_steps(evidence: DataFrame) -> DataFrame:
     `noise`. A group with little evidence, or a level that does not matter, keeps an effect near 0.
     Where no group has both halves, rows are trusted to be independent.
     """
+    halves = {"one": "half", "other": "NOT half"}
+    sums = (
+        F.expr(f"zeroifnull(sum({measure}) FILTER (WHERE {condition})) AS {name}_{measure}")
+        for name, condition in halves.items()
+        for measure in ("slope", "curvature")
+    )
     groups = (
         evidence.groupBy("term")
-        .agg(
-            F.sum("slope").alias("slope"),
-            F.sum("curvature").alias("curvature"),
-            F.expr("sum(slope) FILTER (WHERE half) / sum(curvature) FILTER (WHERE half) AS one"),
-            F.expr("sum(slope) FILTER (WHERE NOT half) / sum(curvature) FILTER (WHERE NOT half) AS other"),
-            F.expr("sum(curvature) FILTER (WHERE half) / sum(curvature) AS balance"),
+        .agg(*sums)
+        .selectExpr(
+            "term",
+            "slice(term, 1, 1) AS level",
+            "one_slope + other_slope AS slope",
+            "one_curvature + other_curvature AS curvature",
+            "try_divide(one_slope, one_curvature) AS one",
+            "try_divide(other_slope, other_curvature) AS other",
+            "one_curvature * other_curvature / (one_curvature + other_curvature) AS weight",
         )
-        .selectExpr("*", "slice(term, 1, 1) AS level", "curvature * balance * (1 - balance) AS weight")
     )
-    shared = F.expr("sum(weight * one * other) / sum(weight)")
+    shared = F.expr("try_divide(sum(weight * one * other), sum(weight))")
     beyond_chance = F.expr("sum(slope * slope / curvature - 1) / sum(curvature)")
     # One row per level, so it is safe to broadcast.
     levels = groups.groupBy("level").agg(

@@ -47,7 +47,7 @@ def quarantined_messages(feed: DataFrame) -> DataFrame:
     """One row per message and standing job that cannot use it. Codes are taken as they were sent."""
     rules = {job: replace(rule, trimmed=()) for job, rule in JOB_RULES.items()}
     return (
-        reasons_by_job(parse_lines(feed), rules)
+        reasons_by_job(parse_lines(WHOLE_LINE.suspects(feed)), rules)
         .groupBy("msg_id", "job", "reason", "line")
         .agg(F.count("*").alias("deliveries"))
         .withColumn("field_count", F.regexp_count("line", F.lit(",")) + 1)

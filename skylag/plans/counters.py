@@ -98,7 +98,7 @@ def _count_files(lines: DataFrame, questions: Sequence[CounterQuestion]) -> dict
     return {
         **{each.table: each.increments(usable(each.rule.screen(sums)), F.col("lines")) for each in questions},
         COUNTED_FILES: sums.select("file_name").distinct().withColumn("job", F.explode(F.lit(list(rules)))),
-        COUNTER_REJECTS: reasons_by_job(sums, rules).select("job", "file_name", "reason", "suspect.*"),
+        COUNTER_REJECTS: reasons_by_job(having(sums, "suspect"), rules).select("*", "suspect.*"),
     }
 
 

@@ -94,6 +94,14 @@ class LineRule:
         """Parse and screen lines. `usable` and `rejected` then tell them apart."""
         return self.screen(parse_lines(lines, self.last_field))
 
+    def suspects(self, lines: DataFrame) -> DataFrame:
+        """Drop the lines that are surely usable, without splitting them. For jobs that want only the rejects."""
+        if self.needs_date:
+            return lines
+        line = F.col("line")
+        has_too_few_commas = F.substring_index(line, ",", POSITIONS[self.last_field]).eqNullSafe(line)
+        return lines.where(has_too_few_commas | line.contains(HEADER_ORIGIN))
+
 
 # The rules of the seven standing jobs on the feed. Their batch twins use the same ones.
 JOB_RULES = {
@@ -129,4 +137,4 @@ def fails_any(rules: Iterable[LineRule]) -> Column:
 def reasons_by_job(parsed: DataFrame, rules: Mapping[str, LineRule]) -> DataFrame:
     """One row per parsed line and `job` that cannot use it, with the `reason`."""
     findings = [F.struct(F.lit(job).alias("job"), rule.reason().alias("reason")) for job, rule in rules.items()]
-    return rejected(parsed.where(fails_any(rules.values())).select("*", F.inline(F.array(*findings))))
+    return rejected(parsed.select("*", F.inline(F.array(*findings))))

@@ -85,7 +85,7 @@ def start_live_ranking(
             output_mode="complete",
             after_batch=announce,
         )
-    rejects = rejected(question.rule.parse(messages)).select(*FEED_REJECTS.columns)
+    rejects = rejected(question.rule.parse(question.rule.suspects(messages))).select(*FEED_REJECTS.columns)
     return counting + start_query(rejects, subscription, store, lambda rows: [FEED_REJECTS.add(rows)], name="rejects")
 
 

@@ -85,3 +85,9 @@ def test_recommended_flights_beat_a_random_pick_in_unseen_months(spark, large_sa
 def test_every_request_gets_one_answer(spark, data_dir):
     asked = read_table(spark, data_dir, "trip_requests").select("request_id")
     assert rows(recommend_trip_flights(spark, data_dir).select("request_id")) == rows(asked)
+
+
+def test_outcomes_have_delays_exactly_where_a_recommended_service_flew(spark, data_dir):
+    for _, _, recommended, flown, *delays in rows(backtest_trip_recommendations(spark, data_dir)):
+        assert 0 <= flown <= recommended
+        assert [delay is not None for delay in delays] == [flown > 0] * 3

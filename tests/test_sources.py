@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from skylag.sources.feed import messages_from_records, topic_options
-from skylag.sources.flight_lines import JOB_RULES, parse_lines, reasons_by_job, usable
+from skylag.sources.flight_lines import JOB_RULES, parse_lines, reasons_by_job, rejected, usable
 from skylag.sources.quoted_lines import parse_quoted_lines
 from skylag.sources.text_files import read_new_text_files, read_text_files
 from tests.support import HEADER, NEW_YEAR, file_rows, flight_line, frame, rows, write_files
@@ -23,6 +23,15 @@ def test_a_line_needs_only_the_fields_that_a_job_reads(spark):
     ]
 
 
+@pytest.mark.parametrize("job", ["airports", "origin_carrier", "weekdays"])
+def test_every_rejected_line_is_among_the_suspects(spark, job):
+    rule = JOB_RULES[job]
+    given = lines(spark, None, HEADER, flight_line(origin=" Origin"), *map(flight_line, range(1, 17)))
+    suspects = rows(rule.suspects(given))
+    assert set(rows(rejected(rule.parse(given)).select("line"))) <= set(suspects)
+    assert (flight_line(),) not in suspects
+
+
 def test_only_the_airport_and_carrier_job_trims_codes(spark):
     padded = lines(spark, flight_line(carrier=" AA\t"), flight_line(origin=" Origin"))
     columns = ["origin", "carrier", "reason"]
