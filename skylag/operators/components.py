@@ -4,88 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.operators.sizes import ROWS_PER_TASK, groups_fit
-from skylag.workspace import materialize, materialize_as_table
+from skylag.operators.skew import join_groups, with_least
+from skylag.workspace import materialize_as_table, until_settled
 
 
-def connected_components(
-    links: DataFrame, network: Sequence[str] = (), links_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Every `node` with its `component`, named by the least node in it, and the `component_size`.
+def connected_components(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+    """Every `node` with its `component`, which is named by the least node in it.
 
-    Direction is ignored. Each value of the `network` columns is a graph of its own. If none has more
-    than `links_per_task` distinct links, one shuffle hands each to a task. Otherwise the links of
-    all networks are rewired by joins.
+    Direction is ignored. Each value of the `network` columns is a graph of its own. Links are rewired
+    towards lesser nodes until each component is a star. That never adds links and takes few passes even
+    on long chains (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     ends = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("other")
-    links = materialize(links.select(*network, *ends).distinct())
-    label = _label_in_tasks if groups_fit(links, network, links_per_task) else _label_by_joins
-    return label(links, network)
+    start = links.select(*network, *ends).distinct().withColumn("moved", F.col("node") != F.col("other"))
+    stars = until_settled(start, lambda downward: _rewire(downward, network), "moved")
+    members = stars.withColumn("node", F.explode(F.array("node", "other")))
+    return members.groupBy(*network, "node").agg(F.min("other").alias("component"))
 
 
-def _label_in_tasks(links: DataFrame, network: Sequence[str]) -> DataFrame:
-    """Union-find on arrays, network by network: of two linked roots, the greater is hung under the lesser."""
-
-    def label(own_links: pa.Table) -> pa.Table:
-        nodes = pa.chunked_array(own_links["node"].chunks + own_links["other"].chunks).unique().sort()
-        ends = np.array([pc.index_in(own_links[end], nodes).to_numpy() for end in ("node", "other")])
-        root = np.arange(len(nodes))
-        while not np.array_equal(*root[ends]):
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-        labels = {name: pa.repeat(own_links[name][0], len(nodes)) for name in network}
-        sizes = np.bincount(root)[root]
-        return pa.table({**labels, "node": nodes, "component": nodes.take(root), "component_size": sizes})
-
-    schema = links.withColumnRenamed("other", "component").schema.toNullable().add("component_size", "long")
-    return links.groupBy(*network).applyInArrow(label, schema)
-
-
-def _label_by_joins(links: DataFrame, network: Sequence[str]) -> DataFrame:
-    """Rewire links towards lesser nodes until each component is a star.
-
-    That never adds links and takes few passes even on long chains (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014).
-    """
-    is_loop = F.col("node") == F.col("other")
-    downward = links.where(~is_loop).withColumn("moved", F.lit(True))
-    while not downward.where("moved").isEmpty():
-        downward = materialize_as_table(_rewire(downward, network))
-    members = (
-        downward.drop("moved")
-        .unionByName(links.where(is_loop))
-        .withColumn("node", F.explode(F.array("node", "other")))
-        .groupBy(*network, "node")
-        .agg(F.min("other").alias("component"))
-    )
-    sizes = members.groupBy(*network, "component").agg(F.count("*").alias("component_size"))
-    return members.join(sizes, [*network, "component"]).select(*members.columns, "component_size")
+def with_sizes(members: DataFrame, network: Sequence[str] = ()) -> DataFrame:
+    """Add the `component_size` to the result of `connected_components`."""
+    component = [*network, "component"]
+    sizes = materialize_as_table(members.groupBy(*component).agg(F.count("*").alias("component_size")))
+    return join_groups(members, sizes, component, "component_size").select(*members.columns, "component_size")
 
 
 def _rewire(downward: DataFrame, network: Sequence[str]) -> DataFrame:
     """Point each node's greater neighbours, and then its lesser ones, at the least node it knows.
 
     Links lead from a `node` to a lesser `other`, before and after. `moved` marks those that changed.
+    Loops stay as they are, because they may be all that is known of a node.
     """
     node = [*network, "node"]
-
-    def with_least_neighbour(links: DataFrame) -> DataFrame:
-        return links.join(links.groupBy(*node).agg(F.min("other").alias("least")), node)
-
     both_ways = downward.selectExpr(*network, "stack(2, node, other, other, node) AS (node, other)")
     greater_moved = (
-        with_least_neighbour(both_ways)
+        with_least(both_ways, node, "other", "least")
         .where("other > node")
         .selectExpr(*network, "other AS node", "least(least, node) AS other", "least < node AS moved")
     )
-    lesser_moved = with_least_neighbour(greater_moved).selectExpr(
+    lesser_moved = with_least(greater_moved, node, "other", "least").selectExpr(
         *network, "if(other = least, node, other) AS node", "least AS other", "moved OR other != least AS moved"
     )
-    return lesser_moved.groupBy(*node, "other").agg(F.max("moved").alias("moved"))
+    return lesser_moved.union(downward.where("node = other")).groupBy(*node, "other").agg(F.max("moved").alias("moved"))

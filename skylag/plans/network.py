@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.delays import minutes_late
-from skylag.operators.components import connected_components
+from skylag.operators.components import connected_components, with_sizes
 from skylag.operators.filters import having
 from skylag.operators.pagerank import pagerank
 from skylag.operators.paths import least_cost_paths
@@ -40,7 +40,8 @@ def least_delays(history: DataFrame) -> DataFrame:
 def monthly_components(history: DataFrame) -> DataFrame:
     """The group of connected airports that each airport belongs to, per carrier and month."""
     links = _as_links(history, "carrier", "flight_date").withColumn("month_start", F.trunc("flight_date", "month"))
-    return connected_components(links, ["carrier", "month_start"]).withColumnRenamed("node", "airport")
+    network = ["carrier", "month_start"]
+    return with_sizes(connected_components(links, network), network).withColumnRenamed("node", "airport")
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.filesystem import Folder
 from skylag.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,6 +47,23 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. In a loop of self-joins that estimate is
     squared in every pass, until computing it takes longer than the job.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def until_settled(rows: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str) -> DataFrame:
+    """Apply `step` until the column `unsettled` is true in no row.
+
+    Every pass is stored as a table in the shared folder, which is removed once the next one is complete.
+    """
+    passes = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "passes"))
+    number, rows = 0, _stored(rows, passes.path_of("0"))
+    while not rows.where(unsettled).isEmpty():
+        rows = _stored(step(rows), passes.path_of(str(number + 1)))
+        passes.remove(str(number))
+        number += 1
+    return rows

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from skylag.operators.components import connected_components
+from skylag.operators.components import connected_components, with_sizes
 from skylag.operators.pagerank import pagerank
 from skylag.operators.paths import least_cost_paths
 from skylag.operators.sizes import ROWS_PER_TASK
@@ -71,13 +71,13 @@ def test_paths_stay_within_their_own_network(spark, links_per_task):
     assert rows(least_cost_paths(links, ["name"], links_per_task)) == expected
 
 
-@either_way
-def test_components_of_long_chains_and_random_networks(spark, links_per_task):
+def test_components_of_long_chains_and_random_networks(spark):
     random = Random(3)
     shuffled = random.sample(range(200), 200)
     networks = {
         "sorted chain": [(node, node + 1) for node in range(200)],
         "shuffled chain": list(zip(shuffled, shuffled[1:])),
+        "hub": [(500, node) for node in range(400, 700)],
         "sparse": [(random.randrange(150), random.randrange(150)) for _ in range(100)] + [(999, 999)],
     }
     expected = []
@@ -88,5 +88,5 @@ def test_components_of_long_chains_and_random_networks(spark, links_per_task):
             members.update(dict.fromkeys(joined, joined))
         expected += [(name, node, min(component), len(component)) for node, component in members.items()]
     links = [(name, *pair) for name, pairs in networks.items() for pair in pairs]
-    found = connected_components(frame(spark, links, "name string, src int, dst int"), ["name"], links_per_task)
-    assert rows(found) == sorted(expected)
+    found = connected_components(frame(spark, links, "name string, src int, dst int"), ["name"])
+    assert rows(with_sizes(found, ["name"])) == sorted(expected)
