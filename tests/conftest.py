@@ -6,12 +6,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skylag.session import build_session
 from skylag.sinks.store import Store
 from tests.odd_tables import odd_tables
-from tests.support import DATA_KINDS, write_tables
+from tests.support import DATA_KINDS, physical_plan, write_tables
 
 OUTCOME = pytest.StashKey[Future]()
 SETTINGS = {
@@ -44,19 +44,40 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[str]:
+    """Collects the plan of everything that is written or checkpointed, which the plan of a result no longer shows."""
+    plans, frames = [], type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+
+    def noted(rows: DataFrame) -> DataFrame:
+        plans.append(physical_plan(rows))
+        return rows
+
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    return plans
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
