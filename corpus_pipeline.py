@@ -27,7 +27,8 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
-    return packed.select(*(name if name in ("doc_id", "text") else F.col("row")[name].alias(name) for name in like.columns))
+    columns = (name if name in ("doc_id", "text") else F.col("row")[name].alias(name) for name in like.columns)
+    return packed.select(*columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ class _Encoder:
         word, start = enumerate_runs(lengths)
         token = self.byte_ids[words.data]
         next_token = pa.array(np.roll(token, -1), mask=start == lengths[word] - 1)
-        rows = {"word": word.astype(np.int32), "start": start.astype(np.int16), "token": token, "next_token": next_token}
+        rows = dict(word=word.astype(np.int32), start=start.astype(np.int16), token=token, next_token=next_token)
         self.database.register("word_bytes", pa.table(rows).filter(lengths[word] <= LONGEST_SQL_WORD))
         word, token = self.database.execute(CONTRACT_PAIRS).fetchnumpy().values()
 

@@ -25,13 +25,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     """Mark the words of documents that lie in any occurrence of `window` consecutive words of a benchmark item.
 
     Words are compared without ASCII case and punctuation. With `slack`, the words of a window may stand up to that far
-    from their places. Adds `n_words`, `n_hit`, `hit_positions` (from 0), `item_ids` (as text, sorted) and `contaminated`.
+    from their places. Adds `n_words`, `n_hit`, `hit_positions` (from 0), `item_ids` (as text, sorted) and
+    `contaminated`.
 
     A null or empty text, of a document or an item, has no words and matches nothing. An item of fewer words counts
     as one window. One without an id hits words but is not listed. Repeated rows of either table change nothing.
     """
     windows = materialize_as_table(item_windows(benchmark, window))
-    phrases = materialize_as_table(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    numbered = windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
+    phrases = materialize_as_table(numbered)
     index = PositionalIndex.build(documents, phrases.select(F.explode("terms").alias("term")))
     items = broadcast_if_small(windows.join(phrases, "terms").select("phrase", "item"))
     findings = (
@@ -39,7 +41,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         .join(items, "phrase")
         .select(*KEY, "item", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set("position")).alias("positions"), F.sort_array(F.collect_set("item")).alias("items"))
+        .agg(
+            F.sort_array(F.collect_set("position")).alias("positions"),
+            F.sort_array(F.collect_set("item")).alias("items"),
+        )
     )
 
     def result(found: Column) -> Column:
@@ -56,7 +61,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and a digest of the items concerned."""
+    """How many words of each document lie in ten-word passages of the benchmark, and a digest of those items' ids."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(documents, benchmark).select(
         "doc_id",

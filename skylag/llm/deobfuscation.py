@@ -16,7 +16,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skylag.llm.blocks import block_column, map_blocks
 from skylag.llm.corpus import whole_text, with_fields
@@ -34,7 +33,7 @@ LEET = {
     "!": "i", "$": "s", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 SEPARATORS = " .-_*"
-# The channel, in nats: a sign that is a letter, a sign or gap that is meant as such, a gap inside a word, surplus copies.
+# The channel's costs in nats: a sign for a letter, a sign or gap meant as such, a gap inside a word, surplus copies.
 LEET_COST, LITERAL_COST, GAP_COST, REPEAT_COST = 1.0, 4.0, 0.5, 2.0
 
 
@@ -59,7 +58,8 @@ def _count_grams(block: pa.RecordBatch, folding: np.ndarray) -> dict:
     letters = letter_stream(block["text"], folding).data
     # Read at every second byte, big-endian 16-bit letters give each n-gram as one number.
     padded = np.concatenate([np.full(ORDER - 1, SPACE), letters], dtype=">u2", casting="unsafe")
-    grams, counts = np.unique(np.ndarray(len(letters), ">u8", padded, strides=(2,)).astype(np.uint64), return_counts=True)
+    packed = np.ndarray(len(letters), ">u8", padded, strides=(2,)).astype(np.uint64)
+    grams, counts = np.unique(packed, return_counts=True)
     endings = np.concatenate([grams & (2 ** (16 * length) - 1) for length in range(1, ORDER + 1)])
     slots, place = np.unique(endings * GOLDEN >> (64 - SLOT_BITS), return_inverse=True)
     return {"slot": slots, "count": np.bincount(place, np.tile(counts, ORDER)).astype(np.int64)}

@@ -1,4 +1,4 @@
-"""Sparse multinomial logistic regression by follow-the-regularised-leader (McMahan et al., 2013), and its calibration."""
+"""Sparse multinomial logistic regression by follow-the-regularised-leader (McMahan et al., 2013), and calibration."""
 
 from __future__ import annotations
 

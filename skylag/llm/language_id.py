@@ -104,7 +104,8 @@ def _inverse_frequencies(known: DataFrame, total: int) -> np.ndarray:
     folding = folding_table()
 
     def count(block: pa.RecordBatch) -> dict:
-        return dict(zip(("feature", "texts"), np.unique(_gram_counts(block["text"], folding).features, return_counts=True)))
+        features, texts = np.unique(_gram_counts(block["text"], folding).features, return_counts=True)
+        return {"feature": features, "texts": texts}
 
     counted = map_blocks(known.select("text"), count, "feature int, texts long", BLOCK_BYTES)
     features, texts = (column.to_numpy() for column in counted.groupBy("feature").sum("texts").toArrow())
@@ -123,7 +124,8 @@ def _draw_examples(known: DataFrame, sizes: dict[str, int], idf: np.ndarray, mos
         lists = (pa.ListArray.from_arrays(offsets, items) for items in (features, values.astype(np.float32)))
         return dict(zip(("features", "values"), lists)) | {name: block[name] for name in ("lang", "draw")}
 
-    vectors = map_blocks(drawn, vectorise, "features array<int>, values array<float>, lang string, draw double", BLOCK_BYTES)
+    schema = "features array<int>, values array<float>, lang string, draw double"
+    vectors = map_blocks(drawn, vectorise, schema, BLOCK_BYTES)
     sample = vectors.orderBy("draw", "lang").limit(most).toArrow()
     return [
         Example(features.values.to_numpy(), values.values.to_numpy(), labels[language.as_py()])
@@ -156,7 +158,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
         return predict
 
-    return with_fields(documents, block_column(start, "lang_pred string, score double", whole_text(), block_bytes=BLOCK_BYTES))
+    predicted = block_column(start, "lang_pred string, score double", whole_text(), block_bytes=BLOCK_BYTES)
+    return with_fields(documents, predicted)
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,7 +107,8 @@ def _date(value: str, permute: Permutation, order: str) -> str:
     image = date.fromordinal(*permute.choices([day.toordinal()], [DAYS], "date"))
     named = fields["month"] in MONTHS
     width = 1 if named else min(map(len, fields.values()))
-    written = (MONTHS[image.month - 1] if named and name == "month" else f"{getattr(image, name):0{width}}" for name in fields)
+    new = {name: f"{getattr(image, name):0{width}}" for name in fields}
+    written = iter((new | {"month": MONTHS[image.month - 1]} if named else new).values())
     return re.sub(r"\w+", lambda _: next(written), value)
 
 
@@ -123,8 +124,12 @@ class Format(NamedTuple):
     pseudonym: Callable[[str, Permutation], str]
 
 
+def _alone(pattern: str) -> str:
+    """The pattern as the value, if it is no part of a longer number."""
+    return rf"(?<![0-9][./-])({pattern})(?!\w|[./-][0-9])"
+
+
 _MONTH = f"(?:{'|'.join(MONTHS)})"
-_BEGIN, _END = r"(?<![0-9][./-])", r"(?!\w|[./-][0-9])"
 # Where two formats claim the same characters, the earlier one gets them.
 FORMATS = (
     Format("email", r"([\w.+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,63})", _email),
@@ -135,18 +140,19 @@ FORMATS = (
         r"(?=[\w+/-]{0,255}[0-9])([\w+/-]{8,256})(?![\w+/-])",
         _credential,
     ),
-    Format("iban", r"([A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?))(?!\w)", _iban),
-    Format("card", rf"{_BEGIN}([0-9]{{13,19}}|[0-9]{{4}}(?:(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}})){_END}", _card),
-    Format("ssn", rf"{_BEGIN}([0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}){_END}", _ssn),
-    Format("ipv4", rf"{_BEGIN}([0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}})(?!\w|\.[0-9])", _ipv4),
+    Format("iban", _alone("[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"), _iban),
+    Format("card", _alone("[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"), _card),
+    Format("ssn", _alone("[0-9]{3}-[0-9]{2}-[0-9]{4}"), _ssn),
+    Format("ipv4", r"(?<![0-9]\.)([0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])", _ipv4),
     Format("ipv6", r"(?<!:)(?=[A-Fa-f:]{0,38}[0-9])([0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7})(?![\w:])", _ipv6),
-    Format("phone", rf"{_BEGIN}((?:\+1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[.-][0-9]{{4}}){_END}", _phone),
-    Format("phone", rf"(\+[1-9](?:[ .-]?\(?[0-9]\)?){{6,13}}[0-9]){_END}", _phone),
-    Format("date", rf"{_BEGIN}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:(?=T[0-9])|{_END})", partial(_date, order="year month day")),
-    Format("date", rf"{_BEGIN}([0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}){_END}", partial(_date, order="month day year")),
-    Format("date", rf"{_BEGIN}([0-9]{{1,2}}\.[0-9]{{1,2}}\.[0-9]{{4}}){_END}", partial(_date, order="day month year")),
-    Format("date", rf"({_MONTH} [0-9]{{1,2}}, [0-9]{{4}}){_END}", partial(_date, order="month day year")),
-    Format("date", rf"{_BEGIN}([0-9]{{1,2}} {_MONTH} [0-9]{{4}}){_END}", partial(_date, order="day month year")),
+    Format("phone", _alone(r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"), _phone),
+    Format("phone", _alone(r"\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9]"), _phone),
+    Format("date", "([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]", partial(_date, order="year month day")),
+    Format("date", _alone("[0-9]{4}-[0-9]{2}-[0-9]{2}"), partial(_date, order="year month day")),
+    Format("date", _alone("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"), partial(_date, order="month day year")),
+    Format("date", _alone(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"), partial(_date, order="day month year")),
+    Format("date", _alone(_MONTH + " [0-9]{1,2}, [0-9]{4}"), partial(_date, order="month day year")),
+    Format("date", _alone("[0-9]{1,2} " + _MONTH + " [0-9]{4}"), partial(_date, order="day month year")),
 )
 # Every value of every format has one of these. Texts without any never leave the JVM.
 TELLTALE = "[0-9@]|A[KS]IA"
@@ -189,7 +195,7 @@ def pseudonymize(documents: DataFrame, secret: str, undo: bool = False) -> DataF
     Card numbers, IBANs, social security numbers, addresses and dates of 1900 to 2099 stay valid. Look-alikes that
     fail their check are left alone. With `undo`, the same secret turns pseudonyms back into the values.
 
-    A text without such values is unchanged, also a null or empty one, and has no spans. Repeated rows get equal results.
+    A text without such values stays as it is, also a null or empty one. Repeated rows get equal results.
     """
     permute = Permutation(secret, -1 if undo else 1)
 

@@ -34,7 +34,7 @@ class PositionalIndex(NamedTuple):
 
     @classmethod
     def build(cls, documents: DataFrame, terms: DataFrame | None = None) -> PositionalIndex:
-        """Index all words, or every occurrence of the `term`s that will be searched for. Writing it needs no shuffle."""
+        """Index all words, or every occurrence of the `term`s that will be searched for. Nothing is shuffled."""
         words = keyed(documents).select(*KEY, F.posexplode(words_of("text")).alias("position", "word"))
         # As a generator's output, the term is worked out once rather than again in each join key and filter.
         postings = words.select(F.explode(F.array(as_term(F.col("word")))).alias("term"), *KEY, "position")
@@ -44,7 +44,7 @@ class PositionalIndex(NamedTuple):
         return cls(postings, postings.groupBy("term").agg(F.count("*").alias("frequency")))
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
-        """Where phrases occur: `phrase`, the KEY and `start`. Each row of `phrases` has a unique `phrase` and its `terms`.
+        """Where phrases occur: `phrase`, the KEY and `start`. `phrases` has a unique `phrase` and its `terms` per row.
 
         The postings of a phrase's rarest term, moved back by its offset, propose starts. Those of the second rarest
         rule out nearly all wrong ones, and the long lists of the other terms are read only for documents still left.
@@ -54,7 +54,8 @@ class PositionalIndex(NamedTuple):
         terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
         plan = materialize_as_table(
             terms.join(self.frequencies, "term")
-            .withColumns({"known": F.count("*").over(own), "step": F.row_number().over(own.orderBy("frequency", "offset"))})
+            .withColumn("known", F.count("*").over(own))
+            .withColumn("step", F.row_number().over(own.orderBy("frequency", "offset")))
             .where("known = length")
             .select("phrase", "length", "step", "term", "offset")
         )
@@ -80,5 +81,6 @@ def _confirmed(starts: DataFrame, steps: DataFrame, postings: DataFrame, slack:
     """Each start once for every `offset` among `steps` at which the postings have the phrase's term."""
     wanted = starts.join(broadcast_if_small(steps.select("phrase", "term", "offset")), "phrase")
     expected = F.col("start") + F.col("offset")
-    probes = wanted.withColumn("position", F.explode(F.sequence(expected - slack, expected + slack)) if slack else expected)
+    places = F.explode(F.sequence(expected - slack, expected + slack)) if slack else expected
+    probes = wanted.withColumn("position", places)
     return probes.join(postings, [*KEY, "position", "term"], "left_semi").select(*starts.columns, "offset")

@@ -20,6 +20,7 @@ BASE_SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 # A word of prose: letters or digits with single signs between them, in quotes or brackets, before punctuation.
 _BODY = r"[\p{L}\p{M}\p{N}]"
 _PROSE_WORD = rf"""[\p{{Ps}}\p{{Pi}}"'¿¡]*+(?:{_BODY}++[\p{{P}}&&[^{SYMBOLS}]]?+)++[\p{{Pe}}\p{{Pf}}"'.,;:]*+"""
+_SENTENCE_END = r"""[^!?][.!?。！？…।؟][\p{Pe}\p{Pf}"'\s]*+\z"""
 
 # For each rule, when it votes against a text and when for it.
 RULES = {
@@ -58,7 +59,7 @@ def quality_signals(documents: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("phrases")),
         "n_lines": F.size("lines"),
-        "n_ended_lines": F.size(F.filter("lines", lambda line: line.rlike(r"""[^!?][.!?。！？…।؟][\p{Pe}\p{Pf}"'\s]*+\z"""))),
+        "n_ended_lines": F.size(F.filter("lines", lambda line: line.rlike(_SENTENCE_END))),
         "n_letters": characters(r"\p{L}\p{M}"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_odd_words": matches(f"(?<!{SOLID})(?!{_PROSE_WORD}(?!{SOLID})){SOLID}"),
@@ -73,14 +74,16 @@ def _sorted_phrases(words: Column) -> Column:
     """Every run of three words as its `hash` and `start`, with equal ones side by side. Null if there is none."""
 
     def phrase(start: Column) -> Column:
-        return F.struct(F.xxhash64(words[start], words[start + 1], words[start + 2]).alias("hash"), start.alias("start"))
+        hashed = F.xxhash64(words[start], words[start + 1], words[start + 2])
+        return F.struct(hashed.alias("hash"), start.alias("start"))
 
     return F.when(F.size(words) >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), phrase)))
 
 
 def _repeated_words(phrases: Column) -> Column:
     def has_twin(phrase: Column, place: Column) -> Column:
-        return (phrase["hash"] == F.get(phrases, place - 1)["hash"]) | (phrase["hash"] == F.get(phrases, place + 1)["hash"])
+        before, after = (F.get(phrases, place + step)["hash"] for step in (-1, 1))
+        return (phrase["hash"] == before) | (phrase["hash"] == after)
 
     inside = F.transform(F.filter(phrases, has_twin), lambda phrase: F.sequence(phrase["start"], phrase["start"] + 2))
     return F.coalesce(F.array_size(F.array_distinct(F.flatten(inside))), F.lit(0))

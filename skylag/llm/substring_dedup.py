@@ -31,7 +31,8 @@ def difference_cover(period: int) -> tuple[int, ...]:
     """A smallest set of residues such that every residue of `period` is the difference of two of them."""
     if period == 1:
         return (0,)
-    candidates = ((0, 1, *rest) for size in count(max(isqrt(period) - 2, 0)) for rest in combinations(range(2, period), size))
+    sizes = count(max(isqrt(period), 2))
+    candidates = ((0, 1, *rest) for size in sizes for rest in combinations(range(2, period), size - 2))
     return next(cover for cover in candidates if len({(a - b) % period for a in cover for b in cover}) == period)
 
 
@@ -58,9 +59,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     at_cover = partial(_anchors, period=period, cover=difference_cover(period), width=window - period + 1)
     anchors = compare_pieces(originals.select("text", "doc_id", *KEY), at_cover)
     shared = anchors.where("repeated").groupBy(*KEY).agg(F.collect_list("start").alias("anchors"))
-    extended = compare_pieces(
-        texts.join(shared, KEY).select("text", "doc_id", *KEY, "anchors"), partial(_extend, period=period, window=window)
-    )
+    anchored = texts.join(shared, KEY).select("text", "doc_id", *KEY, "anchors")
+    extended = compare_pieces(anchored, partial(_extend, period=period, window=window))
     findings = (
         extended.where("preceded")
         .select(*KEY, "start")

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.blocks import Texts, block_column, covered, enumerate_runs, list_items, map_blocks, offsets_of, run_heads
+from skylag.llm.blocks import (
+    Texts,
+    block_column,
+    covered,
+    enumerate_runs,
+    list_items,
+    map_blocks,
+    offsets_of,
+    run_heads,
+)
 from skylag.llm.corpus import KEY, keyed, read_corpus_table, with_findings
 from skylag.llm.hashing import GOLDEN, mix, octets, range_hashes, window_hashes
 from skylag.llm.occurrences import Pieces, compare_pieces

@@ -71,8 +71,10 @@ class _Vocabulary(NamedTuple):
         return cls(row, word, range_hashes(data, 2 * starts[owner], 2 * stops).view(np.int64), offsets_of(counts))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labels: int = 100_000, most_stems: int = 200_000) -> ToxicityModel:
-    """Count the character model over all `documents`, and fit the classifier to those that `labels` marks as `toxic` 0 or 1.
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, most_labels: int = 100_000, most_stems: int = 200_000
+) -> ToxicityModel:
+    """Count the character model over all `documents`, and fit the classifier to those with `toxic` 0 or 1 in `labels`.
 
     The classifier learns from at most `most_labels` ids, drawn by a hash, and keeps its `most_stems` strongest stems.
     Null labels and ids teach nothing, an id with both labels is toxic, and equal texts count once. With nothing to
@@ -82,7 +84,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_labels: int = 100
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
     drawn = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     drawn = F.broadcast(drawn.orderBy(F.xxhash64("doc_id")).limit(most_labels))
-    examples = documents.select("doc_id", whole_text()).join(drawn, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    labelled = documents.select("doc_id", whole_text()).join(drawn, "doc_id")
+    examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
     examples = materialize_as_table(restore_texts(examples, characters).select("restored_text", "toxic"))
 
     lexicon, folding = _fit_lexicon(examples, most_stems), folding_table()

@@ -22,16 +22,31 @@ def by_brute_force(texts, items):
     ]
     results = []
     for own in map(terms, texts):
-        found = [(item_id, at, len(run)) for item_id, run in windows for at in range(len(own)) if own[at : at + len(run)] == run]
+        found = [
+            (item_id, at, len(run))
+            for item_id, run in windows
+            for at in range(len(own))
+            if own[at : at + len(run)] == run
+        ]
         hit = sorted({at + offset for _, at, length in found for offset in range(length)})
-        results.append((len(own), hit, sorted({str(item_id) for item_id, *_ in found if item_id is not None}), bool(hit)))
+        results.append(
+            (len(own), hit, sorted({str(item_id) for item_id, *_ in found if item_id is not None}), bool(hit))
+        )
     return results
 
 
 def test_hits_are_those_of_brute_force(spark, many_tasks):
     draw = random.Random(1)
     items = [(number, " ".join(words(draw.randint(8, 25), number))) for number in range(12)]
-    items += [items[0], (20, items[1][1]), (None, "Nameless item"), (21, "ho " * 12), (22, "Été"), (23, "..."), (24, None)]
+    items += [
+        items[0],
+        (20, items[1][1]),
+        (None, "Nameless item"),
+        (21, "ho " * 12),
+        (22, "Été"),
+        (23, "..."),
+        (24, None),
+    ]
     texts = [*ODD_TEXTS, "ho " * 9, "HO, " * 14, "été", "ÉTé", "a nameless_ITEM", f"{items[2][1]} {items[10][1]}"]
     for number in range(60):
         source = draw.choice(items[:12])[1].split()[draw.randint(0, 4) :][: draw.randint(8, 20)]
@@ -43,7 +58,12 @@ def test_hits_are_those_of_brute_force(spark, many_tasks):
 
 
 def test_the_index_answers_phrase_and_proximity_searches(spark):
-    texts = ["the quick brown fox", "the quick and brown fox", "brown the fox or the quick", "so the quick the the the brown"]
+    texts = [
+        "the quick brown fox",
+        "the quick and brown fox",
+        "brown the fox or the quick",
+        "so the quick the the the brown",
+    ]
     index = PositionalIndex.build(corpus(spark, texts))
     phrases = [(1, ["the", "quick", "brown"]), (2, ["unknown", "fox"]), (3, []), (4, ["or"])]
     phrases = spark.createDataFrame(phrases, "phrase long, terms array<string>")

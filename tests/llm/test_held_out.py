@@ -17,7 +17,8 @@ from tests.support import assert_same
 def mislabelled_dir(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("mislabelled")
     for table, column, wrong in [("documents", "lang", F.lit("xx")), ("labels", "toxic", 1 - F.col("toxic"))]:
-        spoilt = read_corpus_table(spark, sample_dir, table).withColumn(column, F.when(is_held_out(), wrong).otherwise(F.col(column)))
+        values = F.when(is_held_out(), wrong).otherwise(F.col(column))
+        spoilt = read_corpus_table(spark, sample_dir, table).withColumn(column, values)
         spoilt.repartition(3).write.parquet(table_path(folder, table))
     return str(folder)
 

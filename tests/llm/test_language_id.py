@@ -13,13 +13,17 @@ def test_unseen_texts_get_their_language_even_a_rare_one(spark):
     sizes = {"aa": 400, "bb": 60, "ru": 6}
     known = [(prose(40, seed, SYLLABLES[lang]), lang) for lang, size in sizes.items() for seed in range(size)]
     known += [("ka lo", None), ("123", "digits"), (None, "none")]
-    documents = frame(spark, [(number, *row) for number, row in enumerate(known)], "doc_id int, text string, lang string")
+    documents = frame(
+        spark, [(number, *row) for number, row in enumerate(known)], "doc_id int, text string, lang string"
+    )
     model = fit_languages(documents, most_examples=120)
     assert model.languages == ["aa", "bb", "ru"]
 
     texts = [prose(15, "new", syllables).upper() for syllables in SYLLABLES.values()]
     mostly_later = prose(30, 1, SYLLABLES["aa"]) + prose(3000, 1, SYLLABLES["ru"])
-    found = in_order(predict_languages(corpus(spark, [*texts, mostly_later, "12 + 3 🙂", "語"]), model), "lang_pred", "score")
+    found = in_order(
+        predict_languages(corpus(spark, [*texts, mostly_later, "12 + 3 🙂", "語"]), model), "lang_pred", "score"
+    )
     assert [lang for lang, _ in found[:5]] == ["aa", "bb", "ru", "ru", "und"]
     assert min(score for _, score in found[:3]) > 0.7
     assert found[5] == ("aa", pytest.approx(1 / 3))
@@ -27,7 +31,9 @@ def test_unseen_texts_get_their_language_even_a_rare_one(spark):
 
 def test_the_lasso_penalty_leaves_noise_without_weight():
     draw = np.random.default_rng(1)
-    examples = [Example(np.array([label, draw.integers(3, 500)]), np.ones(2), label) for label in draw.integers(0, 3, 900)]
+    examples = [
+        Example(np.array([label, draw.integers(3, 500)]), np.ones(2), label) for label in draw.integers(0, 3, 900)
+    ]
     weights = Ftrl(l1=1.0).fit(examples, 500, 3)
     assert weights[:3].argmax(axis=1).tolist() == [0, 1, 2]
     assert np.count_nonzero(weights[3:]) < 10
@@ -42,7 +48,11 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     found = in_order(identify_languages(spark, sample_dir), "held_out", "lang_pred", "score")
-    unseen = [(lang == truth, score) for (held_out, lang, score), truth in zip(found, sample_column(sample_dir, "lang")) if held_out]
+    unseen = [
+        (lang == truth, score)
+        for (held_out, lang, score), truth in zip(found, sample_column(sample_dir, "lang"))
+        if held_out
+    ]
     accuracy, confidence = np.mean(unseen, axis=0)
     assert accuracy > 0.98
     assert confidence == pytest.approx(accuracy, abs=0.02)

@@ -41,7 +41,10 @@ def test_signatures_agree_as_often_as_the_weighted_similarity_says():
     draw = random.Random(1)
     weights = np.array([[draw.choices([0, 1, 2, 3, 5, 6, 13, 40], k=12) for _ in range(200)] for _ in range(2)])
     left, right = (
-        Bags.of(pa.array(["".join(f"w{pair}x{word} " * n for word, n in enumerate(own)) for pair, own in enumerate(side)]), 1)
+        Bags.of(
+            pa.array(["".join(f"w{pair}x{word} " * n for word, n in enumerate(own)) for pair, own in enumerate(side)]),
+            1,
+        )
         for side in weights
     )
     exact = weights.min(axis=0).sum(axis=1) / weights.max(axis=0).sum(axis=1)
@@ -59,7 +62,9 @@ def test_a_signature_does_not_depend_on_the_rest_of_its_block():
 
 def test_one_text_is_compared_exactly_with_all_others():
     texts = [edited(words(40, 1) * 2, edits, edits) for edits in range(6)]
-    assert Comparer(Bags.of(pa.array(texts), 5))(2) == pytest.approx([similarity(bag(texts[2]), bag(text)) for text in texts])
+    assert Comparer(Bags.of(pa.array(texts), 5))(2) == pytest.approx(
+        [similarity(bag(texts[2]), bag(text)) for text in texts]
+    )
 
 
 @pytest.mark.parametrize("tile_side", [4, 128])
@@ -76,14 +81,24 @@ def test_classes_are_those_of_brute_force(spark, many_tasks, tile_side):
         "HO\n" * 90,
         "ho " * 20,
     ]
-    result = in_order(group_near_duplicates(corpus(spark, texts), Nearness(tile_side=tile_side)), "class_id", "class_size")
+    result = in_order(
+        group_near_duplicates(corpus(spark, texts), Nearness(tile_side=tile_side)), "class_id", "class_size"
+    )
     expected = classes_by_brute_force(texts)
     assert result == [(label, expected.count(label)) for label in expected]
 
 
 def test_the_threshold_itself_is_near_and_one_row_of_a_class_stays(spark):
     long, other, nameless = words(104, 1), words(105, 2), words(50, 3)
-    documents = [(1, long), (1, long), (2, long[:84]), (3, other), (4, other[:84]), (None, nameless), (None, nameless[1:])]
+    documents = [
+        (1, long),
+        (1, long),
+        (2, long[:84]),
+        (3, other),
+        (4, other[:84]),
+        (None, nameless),
+        (None, nameless[1:]),
+    ]
     documents = frame(spark, [(doc_id, " ".join(text)) for doc_id, text in documents], "doc_id bigint, text string")
     kept = keep_one_per_class(group_near_duplicates(documents))
     assert in_order(kept, "class_id", "class_size") == [(1, 3), (3, 1), (4, 1), (None, 2)]
@@ -91,5 +106,7 @@ def test_the_threshold_itself_is_near_and_one_row_of_a_class_stays(spark):
 
 def test_the_query_agrees_with_brute_force_on_the_sample(spark, sample_dir):
     ids = sample_column(sample_dir, "doc_id")
-    expected = [(ids[label], label != place) for place, label in enumerate(classes_by_brute_force(sample_column(sample_dir)))]
+    expected = [
+        (ids[label], label != place) for place, label in enumerate(classes_by_brute_force(sample_column(sample_dir)))
+    ]
     assert in_order(find_near_duplicates(spark, sample_dir), "class_id", "is_duplicate") == expected

@@ -36,11 +36,15 @@ ROWS = [
 
 def find_contamination(documents):
     items = [(1, prose(80, 1)), (None, "x"), (2, None), (2, "")]
-    return decontamination.find_contamination(documents, frame(documents.sparkSession, items, "item_id int, text string"))
+    return decontamination.find_contamination(
+        documents, frame(documents.sparkSession, items, "item_id int, text string")
+    )
 
 
 def score_toxicity(documents):
-    labels = frame(documents.sparkSession, [(0, 1), (100, 0), (100, 1), (None, 1), (3, None)], "doc_id bigint, toxic int")
+    labels = frame(
+        documents.sparkSession, [(0, 1), (100, 0), (100, 1), (None, 1), (3, None)], "doc_id bigint, toxic int"
+    )
     return toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
 
 
@@ -48,7 +52,9 @@ def score_toxicity(documents):
 OPERATORS = {
     "passages": (substring_dedup.remove_repeated_passages, {"n_words": 0, "n_removed": 0, "kept_text": ""}),
     "tokens": (byte_bpe.round_trip, {"token_ids": [], "n_tokens": 0, "decoded": b""}),
-    "bytes": (suffix_dedup.remove_repeated_bytes, {"n_bytes": 0, "n_removed": 0, "removed_spans": [], "kept_bytes": b""}),
+    "bytes": (
+        suffix_dedup.remove_repeated_bytes, {"n_bytes": 0, "n_removed": 0, "removed_spans": [], "kept_bytes": b""}
+    ),
     "near": (near_dedup.group_near_duplicates, {"class_size": 1, "is_duplicate": False}),
     "pii": (lambda documents: pii.pseudonymize(documents, "made up"), {"pii_spans": []}),
     "leaks": (find_contamination, {"n_words": 0, "n_hit": 0, "item_ids": [], "contaminated": False}),

@@ -58,7 +58,10 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(kind, value):
     assert replaced(value, "another") != replaced(value)
 
 
-@pytest.mark.parametrize(("label", "value"), [('token = "', "0b96a8c8d79c4a50"), ("DB_PASSWORD=", "hunter2hunter2"), ("AKIA", "IOSFODNN7EXAMPLE")])
+@pytest.mark.parametrize(
+    ("label", "value"),
+    [('token = "', "0b96a8c8d79c4a50"), ("DB_PASSWORD=", "hunter2hunter2"), ("AKIA", "IOSFODNN7EXAMPLE")],
+)
 def test_a_credential_is_replaced_behind_its_label(label, value):
     text = replaced(label + value)
     assert text.startswith(label) and value not in text and shape(text) == shape(label + value)

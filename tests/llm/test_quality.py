@@ -26,13 +26,17 @@ def test_the_base_signals_are_those_of_brute_force(spark):
     borders = [unique[:49], unique[:50], unique + unique[:25], unique[:74] + unique[:26]]
     texts = [*ODD_TEXTS, *map(" ".join, borders), "a a a", "a a a a", "x\nx\n \n \nx \nx\r\nx", "<a|b> #*$%&"]
     texts += ["".join(random.Random(seed).choices("ab  \n|é", k=seed)) for seed in range(150)]
-    assert in_order(judge_quality(corpus(spark, texts)), *BASE_SIGNALS, "base_failed") == list(map(by_brute_force, texts))
+    judged = judge_quality(corpus(spark, texts))
+    assert in_order(judged, *BASE_SIGNALS, "base_failed") == list(map(by_brute_force, texts))
 
 
 def test_accuracies_are_recovered_without_labels(spark):
     draw, accuracies = random.Random(1), [0.95, 0.85, 0.75, 0.6]
     truths = draw.choices([1, -1], [0.7, 0.3], k=20_000)
-    votes = [[(draw.random() < 0.8) * (truth if draw.random() < right else -truth) for right in accuracies] for truth in truths]
+    votes = [
+        [(draw.random() < 0.8) * (truth if draw.random() < right else -truth) for right in accuracies]
+        for truth in truths
+    ]
     model = fit_label_model(frame(spark, votes, "a int, b int, c int, d int"))
     assert list(model.accuracies.values()) == pytest.approx(accuracies, abs=0.02)
     assert model.good_share == pytest.approx(0.7, abs=0.02)
@@ -40,7 +44,12 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 def test_junk_goes_but_one_vote_against_is_outweighed(spark):
     # Deliberately spoilt texts.
-    junk = [" | ".join(words(90, 1)), "$$$ ".join(words(90, 2)), "!! ".join(words(90, 3)).upper(), " ".join(map(str, range(99)))]
+    junk = [
+        " | ".join(words(90, 1)),
+        "$$$ ".join(words(90, 2)),
+        "!! ".join(words(90, 3)).upper(),
+        " ".join(map(str, range(99))),
+    ]
     with_refrain = prose(120, "song") + "\nLa di." * 5 + "\nOh.\nAh.\nOh.\nEh.\nAh.\nEh.\nOh."
     clean = [with_refrain, *(prose(60 + seed, seed) for seed in range(40))]
     result = in_order(judge_quality(corpus(spark, clean + junk)), "kept", "votes")

@@ -21,7 +21,9 @@ TEXTS = [
 
 
 def library_encoder(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -74,6 +76,8 @@ def test_only_strings_that_encode_as_one_token_are_proven_whole():
 
 
 def test_the_counting_query_agrees_with_sentencepiece_on_the_sample(spark, sample_dir):
-    encoded = SentencePieceProcessor(model_file=tokenizer_file(token_counts.MODEL_FILE)).encode(sample_column(sample_dir))
+    encoded = SentencePieceProcessor(
+        model_file=tokenizer_file(token_counts.MODEL_FILE)
+    ).encode(sample_column(sample_dir))
     result = in_order(token_counts.count_document_tokens(spark, sample_dir), "n_tokens", "over_limit")
     assert result == [(len(ids), len(ids) > 4096) for ids in encoded]

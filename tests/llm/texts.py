@@ -1,4 +1,4 @@
-"""Building small corpora. All texts in these tests are made up, also the insults, addresses, numbers and credentials."""
+"""Building small corpora. All texts in these tests are made up, also their insults, numbers and credentials."""
 
 from __future__ import annotations
 
