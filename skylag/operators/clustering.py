@@ -20,11 +20,12 @@ Centre = list[float]
 SETTLED_SHIFT = 1e-9
 
 
-def k_means(points: DataFrame, key: str, features: Sequence[str], k: int, max_passes: int = 200) -> DataFrame:
+def k_means(points: DataFrame, key: str, features: Sequence[str], k: int) -> DataFrame:
     """Add a `cluster_no` from 0. There are `k` clusters, or one per distinct point if those are fewer.
 
     Lloyd's algorithm starts from k equal groups of the points sorted by the sum of their features,
-    and can only improve on that split. Each pass is one aggregation that returns k rows.
+    and can only improve on that split, so it ends, and runs until it does. Each pass is one aggregation
+    that returns k rows.
     """
     points = materialize(points)
     size = points.count()
@@ -35,7 +36,7 @@ def k_means(points: DataFrame, key: str, features: Sequence[str], k: int, max_pa
     if len(centres) > k:
         numbered = number_rows(points, [], [sum(map(F.col, features)), key], "_position")
         centres = _means(numbered, features, _equal_groups(F.col("_position"), size, k))
-        for _ in range(max_passes):
+        while True:
             while len(centres) < k:
                 farthest = points.orderBy(F.array_min(_distances(features, centres)).desc(), key)
                 centres.append(list(farthest.select(*features).first()))

@@ -1,17 +1,15 @@
 """Additive models of group effects, shrunk by empirical Bayes.
 
-A row's `score` is a base value plus the effects of the groups it belongs to, one per level, such as
-its carrier and its origin. The model is a table of effects, so it is fitted by aggregation and
-applied by joins, and may have any number of groups.
+A cell's `score` is a base value plus the effects of the groups it belongs to, one per level, such as
+its carrier and its origin. Effects are fitted by aggregation and applied by joins, so there may be any
+number of groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from itertools import chain
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylag.workspace import materialize_as_table
@@ -19,88 +17,42 @@ from skylag.workspace import materialize_as_table
 Level = tuple[str, ...]
 """The columns that tell the groups of a level apart."""
 
-Stages = Sequence[Sequence[Level]]
-"""Levels in the order in which they are fitted. Those of one stage should have little to do with each other."""
 
-# A term names a level and one of its groups, such as ['origin,dest', 'AAA', 'BBB']. The base value's term is empty.
-EFFECTS_SCHEMA = "term array<string>, effect double"
+def with_scores(cells: DataFrame, levels: Sequence[Level], base: float, variance: float) -> DataFrame:
+    """Add each cell's `score`. One level after the other is fitted to what the earlier ones left unexplained.
 
-
-def _term(level: Level) -> Column:
-    return F.array(F.lit(",".join(level)), *(F.col(column).cast("string") for column in level))
-
-
-def _add_levels(rows: DataFrame, effects: DataFrame, levels: Iterable[Level]) -> DataFrame:
-    columns = [name for name in rows.columns if name != "score"]
-    for level in levels:
-        rows = rows.withColumn("term", _term(level)).join(effects, "term", "left")
-        rows = rows.selectExpr(*columns, "score + zeroifnull(effect) AS score")
-    return rows
-
-
-def limit_weight(cells: DataFrame, size: str, sums: Sequence[str], most_rows: int = 200) -> DataFrame:
-    """Scale cells down to at most `most_rows` rows, so that a flood of copies cannot drag a whole model along."""
-    share = F.least(most_rows / F.col(size), F.lit(1))
-    return cells.withColumns({name: F.col(name) * share for name in (size, *sums)})
-
-
-def fit_effects(cells: DataFrame, stages: Stages, base: float, slope: Column, curvature: Column) -> DataFrame:
-    """Fit one stage after the other to what the earlier ones left unexplained.
-
-    `slope` and `curvature` describe a cell's log-likelihood at its current `score`. The boolean
-    column `half` divides the cells into two parts whose errors are independent.
+    A cell has the number and the sum of its observations in two halves whose errors are independent:
+    `one_count`, `one_sum`, `other_count` and `other_sum`. `variance` is that of a single observation.
     """
-    overall = cells.sparkSession.range(1, numPartitions=1).select(
-        F.array().cast("array<string>").alias("term"), F.lit(base).alias("effect")
-    )
-    model, scored = [overall], cells.withColumn("score", F.lit(base))
-    for levels in stages:
-        terms = F.explode(F.array(*map(_term, levels))).alias("term")
-        evidence = scored.select(slope.alias("slope"), curvature.alias("curvature"), "half", terms)
-        model.append(materialize_as_table(_shrunken_steps(evidence)))
-        scored = _add_levels(scored, model[-1], levels)
-    return reduce(DataFrame.unionByName, model)
+    scored = cells.withColumn("score", F.lit(base))
+    for level in levels:
+        effects = _shrunken_effects(scored, level, variance)
+        scored = scored.join(effects, list(level)).withColumn("score", F.col("score") + F.col("effect")).drop("effect")
+    return scored
 
 
-def _shrunken_steps(evidence: DataFrame) -> DataFrame:
-    """One Newton step per term, damped by how much of the difference between its level's groups is chance.
+def _shrunken_effects(scored: DataFrame, level: Level, variance: float) -> DataFrame:
+    """Each group's mean excess over its score, damped by how much of the difference between groups is chance.
 
-    What the steps taken from the two halves have in common is `signal`, and what sets them apart is
-    `noise`. A group with little evidence, or a level that does not matter, keeps an effect near 0.
-    Where no group has both halves, rows are trusted to be independent.
+    What the excesses of the two halves have in common is signal, and what sets them apart is noise.
+    A group with little evidence, or a level that does not matter, keeps an effect near 0. Where no
+    group has both halves, observations are trusted to be independent.
     """
-    halves = {"one": "half", "other": "NOT half"}
-    sums = (
-        F.expr(f"zeroifnull(sum({measure}) FILTER (WHERE {condition})) AS {name}_{measure}")
-        for name, condition in halves.items()
-        for measure in ("slope", "curvature")
-    )
-    groups = (
-        evidence.groupBy("term")
-        .agg(*sums)
-        .selectExpr(
-            "term",
-            "slice(term, 1, 1) AS level",
-            "one_slope + other_slope AS slope",
-            "one_curvature + other_curvature AS curvature",
-            "try_divide(one_slope, one_curvature) AS one",
-            "try_divide(other_slope, other_curvature) AS other",
-            "one_curvature * other_curvature / (one_curvature + other_curvature) AS weight",
-        )
+    sums = [f"sum({half}_count) AS {half}_count" for half in ("one", "other")]
+    sums += [f"sum({half}_sum - {half}_count * score) AS {half}_excess" for half in ("one", "other")]
+    groups = materialize_as_table(scored.groupBy(*level).agg(*map(F.expr, sums))).selectExpr(
+        *level,
+        "one_excess + other_excess AS excess",
+        "one_count + other_count AS count",
+        "try_divide(one_excess, one_count) AS one",
+        "try_divide(other_excess, other_count) AS other",
+        "one_count / (one_count + other_count) * other_count AS weight",
     )
-    shared = F.expr("try_divide(sum(weight * one * other), sum(weight))")
-    beyond_chance = F.expr("sum(slope * slope / curvature - 1) / sum(curvature)")
-    # One row per level, so it is safe to broadcast.
-    levels = groups.groupBy("level").agg(
-        F.greatest(F.coalesce(shared, beyond_chance), F.lit(0)).alias("signal"),
-        F.expr("greatest(avg(weight * pow(one - other, 2)), 1) AS noise"),
-    )
-    return groups.join(F.broadcast(levels), "level").selectExpr(
-        "term", "slope * signal / (curvature * signal + noise) AS effect"
-    )
-
-
-def apply_effects(rows: DataFrame, effects: DataFrame, stages: Stages) -> DataFrame:
-    """Add each row's `score`. A group that the model has not seen has no effect."""
-    base = effects.where(F.array_size("term") == 0).select("effect").scalar()
-    return _add_levels(rows.withColumn("score", base), effects, chain.from_iterable(stages))
+    shared, beyond_chance, apart = groups.agg(
+        F.expr("try_divide(sum(weight * one * other), sum(weight))"),
+        F.sum(F.col("excess") ** 2 / F.col("count") - variance) / F.sum("count"),
+        F.expr("avg(weight * pow(one - other, 2))"),
+    ).first()
+    signal = max((beyond_chance if shared is None else shared) or 0.0, 0.0)
+    noise = max(apart or 0.0, variance)
+    return groups.select(*level, (F.col("excess") * signal / (F.col("count") * signal + noise)).alias("effect"))

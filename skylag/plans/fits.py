@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from skylag.functions.delays import flights_and_minutes, mean_delay, minutes_late
 from skylag.operators.clustering import k_means
 from skylag.operators.filters import having
+from skylag.operators.indicators import fit_on_terms, terms
 from skylag.operators.ranking import number_rows
 from skylag.plans.reports import airport_traffic
 from skylag.sinks.store import Store
@@ -21,7 +20,6 @@ from skylag.sources.tables import read_table
 from skylag.workspace import materialize
 
 FACTORS = ("carrier", "origin")
-UNLIMITED_VOCABULARY = 2**31 - 1
 
 # The parts of the day, as ranges of departure time.
 DAY_BANDS = {"morning": (0, 999), "midday": (1000, 1399), "afternoon": (1400, 1799), "evening": (1800, 2400)}
@@ -89,7 +87,7 @@ def carrier_and_airport_effects(history: DataFrame, penalty: float = 100.0) -> D
     )
     flights, overall = cells.agg(F.sum("flights"), mean_delay(F.sum("minutes"), F.sum("flights"))).first()
     examples = cells.select(
-        F.array(*(F.concat_ws("=", F.lit(factor), factor) for factor in FACTORS)).alias("terms"),
+        terms(*FACTORS),
         (mean_delay("minutes", "flights") - F.lit(overall)).alias("label"),
         "flights",
     )
@@ -108,10 +106,8 @@ def carrier_and_airport_effects(history: DataFrame, penalty: float = 100.0) -> D
         fitIntercept=False,
         standardization=False,
         tol=1e-14,
-        maxIter=1000,
     )
-    indicators = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=UNLIMITED_VOCABULARY)
-    model = Pipeline(stages=[indicators, ridge]).fit(examples.union(blank))
+    model = fit_on_terms(ridge, examples.union(blank))
     effects = model.transform(codes.withColumn("terms", F.array(F.concat_ws("=", "factor", "code"))))
     return effects.select(*codes.columns, (F.col("prediction") + overall).alias("adjusted_delay"))
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-import math
+import uuid
 from datetime import date
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import hour_of_day
-from skylag.functions.delays import LATE_FROM_MINUTES, flights_and_minutes, mean_delay, minutes_late
-from skylag.operators.effects import EFFECTS_SCHEMA, apply_effects, fit_effects, limit_weight
+from skylag.functions.delays import LATE_FROM_MINUTES, mean_delay, minutes_late
+from skylag.operators.effects import with_scores
 from skylag.operators.filters import having
+from skylag.operators.indicators import fit_on_terms, terms
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
 from skylag.sources.flight_lines import CODES
@@ -26,11 +30,12 @@ ROC_STEPS = 10_000
 # With this many flights, a route and carrier's plain mean weighs as much as the model's forecast.
 SELF_EVIDENT_FLIGHTS = 5000
 
-# The groups whose effects add up to a prediction, in the order in which they are fitted.
-LATE_STAGES = ([("hour",), ("weekday",), ("carrier",)], [("origin",), ("dest",)])
-DELAY_STAGES = ([("carrier",)], [("origin",), ("dest",)], [CODES])
+LATE_FACTORS = ("hour", "weekday", *CODES)
+# The groups whose effects add up to a forecast, in the order in which they are fitted.
+DELAY_LEVELS = (("carrier",), ("origin",), ("dest",), CODES)
 
-LATE_MODEL = Table("late_model", EFFECTS_SCHEMA, key=("term",))
+# Names the folder, beside the tables, that holds the current MLlib pipeline.
+LATE_MODEL = Table("late_model", "folder string, cutoff date")
 LATE_CHANCES = Table("late_chances", "record_id bigint, late_chance double, was_late boolean")
 LATE_MODEL_QUALITY = Table("late_model_quality", "flights bigint, late_share double, log_loss double, auc double")
 FORECASTS = Table(
@@ -50,43 +55,48 @@ def _was_late() -> Column:
     return F.col("arr_delay") >= LATE_FROM_MINUTES
 
 
-def _half() -> Column:
-    """Odd against even months. Flights that share a storm, or are copies of each other, stay together."""
-    return (F.month("flight_date") % 2 == 1).alias("half")
-
-
 def _with_traits(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"hour": hour_of_day(F.col("dep_time")), "weekday": F.dayofweek("flight_date")})
 
 
-def _chance() -> Column:
-    """The chance whose log odds are `score`, kept off certainty."""
-    return F.least(F.greatest(1 / (1 + F.exp(-F.col("score"))), F.lit(CHANCE_MARGIN)), F.lit(1 - CHANCE_MARGIN))
-
-
-def train_late_model(flights: DataFrame) -> DataFrame:
-    """The effects of hour, carrier, airports and weekday on the log odds of arriving late.
+def train_late_model(flights: DataFrame, penalty: float = 30.0) -> PipelineModel:
+    """A logistic regression of arriving late on hour, weekday, carrier and airports, all fitted jointly.
 
-    Flights that are alike are counted into one row first, so the history is read only once.
+    Half of `penalty` times the squared effects is added to the log loss, which keeps codes with few
+    flights near the overall odds. Flights that are alike are counted into one weighted row first.
     """
+    # One notional flight of each outcome keeps the odds finite whatever the history holds.
+    notional = flights.sparkSession.range(2, numPartitions=1).selectExpr("array('')", "double(id)", "1L")
     cells = materialize(
         _with_traits(having(flights, "arr_delay"))
-        .groupBy("hour", "weekday", *CODES, _half())
-        .agg(F.count("*").alias("flights"), F.count_if(_was_late()).alias("late"))
+        .groupBy(*LATE_FACTORS, _was_late().cast("double").alias("label"))
+        .agg(F.count("*").alias("flights"))
+        .select(terms(*LATE_FACTORS), "label", "flights")
+        .union(notional)
     )
-    cells = limit_weight(cells, "flights", ["late"])
-    total, late = cells.agg(F.zeroifnull(F.sum("flights")), F.zeroifnull(F.sum("late"))).first()
-    # One notional flight of each outcome keeps the odds finite whatever the history holds.
-    log_odds = math.log((late + 1) / (total - late + 1))
-    expected = F.col("flights") * _chance()
-    return fit_effects(cells, LATE_STAGES, log_odds, F.col("late") - expected, expected * (1 - _chance()))
+    (total,) = cells.agg(F.sum("flights")).first()
+    regression = LogisticRegression(weightCol="flights", regParam=penalty / total, standardization=False)
+    return fit_on_terms(regression, cells)
 
 
-def score_flights(flights: DataFrame, model: DataFrame) -> DataFrame:
-    """Each record's chance of arriving late, beside the outcome if it is known."""
-    return apply_effects(_with_traits(flights), model, LATE_STAGES).select(
-        "record_id", _chance().alias("late_chance"), _was_late().alias("was_late")
-    )
+def save_late_model(model: PipelineModel, cutoff: date, store: Store) -> None:
+    """Write a model to a new folder, and only then make it the store's current one."""
+    folder = f"_models/{uuid.uuid4()}"
+    model.save(store.path_of(folder))
+    entry = store.spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"), F.lit(cutoff).alias("cutoff"))
+    store.commit(LATE_MODEL.replace(entry))
+
+
+def load_late_model(store: Store) -> PipelineModel:
+    return PipelineModel.load(store.path_of(store.read(LATE_MODEL).first().folder))
+
+
+def score_flights(flights: DataFrame, model: PipelineModel) -> DataFrame:
+    """Each record's chance of arriving late, kept off certainty, beside the outcome if it is known."""
+    modelled = vector_to_array(F.col("probability"))[1]
+    chance = F.least(F.greatest(modelled, F.lit(CHANCE_MARGIN)), F.lit(1 - CHANCE_MARGIN))
+    scored = model.transform(_with_traits(flights).select("record_id", "arr_delay", terms(*LATE_FACTORS)))
+    return scored.select("record_id", chance.alias("late_chance"), _was_late().alias("was_late"))
 
 
 def score_quality(scores: DataFrame) -> DataFrame:
@@ -112,34 +122,36 @@ def score_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def forecast_delays(flights: DataFrame, cap_minutes: int = 90) -> DataFrame:
-    """The expected arrival delay per route and carrier, by empirical Bayes.
+def forecast_delays(flights: DataFrame) -> DataFrame:
+    """The expected arrival delay per route and carrier, by empirical Bayes. Every flight and minute counts in full.
 
     The forecast is the overall mean plus shrunken effects of carrier, origin, dest and the service
-    itself. Effects are learnt from delays capped at `cap_minutes`, so that a freak delay cannot mark
-    a route, and are then scaled back to the true mean. A very long record speaks for itself.
+    itself. A very long record speaks for itself.
     """
-    capped = F.least(minutes_late("arr_delay"), F.lit(cap_minutes))
-    sums = ("minutes", "capped", "squares")
-    halves = materialize(
+    delay = minutes_late("arr_delay").cast("double")
+    # Odd against even months. Flights that share a storm, or are copies of each other, stay together.
+    is_odd = F.month("flight_date") % 2 == 1
+    halves = {"one": is_odd, "other": ~is_odd}
+    records = materialize(
         having(flights, *CODES)
-        .groupBy(*CODES, _half())
-        .agg(*flights_and_minutes("arr_delay"), F.sum(capped).alias("capped"), F.sum(capped * capped).alias("squares"))
-    )
-    cells = limit_weight(halves, "flights", sums)
-    means = (F.zeroifnull(mean_delay(F.sum(name), F.sum("flights"))) for name in sums)
-    true_mean, capped_mean, mean_square = cells.agg(*means).first()
-    variance = max(mean_square - capped_mean**2, 1.0)
-    excess = F.col("capped") - F.col("flights") * F.col("score")
-    model = fit_effects(cells, DELAY_STAGES, capped_mean, excess / variance, F.col("flights") / variance)
-
-    records = halves.groupBy(*CODES).agg(
-        F.sum("flights").alias("past_flights"), mean_delay(F.sum("minutes"), F.sum("flights")).alias("past_avg")
+        .groupBy(*CODES)
+        .agg(
+            F.count("*").alias("past_flights"),
+            F.avg(delay).alias("past_avg"),
+            F.var_pop(delay).alias("variance"),
+            *(F.count_if(half).alias(f"{name}_count") for name, half in halves.items()),
+            *(F.sum(F.when(half, delay).otherwise(0)).alias(f"{name}_sum") for name, half in halves.items()),
+        )
     )
-    modelled = F.greatest(F.col("score") * (true_mean / capped_mean if capped_mean else 1.0), F.lit(0.0))
-    trust = F.col("past_flights") / (F.col("past_flights") + SELF_EVIDENT_FLIGHTS)
-    expected = trust * F.col("past_avg") + (1 - trust) * modelled
-    return apply_effects(records, model, DELAY_STAGES).select(*records.columns, expected.alias("expected_delay"))
+    past = F.col("past_flights")
+    overall, variance = records.agg(
+        mean_delay(F.sum(past * F.col("past_avg")), F.sum(past)),
+        F.try_divide(F.sum(past * F.col("variance")), F.sum(past - 1)),
+    ).first()
+    scored = with_scores(records, DELAY_LEVELS, overall or 0.0, max(variance or 0.0, 1.0))
+    trust = past / (past + SELF_EVIDENT_FLIGHTS)
+    expected = trust * F.col("past_avg") + (1 - trust) * F.greatest("score", F.lit(0.0))
+    return scored.select(*CODES, "past_flights", "past_avg", expected.alias("expected_delay"))
 
 
 def forecast_error(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
@@ -163,8 +175,8 @@ def forecast_error(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
 def backtest_late_model(history: DataFrame, store: Store, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Store a model as of the cutoff, its scores for the later flights and their quality. Returns the scores."""
     past, later = split_history(history, cutoff)
-    model = store.save(LATE_MODEL, train_late_model(past))
-    scores = store.save(LATE_CHANCES, score_flights(later, model))
+    save_late_model(train_late_model(past), cutoff, store)
+    scores = store.save(LATE_CHANCES, score_flights(later, load_late_model(store)))
     store.commit(LATE_MODEL_QUALITY.replace(score_quality(scores)))
     return scores
 
@@ -181,8 +193,8 @@ def predict_late_arrivals(spark: SparkSession, data_dir: str, store: Store | Non
     """The risk of arriving 15 or more minutes late, for every flight from July 2023 on.
 
     The model learns from the earlier flights and looks only at carrier, airports, weekday and hour.
-    It is kept as the table `late_model`; `late_model_quality` has its log loss and ROC area on the
-    flights that it has not seen.
+    The table `late_model` says where it is kept; `late_model_quality` has its log loss and ROC area on
+    the flights that it has not seen.
     """
     return backtest_late_model(read_table(spark, data_dir, "flight_history"), store or Store.scratch(spark))
 

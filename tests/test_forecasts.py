@@ -4,9 +4,13 @@ import math
 from datetime import date
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from skylag.operators.indicators import fit_on_terms
 from skylag.plans import forecasts
 from skylag.sources.tables import read_table
 from tests.support import assert_same, history, rows
@@ -31,8 +35,53 @@ def with_other_later_delays(flights):
     return flights.withColumns({name: F.when(later, 500).otherwise(F.col(name)) for name in ("arr_delay", "dep_delay")})
 
 
-def test_late_chances_beat_the_overall_and_the_carriers_share(spark, sample_dir, store):
-    flights = read_table(spark, sample_dir, "flight_history")
+def random_history(spark, size, carriers, shape):
+    """Made-up flights of two years between twenty airports. `shape` gives them their delays."""
+    draw = np.random.default_rng(7)
+    codes = {name: draw.integers(count, size=size) for name, count in zip(KEY, (20, 20, carriers))}
+    flights = pd.DataFrame({"day": draw.integers(730, size=size), "hour": draw.integers(6, 20, size=size), **codes})
+    flights["arr_delay"] = shape(flights, draw).astype(int)
+    return spark.createDataFrame(pa.table(flights.reset_index(names="record_id"))).selectExpr(
+        "record_id",
+        "date'2022-01-01' + int(day) AS flight_date",
+        "int(hour * 100) AS dep_time",
+        "arr_delay",
+        *(f"string({name})" for name in KEY),
+    )
+
+
+def one_carrier_owns_the_night(flights, draw):
+    is_night = flights.carrier == 0
+    flights.loc[is_night, "hour"] = draw.integers(20, 24, size=is_night.sum())
+    return 30 * (draw.random(len(flights)) < np.where(is_night, 0.45, 0.15))
+
+
+def carriers_differ_in_their_tails(flights, draw):
+    return (draw.random(len(flights)) < 0.25) * draw.exponential(40 + 40 * flights.carrier)
+
+
+def one_cell_has_a_third(flights, draw):
+    is_crowded = flights.index % 3 == 0
+    flights.loc[is_crowded, [*KEY, "hour"]] = 0, 1, 0, 8
+    flights.loc[is_crowded, "day"] -= flights.day[is_crowded] % 7
+    return (draw.random(len(flights)) < np.where(is_crowded, 0.7, 0.2)) * draw.exponential(60, len(flights))
+
+
+@pytest.fixture
+def flights(request, spark):
+    if isinstance(request.param, str):
+        return read_table(spark, request.getfixturevalue(request.param), "flight_history")
+    return random_history(spark, *request.param)
+
+
+def on_samples_and(*made_up):
+    cases = ["sample_dir", "large_sample_dir", *made_up]
+    names = [case if isinstance(case, str) else case[-1].__name__ for case in cases]
+    return pytest.mark.parametrize("flights", cases, ids=names, indirect=True)
+
+
+@on_samples_and((40_000, 8, one_carrier_owns_the_night), (40_000, 8, one_cell_has_a_third))
+def test_late_chances_beat_the_overall_and_the_carriers_share(request, flights, store):
     scores = forecasts.backtest_late_model(flights, store).toArrow().to_pandas()
     past, later = past_and_later(flights)
     assert sorted(scores.record_id) == sorted(later.record_id)
@@ -42,7 +91,9 @@ def test_late_chances_beat_the_overall_and_the_carriers_share(spark, sample_dir,
     by_carrier = later.carrier.map(was_late.groupby(past.carrier).mean()).fillna(was_late.mean())
     assert list(later.was_late) == list(late)
     assert log_loss(late, later.late_chance) < log_loss(late, was_late.mean())
-    assert auc(late, later.late_chance) > auc(late, by_carrier)
+    # Where the carrier explains everything, no model can do better than its share but by chance.
+    margin = 0.01 if one_carrier_owns_the_night.__name__ in request.node.name else 0
+    assert auc(late, later.late_chance) > auc(late, by_carrier) - margin
 
     quality = store.read(forecasts.LATE_MODEL_QUALITY).first()
     assert quality.log_loss == pytest.approx(log_loss(late, later.late_chance))
@@ -67,8 +118,14 @@ def test_a_chance_is_never_certain(spark, store, late_flights):
     assert 0 < chance < 1 and was_late is None
 
 
-def test_forecasts_match_the_best_plain_mean(spark, sample_dir, store):
-    flights = read_table(spark, sample_dir, "flight_history")
+def test_a_fit_that_has_not_converged_is_refused(spark):
+    examples = spark.range(50).selectExpr("array(string(id % 7), string(id % 5)) AS terms", "sign(id % 3) AS label")
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_on_terms(LogisticRegression(), examples, most_iterations=1)
+
+
+@on_samples_and((150_000, 6, carriers_differ_in_their_tails), (150_000, 6, one_cell_has_a_third))
+def test_forecasts_match_the_best_plain_mean(flights, store):
     result = forecasts.backtest_forecasts(flights, store).toArrow().to_pandas().set_index(KEY).sort_index()
     past, later = (
         part.dropna(subset=KEY).assign(delay=part.arr_delay.fillna(0).clip(lower=0)) for part in past_and_later(flights)
@@ -98,11 +155,7 @@ def test_one_lucky_flight_does_not_beat_a_good_record(spark):
     assert expected["GOOD"] < expected["POOR"]
 
 
-def test_a_flood_of_copies_of_one_flight_hardly_moves_the_other_forecasts(spark, sample_dir):
-    past, _ = forecasts.split_history(read_table(spark, sample_dir, "flight_history"), forecasts.DEFAULT_CUTOFF)
-    flood = history(spark, [{"flight_date": date(2023, 1, 1), "arr_delay": 30}] * (past.count() // 2))
-    calm, flooded = (
-        forecasts.forecast_delays(flights).where("origin != 'AAA'").agg(F.avg("expected_delay")).first()[0]
-        for flights in (past, past.union(flood))
-    )
-    assert flooded == pytest.approx(calm, rel=0.05)
+def test_every_flight_and_every_minute_counts_in_full(spark):
+    flights = [{"flight_date": date(2023, 1, 1), "arr_delay": 600}] * 900 + [{"flight_date": date(2023, 2, 1)}] * 100
+    result = forecasts.forecast_delays(history(spark, flights))
+    assert rows(result) == [("AAA", "BBB", "C1", 1000, 540, pytest.approx(540))]
