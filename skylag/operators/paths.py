@@ -7,37 +7,28 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.operators.sizes import ROWS_PER_TASK, groups_fit
-from skylag.workspace import materialize, materialize_as_table
+from skylag.session import shuffle_partitions
+from skylag.workspace import materialize_as_table
 
-STARTS_PER_SEARCH = 64
+STARTS_PER_SEARCH = 32
 
 
-def least_cost_paths(links: DataFrame, network: Sequence[str] = (), links_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def least_cost_paths(links: DataFrame, network: Sequence[str] = ()) -> DataFrame:
     """The least total `cost` from `src` to every other `dst` that it reaches, over any number of links.
 
     Costs must not be negative. Each value of the `network` columns is a graph of its own. The result
-    can be far larger than the links, so the work is divided by where paths start. If no network has
-    more than `links_per_task` links, tasks search it on their own. Otherwise every hop is a join.
+    is far larger than the distinct links, so the work is divided by where paths start: every block of
+    about STARTS_PER_SEARCH starts gets a copy of its network's links and runs Bellman-Ford on arrays.
     """
-    between_nodes = links.where(F.col("src") != F.col("dst"))
-    links = materialize(between_nodes.groupBy(*network, "src", "dst").agg(F.min("cost").alias("cost")))
-    search = _search_in_tasks if groups_fit(links, network, links_per_task) else _search_by_joins
-    return search(links, network)
-
-
-def _search_in_tasks(links: DataFrame, network: Sequence[str]) -> DataFrame:
-    """Copy a network to one search per block of starting nodes. Each search is Bellman-Ford on arrays."""
 
     def search(copy: pa.Table) -> pa.Table:
         copy = copy.sort_by("dst")
         nodes = pa.chunked_array(copy["src"].chunks + copy["dst"].chunks).unique().sort()
         src, dst = (pc.index_in(copy[end], nodes).to_numpy() for end in ("src", "dst"))
-        cost, block = copy["cost"].to_numpy(), copy["_block"][0].as_py()
-        starts = np.unique(src)[block * STARTS_PER_SEARCH : (block + 1) * STARTS_PER_SEARCH]
+        cost, starts = copy["cost"].to_numpy(), np.unique(src[copy["_starts_here"].to_numpy()])
 
         # One row per node and one column per start.
         is_start = np.arange(len(nodes))[:, None] == starts
@@ -53,32 +44,16 @@ def _search_in_tasks(links: DataFrame, network: Sequence[str]) -> DataFrame:
         total = pa.array(least[end, start]).cast(copy["cost"].type)
         return pa.table({**labels, "src": nodes.take(starts[start]), "dst": nodes.take(end), "cost": total})
 
-    whole = Window.partitionBy(*network)
-    last_block = F.floor((F.max("_start_no").over(whole) - 1) / STARTS_PER_SEARCH)
+    between_nodes = links.where(F.col("src") != F.col("dst"))
+    cheapest = between_nodes.groupBy(*network, "src", "dst").agg(F.min("cost").alias("cost"))
+    # The constant gives a sole network a key to be grouped and joined by, like any other.
+    stored, graph = materialize_as_table(cheapest.withColumn("_graph", F.lit(0))), ["_graph", *network]
+    sizes = stored.groupBy(*graph).agg(F.ceil(F.count_distinct("src") / STARTS_PER_SEARCH).alias("_blocks"))
     copies = (
-        links.withColumn("_start_no", F.dense_rank().over(whole.orderBy("src")))
-        .withColumn("_last_block", last_block)
-        .select(*links.columns, F.explode(F.sequence(F.lit(0), "_last_block")).alias("_block"))
-        .repartition(*network, "_block")
+        stored.join(sizes, graph)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+        .withColumn("_starts_here", F.pmod(F.xxhash64("src"), "_blocks") == F.col("_block"))
+        # A fixed number of tasks, or Spark would pack all searches into one for the smallness of their input.
+        .repartition(shuffle_partitions(links.sparkSession), *network, "_block")
     )
-    return copies.groupBy(*network, "_block").applyInArrow(search, links.schema.toNullable())
-
-
-def _search_by_joins(links: DataFrame, network: Sequence[str]) -> DataFrame:
-    """Extend the paths that the last hop improved by one more link, until no path improves."""
-    onward = links.toDF(*network, "dst", "next", "toll")
-    paths = links.withColumn("improved", F.lit(True))
-    while not (frontier := paths.where("improved")).isEmpty():
-        offers = (
-            frontier.join(onward, [*network, "dst"])
-            .where(F.col("next") != F.col("src"))
-            .select(*network, "src", "next", F.col("cost") + F.col("toll"), F.lit(True))
-        )
-        before = F.min(F.when(~F.col("improved"), F.col("cost")))
-        paths = materialize_as_table(
-            paths.withColumn("improved", F.lit(False))
-            .union(offers)
-            .groupBy(*network, "src", "dst")
-            .agg(F.min("cost").alias("cost"), (~before.eqNullSafe(F.min("cost"))).alias("improved"))
-        )
-    return paths.drop("improved")
+    return copies.groupBy(*network, "_block").applyInArrow(search, cheapest.schema.toNullable())

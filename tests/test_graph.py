@@ -1,4 +1,4 @@
-"""Graph algorithms against brute force, both within tasks and by the joins that oversized networks take."""
+"""Graph algorithms against brute force."""
 
 from collections import Counter
 from itertools import product
@@ -6,18 +6,16 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skylag.operators.components import connected_components, with_sizes
 from skylag.operators.pagerank import pagerank
 from skylag.operators.paths import least_cost_paths
-from skylag.operators.sizes import ROWS_PER_TASK
-from skylag.plans.network import airport_pagerank
-from tests.support import frame, rows, run_sql
+from skylag.plans.network import airport_pagerank, fewest_legs_between_airports, least_delay_paths
+from tests.support import frame, physical_plan, rows, run_sql
 
 COSTS = "src int, dst int, cost double"
 
-either_way = pytest.mark.parametrize("links_per_task", [ROWS_PER_TASK, 5], ids=["in tasks", "by joins"])
-
 
 def solved_pagerank(weights):
     """The exact scores, from the linear system."""
@@ -59,8 +57,7 @@ def floyd_warshall(links):
     return [(src, dst, cost) for (src, dst), cost in least.items() if src != dst]
 
 
-@either_way
-def test_paths_stay_within_their_own_network(spark, links_per_task):
+def test_paths_stay_within_their_own_network(spark):
     random = Random(5)
     networks = {
         name: [(random.randrange(size), random.randrange(size), random.randrange(8) / 4) for _ in range(3 * size)]
@@ -68,7 +65,15 @@ def test_paths_stay_within_their_own_network(spark, links_per_task):
     }
     links = frame(spark, [(name, *link) for name in networks for link in networks[name]], f"name string, {COSTS}")
     expected = sorted((name, *path) for name in networks for path in floyd_warshall(networks[name]))
-    assert rows(least_cost_paths(links, ["name"], links_per_task)) == expected
+    assert rows(least_cost_paths(links, ["name"])) == expected
+
+
+@pytest.mark.parametrize("query", [fewest_legs_between_airports, least_delay_paths])
+def test_searches_are_spread_over_tasks_although_their_input_is_small(spark, sample_dir, stored_plans, query):
+    paths = query(spark, sample_dir)
+    assert "SinglePartition" not in "".join([physical_plan(paths), *stored_plans])
+    per_task = [count for _, count in rows(paths.groupBy(F.spark_partition_id()).count())]
+    assert len(per_task) > 3 and max(per_task) < sum(per_task) / 2
 
 
 def test_components_of_long_chains_and_random_networks(spark):
