@@ -15,6 +15,9 @@ DAY_NAMES = ("SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT")
 INVALID_DAY = "INV"
 
 UNKNOWN_MONTH = "unknown"
+# SQL for the month YYYY-MM of a `flight_date`, be it a date or its text.
+FLIGHT_MONTH = f"coalesce(date_format(try_cast(flight_date AS date), 'yyyy-MM'), '{UNKNOWN_MONTH}')"
+
 SECONDS_PER_HOUR = 3600
 MINUTES_PER_DAY = 1440
 
@@ -63,3 +66,19 @@ def minute_of_day(hhmm: Column) -> Column:
 def hour_of_day(hhmm: Column) -> Column:
     """The hour 0 to 23 of a clock time, null if it is none."""
     return F.floor(minute_of_day(hhmm) / 60).cast("int")
+
+
+def planned_minute(actual_hhmm: Column, delay: Column) -> Column:
+    """The minute of the day for which something was planned that happened `delay` minutes late."""
+    return F.pmod(minute_of_day(actual_hhmm) - delay % MINUTES_PER_DAY, F.lit(MINUTES_PER_DAY))
+
+
+def moment_on(date: Column | str, minute: Column) -> Column:
+    """Minutes since 1970 for a minute of a day."""
+    return F.unix_date(date).cast("bigint") * MINUTES_PER_DAY + minute
+
+
+def clock_time(moment: Column) -> Column:
+    """The time HHMM of a moment, or of a minute of the day."""
+    minute = F.pmod(moment, F.lit(MINUTES_PER_DAY))
+    return (F.floor(minute / 60) * 100 + minute % 60).cast("int")

@@ -1,8 +1,8 @@
 """Recommending the flights of a trip before their delays are known.
 
 The history has no timetable, so one is inferred: a service is a carrier's flight number on a route,
-and its planned time is its latest actual departure less the delay. A request sees only the months
-that ended before its trip starts, so advice for past dates can be checked against what came next.
+and its planned time is its latest actual departure less the delay. A request sees all flights before
+the day on which its trip starts, and no later one.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skylag.functions.dates import MINUTES_PER_DAY, minute_of_day
-from skylag.functions.delays import mean_delay, minutes_late
+from skylag.functions.dates import MINUTES_PER_DAY, clock_time, moment_on, planned_minute
+from skylag.functions.delays import mean_delay, minutes_late, minutes_sum
 from skylag.operators.filters import having
 from skylag.operators.ranking import top_k_per_group
 from skylag.plans.legs import DATED_LEG, ROUTE_LEG, leg_of, legs_side_by_side, read_requests, wanted_legs
@@ -20,11 +20,13 @@ from skylag.workspace import materialize_as_table
 
 ROUTE = ["origin", "dest"]
 SERVICE = ["carrier", "flight_no"]
-ADVICE = ("flight_date", "carrier", "flight_no", "planned_time", "past_flights", "expected_delay")
+ADVICE = ("flight_date", "carrier", "flight_no", "planned_time", "past_flights", "expected_delay", "cancel_chance")
 UNKNOWN_HOUR = -1
 
-# A flight that was cancelled or diverted counts as this late, and none counts as later.
-WORST_CASE_MINUTES = 120
+RECORD = ("flights", "arrivals", "minutes")
+
+# In choosing between services, a flight that is cancelled or diverted is as bad as this many minutes of delay.
+CANCELLATION_MINUTES = 120
 # How many flights of its own it takes for a service's record to weigh as much as that of its carrier and hour.
 PRIOR_FLIGHTS = 50
 # A service that has missed this many days of its route's traffic has probably been withdrawn.
@@ -37,126 +39,146 @@ def _weekday_bit() -> Column:
 
 def _latest_planned_time() -> Column:
     """The aggregate that gives a service's latest planned time as HHMM."""
-    minute = F.pmod(F.max("last_planned_at"), F.lit(MINUTES_PER_DAY))
-    return (F.floor(minute / 60) * 100 + minute % 60).cast("int").alias("planned_time")
+    return clock_time(F.max("last_planned_at")).alias("planned_time")
+
+
+def _summed(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def service_months(history: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per service, planned hour and month: flights, minutes late, weekdays flown and the latest planned time.
+def _folded() -> list[Column]:
+    """The aggregates that make one record of a service's records for several days or months."""
+    return [
+        *_summed(*RECORD),
+        F.bit_or("weekdays").alias("weekdays"),
+        *(F.max(name).alias(name) for name in ("day", "last_planned_at")),
+        *(F.max_by(name, "day").alias(name) for name in ("carrier_avg", "carrier_cancels")),
+        F.max_by("hour_effect", "last_planned_at").alias("hour_effect"),
+    ]
+
+
+def service_days(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per service, planned hour and `day`: flights, those that arrived, their minutes late, and the planned time.
 
     Flights on routes that nobody wants only add to the record of their carrier and hour. Their route
     and number are set to null, which folds them into a few rows before the shuffle.
     """
     routes = wanted.select(*ROUTE).distinct().withColumn("is_wanted", F.lit(True))
     if_wanted = (F.when(F.col("is_wanted"), F.col(name)).alias(name) for name in (*ROUTE, "flight_no"))
-    planned = F.pmod(minute_of_day(F.col("dep_time")) - F.col("dep_delay") % MINUTES_PER_DAY, F.lit(MINUTES_PER_DAY))
-    planned_at = F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY + planned
+    planned = planned_minute(F.col("dep_time"), F.col("dep_delay"))
     hour = F.coalesce(F.floor(planned / 60), F.lit(UNKNOWN_HOUR)).alias("hour")
-    reported = F.when(F.isnotnull("arr_delay"), minutes_late("arr_delay"))
     return (
         having(history, "flight_date", *ROUTE, *SERVICE)
         .join(routes, ROUTE, "left")
-        .groupBy(*if_wanted, "carrier", hour, F.trunc("flight_date", "month").alias("month_start"))
+        .groupBy(*if_wanted, "carrier", hour, F.col("flight_date").alias("day"))
         .agg(
             F.count("*").alias("flights"),
-            F.sum(F.least(reported, F.lit(WORST_CASE_MINUTES))).alias("minutes"),
+            F.count("arr_delay").alias("arrivals"),
+            minutes_sum(minutes_late("arr_delay")).alias("minutes"),
             F.bit_or(_weekday_bit()).alias("weekdays"),
-            F.max(planned_at).alias("last_planned_at"),
+            F.max(moment_on("flight_date", planned)).alias("last_planned_at"),
         )
+        .withColumn("month", F.trunc("day", "month"))
     )
 
 
-def _with_priors(months: DataFrame) -> DataFrame:
-    """Add the carrier's mean delay on all its routes, and what the planned hour adds to a carrier's mean.
+def _with_priors(days: DataFrame) -> DataFrame:
+    """Add the carrier's mean delay and share of cancellations on all its routes, and what the hour adds to a mean.
 
-    Both cover the time up to the end of the row's month.
+    All cover the time up to the end of the row's day.
     """
-    cell = ["carrier", "hour", "month_start"]
+    cell = ["carrier", "hour", "day"]
+    of_carrier, of_hour = (Window.partitionBy(name).orderBy("day") for name in ("carrier", "hour"))
 
-    def mean_over(window: WindowSpec, minutes: str) -> Column:
-        return mean_delay(F.sum(minutes).over(window), F.sum("flights").over(window))
+    def ratio_over(window: WindowSpec, part: str, whole: str = "arrivals") -> Column:
+        return F.zeroifnull(F.try_divide(F.sum(part).over(window), F.sum(whole).over(window)))
 
-    # Cancelled flights have no hour, so they must not raise the bar for the flights that have one.
-    usual = mean_over(Window.partitionBy("carrier", "month_start", F.col("hour") == UNKNOWN_HOUR), "minutes")
+    usual_that_day = ratio_over(Window.partitionBy("carrier", "day"), "minutes")
     priors = (
-        months.groupBy(*cell)
-        .agg(F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
-        .withColumn("carrier_avg", mean_over(Window.partitionBy("carrier").orderBy("month_start"), "minutes"))
-        .withColumn("excess", F.col("minutes") - F.col("flights") * usual)
-        .withColumn("hour_effect", mean_over(Window.partitionBy("hour").orderBy("month_start"), "excess"))
+        days.groupBy(*cell)
+        .agg(*_summed(*RECORD))
+        .withColumn("carrier_avg", ratio_over(of_carrier, "minutes"))
+        .withColumn("carrier_cancels", 1 - ratio_over(of_carrier, "arrivals", "flights"))
+        .withColumn("excess", F.col("minutes") - F.col("arrivals") * usual_that_day)
+        .withColumn("hour_effect", ratio_over(of_hour, "excess"))
     )
-    return months.join(priors.select(*cell, "carrier_avg", "hour_effect"), cell)
+    return having(days, *ROUTE).join(priors.drop(*RECORD, "excess"), cell)
 
 
-def best_services(wanted: DataFrame, months: DataFrame) -> DataFrame:
-    """The service to take for each wanted leg, from the months before its `travel_month`.
+def best_services(wanted: DataFrame, days: DataFrame, cancellation_minutes: float = CANCELLATION_MINUTES) -> DataFrame:
+    """The service to take for each wanted leg, from all flights before the date `as_of`.
 
-    Among those planned for the leg's half of the day, current services go before withdrawn ones,
-    then those seen on that weekday, then those with the least expected delay.
+    Among those planned for the leg's half of the day, current services go before withdrawn ones, then
+    those seen on that weekday, then those with the least expected loss from delay and cancellation.
     """
-    search = [*DATED_LEG, "travel_month"]
-    prior = F.greatest(F.max_by("carrier_avg", "month_start") + F.max_by("hour_effect", "last_planned_at"), F.lit(0))
+    search = [*DATED_LEG, "as_of"]
+    searches, own_month = wanted.select(*search).distinct(), F.trunc("as_of", "month")
+    # A search meets one row for each whole month of a service, and single days only in its own month.
+    days = materialize_as_table(_with_priors(days))
+    months = days.groupBy(*ROUTE, *SERVICE, "month").agg(*_folded())
+    earlier = searches.join(months, ROUTE).where(F.col("month") < own_month)
+    lately = searches.withColumn("month", own_month).join(days.drop("hour"), [*ROUTE, "month"]).where("day < as_of")
+
+    def shrunken(total: Column, count: str, prior: Column) -> Column:
+        return (total + PRIOR_FLIGHTS * prior) / (F.col(count) + PRIOR_FLIGHTS)
+
+    usual_delay = F.greatest(F.col("carrier_avg") + F.col("hour_effect"), F.lit(0))
+    delay = shrunken(F.col("minutes"), "arrivals", usual_delay)
+    cancels = shrunken(F.col("flights") - F.col("arrivals"), "flights", F.col("carrier_cancels"))
+    absent_minutes = F.max("last_planned_at").over(Window.partitionBy(*search)) - F.col("last_planned_at")
+    merits = {
+        "withdrawn": absent_minutes > CURRENT_DAYS * MINUTES_PER_DAY,
+        "other_weekdays_only": F.col("weekdays").bitwiseAND(_weekday_bit()) == 0,
+        "expected_loss": (1 - cancels) * delay + cancels * cancellation_minutes,
+    }
     services = (
-        wanted.select(*search)
-        .distinct()
-        .join(_with_priors(months), ROUTE)
-        .where(F.col("month_start") < F.col("travel_month"))
+        earlier.unionByName(lately)
         .groupBy(*search, *SERVICE)
-        .agg(
-            _latest_planned_time(),
-            F.sum("flights").alias("past_flights"),
-            ((F.sum("minutes") + PRIOR_FLIGHTS * prior) / (F.sum("flights") + PRIOR_FLIGHTS)).alias("expected_delay"),
-            F.bit_or("weekdays").alias("weekdays"),
-            F.max("last_planned_at").alias("last_planned_at"),
-        )
+        .agg(_latest_planned_time(), *_folded())
         .where(leg_of(F.col("planned_time")) == F.col("leg"))
+        .withColumns({"past_flights": F.col("flights"), "expected_delay": delay, "cancel_chance": cancels, **merits})
     )
-    absent_minutes = F.max("last_planned_at").over(Window.partitionBy(*search)) - F.col("last_planned_at")
-    services = services.withColumns(
-        {
-            "withdrawn": absent_minutes > CURRENT_DAYS * MINUTES_PER_DAY,
-            "other_weekdays_only": F.col("weekdays").bitwiseAND(_weekday_bit()) == 0,
-        }
-    )
-    best = top_k_per_group(services, search, ["withdrawn", "other_weekdays_only", "expected_delay", *SERVICE], k=1)
-    return wanted.join(best, search)
-
-
-def _wanted_and_months(requests: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    wanted = wanted_legs(requests).withColumn("travel_month", F.trunc("first_date", "month"))
-    return wanted, materialize_as_table(service_months(history, wanted))
+    return wanted.join(top_k_per_group(services, search, [*merits, *SERVICE], k=1), search)
 
 
-def recommend(requests: DataFrame, history: DataFrame) -> DataFrame:
+def recommend(requests: DataFrame, history: DataFrame, cancellation_minutes: float = CANCELLATION_MINUTES) -> DataFrame:
     """One row per request: a status, the service to take on each leg, and the delay to expect in all."""
-    return legs_side_by_side(requests, best_services(*_wanted_and_months(requests, history)), ADVICE).withColumn(
+    wanted = wanted_legs(requests).withColumn("as_of", F.col("first_date"))
+    best = best_services(wanted, materialize_as_table(service_days(history, wanted)), cancellation_minutes)
+    return legs_side_by_side(requests, best, ADVICE).withColumn(
         "expected_delay", F.col("first_expected_delay") + F.col("second_expected_delay")
     )
 
 
 def recommendation_outcomes(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Per travel month and leg, how the recommended services did in that month, which the advice had not seen."""
-    wanted, months = _wanted_and_months(requests, history)
-    choice = [*ROUTE_LEG, "travel_month"]
+    """Per travel month and leg, how the services that were recommended as the month began did in it."""
+    wanted = wanted_legs(requests).withColumn("as_of", F.trunc("first_date", "month"))
+    days = materialize_as_table(service_days(history, wanted))
+    choice = [*ROUTE_LEG, "as_of"]
     services = (
-        having(months, *ROUTE)
-        .groupBy(*ROUTE, *SERVICE, F.col("month_start").alias("travel_month"))
-        .agg(_latest_planned_time(), F.sum("flights").alias("flights"), F.sum("minutes").alias("minutes"))
+        having(days, *ROUTE)
+        .groupBy(*ROUTE, *SERVICE, F.col("month").alias("as_of"))
+        .agg(_latest_planned_time(), *_summed(*RECORD))
         .withColumn("leg", leg_of(F.col("planned_time")))
     )
-    routes = services.groupBy(*choice).agg(mean_delay(F.sum("minutes"), F.sum("flights")).alias("route_delay"))
-    flew = F.isnotnull("flights")
+    delay, cancelled = mean_delay("minutes", "arrivals"), 1 - F.col("arrivals") / F.col("flights")
+    routes = services.groupBy(*choice).agg(*_summed(*RECORD))
+    routes = routes.select(*choice, delay.alias("route_delay"), cancelled.alias("route_cancelled"))
+    ran, flew = F.isnotnull("flights"), F.col("arrivals") > 0
     return (
-        best_services(wanted, months)
+        best_services(wanted, days)
+        .drop(*RECORD)
         .join(routes, choice)
         .join(services, [*choice, *SERVICE], "left")
-        .groupBy("travel_month", "leg")
+        .groupBy(F.col("as_of").alias("travel_month"), "leg")
         .agg(
             F.count("*").alias("recommended"),
             F.count_if(flew).alias("flown"),
             F.avg(F.when(flew, F.col("expected_delay"))).alias("expected_delay"),
-            F.avg(mean_delay("minutes", "flights")).alias("actual_delay"),
+            F.avg(delay).alias("actual_delay"),
             F.avg(F.when(flew, F.col("route_delay"))).alias("route_delay"),
+            F.avg(cancelled).alias("actual_cancelled"),
+            F.avg(F.when(ran, F.col("route_cancelled"))).alias("route_cancelled"),
         )
     )
 
@@ -165,7 +187,7 @@ def recommend_trip_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which carrier and flight number to book for each leg of a trip that has yet to be flown.
 
     Every request gets one row. For each leg it names the service, its planned time, how many past
-    flights the advice rests on and the delay to expect, with a cancellation counted as two hours.
+    flights the advice rests on, the delay to expect and the chance of a cancellation or diversion.
     `status` is 'ok', or says that the request is invalid or which leg has no known service.
     """
     return recommend(read_requests(spark, data_dir), read_table(spark, data_dir, "flight_history"))
@@ -174,8 +196,9 @@ def recommend_trip_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_trip_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether following `recommend_trip_flights` would have paid, for requests whose month is history by now.
 
-    Of the `recommended` legs, `flown` counts those whose service still ran that month. For them,
+    Of the `recommended` legs, `flown` counts those whose service still arrived that month. For them,
     `actual_delay` stands beside the `expected_delay` and the `route_delay` of a flight picked at random
-    on the same route and half of the day.
+    on the same route and half of the day. Delays are as reported; the shares of flights that did not
+    arrive are given apart, as `actual_cancelled` and `route_cancelled`.
     """
     return recommendation_outcomes(read_requests(spark, data_dir), read_table(spark, data_dir, "flight_history"))

@@ -1,4 +1,4 @@
-"""Advice rests on the months before a trip, and is measured in the month in which the trip falls."""
+"""Advice rests on the flights before a trip, and is measured in the month in which the trip falls."""
 
 from datetime import date, timedelta
 
@@ -70,11 +70,34 @@ def test_outcomes_compare_the_advice_with_the_other_flights_of_its_month(spark):
         *weekly(january, 1, origin="BBB", dest="CCC", carrier="NEW", dep_time=1300),
     ]
     assert rows(recommendation_outcomes(requests(spark, "AAA:BBB:CCC"), history(spark, flights))) == [
-        (january, 1, 1, 1, pytest.approx(4), 8, 16),
-        (january, 2, 1, 0, None, None, None),
+        (january, 1, 1, 1, pytest.approx(4), 8, 16, 0, 0),
+        (january, 2, 1, 0, None, None, None, None, None),
     ]
 
 
+def test_long_delays_count_in_full_and_cancellations_apart(spark):
+    january, trip = date(2024, 1, 1), requests(spark, "AAA:BBB:CCC")
+    flights = [*weekly(MONDAY, arr_delay=600), *weekly(january, 3, arr_delay=600), *weekly(january, 1, arr_delay=None)]
+    outcomes = recommendation_outcomes(trip, history(spark, flights))
+    assert rows(outcomes) == [(january, 1, 1, 1, 600, 600, 600, 0.25, 0.25)]
+    advice = recommend(trip, history(spark, flights + weekly(MONDAY, carrier="TWO HOURS", arr_delay=120)))
+    assert rows(advice.select("first_carrier", "first_expected_delay")) == [("TWO HOURS", 120)]
+
+
+@pytest.mark.parametrize(("minutes", "expected"), [(10, ("CANCELS", 0, 0.5)), (120, ("LATE", 20, 0))])
+def test_the_traveller_says_how_bad_a_cancellation_is(spark, minutes, expected):
+    flights = [flight for delay in (0, None) for flight in weekly(MONDAY, carrier="CANCELS", arr_delay=delay)]
+    flights += weekly(MONDAY, carrier="LATE", arr_delay=20)
+    advice = recommend(requests(spark, "AAA:BBB:CCC"), history(spark, flights), minutes)
+    assert rows(advice.select("first_carrier", "first_expected_delay", "first_cancel_chance")) == [expected]
+
+
+def test_advice_rests_on_every_flight_before_the_day_of_travel(spark):
+    flights = [{"flight_date": date(2023, 12, 30) + timedelta(days=day)} for day in range(20)]
+    advice = recommend(requests(spark, "AAA:BBB:CCC"), history(spark, flights))
+    assert rows(advice.select("first_past_flights")) == [(9,)]
+
+
 def test_recommended_flights_beat_a_random_pick_in_unseen_months(spark, large_sample_dir):
     outcomes = backtest_trip_recommendations(spark, large_sample_dir).toArrow().to_pandas()
     actual, at_random = ((outcomes[name] * outcomes.flown).sum() for name in ("actual_delay", "route_delay"))
@@ -88,6 +111,6 @@ def test_every_request_gets_one_answer(spark, data_dir):
 
 
 def test_outcomes_have_delays_exactly_where_a_recommended_service_flew(spark, data_dir):
-    for _, _, recommended, flown, *delays in rows(backtest_trip_recommendations(spark, data_dir)):
+    for _, _, recommended, flown, *delays, _, _ in rows(backtest_trip_recommendations(spark, data_dir)):
         assert 0 <= flown <= recommended
         assert [delay is not None for delay in delays] == [flown > 0] * 3
