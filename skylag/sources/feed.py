@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -70,14 +74,28 @@ def messages_from_records(records: DataFrame) -> DataFrame:
 def messages_from_text(text: DataFrame) -> DataFrame:
     """Lines of text files as messages, logged when their file was written.
 
-    The id is a hash of file and line, so a line that stands twice in a file counts as a redelivery.
+    Ids start from a hash of the file's path and rise with the line's position, so equal lines are separate
+    messages. Spark offers no row counter on a stream, so the lines of each split are counted in Arrow.
     """
-    return text.select(
-        F.xxhash64("_metadata.file_path", "value").alias("msg_id"),
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[int] = Counter()
+        for batch in batches:
+            ids = batch["msg_id"].to_numpy().copy()
+            for first_id, start, count in zip(*np.unique(ids, return_index=True, return_counts=True)):
+                ids[start : start + count] += seen[first_id] + np.arange(count)
+                seen[first_id] += count
+            yield batch.set_column(0, "msg_id", pa.array(ids))
+
+    # A split has at most one line more than it has bytes, so twice its offset keeps it clear of the one before.
+    first_id = F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2) + 2 * F.col("_metadata.file_block_start")
+    messages = text.select(
+        first_id.alias("msg_id"),
         F.col("_metadata.file_name").alias("msg_key"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("logged_at"),
     )
+    return messages.mapInArrow(number, SCHEMAS["flight_feed"])
 
 
 def _streamable(source: Folder) -> str:
