@@ -5,11 +5,12 @@ from __future__ import annotations
 import time
 from argparse import Namespace
 
+from skylag.catalog import TABLES
 from skylag.cli.common import AddParser, command, open_store, session, summary
 from skylag.plans import counters, ingest, snapshots
 from skylag.plans.counters import COUNTERS_BY_NAME
 from skylag.plans.snapshots import SNAPSHOTS_BY_NAME
-from skylag.sources.landing import LandingFolders
+from skylag.sources.landing import QUIET_SECONDS, LandingFolders
 from skylag.sources.text_files import read_new_text_files, read_text_files
 
 LOADERS = {
@@ -39,7 +40,7 @@ def run_merge(args: Namespace) -> None:
 
 def run_import(args: Namespace) -> None:
     """Import the CSV folders that wait in a landing area."""
-    landing, store = LandingFolders(session(), args.landing), open_store(args)
+    landing, store = LandingFolders(session(), args.landing, args.quiet), open_store(args)
     while True:
         if args.kind in SNAPSHOTS_BY_NAME:
             snapshots.import_snapshot(SNAPSHOTS_BY_NAME[args.kind], landing, store)
@@ -52,7 +53,15 @@ def run_import(args: Namespace) -> None:
 
 def run_export(args: Namespace) -> None:
     """Publish the means of a counter table as the next snapshot folder."""
-    print(snapshots.publish_counters(SNAPSHOTS_BY_NAME[args.question], open_store(args), args.landing))
+    publisher = snapshots.SnapshotPublisher(session(), SNAPSHOTS_BY_NAME[args.question], args.landing)
+    print(publisher.publish_counters(open_store(args)))
+
+
+def run_compact(args: Namespace) -> None:
+    """Rewrite the partitions of a store that are in several pieces. Stop the store's job first."""
+    store = open_store(args)
+    for name in store.table_names():
+        store.compact(TABLES[name])
 
 
 def add_commands(add: AddParser) -> None:
@@ -69,7 +78,11 @@ def add_commands(add: AddParser) -> None:
     parser.add_argument("kind", choices=[*SNAPSHOTS_BY_NAME, "legs"])
     parser.add_argument("--landing", required=True, help="folder that holds the numbered folders")
     parser.add_argument("--every", type=float, metavar="SECONDS", help="keep looking for new folders")
+    quiet = "how long a folder without _SUCCESS must be unchanged to count as finished"
+    parser.add_argument("--quiet", type=float, default=QUIET_SECONDS, metavar="SECONDS", help=quiet)
 
     parser = command(add, "export", run_export)
     parser.add_argument("question", choices=SNAPSHOTS_BY_NAME)
     parser.add_argument("--landing", required=True, help="folder that receives the numbered folder")
+
+    command(add, "compact", run_compact)

@@ -54,7 +54,7 @@ def _counter_arguments(args: Namespace) -> tuple:
 
 
 def _snapshot_arguments(args: Namespace) -> tuple:
-    return SNAPSHOTS_BY_NAME[args.question], args.landing
+    return SNAPSHOTS_BY_NAME[args.question], args.landing, args.keep
 
 
 def _cutover_arguments(args: Namespace) -> tuple:
@@ -101,6 +101,7 @@ def add_commands(add: AddParser) -> None:
     parser = job("snapshots", counters.start_snapshot_publisher, _snapshot_arguments)
     parser.add_argument("question", choices=SNAPSHOTS_BY_NAME)
     parser.add_argument("--landing", required=True, help="folder that receives the numbered folders")
+    parser.add_argument("--keep", type=int, metavar="N", help="remove all but the newest N of this run's snapshots")
 
     parser = job("cutover", rankings.start_after_backfill, _cutover_arguments)
     parser.add_argument("--files", required=True, help="folder of monthly text files")

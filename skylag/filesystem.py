@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# No path has this in it.
+NAME_SEPARATOR = "\0\0"
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally."""
@@ -16,7 +19,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._system.makeQualified(root).toString()
@@ -33,24 +37,23 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self.has(name) and self._system.getFileStatus(self._hadoop_path(name)).isFile()
 
-    def names(self, subfolder: str = "", folders_only: bool = False) -> list[str]:
-        """The sorted names in the folder or in a subfolder; none if it does not exist."""
-        if not self.has(subfolder):
-            return []
-        entries = self._system.listStatus(self._hadoop_path(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries if not folders_only or entry.isDirectory())
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}")) or []
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names that match a glob pattern, which may reach into subfolders.
 
-    def last_name(self, pattern: str) -> str | None:
-        """The final part of the greatest path that matches a glob pattern, if any does."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
-    def subfolders_with(self, name: str) -> set[str]:
-        """The subfolders that hold a file or folder of this name."""
-        return {match.getPath().getParent().getName() for match in self._matches(f"*/{name}")}
+        They come from the JVM in one piece, which is far faster than entry by entry.
+        """
+        entries = self._system.globStatus(self._path_class(f"{escape_glob(self.path)}/{pattern}"))
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(NAME_SEPARATOR)
+        return sorted(path[len(self.path) :].lstrip("/") for path in joined.split(NAME_SEPARATOR))
+
+    def changed_at(self, name: str) -> float:
+        """When a file, or a folder or anything directly in it, was last changed, in seconds since 1970."""
+        path = self._hadoop_path(name)
+        entries = [self._system.getFileStatus(path), *self._system.listStatus(path)]
+        return max(entry.getModificationTime() for entry in entries) / 1000
 
     def size(self, name: str) -> int:
         """The bytes in all files below a name."""

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 LATE_FROM_MINUTES = 15
 
+# The type of stored sums of minutes. No number of flights can overflow it, even if each reports the largest bigint.
+EXACT_SUM = "decimal(38)"
+
 
 def minutes_late(delay: Column | str) -> Column:
     """A signed delay with null and negative values as 0."""
@@ -22,9 +25,19 @@ def minutes_sum(delay: Column) -> Column:
     return F.sum(delay.cast("double"))
 
 
+def summable(delay: str) -> Column:
+    """A delay in the type that stored sums have."""
+    return F.col(delay).cast(EXACT_SUM).alias(delay)
+
+
+def as_reported(minutes: str) -> Column:
+    """A stored sum as a bigint, null if it does not fit one."""
+    return F.col(minutes).try_cast("bigint").alias(minutes)
+
+
 def mean_delay(minutes: Column | str, flights: Column | str) -> Column:
     """Minutes per flight, null if either is null or there are no flights."""
-    return F.try_divide(minutes, flights)
+    return F.try_divide((F.col(minutes) if isinstance(minutes, str) else minutes).cast("double"), flights)
 
 
 def flights_and_minutes(delay: Column | str) -> list[Column]:

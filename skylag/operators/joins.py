@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from skylag.workspace import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
 MAX_PRUNING_RANGES = 512
+MAX_PRUNING_VALUES = 100
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -78,3 +81,25 @@ def within_reach(
     kind = batch.schema[column].dataType.simpleString()
     tests = [f"`{column}` BETWEEN {kind}('{low}') AND {kind}('{high}')" for low, high in ranges if low is not None]
     return stored.where(" OR ".join(tests) or "false")
+
+
+def narrowed_to(
+    stored: DataFrame, wanted: DataFrame, columns: Sequence[str], max_values: int = MAX_PRUNING_VALUES
+) -> DataFrame:
+    """A part of a large table that has every row which agrees with a `wanted` one in some text or date columns.
+
+    The wanted values reach the scan as literals, so it skips folders and row groups without them. If
+    more than `max_values` combinations are wanted, only each column's least and greatest value do.
+    """
+
+    def literals(name: str, values: Iterable[str | None]) -> list[Column]:
+        return [F.lit(value).cast(stored.schema[name].dataType) for value in values]
+
+    # The values travel as text, because not every date survives the way through Python and back.
+    few = wanted.select(*(F.col(name).cast("string") for name in columns)).distinct().take(max_values + 1)
+    if len(few) <= max_values:
+        tests = [F.col(name).isin(literals(name, {row[name] for row in few})) for name in columns]
+    else:
+        ends = wanted.agg(*(F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)).first()
+        tests = [F.col(name).between(*literals(name, both)) for name, both in zip(columns, ends)]
+    return stored.where(reduce(operator.and_, tests))

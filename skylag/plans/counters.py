@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.delays import mean_delay
+from skylag.functions.delays import EXACT_SUM, as_reported, mean_delay, summable
 from skylag.operators.filters import having
 from skylag.operators.merges import add_up
 from skylag.operators.ranking import TOP, top_k_per_group
@@ -52,19 +52,28 @@ class CounterQuestion:
     @property
     def table(self) -> Table:
         codes = ", ".join(f"{code} string" for code in self.key)
-        return Table(f"{self.name}_counters", f"{codes}, {self.counter} bigint, total bigint", self.key, add_up)
+        return Table(f"{self.name}_counters", f"{codes}, {self.counter} {EXACT_SUM}, total bigint", self.key, add_up)
+
+    def read(self, store: Store) -> DataFrame:
+        """The stored counters as bigints. A sum that does not fit one is null."""
+        return store.read(self.table).withColumn(self.counter, as_reported(self.counter))
 
     def increments(self, flights: DataFrame, flights_per_row: Column | int = 1) -> DataFrame:
         """Give flights the two counter columns, holding what each adds."""
-        return flights.withColumns({self.counter: F.col(self.delay), "total": F.lit(flights_per_row)})
+        return flights.withColumns({self.counter: summable(self.delay), "total": F.lit(flights_per_row)})
 
     def means(self, counters: DataFrame) -> DataFrame:
         """The `delayavg` of every key that has one."""
         return having(counters.select(*self.key, mean_delay(self.counter, "total").alias("delayavg")), "delayavg")
 
     def ranking(self, counters: DataFrame, k: int = TOP) -> DataFrame:
-        """The least delayed entries of every group. Counters without a mean come last."""
-        means = counters.withColumn(self.mean, mean_delay(self.counter, "total"))
+        """The least delayed entries of every group. Counters without a mean come last.
+
+        A sum that does not fit a bigint is shown as null, but its mean is true.
+        """
+        means = counters.withColumns(
+            {self.mean: mean_delay(self.counter, "total"), self.counter: as_reported(self.counter)}
+        )
         return top_k_per_group(means, self.group, [F.asc_nulls_last(self.mean), self.entry], k)
 
 
@@ -89,7 +98,7 @@ def _count_files(lines: DataFrame, questions: Sequence[CounterQuestion]) -> dict
     rules = {question.name: question.rule for question in questions}
     codes = [code for code in CODES if any(code in question.key for question in questions)]
     suspect = F.when(fails_any(rules.values()), F.struct("line_no", "line")).alias("suspect")
-    delays = (F.sum(name).alias(name) for name in sorted({question.delay for question in questions}))
+    delays = (F.sum(summable(name)).alias(name) for name in sorted({question.delay for question in questions}))
     sums = materialize_as_table(
         parse_lines(lines, "dep_delay")
         .groupBy("file_name", *codes, "field_count", suspect)
@@ -171,4 +180,4 @@ def merge_files_into_counters(spark: SparkSession, data_dir: str, store: Store |
     before, lines = read_tables(spark, data_dir, "origin_dest_counters", "flight_files")
     seed_counters(ORIGIN_DEST, before, store)
     merge_files(ORIGIN_DEST, lines, store)
-    return with_outcome(ORIGIN_DEST, before, store.read(ORIGIN_DEST.table))
+    return with_outcome(ORIGIN_DEST, before, ORIGIN_DEST.read(store))

@@ -99,19 +99,6 @@ def load_files(lines: DataFrame, store: Store) -> None:
     store.commit(*new_file_changes(lines, store))
 
 
-def file_manifest(store: Store) -> DataFrame:
-    """What each loaded file held. A file that came as a folder of parts is listed once."""
-    return (
-        store.read(LOADED_FILES)
-        .groupBy(F.substring_index("file_name", "/", 1).alias("file_name"))
-        .agg(
-            *(F.sum(name).alias(name) for name in ("headers", "rejected", "loaded")),
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
-    )
-
-
 def load_quoted_files(lines: DataFrame, store: Store) -> None:
     """Rebuild the table of flights as reported, reading numbered lines as strict CSV."""
     flights, rejects = _stage_by_month(parse_quoted_lines(lines), store, QUOTED_FLIGHTS, Table.replace)

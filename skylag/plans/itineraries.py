@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.filters import having
-from skylag.operators.joins import tiled_join
+from skylag.operators.joins import narrowed_to, tiled_join
 from skylag.operators.ranking import TOP, number_rows, top_k_per_group
 from skylag.plans.legs import (
     DATED_LEG,
+    DATED_ROUTE,
     LEG_NAMES,
     RECORD_IDS,
     ROUTE_LEG,
@@ -55,7 +56,8 @@ def all_itineraries(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     Equal requests share one search. Neither the pairing nor the ranking of a busy day runs in one task.
     """
-    flights = materialize(flown_legs(history).join(wanted_legs(requests.select(*SEARCH).distinct()), DATED_LEG))
+    wanted = wanted_legs(requests.select(*SEARCH).distinct())
+    flights = materialize(flown_legs(narrowed_to(history, wanted, DATED_ROUTE)).join(wanted, DATED_LEG))
     firsts, seconds = (one_leg(flights, leg, *SEARCH) for leg in LEG_NAMES)
     pairs = tiled_join(firsts, seconds, SEARCH).select(*SEARCH, *RECORD_IDS, total_delay())
     ranked = number_rows(pairs, SEARCH, ["total_delay", *RECORD_IDS])
@@ -65,7 +67,8 @@ def all_itineraries(requests: DataFrame, history: DataFrame) -> DataFrame:
 def best_itinerary(requests: DataFrame, history: DataFrame) -> DataFrame:
     """One row per request: its least delayed itinerary, or a status that says why there is none."""
     wanted = wanted_legs(requests)
-    found = wanted.join(best_flights(flown_legs(history).join(wanted, DATED_LEG, "left_semi")), DATED_LEG)
+    flights = flown_legs(narrowed_to(history, wanted, DATED_ROUTE)).join(wanted, DATED_LEG, "left_semi")
+    found = wanted.join(best_flights(flights), DATED_LEG)
     is_complete = F.col("status") == "ok"
     return legs_side_by_side(requests, found, ["record_id", "delay"]).select(
         "request_id", "status", *(F.when(is_complete, F.col(name)).alias(name) for name in RECORD_IDS), total_delay()
@@ -75,8 +78,9 @@ def best_itinerary(requests: DataFrame, history: DataFrame) -> DataFrame:
 def suggest_stopovers(requests: DataFrame, history: DataFrame, k: int = TOP) -> DataFrame:
     """The stopovers between each request's X and Z that allow the least total delay."""
     search, end = ["x", "z", "first_date"], ["leg", "far_end", "first_date"]
-    ends = seen_from_stopover(wanted_legs(requests)).select("x", "z", *end).distinct()
-    useful = seen_from_stopover(flown_legs(history)).join(ends, end, "left_semi")
+    wanted = wanted_legs(requests)
+    ends = seen_from_stopover(wanted).select("x", "z", *end).distinct()
+    useful = seen_from_stopover(flown_legs(narrowed_to(history, wanted, ["flight_date"]))).join(ends, end, "left_semi")
     stopover = F.col("stopover")
     flights = seen_from_stopover(_least_delays(useful)).join(ends, end).where(~stopover.isin(F.col("x"), F.col("z")))
     ranked = top_k_per_group(_feasible(flights, *search, "stopover"), search, ["total_delay", "stopover"], k)
@@ -93,7 +97,8 @@ def nearest_start_dates(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     valid = requests.where(is_valid())
     legs = trip_legs(valid.select(*TRIP).distinct())
-    flights = _least_delays(flown_legs(history).join(legs, ROUTE_LEG, "left_semi")).join(legs, ROUTE_LEG)
+    useful = flown_legs(narrowed_to(history, legs, ["origin", "dest"])).join(legs, ROUTE_LEG, "left_semi")
+    flights = _least_delays(useful).join(legs, ROUTE_LEG)
     offer = F.struct(F.col("first_date").alias("start_date"), "total_delay")
     offers = _feasible(seen_from_stopover(flights), *SEARCH).select(*SEARCH, offer.alias("offer"))
 
@@ -128,7 +133,8 @@ def tours(requests: DataFrame, history: DataFrame, max_legs: int = 5) -> DataFra
         "flight_date": F.date_add("first_date", legs_flown * STOPOVER_DAYS),
     }
     days = starts.withColumn("legs", F.explode(F.lit(list(range(max_legs))))).withColumns(next_flight)
-    useful = flown_legs(history).join(days.select(*next_flight).distinct(), list(next_flight), "left_semi")
+    on_days = flown_legs(narrowed_to(history, days, ["flight_date"]))
+    useful = on_days.join(days.select(*next_flight).distinct(), list(next_flight), "left_semi")
     flights = materialize_as_table(_least_delays(useful).withColumnRenamed("origin", "airport"))
 
     reached = [starts.distinct().withColumns({"legs": F.lit(0), "airport": F.col("x"), "total_delay": F.lit(0)})]

@@ -12,9 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.dates import iso_date, us_date
+from skylag.functions.dates import FLIGHT_MONTH, iso_date, us_date
 from skylag.functions.delays import minutes_late
 from skylag.operators.filters import having
+from skylag.operators.joins import narrowed_to
 from skylag.operators.merges import keep_first
 from skylag.operators.ranking import number_rows
 from skylag.plans.snapshots import import_leg_folders
@@ -185,11 +186,14 @@ def search_candidates(
 
     A request without a first leg lists nothing. Without `check_times`, any candidate on the route
     and day is listed, even if it was kept for another trip's half of the day. The flights of a
-    route and day are ranked once, however many requests ask for them.
+    route and day are ranked once, however many requests ask for them. The scan is told the routes and
+    dates, and the months too if the table is filed by `flight_month`.
     """
     slot = DATED_LEG if check_times else DATED_ROUTE
     wanted = wanted_legs(requests).select("request_id", *DATED_LEG)
-    flights = candidates.withColumn("flight_date", iso_date(F.col("flight_date")))
+    as_stored = wanted.withColumns({"flight_month": F.expr(FLIGHT_MONTH), "flight_date": F.expr("string(flight_date)")})
+    known = [name for name in ("flight_month", *DATED_ROUTE) if name in candidates.columns]
+    flights = narrowed_to(candidates, as_stored, known).withColumn("flight_date", iso_date(F.col("flight_date")))
     flights = flights.withColumnRenamed("arrival_delay", "delay").select("leg_id", *OPTION_COLUMNS)
     if check_times:
         flights = flights.withColumn("leg", leg_of(F.col("dep_time")))

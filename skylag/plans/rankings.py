@@ -57,7 +57,7 @@ OVERALL_QUESTIONS = (AIRPORTS, CARRIERS, WEEKDAYS)
 
 
 def lifetime_totals(lines: DataFrame, *questions: OverallQuestion) -> DataFrame:
-    """Flights and minutes of delay per question and entry, in one pass over a table or a stream."""
+    """Flights and minutes of delay per question and entry, in one pass over the lines."""
     contributions = [each for question in questions for each in question.contributions()]
     last_field = max((question.rule.last_field for question in questions), key=POSITIONS.get)
     return (

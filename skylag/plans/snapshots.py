@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skylag.filesystem import Folder
 from skylag.functions.text import decimal_text, evaluated_once, plain_decimal, signed_int
-from skylag.operators.merges import keep_last
+from skylag.operators.merges import drop_copies, keep_last
 from skylag.operators.ranking import number_rows
 from skylag.plans.counters import ORIGIN_CARRIER, ORIGIN_DEST, ROUTE_CARRIER, CounterQuestion
 from skylag.sinks.store import Store
@@ -29,14 +30,19 @@ from skylag.sources.tables import read_table
 from skylag.workspace import materialize
 
 LINE_ORDER = ("file_name", "line_no")
+BYTE_ORDER_MARK = "\ufeff"
 
-HANDLED_FOLDERS = Table("handled_folders", "kind string, snapshot_no bigint, dir_path string")
+HANDLED_FOLDERS = Table("handled_folders", "kind string, snapshot_no bigint, dir_path string, stamp string")
 LANDING_REJECTS = Table(
-    "rejected_csv_lines", "dir_path string, file_name string, line_no bigint, reason string, line string"
+    "rejected_csv_lines",
+    "dir_path string, file_name string, line_no bigint, reason string, line string",
+    key=("dir_path", *LINE_ORDER),
+    merge=drop_copies,
 )
 
 # The fields of a line in a leg folder, in order.
 LEG_FIELDS = ("leg_id", "flightno", "origin", "dest", "carrier", "flight_date", "dep_time", "arrival_delay")
+LEG_BUCKETS = 16
 
 # A row remembers where it came from, so a folder that turns up late cannot undo a newer one.
 IMPORTED_LEGS = Table(
@@ -45,6 +51,8 @@ IMPORTED_LEGS = Table(
     "arrival_delay int, snapshot_no bigint, dir_path string, file_name string, line_no bigint",
     key=("leg_id",),
     merge=keep_last(*area.FOLDER_ORDER, *LINE_ORDER),
+    partition="id_bucket",
+    derived_by=f"pmod(xxhash64(leg_id), {LEG_BUCKETS})",
 )
 
 # The fields that are checked, each with a conversion that gives null for a bad value.
@@ -99,36 +107,36 @@ SNAPSHOTS_BY_NAME = {snapshot.question.name: snapshot for snapshot in SNAPSHOT_F
 
 
 def _waiting(landing: LandingArea, kind: str, store: Store) -> DataFrame:
-    """The folders not handled yet, pinned so that one arriving meanwhile is left for the next run."""
-    return materialize(discover(landing, kind).join(store.read(HANDLED_FOLDERS), "dir_path", "left_anti"))
+    """The folders that are new or have grown, pinned so that one arriving meanwhile is left for the next run."""
+    return materialize(discover(landing, kind).join(store.read(HANDLED_FOLDERS), ["dir_path", "stamp"], "left_anti"))
 
 
-def import_snapshot(snapshot: SnapshotFormat, landing: LandingArea, store: Store) -> None:
-    """Replace a table of means by the newest snapshot, if that is new. Older ones are never opened."""
+def import_snapshot(snapshot: SnapshotFormat, landing: LandingArea, store: Store, target: Table | None = None) -> None:
+    """Replace a table of means by the newest finished snapshot, if that is new. Older ones are never opened."""
     waiting = _waiting(landing, snapshot.kind, store)
     if waiting.isEmpty():
         return
     changes = [HANDLED_FOLDERS.add(waiting)]
     handled = store.read(HANDLED_FOLDERS).where(F.col("kind") == snapshot.kind)
     (newest,) = newest_paths(waiting.unionByName(handled), 1)
-    if handled.where(F.col("dir_path") == newest).isEmpty():
+    if not waiting.where(F.col("dir_path") == newest).isEmpty():
         lines = landing.folder_lines(newest)
-        changes.append(snapshot.table.replace(snapshot.means(lines)))
-        changes.append(LANDING_REJECTS.add(rejected(parse_csv_lines(lines, snapshot.fields))))
+        changes.append((target or snapshot.table).replace(snapshot.means(lines)))
+        changes.append(LANDING_REJECTS.add_merged(rejected(parse_csv_lines(lines, snapshot.fields))))
     store.commit(*changes)
 
 
-def import_legs(landing: LandingArea, store: Store) -> None:
-    """Upsert by id the legs of all folders not handled yet. The very first import empties the table."""
+def import_legs(landing: LandingArea, store: Store, target: Table = IMPORTED_LEGS) -> None:
+    """Upsert by id the legs of finished folders that are new or have grown. The very first import empties the table."""
     first_start = store.read(HANDLED_FOLDERS).where(F.col("kind") == area.LEGS_KIND).isEmpty()
-    if first_start and store.exists(IMPORTED_LEGS):
-        store.commit(IMPORTED_LEGS.replace(IMPORTED_LEGS.empty(store.spark)))
+    if first_start and store.exists(target):
+        store.commit(target.replace(target.empty(store.spark)))
     waiting = _waiting(landing, area.LEGS_KIND, store)
     if waiting.isEmpty():
         return
     screened = parse_csv_lines(landing.lines(waiting), LEG_FIELDS)
     store.commit(
-        IMPORTED_LEGS.add(usable(screened)), LANDING_REJECTS.add(rejected(screened)), HANDLED_FOLDERS.add(waiting)
+        target.add(usable(screened)), LANDING_REJECTS.add_merged(rejected(screened)), HANDLED_FOLDERS.add(waiting)
     )
 
 
@@ -171,27 +179,59 @@ def import_plan(files: DataFrame, every: int = 4) -> DataFrame:
     )
 
 
-def publish_snapshot(snapshot: SnapshotFormat, means: DataFrame, landing_path: str) -> str:
-    """Write a table of means as the next snapshot folder and return the folder's path.
+class SnapshotPublisher:
+    """Writes tables of means as consecutive snapshot folders.
 
-    The folder is written under a name that no importer picks up, and renamed when it is complete.
+    The landing area is listed once, and again only if another job has taken the next number. With
+    `keep`, only so many of the snapshots that this object has published stay; no other is ever removed.
     """
-    root = Folder(means.sparkSession, landing_path)
-    draft = f"_draft-{uuid.uuid4().hex}"
-    as_text = means.withColumn("delayavg", decimal_text(F.col("delayavg")))
-    as_text.select(F.concat_ws(",", *snapshot.fields)).write.text(root.path_of(draft))
 
-    own_name = re.compile(rf".*{snapshot.kind}\.({area.FOLDER_NUMBER})")
-    numbers = [int(match[1]) for match in map(own_name.fullmatch, root.names()) if match]
-    name = f"{snapshot.kind}.{max(numbers, default=0) + 1}"
-    root.publish(draft, name)
-    return root.path_of(name)
-
-
-def publish_counters(snapshot: SnapshotFormat, store: Store, landing_path: str) -> str:
-    """Publish the means of a stored counter table and return the new folder's path."""
-    question = snapshot.question
-    return publish_snapshot(snapshot, question.means(store.read(question.table)), landing_path)
+    def __init__(
+        self, spark: SparkSession, snapshot: SnapshotFormat, landing_path: str, keep: int | None = None
+    ) -> None:
+        if keep is not None and keep < 1:
+            raise ValueError("at least the newest snapshot must be kept")
+        self._root = Folder(spark, landing_path)
+        self._snapshot = snapshot
+        self._keep = keep
+        self._last_number: int | None = None
+        self._own: deque[str] = deque()
+
+    def publish(self, means: DataFrame) -> str:
+        """Return the new folder's path. It is written under a name that no importer picks up, and then renamed."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._as_lines(means).write.option("maxRecordsPerFile", 0).text(self._root.path_of(draft))
+        if not self._root.has(mark := f"{draft}/{area.FINISHED_MARK}"):
+            self._root.create_text(mark, "")
+        name = self._next_name()
+        self._root.publish(draft, name)
+        if self._keep:
+            self._own.append(name)
+            while len(self._own) > self._keep:
+                self._root.remove(self._own.popleft())
+        return self._root.path_of(name)
+
+    def publish_counters(self, store: Store) -> str:
+        """Publish the means of a stored counter table."""
+        question = self._snapshot.question
+        return self.publish(question.means(store.read(question.table)))
+
+    def _as_lines(self, means: DataFrame) -> DataFrame:
+        """Readers drop a byte order mark that opens a file, so a code that starts with one gets another before it."""
+        as_text = means.withColumn("delayavg", decimal_text(F.col("delayavg")))
+        opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+        lines = as_text.select(F.concat_ws(",", *self._snapshot.fields).alias("line"), opens_file.alias("opens_file"))
+        guard = F.when(F.col("opens_file") & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+        return lines.select(F.concat_ws("", guard, "line"))
+
+    def _next_name(self) -> str:
+        kind = self._snapshot.kind
+        if self._last_number is None or self._root.has(f"{kind}.{self._last_number + 1}"):
+            own_name = re.compile(rf".*{kind}\.({area.FOLDER_NUMBER})")
+            numbers = [int(match[1]) for match in map(own_name.fullmatch, self._root.names()) if match]
+            self._last_number = max(numbers, default=0)
+        self._last_number += 1
+        return f"{kind}.{self._last_number}"
 
 
 def landing_table(spark: SparkSession, data_dir: str) -> LandingTable:
@@ -268,6 +308,6 @@ def export_route_snapshot(spark: SparkSession, data_dir: str, store: Store | Non
     flights = usable(ROUTE_CARRIER.rule.parse(read_table(spark, data_dir, "flight_files")))
     means = flights.groupBy(*ROUTE_CARRIER.key).agg(F.avg("arr_delay").alias("delayavg"))
     landing_path = (store or Store.scratch(spark)).path_of("landing")
-    folder = publish_snapshot(ROUTE_CARRIER_SNAPSHOT, means, landing_path)
+    folder = SnapshotPublisher(spark, ROUTE_CARRIER_SNAPSHOT, landing_path).publish(means)
     lines = LandingFolders(spark, landing_path).folder_lines(folder)
     return ROUTE_CARRIER_SNAPSHOT.means(lines).select(*ROUTE_CARRIER_SNAPSHOT.fields)

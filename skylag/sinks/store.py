@@ -3,8 +3,8 @@
 Spark writes every change to a new folder. A small numbered manifest then names the folders that
 make up each table and the last micro-batch they hold. Readers follow the newest manifest, so a
 job that stops halfway has changed nothing, several tables move together, and a batch that is
-delivered again is recognised. An upsert costs as much as its batch: keys are merged when the table
-is read, and Spark rewrites small folders as one when they pile up.
+delivered again is recognised. An upsert costs as much as its batch: keys are merged on reading, in just
+the partitions that have several folders, and Spark rewrites small folders as one when they pile up.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import math
 import threading
 import time
 import uuid
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
@@ -35,8 +35,8 @@ MANIFESTS = "_manifests"
 # The manifest says which folders are complete, so they need no marker files.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-# A folder of this size is never rewritten, so that no micro-batch waits for a rewrite of the whole table.
-SETTLED_BYTES = 8 * 1024**3
+# A commit rewrites at most this much of a table, so that no micro-batch waits long. `compact` has no such limit.
+FOLD_BYTES = 1024**3
 
 # For so long after a commit, its writer just checks for a successor instead of listing all manifests.
 RECENT_SECONDS = 60
@@ -66,6 +66,12 @@ def _partition(folder: str) -> tuple[str, ...]:
     return tuple(folder.split("/")[2:])
 
 
+def _in_pieces(folders: Collection[str]) -> set[str]:
+    """The folders that share their partition with another, and so may share keys."""
+    pieces = Counter(map(_partition, folders))
+    return {name for name in folders if pieces[_partition(name)] > 1}
+
+
 def _folders_after(change: Change, before: Mapping[str, int]) -> dict[str, int]:
     if change.action is Action.REPLACE:
         return dict(change.folders)
@@ -76,9 +82,9 @@ def _folders_after(change: Change, before: Mapping[str, int]) -> dict[str, int]:
 class Store:
     """The result tables of one job, under one path. One job writes; any number may read.
 
-    `fold_after` folders of like size are rewritten as one. Folders and manifests that this object
-    wrote and later superseded are removed once readers have had `retention_seconds` to finish.
-    What earlier runs wrote is never removed.
+    `fold_after` folders of like size are rewritten as one, and so is a partition that `fold_after`
+    commits have left alone. Folders and manifests that this object wrote and later superseded are
+    removed once readers have had `retention_seconds` to finish. What earlier runs wrote is never removed.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_after: int = 16, retention_seconds: float = 3600) -> None:
@@ -92,6 +98,7 @@ class Store:
         self._last_published: _Manifest | None = None
         self._published_at = 0.0
         self._own: set[str] = set()
+        self._written_at: dict[tuple[str, tuple[str, ...]], int] = {}
         self._superseded: deque[tuple[float, str]] = deque()
 
     @classmethod
@@ -116,10 +123,21 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table as of the last commit; empty before the first."""
+        return self.read_partitioned(table).select(*table.columns)
+
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """Like `read`, but with a derived partition column too. A filter on that skips whole folders."""
         folders = self._manifest().folders.get(table.name, {})
-        rows = self._scan(table, folders)
-        keys_may_repeat = len(folders) > len(set(map(_partition, folders)))
-        return table.conform(rows) if keys_may_repeat else rows
+        unmerged = _in_pieces(folders) if table.merge else set()
+        settled = self._scan(table, folders.keys() - unmerged)
+        if not unmerged:
+            return settled
+        return settled.unionByName(table.with_partition(table.conform(self._scan(table, unmerged))))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite as one folder every partition that has several, however large, so that reading it merges nothing."""
+        if pieces := _in_pieces(self._manifest().folders.get(table.name, {})):
+            self.commit(Change(table, Action.REPLACE_PARTITIONS, self._as_one(table, pieces)))
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -137,7 +155,10 @@ class Store:
         The `rows` of a staged change are read from its files, so further changes of the same commit
         can be derived from them without computing them again.
         """
-        return [replace(change, rows=self._scan(change.table, change.folders)) for change in self._write_all(changes)]
+        return [
+            replace(change, rows=self._scan(change.table, change.folders).select(*change.table.columns))
+            for change in self._write_all(changes)
+        ]
 
     def commit(self, *changes: Change, mark: BatchMark | None = None) -> None:
         """Apply all changes or none. A batch that the store already holds is ignored."""
@@ -150,7 +171,8 @@ class Store:
             for change in staged:
                 self._own.update(change.folders)
                 name = change.table.name
-                folders[name] = self._fold(change.table, _folders_after(change, folders.get(name, {})))
+                self._written_at |= {(name, _partition(folder)): before.version for folder in change.folders}
+                folders[name] = self._fold(change.table, _folders_after(change, folders.get(name, {})), before.version)
             last_batches = before.last_batches | dict([mark] if mark else [])
             self._publish(_Manifest(before.version + 1, folders, last_batches))
         written = ", ".join(f"{sum(change.folders.values())} bytes to {change.table.name}" for change in staged)
@@ -161,14 +183,16 @@ class Store:
         is_recent = time.monotonic() - self._published_at < RECENT_SECONDS
         if known and is_recent and not self._root.has(_manifest_name(known.version + 1)):
             return known
-        newest = self._root.last_name(f"{MANIFESTS}/*.json")
-        return _Manifest(**json.loads(self._root.read_text(f"{MANIFESTS}/{newest}"))) if newest else _Manifest()
+        names = self._root.names(f"{MANIFESTS}/*.json")
+        return _Manifest(**json.loads(self._root.read_text(names[-1]))) if names else _Manifest()
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
-            return table.empty(self.spark)
-        reader = self.spark.read.schema(table.schema).option("basePath", self._root.path_of(table.name))
-        return reader.parquet(*(escape_glob(self._root.path_of(name)) for name in folders)).select(*table.columns)
+            return table.with_partition(table.empty(self.spark))
+        derived = f", {table.partition} string" if table.derived_by else ""
+        reader = self.spark.read.schema(table.schema + derived)
+        paths = (escape_glob(self._root.path_of(name)) for name in sorted(folders))
+        return reader.option("basePath", self._root.path_of(table.name)).parquet(*paths).drop("write")
 
     def _write_all(self, changes: Sequence[Change]) -> list[Change]:
         with ThreadPoolExecutor() as pool:
@@ -180,29 +204,34 @@ class Store:
             return change
         table = change.table
         target = f"{table.name}/write={uuid.uuid4()}"
-        rows = change.rows.sortWithinPartitions(*table.file_order) if table.file_order else change.rows
+        rows = table.with_partition(change.rows)
+        rows = rows.sortWithinPartitions(*table.file_order) if table.file_order else rows
         rows.write.options(**WRITE_OPTIONS).parquet(self._root.path_of(target), partitionBy=table.partition)
-        if table.partition:
-            names = [f"{target}/{name}" for name in self._root.names(target, folders_only=True)]
-        else:
-            names = [target]
+        names = self._root.names(f"{target}/{table.partition}=*") if table.partition else [target]
         return replace(change, folders={name: self._root.size(name) for name in names})
 
-    def _fold(self, table: Table, folders: dict[str, int]) -> dict[str, int]:
-        """Rewrite piles of small folders. Folding like with like rewrites each row only a few times."""
+    def _fold(self, table: Table, folders: dict[str, int], version: int) -> dict[str, int]:
+        """Rewrite piles of small folders, least first. Folding like with like rewrites each row only a few times."""
         piles = defaultdict(list)
-        for name, size in folders.items():
-            if size < SETTLED_BYTES:
-                piles[_partition(name), int(math.log10(size + 1))].append(name)
-        crowded = {name for pile in piles.values() if len(pile) >= self._fold_after for name in pile}
+        for name in _in_pieces(folders):
+            at_rest = version - self._written_at.get((table.name, _partition(name)), 0) >= self._fold_after
+            piles[_partition(name), None if at_rest else int(math.log10(folders[name] + 1))].append(name)
+        due = [pile for (_, size), pile in piles.items() if size is None or len(pile) >= self._fold_after]
+        crowded, allowance = set(), FOLD_BYTES
+        for size, pile in sorted((sum(map(folders.get, pile)), pile) for pile in due):
+            if (allowance := allowance - size) >= 0:
+                crowded.update(pile)
         if not crowded:
             return folders
-        rows = table.conform(self._scan(table, crowded))
-        rows = rows.repartitionByRange(*table.file_order) if table.key else rows.hint("rebalance", *table.file_order)
-        folded = self._write(table.add_merged(rows)).folders
+        folded = self._write(Change(table, Action.ADD, self._as_one(table, crowded))).folders
         self._own.update(folded)
         return {name: size for name, size in folders.items() if name not in crowded} | folded
 
+    def _as_one(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """The merged rows of several folders, dealt so that they make few files with separate ranges of keys."""
+        rows = table.with_partition(table.conform(self._scan(table, folders)))
+        return rows.repartitionByRange(*table.file_order) if table.key else rows.hint("rebalance", *table.file_order)
+
     def _publish(self, manifest: _Manifest) -> None:
         name = _manifest_name(manifest.version)
         draft = f"{MANIFESTS}/draft-{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylag.operators.merges import Merge
 
@@ -25,7 +26,8 @@ class Table:
 
     Files are sorted by `key`, so a lookup skips the row groups of other keys. Added rows are
     appended, or upserted by key if the table has a `merge`. A table with a `partition` column has
-    one folder per value.
+    one folder per value. With `derived_by`, that column is not among the table's own, but this SQL
+    expression of its key.
     """
 
     name: str
@@ -33,6 +35,7 @@ class Table:
     key: tuple[str, ...] = ()
     merge: Merge | None = None
     partition: str | None = None
+    derived_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -60,7 +63,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Rows as they are stored: merged and typed."""
-        return self.typed(self.merge(rows.select(*self.columns), self.key) if self.merge else rows)
+        return self.typed(self.merge(self.typed(rows), self.key) if self.merge else rows)
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Typed rows with the column that they are filed by."""
+        return rows.withColumn(self.partition, F.expr(f"string({self.derived_by})")) if self.derived_by else rows
 
     def add(self, rows: DataFrame) -> Change:
         """Append the rows, or upsert them if the table has a `merge`."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from collections import defaultdict
 from typing import Protocol
 
 import pyarrow as pa
@@ -28,15 +30,17 @@ FOLDER_ORDER = ("snapshot_no", "dir_path")
 # Data files have this in their name; markers and logs do not.
 DATA_FILE_MARK = "part"
 
-# Spark and Hadoop keep this subfolder in a folder for as long as they write to it.
+# Spark and Hadoop keep this subfolder in a folder for as long as they write to it, and leave this file when done.
 UNFINISHED_MARK = "_temporary"
+FINISHED_MARK = "_SUCCESS"
+QUIET_SECONDS = 600
 
 
 class LandingArea(Protocol):
     """Lines come as dir_path, file_name, line_no and line, and from data files only."""
 
     def paths(self) -> DataFrame:
-        """One `dir_path` per folder."""
+        """One `dir_path` per finished folder, with a `stamp` that changes if the folder grows after all."""
 
     def folder_lines(self, dir_path: str) -> DataFrame:
         """The lines of one folder."""
@@ -46,17 +50,37 @@ class LandingArea(Protocol):
 
 
 class LandingFolders:
-    """A landing area on a file system. Only the folders that are asked for are opened."""
+    """A landing area on a file system. Only the folders that are asked for are opened, and none is ever changed.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    A folder is finished when it has a FINISHED_MARK. For senders that leave none, it also is once it has
+    data files and has not changed for `quiet_seconds`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, quiet_seconds: float = QUIET_SECONDS) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
+        self._quiet_seconds = quiet_seconds
 
     def paths(self) -> DataFrame:
-        names = self._root.names(folders_only=True)
-        unfinished = self._root.subfolders_with(UNFINISHED_MARK)
-        finished = [self._root.path_of(name) for name in names if name not in unfinished]
-        return self._spark.createDataFrame(pa.table({"dir_path": pa.array(finished, pa.string())}))
+        contents = defaultdict(set)
+        for path in self._root.names(f"*{{{','.join(KINDS)}}}.[0-9]*/*"):
+            folder, name = path.split("/")
+            contents[folder].add(name)
+        stamps = {self._root.path_of(folder): self._stamp(folder, names) for folder, names in contents.items()}
+        columns = pa.schema({"dir_path": pa.string(), "stamp": pa.string()})
+        listing = pa.table([list(stamps), list(stamps.values())], schema=columns)
+        return having(self._spark.createDataFrame(listing), "stamp")
+
+    def _stamp(self, folder: str, names: set[str]) -> str | None:
+        """None for a folder that is not finished."""
+        files = sum(DATA_FILE_MARK in name and not name.startswith((".", "_")) for name in names)
+        if UNFINISHED_MARK in names:
+            return None
+        if FINISHED_MARK in names:
+            return f"{files} files"
+        if files and time.time() - self._root.changed_at(folder) >= self._quiet_seconds:
+            return f"{files} files, {self._root.size(folder)} bytes"
+        return None
 
     def folder_lines(self, dir_path: str) -> DataFrame:
         return self._read([dir_path])
@@ -78,14 +102,17 @@ class LandingFolders:
 
 
 class LandingTable:
-    """A landing area that has been gathered into one table, with a row per line of each file."""
+    """A landing area that has been gathered into one table, with a row per line of each file.
+
+    Its folders count as finished, unless `needs_mark` asks for their FINISHED_MARK.
+    """
 
-    def __init__(self, files: DataFrame) -> None:
-        self._files = files
+    def __init__(self, files: DataFrame, needs_mark: bool = False) -> None:
+        self._signs = files.where(F.col("file_name") == FINISHED_MARK) if needs_mark else files
         self._data = files.where(F.col("file_name").contains(DATA_FILE_MARK))
 
     def paths(self) -> DataFrame:
-        return self._files.select("dir_path").distinct()
+        return self._signs.select("dir_path").distinct().withColumn("stamp", F.lit("gathered"))
 
     def folder_lines(self, dir_path: str) -> DataFrame:
         return self._data.where(F.col("dir_path") == dir_path)
@@ -105,7 +132,7 @@ def with_folder_number(rows: DataFrame) -> DataFrame:
 
 
 def discover(landing: LandingArea, *kinds: str) -> DataFrame:
-    """The folders of the given kinds: dir_path, kind and snapshot_no."""
+    """The folders of the given kinds: dir_path, stamp, kind and snapshot_no."""
     return with_folder_number(landing.paths()).where(F.col("kind").isin(*kinds))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.functions.dates import FLIGHT_MONTH
 from skylag.operators.merges import keep_last
 from skylag.plans.ingest import new_file_changes
 from skylag.sinks.store import Store
@@ -23,6 +24,8 @@ LATEST_REPORTS = Table(
     "dep_delay bigint, arr_delay bigint, msg_id bigint, logged_at timestamp",
     key=("flight_date", "carrier", "flight_no", "origin"),
     merge=keep_last("logged_at", "msg_id"),
+    partition="flight_month",
+    derived_by=FLIGHT_MONTH,
 )
 
 

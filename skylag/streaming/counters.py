@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.functions.delays import summable
 from skylag.operators.merges import add_up
 from skylag.plans.counters import (
     COUNTER_QUESTIONS,
@@ -16,7 +17,7 @@ from skylag.plans.counters import (
     CounterQuestion,
     seed_counters,
 )
-from skylag.plans.snapshots import ORIGIN_CARRIER_SNAPSHOT, SnapshotFormat, import_snapshot, publish_counters
+from skylag.plans.snapshots import ORIGIN_CARRIER_SNAPSHOT, SnapshotFormat, SnapshotPublisher, import_snapshot
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change
 from skylag.sources.flight_lines import ANY_CODE, CODES, LineRule
@@ -41,15 +42,17 @@ def start_counters(
 
 
 def start_snapshot_publisher(
-    subscription: Subscription, store: Store, snapshot: SnapshotFormat, landing_path: str
+    subscription: Subscription, store: Store, snapshot: SnapshotFormat, landing_path: str, keep: int | None = None
 ) -> StreamJob:
     """Keep a counter table and publish its means as a new snapshot folder after every batch.
 
-    A replayed batch publishes the same means once more, which changes nothing for an importer.
+    A replayed batch publishes the same means once more, which changes nothing for an importer. With
+    `keep`, the job removes all but so many of the snapshots that it has published since it was started.
     """
+    publisher = SnapshotPublisher(store.spark, snapshot, landing_path, keep)
 
     def publish() -> None:
-        publish_counters(snapshot, store, landing_path)
+        publisher.publish_counters(store)
 
     question = snapshot.question
     return start_upserts(_increments(subscription, store, question), subscription, store, question.table, publish)
@@ -62,14 +65,14 @@ def start_all_counters(subscription: Subscription, store: Store) -> StreamJob:
         return [question.table.add(question.increments(sums, F.col("lines"))) for question in COUNTER_QUESTIONS]
 
     screened = BOTH_DELAYS.parse(subscription.messages(store.spark))
-    flights = flight_columns(screened, *CODES, "arr_delay", "dep_delay", F.lit(1).alias("lines"))
+    flights = flight_columns(screened, *CODES, summable("arr_delay"), summable("dep_delay"), F.lit(1).alias("lines"))
     return start_on_flights(flights, subscription, store, merged(add_up, CODES), handle)
 
 
 def all_counters(store: Store) -> DataFrame:
     """The three counter tables in one shape, with '*' for a code outside a table's key."""
     tables = [
-        store.read(question.table).select(
+        question.read(store).select(
             F.lit(question.name).alias("question"),
             *(F.col(code) if code in question.key else F.lit(ANY_CODE).alias(code) for code in CODES),
             F.col(question.counter).alias("delay_sum"),

@@ -30,9 +30,14 @@ ID_BLOCK_BITS = 24
 
 
 def flight_columns(screened: DataFrame, *columns: Column | str) -> DataFrame:
-    """The columns that a job needs of screened messages, and their `rejection`."""
+    """The columns that a job needs of screened messages, and their `rejection`.
+
+    In a rejected message those columns are null, so that it adds to no sum.
+    """
     rejection = F.when(F.isnotnull("reason"), F.struct(*FEED_REJECTS.columns))
-    return screened.select(*columns, rejection.alias("rejection"))
+    needed = screened.select(*columns, rejection.alias("rejection"))
+    blanked = (f"if(rejection IS NULL, {name}, NULL) AS {name}" for name in needed.columns[:-1])
+    return needed.selectExpr(*blanked, "rejection")
 
 
 def merged(merge: Merge, key: Sequence[str]) -> Condenser:

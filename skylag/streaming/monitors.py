@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import SECONDS_PER_HOUR, period_start, utc_date
-from skylag.functions.delays import mean_delay
+from skylag.functions.delays import EXACT_SUM, as_reported, mean_delay, summable
 from skylag.operators.merges import add_up
 from skylag.operators.sequences import join_spans
 from skylag.sinks.store import Store
@@ -32,7 +32,7 @@ def _merge_hours(hours: DataFrame, key: Sequence[str]) -> DataFrame:
 
 DAILY_DELAYS = Table(
     "daily_delays",
-    "origin string, flight_date date, total bigint, depdelay bigint",
+    f"origin string, flight_date date, total bigint, depdelay {EXACT_SUM}",
     key=("flight_date", "origin"),
     merge=add_up,
 )
@@ -68,13 +68,14 @@ def start_daily_delays(subscription: Subscription, store: Store, grace_days: int
     """
     screened = LineRule("dep_delay", needs_date=True).parse(subscription.messages(store.spark))
     screened = reject_where(screened, F.datediff(utc_date("logged_at"), "flight_date") > grace_days, "too_late")
-    increments = screened.withColumns({"total": F.lit(1), "depdelay": F.col("dep_delay")})
+    increments = screened.withColumns({"total": F.lit(1), "depdelay": summable("dep_delay")})
     return start_upserts(increments, subscription, store, DAILY_DELAYS)
 
 
 def daily_delays(store: Store) -> DataFrame:
-    """The stored days, with their mean delay."""
-    return store.read(DAILY_DELAYS).withColumn("depdelayavg", mean_delay("depdelay", "total"))
+    """The stored days, with their mean delay. A sum that does not fit a bigint is null."""
+    days = store.read(DAILY_DELAYS)
+    return days.withColumns({"depdelay": as_reported("depdelay"), "depdelayavg": mean_delay("depdelay", "total")})
 
 
 def start_carrier_windows(subscription: Subscription, store: Store, slide_hours: int = 6, slides: int = 4) -> StreamJob:

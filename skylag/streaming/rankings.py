@@ -9,27 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.dates import utc_date
+from skylag.operators.filters import having
 from skylag.operators.merges import add_up
 from skylag.operators.ranking import TOP, top_k_per_group
 from skylag.operators.sequences import running_totals
 from skylag.operators.summaries import frequent_keys
-from skylag.plans.rankings import AIRPORTS, CARRIERS, WEEKDAYS, OverallQuestion, lifetime_totals
+from skylag.plans.rankings import AIRPORTS, CARRIERS, WEEKDAYS, OverallQuestion
 from skylag.sinks.store import Store
 from skylag.sinks.table import Change, Table
-from skylag.sources.flight_lines import LineRule, rejected, usable
+from skylag.sources.flight_lines import LineRule, usable
 from skylag.sources.tables import read_table
-from skylag.streaming.intake import FEED_REJECTS, flight_columns, merged, start_on_flights, start_upserts
-from skylag.streaming.runner import StreamJob, Subscription, run_over_feed, start_query, state_partitions
+from skylag.streaming.intake import flight_columns, merged, start_on_flights, start_upserts
+from skylag.streaming.runner import StreamJob, Subscription, run_over_feed
 
 ROUTE = ("origin", "dest")
 DATED_ROUTE_LINE = LineRule("dest", needs_date=True)
 DEFAULT_CUTOVER = date(2024, 3, 1)
 
-# Every task sums its own rows first, so the state holds one row per code at any volume.
-TOTALS_PARTITIONS = 2
-
 LIFETIME_TOTALS = Table(
-    "lifetime_totals", "question string, entry string, total bigint, minutes double", key=("question", "entry")
+    "lifetime_totals",
+    "question string, entry string, total bigint, minutes double",
+    key=("question", "entry"),
+    merge=add_up,
 )
 CUTOVER = Table("cutover", "cutover date")
 CUTOVER_TOTALS = Table(
@@ -55,12 +56,15 @@ def start_live_ranking(
     question: OverallQuestion,
     on_ranking: Callable[[DataFrame], None] | None = None,
 ) -> StreamJob:
-    """Keep the lifetime totals of a question in Spark's state store, and publish them after each batch.
+    """Keep the lifetime totals of a question in the store, and publish them after each batch.
 
-    The totals go to the store and to the session's SQL view QUESTION_totals. The ranking goes to the
-    view QUESTION_ranking and to `on_ranking`. A second query sets unusable messages aside.
+    The totals go to the session's SQL view QUESTION_totals. The ranking goes to the view
+    QUESTION_ranking and to `on_ranking`.
     """
-    messages = subscription.messages(store.spark)
+
+    def handle(sums: DataFrame) -> list[Change]:
+        # There is one row per code at any volume, so the table is kept whole and a read has nothing to merge.
+        return [LIFETIME_TOTALS.replace(having(sums, "entry").unionByName(store.read(LIFETIME_TOTALS)))]
 
     def refresh_views() -> DataFrame:
         totals = store.read(LIFETIME_TOTALS)
@@ -76,17 +80,11 @@ def start_live_ranking(
 
     if store.exists(LIFETIME_TOTALS):
         refresh_views()
-    with state_partitions(store.spark, TOTALS_PARTITIONS):
-        counting = start_query(
-            lifetime_totals(messages, question),
-            subscription,
-            store,
-            lambda totals: [LIFETIME_TOTALS.replace(totals)],
-            output_mode="complete",
-            after_batch=announce,
-        )
-    rejects = rejected(question.rule.parse(question.rule.suspects(messages))).select(*FEED_REJECTS.columns)
-    return counting + start_query(rejects, subscription, store, lambda rows: [FEED_REJECTS.add(rows)], name="rejects")
+    screened = question.rule.parse(subscription.messages(store.spark))
+    contributions = screened.select("*", F.inline(F.array(*question.contributions())))
+    measures = F.lit(1).alias("total"), F.col("delay").cast("double").alias("minutes")
+    flights = flight_columns(contributions, *LIFETIME_TOTALS.key, *measures)
+    return start_on_flights(flights, subscription, store, merged(add_up, LIFETIME_TOTALS.key), handle, announce)
 
 
 def start_after_backfill(subscription: Subscription, store: Store, file_lines: DataFrame, cutover: date) -> StreamJob:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skylag.session import SHUFFLE_PARTITIONS
 from skylag.sinks.store import BatchMark, Store
 from skylag.sinks.table import Change
 from skylag.sources.feed import open_feed
@@ -31,8 +28,6 @@ BATCH_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-_setting_lock = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Subscription:
@@ -57,37 +52,20 @@ class Subscription:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The running queries of one job."""
-
-    queries: tuple[StreamingQuery, ...]
+    """A running job."""
 
-    def __add__(self, other: StreamJob) -> StreamJob:
-        return StreamJob(self.queries + other.queries)
+    query: StreamingQuery
 
     def wait(self) -> None:
-        """Block until the job ends. If one query fails, the others are stopped and its error is raised."""
+        """Block until the job ends, and raise its error if it has failed. An interrupt stops it."""
         try:
-            running = list(self.queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            while not self.query.awaitTermination(1):
+                pass
         finally:
             self.stop()
 
     def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Size the state store of the queries started inside. Each copies the setting when it starts."""
-    with _setting_lock:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        self.query.stop()
 
 
 def start_query(
@@ -97,8 +75,6 @@ def start_query(
     handle: BatchHandler,
     *,
     condense: Condenser | None = None,
-    name: str = "main",
-    output_mode: str = "append",
     after_batch: Callable[[], None] | None = None,
 ) -> StreamJob:
     """Commit what `handle` makes of each micro-batch. Empty and replayed batches change nothing."""
@@ -110,9 +86,8 @@ def start_query(
             session.conf.set(setting, value)
         rows = (condense(batch) if condense else batch).persist()
         try:
-            # Counting reads the source once for all outputs. It also advances the state store, which a
-            # replayed batch must do too.
-            if rows.count() and not store.holds(mark):
+            # Counting reads the source once for all outputs.
+            if not store.holds(mark) and rows.count():
                 store.commit(*handle(rows), mark=mark)
         finally:
             rows.unpersist()
@@ -120,8 +95,8 @@ def start_query(
             after_batch()
 
     trigger = {"availableNow": True} if subscription.until_caught_up else {"processingTime": subscription.interval}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch).trigger(**trigger)
-    return StreamJob((writer.start(checkpointLocation=f"{subscription.checkpoint}/{name}"),))
+    writer = stream.writeStream.foreachBatch(commit_batch).trigger(**trigger)
+    return StreamJob(writer.start(checkpointLocation=f"{subscription.checkpoint}/main"))
 
 
 def run_over_feed(

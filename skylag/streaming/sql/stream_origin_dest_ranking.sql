@@ -1,4 +1,5 @@
-SELECT origin, dest, sum(dep_delay)::BIGINT AS depdelay, count(*) AS total, depdelay / total AS depdelayavg,
+SELECT origin, dest, try_cast(sum(dep_delay) AS BIGINT) AS depdelay, count(*) AS total,
+    sum(dep_delay) / total AS depdelayavg,
     row_number() OVER (PARTITION BY origin ORDER BY depdelayavg, dest)::INT AS rank
 FROM feed_lines
 WHERE field_count >= 12 AND origin <> 'Origin'

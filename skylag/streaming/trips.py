@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.functions.dates import FLIGHT_MONTH
 from skylag.operators.filters import having
-from skylag.operators.joins import tiled_join, within_reach
+from skylag.operators.joins import narrowed_to, tiled_join, within_reach
 from skylag.operators.merges import keep_first
 from skylag.plans.legs import (
     DATED_LEG,
+    DATED_ROUTE,
     ROUTE_LEG,
     STOPOVER_DAYS,
     Offers,
@@ -35,6 +37,8 @@ CANDIDATES = Table(
     "leg_id string, flightno bigint, origin string, dest string, carrier string, flight_date string, "
     "dep_time bigint, arrival_delay bigint",
     key=("origin", "dest", "flight_date"),
+    partition="flight_month",
+    derived_by=FLIGHT_MONTH,
 )
 REQUESTED_LEGS = Table(
     "requested_legs",
@@ -85,7 +89,7 @@ def start_trip_candidates(
 
 def answer_from_candidates(store: Store, requests: DataFrame) -> Offers:
     """Each request's morning first legs and afternoon second legs among the candidates stored so far."""
-    return search_candidates(requests, store.read(CANDIDATES), [*FLIGHT_TIES, "leg_id"], check_times=True)
+    return search_candidates(requests, store.read_partitioned(CANDIDATES), [*FLIGHT_TIES, "leg_id"], check_times=True)
 
 
 def _waiting_for(arrived: DataFrame, store: Store) -> DataFrame:
@@ -149,7 +153,7 @@ def start_best_legs(subscription: Subscription, store: Store) -> StreamJob:
 def answer_from_best_legs(store: Store, requests: DataFrame) -> DataFrame:
     """One row per request: the best flight stored so far for each leg, and a status that says what is missing."""
     wanted = wanted_legs(requests).withColumn("half", _half_of_day(F.col("leg")))
-    found = wanted.join(store.read(BEST_LEGS), list(BEST_LEGS.key))
+    found = wanted.join(narrowed_to(store.read(BEST_LEGS), wanted, DATED_ROUTE), list(BEST_LEGS.key))
     return legs_side_by_side(requests, found, ["carrier", "flightno", "dep_time", "delay"]).select("*", total_delay())
 
 

@@ -10,17 +10,19 @@ from skylag.streaming.trips import stream_trip_candidates
 from tests.support import DATA_KINDS, assert_same, physical_plan, rows, run_sql
 
 DEFINITIONS = library_definitions()
+SLOW_STEPS = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 
 @pytest.mark.parametrize("name", sorted(DEFINITIONS.keys() & QUERIES.keys()))
 @pytest.mark.parametrize("data", DATA_KINDS)
-def test_query_equals_its_definition(spark, data_dirs, side_by_side, name, data):
+def test_query_equals_its_definition(spark, data_dirs, side_by_side, stored_plans, name, data):
     def check(name, data):
         result = QUERIES[name](spark, data_dirs[data])
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert not re.search(SLOW_STEPS, physical_plan(result))
         assert_same(result, run_sql(DEFINITIONS[name], data_dirs[data]))
 
     side_by_side(check)
+    assert not [plan for plan in stored_plans if re.search(SLOW_STEPS, plan)]
 
 
 def test_trip_candidates_equal_their_definition_under_unique_ids(spark, data_dir):

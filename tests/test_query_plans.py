@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from skylag.catalog import QUERIES
 from skylag.plans import ingest
 from skylag.plans.counters import ROUTE_CARRIER
+from skylag.plans.legs import requests_from_arguments
 from skylag.plans.serving import look_up
 from skylag.sources.flight_lines import JOB_RULES, usable
 from skylag.sources.tables import read_table
+from skylag.streaming.trips import CANDIDATES, answer_from_candidates
 from tests.support import physical_plan
 
 
@@ -47,3 +49,22 @@ def test_one_month_of_the_flight_table_is_read_alone(spark, sample_dir, store):
     ingest.load_files(read_table(spark, sample_dir, "flight_files"), store)
     february = store.read(ingest.FLIGHTS).where(F.col("flight_month") == "2024-02")
     assert re.search(r"PartitionFilters: .*= 2024-02", physical_plan(february))
+
+
+def test_one_trip_tells_the_scan_its_routes_dates_and_month(spark, sample_dir, store, stored_plans):
+    store.commit(CANDIDATES.add(read_table(spark, sample_dir, "stored_legs")))
+    answer_from_candidates(store, requests_from_arguments(spark, ["AAA:BBB:CCC"], "4/3/2023"))
+    assert re.search(r"PartitionFilters: .*= 2023-04", stored_plans[-1])
+    for pushed in ("In(flight_date, [2023-04-03,2023-04-05])", "In(origin, [AAA,BBB])", "In(dest, [BBB,CCC])"):
+        assert pushed in stored_plans[-1]
+
+
+@pytest.mark.parametrize(
+    "name", ["trip_itineraries", "best_itinerary_per_request", "best_stopovers", "multi_stop_tours"]
+)
+def test_the_history_is_read_only_for_the_dates_of_the_requests(spark, sample_dir, stored_plans, name):
+    plans = "".join([physical_plan(QUERIES[name](spark, sample_dir)), *stored_plans])
+    scans = re.findall(r"flight_history.parquet\]\nPushedFilters: (.*)", plans)
+    assert scans and all(
+        "GreaterThanOrEqual(flight_date" in scan and "LessThanOrEqual(flight_date" in scan for scan in scans
+    )

@@ -2,8 +2,15 @@
 
 import pytest
 
+from skylag.filesystem import Folder
 from skylag.plans import snapshots
-from skylag.plans.snapshots import ORIGIN_CARRIER_SNAPSHOT, ROUTE_CARRIER_SNAPSHOT, import_legs, import_snapshot
+from skylag.plans.snapshots import (
+    ORIGIN_CARRIER_SNAPSHOT,
+    ROUTE_CARRIER_SNAPSHOT,
+    SnapshotPublisher,
+    import_legs,
+    import_snapshot,
+)
 from skylag.sources.landing import LandingFolders
 from tests.support import frame, rows, write_files
 
@@ -14,14 +21,38 @@ def inbox(tmp_path):
 
 
 @pytest.fixture
-def import_means(spark, inbox, store):
-    def run(files):
-        import_snapshot(ORIGIN_CARRIER_SNAPSHOT, LandingFolders(spark, write_files(inbox, files)), store)
+def landed(spark, inbox):
+    """Adds files to the landing area, by default with a _SUCCESS beside them."""
+
+    def land(files, finished=True, **options):
+        marks = {f"{name.partition('/')[0]}/_SUCCESS": [] for name in files if finished}
+        return LandingFolders(spark, write_files(inbox, files | marks), **options)
+
+    return land
+
+
+@pytest.fixture
+def import_means(landed, store):
+    def run(files, **options):
+        import_snapshot(ORIGIN_CARRIER_SNAPSHOT, landed(files, **options), store)
         return rows(store.read(ORIGIN_CARRIER_SNAPSHOT.table))
 
     return run
 
 
+@pytest.fixture
+def import_flights(landed, store):
+    def run(files, **options):
+        import_legs(landed(files, **options), store)
+        return rows(store.read(snapshots.IMPORTED_LEGS).select("leg_id", "flightno"))
+
+    return run
+
+
+def leg(leg_id, flightno):
+    return f"{leg_id},{flightno},AAA,BBB,C1,2024-01-01,900,0"
+
+
 def test_the_newest_snapshot_replaces_the_table(import_means, store):
     assert import_means({}) == []
     assert import_means(
@@ -49,29 +80,57 @@ def test_handled_stale_and_unfinished_folders_are_not_imported(import_means, inb
     assert len(list(inbox.iterdir())) == 3
 
 
-def test_leg_folders_add_up_and_a_late_old_folder_undoes_nothing(spark, inbox, store):
-    def run(files):
-        import_legs(LandingFolders(spark, write_files(inbox, files)), store)
-        return rows(store.read(snapshots.IMPORTED_LEGS).select("leg_id", "flightno"))
-
-    def leg(leg_id, flightno):
-        return f"{leg_id},{flightno},AAA,BBB,C1,2024-01-01,900,0"
-
+def test_leg_folders_add_up_and_a_late_old_folder_undoes_nothing(spark, import_flights, store):
     leftover = ("leftover", *[None] * 11)
     store.save(snapshots.IMPORTED_LEGS, frame(spark, [leftover], snapshots.IMPORTED_LEGS.schema))
     backlog = {"group3_2.9/part-0": [leg("a", 9), leg("b", 9)], "group3_2.10/part-0": [leg("a", 10), leg("", 10)]}
-    assert run(backlog) == [("a", 10), ("b", 9)]
+    assert import_flights(backlog) == [("a", 10), ("b", 9)]
     expected = [("a", 10), ("b", 11), ("c", 8)]
-    assert run({"group3_2.8/part-0": [leg("a", 8), leg("c", 8)], "group3_2.11/part-0": [leg("b", 11)]}) == expected
-    assert run({}) == expected
+    stragglers = {"group3_2.8/part-0": [leg("a", 8), leg("c", 8)], "group3_2.11/part-0": [leg("b", 11)]}
+    assert import_flights(stragglers) == expected
+    assert import_flights({}) == expected
     assert rows(store.read(snapshots.LANDING_REJECTS).select("reason")) == [("bad_leg_id",)]
 
 
+def test_a_snapshot_that_is_being_copied_in_waits_for_its_marker(import_means, inbox):
+    current = import_means({"group2_1.1/part-0": ["AAA,1,C1"]})
+    (inbox / "group2_1.2").mkdir()
+    assert import_means({}, quiet_seconds=0) == current
+    assert import_means({"group2_1.2/part-0": ["BBB,2,C1"]}, finished=False) == current
+    assert import_means({"group2_1.2/part-1": ["CCC,3,C1"]}) == [("BBB", "C1", 2.0), ("CCC", "C1", 3.0)]
+
+
+@pytest.mark.parametrize("options", [{}, {"finished": False, "quiet_seconds": 0}], ids=["marked", "quiet"])
+def test_a_leg_file_that_comes_after_its_folder_seemed_finished_is_loaded(import_flights, store, options):
+    assert import_flights({"group3_2.1/part-0": [leg("a", 1), "short"]}, **options) == [("a", 1)]
+    assert import_flights({"group3_2.1/part-1": [leg("b", 2)]}, **options) == [("a", 1), ("b", 2)]
+    assert rows(store.read(snapshots.LANDING_REJECTS).select("line")) == [("short",)]
+
+
+def test_a_publisher_lists_the_area_once_and_removes_only_its_own_snapshots(spark, inbox, monkeypatch):
+    write_files(inbox, {"group2_1.7/part-0": [], "notes/part-0": []})
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(folder) or names(folder))
+    publisher = SnapshotPublisher(spark, ORIGIN_CARRIER_SNAPSHOT, str(inbox), keep=2)
+    for _ in range(4):
+        publisher.publish(frame(spark, [("AAA", "C1", 1.0)], ORIGIN_CARRIER_SNAPSHOT.table.schema))
+    assert len(listings) == 1
+    assert sorted(path.name for path in inbox.iterdir()) == ["group2_1.10", "group2_1.11", "group2_1.7", "notes"]
+
+
+def test_a_code_that_starts_with_a_byte_order_mark_keeps_it(spark, inbox, store):
+    means, table = [("\ufeffA", f"C{number}", 1.0) for number in range(5)], ORIGIN_CARRIER_SNAPSHOT.table
+    publisher = SnapshotPublisher(spark, ORIGIN_CARRIER_SNAPSHOT, str(inbox))
+    publisher.publish(frame(spark, means, table.schema).repartition(2))
+    import_snapshot(ORIGIN_CARRIER_SNAPSHOT, LandingFolders(spark, str(inbox)), store)
+    assert rows(store.read(table)) == means
+
+
 def test_a_published_snapshot_is_imported_without_loss(spark, inbox, store):
     means = [("", " B\t", '"C"', 1 / 3), ("A", "", "", 1e-13 / 3), ("A", "B", "C", 0.0), ("É\\", "B", "C", 2.0**63)]
     write_files(inbox, {"group2_3.99/part-0": [], "group2_3.tmp500/part-0": [], "group2_1.700/part-0": []})
     table = ROUTE_CARRIER_SNAPSHOT.table
-    folder = snapshots.publish_snapshot(ROUTE_CARRIER_SNAPSHOT, frame(spark, means, table.schema), str(inbox))
+    folder = SnapshotPublisher(spark, ROUTE_CARRIER_SNAPSHOT, str(inbox)).publish(frame(spark, means, table.schema))
     assert folder.endswith("/group2_3.100")
 
     import_snapshot(ROUTE_CARRIER_SNAPSHOT, LandingFolders(spark, str(inbox)), store)
@@ -81,5 +140,5 @@ def test_a_published_snapshot_is_imported_without_loss(spark, inbox, store):
 def test_a_failed_export_leaves_no_snapshot(spark, inbox):
     means = spark.range(1).selectExpr("'A' AS origin", "'C' AS carrier", "double(raise_error('disk full')) AS delayavg")
     with pytest.raises(Exception, match="disk full"):
-        snapshots.publish_snapshot(ORIGIN_CARRIER_SNAPSHOT, means, str(inbox))
+        SnapshotPublisher(spark, ORIGIN_CARRIER_SNAPSHOT, str(inbox)).publish(means)
     assert not list(inbox.glob("*group2_1*"))

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,13 +9,14 @@ from skylag.operators.merges import add_up, keep_last
 from skylag.sinks.store import BatchMark, Store
 from skylag.sinks.table import Table
 from skylag.workspace import shared_folder
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 SCHEMA = "code string, total bigint"
 LOG = Table("log", SCHEMA)
 COUNTS = Table("counts", SCHEMA, key=("code",), merge=add_up)
 PEAKS = Table("peaks", SCHEMA, key=("code",), merge=keep_last("total"))
 BY_CODE = Table("by_code", SCHEMA, partition="code")
+BY_INITIAL = replace(COUNTS, partition="initial", derived_by="left(code, 1)")
 
 
 @pytest.fixture
@@ -88,6 +90,32 @@ def test_many_batches_are_folded_and_only_own_folders_are_removed(spark, tmp_pat
     assert earlier_run <= set(tmp_path.rglob("*"))
 
 
+def test_a_read_merges_only_the_partitions_that_still_change(spark, tmp_path, given):
+    store = Store(spark, str(tmp_path), fold_after=4)
+    for code in ["a1", "a1", "a2", "b1", "c1", "d1", "d1"]:
+        store.commit(BY_INITIAL.add(given((code, 1))))
+    expected = [("a1", 2), ("a2", 1), ("b1", 1), ("c1", 1), ("d1", 2)]
+    assert rows(store.read(BY_INITIAL)) == expected
+
+    merged = []
+    store.read(replace(BY_INITIAL, merge=lambda pieces, key: merged.extend(pieces.inputFiles()) or pieces))
+    assert [path.split("/")[-2] for path in merged] == ["initial=d"] * 2
+
+    store.compact(BY_INITIAL)
+    assert rows(store.read(BY_INITIAL)) == expected
+    assert "Exchange" not in physical_plan(store.read(BY_INITIAL))
+
+
+def test_a_commit_leaves_large_rewrites_to_compaction(spark, tmp_path, given, monkeypatch):
+    monkeypatch.setattr("skylag.sinks.store.FOLD_BYTES", 100)
+    store = Store(spark, str(tmp_path), fold_after=2)
+    for _ in range(3):
+        store.commit(COUNTS.add(given(("a", 1))))
+    assert len(store.read(COUNTS).inputFiles()) == 3
+    store.compact(COUNTS)
+    assert (len(store.read(COUNTS).inputFiles()), rows(store.read(COUNTS))) == (1, [("a", 3)])
+
+
 def test_a_store_sees_what_a_later_writer_committed(spark, tmp_path, given):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     for writer in (first, second, first):

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from skylag.definitions import library_definitions
 from skylag.plans import ingest
-from skylag.plans.counters import ORIGIN_CARRIER, ROUTE_CARRIER
+from skylag.plans.counters import ORIGIN_CARRIER, ORIGIN_DEST, ROUTE_CARRIER
 from skylag.plans.legs import read_requests, requests_from_arguments
-from skylag.plans.rankings import AIRPORTS, CARRIERS
+from skylag.plans.rankings import AIRPORTS, CARRIERS, WEEKDAYS
 from skylag.plans.snapshots import ORIGIN_CARRIER_SNAPSHOT, newest_means
 from skylag.sinks.store import Store
 from skylag.sources.landing import LandingFolders
@@ -49,13 +49,15 @@ def stored(table, *unstated):
     return lambda store, *_: store.read(table).drop(*unstated)
 
 
+def overall_ranking(store, question):
+    return question.ranking(store.read(rankings.LIFETIME_TOTALS))
+
+
 # Per definition: how the job starts, its further arguments, and how its result is read.
 JOBS = {
-    "stream_top_carriers": (
-        rankings.start_live_ranking,
-        fixed(CARRIERS),
-        lambda store, question: question.ranking(store.read(rankings.LIFETIME_TOTALS)),
-    ),
+    "stream_top_airports": (rankings.start_live_ranking, fixed(AIRPORTS), overall_ranking),
+    "stream_top_carriers": (rankings.start_live_ranking, fixed(CARRIERS), overall_ranking),
+    "stream_weekday_ranking": (rankings.start_live_ranking, fixed(WEEKDAYS), overall_ranking),
     "stream_backfill_cutover": (
         rankings.start_after_backfill,
         baseline,
@@ -135,8 +137,8 @@ def test_a_running_ranking_is_emitted_and_queryable_after_each_batch(spark, feed
     try:
         for batch in ([message(1, flight_line()), message(2, None)], [message(3, flight_line(5, origin="BBB"))]):
             deliver(feed, batch)
-            for query in job.queries:
-                query.processAllAvailable()
+            job.query.processAllAvailable()
+        assert [query.id for query in spark.streams.active] == [job.query.id]
     finally:
         job.stop()
     assert emitted == ["AAA", "BBB"]
@@ -152,6 +154,36 @@ def test_plain_text_files_can_stand_in_for_the_topic(feed, subscription, store):
     assert rows(store.read(FEED_REJECTS).select("reason", "line")) == [("header", HEADER), ("short", "cut,off")]
 
 
+def test_equal_lines_of_a_text_file_are_separate_messages_in_their_order(spark, feed, subscription, tmp_path):
+    lines = [flight_line()] * 3 + [""] * 3000 + [flight_line(flight_no=number // 2) for number in range(200)]
+    write_files(feed, {"a.txt": lines})
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    store = Store(session, str(tmp_path / "store"))
+    archives.start_message_archive(replace(subscription, file_format="text"), store).wait()
+    assert [line for _, line in rows(store.read(archives.MESSAGE_ARCHIVE).select("msg_id", "line"))] == lines
+
+
+def test_a_sum_beyond_a_bigint_stops_no_job_and_spoils_no_other_key(feed, subscription, store):
+    largest = 2**63 - 1
+    deliver(feed, [message(1, flight_line(dep_delay=largest))] * 2 + [message(2, flight_line(dest="CCC", dep_delay=7))])
+    deliver(feed, [message(3, flight_line(dep_delay=largest)), message(4, flight_line(dep_delay=5))])
+    counters.start_counters(subscription, store, ORIGIN_DEST).wait()
+    assert rows(ORIGIN_DEST.ranking(store.read(ORIGIN_DEST.table))) == [
+        ("AAA", "BBB", None, 4, (3 * largest + 5) / 4, 2),
+        ("AAA", "CCC", 7, 1, 7.0, 1),
+    ]
+
+
+def test_a_rejected_message_adds_to_no_sum(feed, subscription, store):
+    deliver(
+        feed, [message(1, flight_line(dep_delay=2**63 - 1), hours=999)] * 2 + [message(2, flight_line(dep_delay=8))]
+    )
+    monitors.start_daily_delays(subscription, store).wait()
+    assert rows(monitors.daily_delays(store)) == [("AAA", NEW_YEAR.date(), 1, 8, 8.0)]
+
+
 def test_every_batch_publishes_the_means_so_far(spark, feed, subscription, store, tmp_path):
     for msg_id, delay in enumerate([10, 0]):
         deliver(feed, [message(msg_id, flight_line(dep_delay=delay))])
@@ -243,9 +275,10 @@ def test_files_load_once_even_if_progress_is_lost(feed, subscription, store, tmp
     write_files(feed, {"b/part-0": [flight_line(flight_date="2024-02-02")], "b/part-1": [flight_line(flight_date="?")]})
     archives.start_file_loader(replace(subscription, checkpoint=str(tmp_path / "new progress")), store).wait()
 
-    assert rows(ingest.file_manifest(store)) == [
+    assert rows(store.read(ingest.LOADED_FILES)) == [
         ("a.txt", 1, 1, 1, date(2024, 1, 1), date(2024, 1, 1)),
-        ("b", 0, 0, 2, date(2024, 2, 2), date(2024, 2, 2)),
+        ("b/part-0", 0, 0, 1, date(2024, 2, 2), date(2024, 2, 2)),
+        ("b/part-1", 0, 0, 1, None, None),
     ]
     loaded = store.read(ingest.FLIGHTS).select("file_name", "line_no")
     assert rows(loaded) == [("a.txt", 2), ("b/part-0", 1), ("b/part-1", 1)]
