@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame
 
 from skylag.plans import (
     audits,
+    confidence,
     connections,
+    consolidation,
     counters,
+    draining,
     estimates,
     fits,
     forecasts,
@@ -25,6 +28,7 @@ from skylag.plans import (
     rankings,
     recommendations,
     reports,
+    schedules,
     serving,
     snapshots,
 )
@@ -66,6 +70,7 @@ THEMES: dict[str, tuple[Query, ...]] = {
         snapshots.import_origin_dest_snapshot,
         snapshots.import_route_carrier_snapshot,
         snapshots.import_leg_folders,
+        draining.drain_landing_area,
         serving.serve_snapshot_origin_carriers,
         serving.serve_snapshot_origin_dests,
         serving.serve_snapshot_route_carriers,
@@ -97,6 +102,7 @@ THEMES: dict[str, tuple[Query, ...]] = {
         ingest.ingest_flight_files,
         ingest.ingest_quoted_files,
         ingest.replace_history_months,
+        consolidation.consolidate_flight_sources,
         archives.stream_dedup_messages,
         archives.upsert_latest_flight_reports,
     ),
@@ -128,6 +134,9 @@ THEMES: dict[str, tuple[Query, ...]] = {
         reports.rolling_airport_delay,
         reports.route_delay_percentiles,
         reports.late_departure_streaks,
+        schedules.derive_flight_timetable,
+        schedules.missed_connections,
+        schedules.rebook_cancelled_flights,
     ),
     "The route network": (
         network.airport_pagerank,
@@ -139,6 +148,7 @@ THEMES: dict[str, tuple[Query, ...]] = {
         estimates.approx_delay_percentiles,
         estimates.approx_distinct_services,
         estimates.sampled_carrier_delays,
+        confidence.carrier_rank_confidence,
         fits.fit_arrival_delay_by_carrier,
         fits.fit_airport_popularity_law,
         fits.fit_carrier_airport_effects,

@@ -29,9 +29,9 @@ def digits_or_zero(text: Column) -> Column:
     return F.coalesce(_number(text, DIGITS, "bigint"), F.lit(0))
 
 
-def signed_int(text: Column) -> Column:
-    """The value of digits with an optional minus that fit 32 bits, else null."""
-    return _number(text, SIGNED_DIGITS, "int")
+def signed_int(text: Column, data_type: str = "int") -> Column:
+    """The value of digits with an optional minus that fit the type, else null."""
+    return _number(text, SIGNED_DIGITS, data_type)
 
 
 def plain_decimal(text: Column) -> Column:
@@ -75,6 +75,12 @@ def tidy_code(code: Column | str) -> Column:
     return F.translate(F.trim(code), string.ascii_lowercase, string.ascii_uppercase)
 
 
+def bare_code(code: Column) -> Column:
+    """Like `tidy_code`, but tabs, no-break spaces and quotes go from the ends too, and an empty code is null."""
+    bare = F.nullif(tidy_code(F.btrim(code, F.lit(' \t\xa0"'))), F.lit(""))
+    return F.when(code.rlike(r"\A[A-Z0-9]+\z"), code).otherwise(bare)
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly expression so that later filters use its result.
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from skylag.plans.schedules import ARRIVAL_TIME, PLANNED_TIME
 from skylag.sources.flight_lines import POSITIONS
 from skylag.sources.tables import SCHEMAS, table_path
 
@@ -42,8 +43,9 @@ USUAL_FLIGHT = {
 }
 
 
-def flight_line(field_count: int = 14, **values: object) -> str:
+def flight_line(field_count: int = 14, landed: str = "", planned: str = "", **values: object) -> str:
     fields = [""] * max(field_count, 14)
+    fields[ARRIVAL_TIME], fields[PLANNED_TIME] = landed, planned
     for name, value in (USUAL_FLIGHT | values).items():
         fields[POSITIONS[name]] = str(value)
     return ",".join(fields[:field_count])
