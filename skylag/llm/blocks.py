@@ -61,7 +61,11 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
 
 def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """Marks the positions below `size` that lie in any of the ranges."""
-    return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(stops, minlength=size + 1))[:size] > 0
+    starts, stops = np.sort(starts), np.sort(stops)
+    # Sorted apart, and each cut off where the next begins, the ranges cover the same and no longer overlap.
+    stops[:-1] = np.minimum(stops[:-1], starts[1:])
+    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
 def list_items(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:

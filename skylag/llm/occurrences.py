@@ -44,7 +44,8 @@ def compare_pieces(texts: DataFrame, cut: Callable[[pa.RecordBatch], Pieces]) ->
     - `leads`: it is the first of its kind under the smallest id. Only such pieces are sure to keep their `check`.
 
     Tasks compare their own pieces first and send one witness of each kind to meet those of other tasks. The rest
-    have their answer by then, and are dealt by document.
+    have their answer by then, and are dealt by document. Rows are taken in a fixed order, so that a task which is
+    run again after a loss chooses the same witnesses.
     """
     fields = arrow_schema(SCHEMA)
 
@@ -54,7 +55,8 @@ def compare_pieces(texts: DataFrame, cut: Callable[[pa.RecordBatch], Pieces]) ->
 
     equal = Window.partitionBy("key", "check")
     preceded = F.col("preceded") | (F.col("doc") > F.min("doc").over(equal))
-    return texts.mapInArrow(combined, SCHEMA).select(
+    pieces = texts.sortWithinPartitions(*KEY).mapInArrow(combined, SCHEMA)
+    return pieces.select(
         *KEY,
         "start",
         "length",

@@ -14,10 +14,11 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.blocks import Texts, block_column, covered, enumerate_runs, list_items, offsets_of
+from skylag.llm.blocks import Texts, block_column, covered, list_items
 from skylag.llm.corpus import KEY, keyed, read_corpus_table, with_findings
 from skylag.llm.hashing import Words, mix, window_hashes, windows_within
 from skylag.llm.occurrences import Pieces, compare_pieces
@@ -122,15 +123,9 @@ def _remove(block: pa.RecordBatch, window: int) -> dict:
 
 def _joined(words: Words, kept: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The `kept` words with a space between them, as one text from each of `bounds` to the next."""
-    spaced = np.ones(len(kept) + 1, bool)
-    spaced[bounds] = False
-    spaced = spaced[:-1]
-    starts = words.starts[kept] - spaced
-    lengths = words.stops[kept] - starts
-    word, place = enumerate_runs(lengths)
-    data, offsets = words.data[starts[word] + place], offsets_of(lengths)
-    data[offsets[:-1][spaced]] = ord(" ")
-    return Texts(data, offsets[bounds]).to_arrow().view(pa.large_string())
+    words_and_gaps = Texts(words.data, np.append(np.column_stack([words.starts, words.stops]), len(words.data)))
+    lists = pa.LargeListArray.from_arrays(bounds, words_and_gaps.to_arrow().take(2 * kept))
+    return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())).view(pa.large_string())
 
 
 def dedup_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ from skylag.operators.skew import join_groups
 from skylag.workspace import materialize_as_table
 
 BYTE_HASHES = mix(np.arange(256, dtype=np.uint64) + GOLDEN)
+# A longer text is hashed in overlapping stretches, because hashing takes many times its memory.
+STRETCH_BYTES = 1 << 20
 # Below 2**16 bytes, four bucket pointers fit into one sort key.
 SORT_BYTES = 50_000
 
@@ -58,7 +60,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, segments_per_
     undecided = materialize_as_table(join_groups(different, buckets, ["bucket"]))
 
     def with_texts(chosen: DataFrame) -> DataFrame:
-        wanted = chosen.groupBy(*KEY).agg(F.collect_list(F.struct("bucket", "start", "length")).alias("segments"))
+        in_order = F.sort_array(F.collect_list(F.struct("bucket", "start", "length")))
+        wanted = chosen.groupBy(*KEY).agg(in_order.alias("segments"))
         return texts.join(wanted, KEY).select("text", "doc_id", *KEY, "segments")
 
     fits = F.col("size") <= segments_per_bucket
@@ -116,6 +119,16 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
 def _segments(block: pa.RecordBatch, length: int) -> Pieces:
     """Runs of suffixes that choose the same q-gram, whose hash is the piece's `check`."""
     data, offsets = Texts.of(block["text"])
+    found = []
+    for first in range(0, len(data) + 1, STRETCH_BYTES):
+        stretch = data[first : first + STRETCH_BYTES + length - 1]
+        row, starts, stops, bucket = _runs(stretch, np.clip(offsets - first, 0, len(stretch)), length)
+        found.append((row, first + starts - offsets[row], stops - starts, range_hashes(stretch, starts, stops), bucket))
+    return Pieces(*map(np.concatenate, zip(*found)))
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The row, the start, the stop and the q-gram of each segment."""
     q = (length + 2) // 3
     grams = window_hashes(BYTE_HASHES[data], q, slice(None))
     least, seen = grams, 1
@@ -137,9 +150,8 @@ def _segments(block: pa.RecordBatch, length: int) -> Pieces:
     # In periodic text the choice never changes, so runs are also cut after `length` suffixes.
     row = row_at(cuts[:-1])
     run, part = enumerate_runs(np.where(cuts[:-1] < ends[row], -(-np.diff(cuts) // length), 0))
-    row, starts = row[run], cuts[run] + part * length
-    stops = np.minimum(starts + length, cuts[run + 1]) + length - 1
-    return Pieces(row, starts - offsets[row], stops - starts, range_hashes(data, starts, stops), least[starts])
+    starts = cuts[run] + part * length
+    return row[run], starts, np.minimum(starts + length, cuts[run + 1]) + length - 1, least[starts]
 
 
 def _refine_in_tasks(texts: DataFrame, length: int) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skylag.llm.suffix_dedup import bucket_pointers, dedup_byte_strings, remove_repeated_bytes
+from skylag.llm.suffix_dedup import STRETCH_BYTES, bucket_pointers, dedup_byte_strings, remove_repeated_bytes
 from tests.llm.texts import ODD_TEXTS, corpus, in_order, prose, sample_column
 from tests.support import frame, rows
 
@@ -52,6 +52,13 @@ def test_a_match_needs_the_full_length_within_one_text(spark):
     assert in_order(remove_repeated_bytes(corpus(spark, texts, 1)), "n_removed") == [400, 400, 0, 0, 0]
 
 
+def test_a_repeat_is_found_across_the_stretches_of_a_very_long_text(spark):
+    long = random.Random(1).randbytes(STRETCH_BYTES + 999).hex()
+    span = {"start": STRETCH_BYTES - 300, "stop": STRETCH_BYTES + 450}
+    result = remove_repeated_bytes(corpus(spark, [long, long[span["start"] : span["stop"]]]))
+    assert in_order(result, "removed_spans") == [[span], [{"start": 0, "stop": 750}]]
+
+
 def test_a_repeated_row_repeats_itself_and_ids_play_no_part(spark):
     documents = frame(spark, [(1, "abcd"), (1, "abcd"), (1, "wxyz!"), (None, "?wxyz")], "doc_id bigint, text string")
     assert rows(remove_repeated_bytes(documents, 4).select("kept_bytes")) == [(b"",), (b"",), (b"!",), (b"?",)]
