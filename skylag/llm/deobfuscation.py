@@ -33,8 +33,11 @@ LEET = {
     "!": "i", "$": "s", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 SEPARATORS = " .-_*"
-# The channel's costs in nats: a sign for a letter, a sign or gap meant as such, a gap inside a word, surplus copies.
-LEET_COST, LITERAL_COST, GAP_COST, REPEAT_COST = 1.0, 4.0, 0.5, 2.0
+# The channel's costs in nats: a sign for a letter, a sign or gap meant as such, a gap inside a word, a letter drawn
+# out, and each copy that it is drawn out by.
+LEET_COST, LITERAL_COST, GAP_COST, REPEAT_COST, COPY_COST = 1.0, 4.0, 0.5, 6.0, 1.0
+# A doubled letter is suspicious between neighbours that have it single this many times as often.
+DOUBLING_ODDS = 1000
 
 
 class CharacterModel(NamedTuple):
@@ -54,14 +57,21 @@ class CharacterModel(NamedTuple):
         return cls(*(column.to_numpy() for column in totals))
 
 
+def _grams(letters: np.ndarray) -> np.ndarray:
+    """The ORDER letters up to each one as one number, with 16 bits for each."""
+    padded = np.concatenate([np.full(ORDER - 1, SPACE), letters], dtype=">u2", casting="unsafe")
+    return np.ndarray(len(letters), ">u8", padded, strides=(2,))
+
+
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return grams * GOLDEN >> (64 - SLOT_BITS)
+
+
 def _count_grams(block: pa.RecordBatch, folding: np.ndarray) -> dict:
     letters = letter_stream(block["text"], folding).data
-    # Read at every second byte, big-endian 16-bit letters give each n-gram as one number.
-    padded = np.concatenate([np.full(ORDER - 1, SPACE), letters], dtype=">u2", casting="unsafe")
-    packed = np.ndarray(len(letters), ">u8", padded, strides=(2,)).astype(np.uint64)
-    grams, counts = np.unique(packed, return_counts=True)
+    grams, counts = np.unique(_grams(letters).astype(np.uint64), return_counts=True)
     endings = np.concatenate([grams & (2 ** (16 * length) - 1) for length in range(1, ORDER + 1)])
-    slots, place = np.unique(endings * GOLDEN >> (64 - SLOT_BITS), return_inverse=True)
+    slots, place = np.unique(_slots(endings), return_inverse=True)
     return {"slot": slots, "count": np.bincount(place, np.tile(counts, ORDER)).astype(np.int64)}
 
 
@@ -91,7 +101,7 @@ class Restorer:
         return pa.array(restored, pa.string())
 
     def _suspicious(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The stretches with a sign among letters, a letter three times running, or three characters spaced out."""
+        """The stretches with a sign among letters, a letter tripled or oddly doubled, or characters held apart."""
 
         def ahead(marks: np.ndarray, places: int = 1) -> np.ndarray:
             return np.roll(marks, -places)
@@ -112,6 +122,11 @@ class Restorer:
         tripled = letter & (folded == ahead(folded)) & (folded == ahead(folded, 2))
         telling = sign & (ahead(letter) | ending) | tripled | spacing & ahead(spacing, 2) | splitting
 
+        doubled = np.flatnonzero(letter & (folded == ahead(folded)))
+        twice = _grams(folded)[doubled + 2]
+        once = twice >> 32 << 16 | twice & 0xFFFF
+        telling[doubled] |= self.counts[_slots(twice)] * DOUBLING_ODDS < self.counts[_slots(once)]
+
         inside = solid | spacing | splitting
         edges = np.flatnonzero(inside != ahead(inside)) + 1
         chosen = np.unique(np.searchsorted(edges[::2], np.flatnonzero(telling), side="right") - 1)
@@ -165,7 +180,8 @@ def _readings(run: str) -> Iterator[tuple[str, float]]:
     for letter in run[0] if is_letter else LEET.get(run[0], ""):
         for copies in range(1, min(len(run), 2) + 1):
             written = run[:copies] if is_letter else letter * copies
-            yield written, LEET_COST * (not is_letter) + REPEAT_COST * (copies < len(run))
+            surplus = len(run) - copies
+            yield written, LEET_COST * (not is_letter) + REPEAT_COST * (surplus > 0) + COPY_COST * surplus
 
 
 def restore_texts(documents: DataFrame, model: CharacterModel) -> DataFrame:

@@ -19,6 +19,7 @@ DISGUISES = {
     "s.t.u.p.1.d": "stupid",
     "stu-pid": "stupid",
     "STUUUUPIIID": "STUPID",
+    "iddiot": "idiot",
     "w0rthle$$": "worthless",
     "worthlessssss": "worthless",
 }
