@@ -5,7 +5,7 @@ Every pair of texts that shares a band gets its answer, but not by listing all p
 1. Texts with equal bags become one node.
 2. In each band bucket, all nodes are compared with the most central one. That joins up nearly every group of copies.
 3. Only where a bucket still spans several classes, its nodes of different classes are compared, in tiles of bounded
-   size that return just the links that join something.
+   size that return just the links that join something. An exact bound first thins out the buckets of common passages.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from skylag.operators.skew import join_groups
 from skylag.workspace import materialize_as_table
 
 BLOCK_BYTES = 1 << 17
+# From this many strips on, it is cheaper to thin a bucket out than to send each of its texts to every tile.
+CROWDED_STRIPS = 8
 
 
 @dataclass(frozen=True)
@@ -157,14 +159,12 @@ def _links_across(members: DataFrame, components: DataFrame, candidates: DataFra
     """The links between components that the comparisons with centres have missed."""
     labels = candidates.select("node").join(components, "node", "left")
     labels = labels.select("node", F.coalesce("component", "node").alias("component"))
-    members = materialize_as_table(members.where("size > 2").join(labels, "node"))
-    mixed = materialize_as_table(
-        members.groupBy("bucket", "size", "component")
-        .count()
-        .groupBy("bucket", "size")
-        .agg(F.max(F.struct("count", "component")).alias("largest"))
-        .where("largest.count < size")
-    )
+    members = materialize_as_table(members.where("size > 2").select("bucket", "node").join(labels, "node"))
+    mixed = _mixed_buckets(members)
+    crowded = mixed.where(F.col("size") - F.col("largest.count") > CROWDED_STRIPS * nearness.tile_side)
+    if not crowded.isEmpty():
+        members = materialize_as_table(_without_loners(members, crowded, candidates, nearness))
+        mixed = _mixed_buckets(members)
 
     # The largest component of a bucket and all the rest are each cut into strips. A tile is two strips, of which at
     # least one is from the rest.
@@ -174,7 +174,7 @@ def _links_across(members: DataFrame, components: DataFrame, candidates: DataFra
     strip = F.when(in_largest, strips_of_rest + F.pmod(draw, strips_of_largest)).otherwise(F.pmod(draw, strips_of_rest))
     others = F.sequence(F.lit(0), strips_of_rest + F.when(in_largest, 0).otherwise(strips_of_largest) - 1)
     tiles = (
-        join_groups(members.select("bucket", "node", "component"), mixed, ["bucket"])
+        join_groups(members, mixed, ["bucket"])
         .select("bucket", "node", "component", strip.alias("strip"), F.array_remove(others, strip).alias("others"))
         .join(candidates, "node")
         .withColumn("other", F.explode("others"))
@@ -194,6 +194,37 @@ def _links_across(members: DataFrame, components: DataFrame, candidates: DataFra
     return map_blocks(tiles, search, "src long, dst long")
 
 
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several components, with their `size` and their `largest` component."""
+    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
+    buckets = parts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
+    return materialize_as_table(buckets.where("largest.count < size"))
+
+
+def _without_loners(members: DataFrame, crowded: DataFrame, candidates: DataFrame, nearness: Nearness) -> DataFrame:
+    """Take out of the `crowded` buckets each text that provably is near no other component in any of them.
+
+    A common passage crowds buckets with texts that are otherwise unlike. A text cannot overlap with another by more
+    than it does with all others together, and that sum takes only a count of shingles.
+    """
+
+    def shingles_of(block: pa.RecordBatch) -> dict:
+        bags = Bags.of(block["text"], nearness.shingle_words)
+        owners = {name: block[name].take(bags.rows()) for name in ("node", "component")}
+        return owners | {"shingle": bags.shingles(), "weight": bags.weights, "total": bags.totals()[bags.rows()]}
+
+    inside = materialize_as_table(join_groups(members, crowded, ["bucket"]).select(*members.columns))
+    texts = candidates.join(inside.drop("bucket").distinct(), "node").select("text", "node", "component")
+    schema = "shingle long, weight int, node long, component long, total double"
+    shingles = map_blocks(texts, shingles_of, schema, BLOCK_BYTES)
+    common = shingles.groupBy("shingle").agg(
+        F.expr("min(component) < max(component) AS common"), F.count("*").alias("size")
+    )
+    overlaps = join_groups(shingles, materialize_as_table(common.where("common")), ["shingle"]).groupBy("node", "total")
+    hopeful = overlaps.agg(F.sum("weight").alias("overlap")).where(F.expr("overlap / total") >= nearness.threshold)
+    return members.join(inside.join(hopeful, "node", "left_anti"), ["bucket", "node"], "left_anti")
+
+
 def _tile_links(members: pa.StructArray, band: int, nearness: Nearness) -> list[tuple[int, int]]:
     """Enough links to join the components of a tile that are near. A pair is left to the first band that it shares."""
     component, signed, texts = members.flatten()

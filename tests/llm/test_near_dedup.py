@@ -67,7 +67,7 @@ def test_one_text_is_compared_exactly_with_all_others():
     )
 
 
-@pytest.mark.parametrize("tile_side", [4, 128])
+@pytest.mark.parametrize("tile_side", [1, 4, 128])
 def test_classes_are_those_of_brute_force(spark, many_tasks, tile_side):
     original, passage, chain = words(150, "original"), words(100, "passage"), words(400, "chain")
     texts = [
