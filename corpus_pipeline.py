@@ -7,6 +7,7 @@ the second, and an empty table passes through all of them.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from skylag.llm.decontamination import find_contamination
 from skylag.llm.near_dedup import group_near_duplicates, keep_one_per_class
 from skylag.llm.pii import pseudonymize, session_secret
 from skylag.llm.quality import judge_quality
+from skylag.session import build_session
 from skylag.workspace import materialize_as_table
 
 
@@ -77,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new Parquet folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
