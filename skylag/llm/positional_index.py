@@ -11,8 +11,10 @@ from skylag.llm.corpus import KEY, keyed
 from skylag.operators.joins import broadcast_if_small
 from skylag.workspace import materialize_as_table
 
-# ASCII letters and digits, and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are separated by every ASCII character but letters and digits. Java looks listed characters up in a table,
+# which is several times as fast as testing ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 
 def words_of(text: Column | str) -> Column:
@@ -53,7 +55,7 @@ class PositionalIndex(NamedTuple):
         own = Window.partitionBy("phrase")
         terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
         plan = materialize_as_table(
-            terms.join(self.frequencies, "term")
+            terms.join(broadcast_if_small(self.frequencies), "term")
             .withColumn("known", F.count("*").over(own))
             .withColumn("step", F.row_number().over(own.orderBy("frequency", "offset")))
             .where("known = length")
