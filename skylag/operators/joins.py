@@ -24,7 +24,11 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     Spark overestimates the size of an aggregate, and by the time it knows better it has shuffled
     the large side. A side that does not fit is joined by shuffle as usual.
     """
-    rows = materialize(rows)
+    return broadcast_if_fits(materialize(rows), max_bytes)
+
+
+def broadcast_if_fits(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Like `broadcast_if_small`, without storing the rows, for a side that is cheap to compute twice."""
     text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(text_bytes, F.lit(BYTES_PER_FIELD * len(rows.columns)))
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0

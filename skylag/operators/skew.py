@@ -25,10 +25,10 @@ def with_least(rows: DataFrame, group: Sequence[str], value: str, name: str) ->
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str = "size") -> DataFrame:
-    """An inner join with a stored table that has one row per key and, in `size`, the number of `rows` with that key.
+    """An inner join with `groups`, which has one row per key and, in `size`, the number of `rows` with that key.
 
     The largest SALTED_GROUPS keys are broadcast and their rows dealt over many tasks. Any other key has less than
-    one part in SALTED_GROUPS of the rows.
+    one part in SALTED_GROUPS of the rows. `groups` is read twice, so it should be stored or a plain aggregate.
     """
     ways = F.least(F.ceil(F.col(size) / ROWS_PER_SALT), F.lit(shuffle_partitions(rows.sparkSession)))
     largest = groups.where(F.col(size) > ROWS_PER_SALT).select(*keys, size).orderBy(F.desc(size), *keys)
