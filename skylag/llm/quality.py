@@ -6,6 +6,8 @@ corpus, and the votes are weighed into a probability. So one tripped rule does n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +15,26 @@ from skylag.llm.corpus import KEY, keyed, read_corpus_table, whole_text, with_fi
 from skylag.llm.label_model import fit_label_model
 from skylag.workspace import materialize_as_table
 
-SOLID = r"[^\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
 BASE_SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# A word of prose: letters or digits with single signs between them, in quotes or brackets, before punctuation.
+# In Java's patterns, \s is ASCII white space only. A plain word is letters, with no capital but the first, perhaps
+# before a point or a comma.
+_PLAIN_WORDS = r"(?<!\S)(?:\p{L}\p{Ll}*+[.,]?+(?:\s++|\z))++"
+# A word of prose may also have digits and single signs inside it, and stand in quotes or brackets.
 _BODY = r"[\p{L}\p{M}\p{N}]"
 _PROSE_WORD = rf"""[\p{{Ps}}\p{{Pi}}"'¿¡]*+(?:{_BODY}++[\p{{P}}&&[^{SYMBOLS}]]?+)++[\p{{Pe}}\p{{Pf}}"'.,;:]*+"""
 _SENTENCE_END = r"""[^!?][.!?。！？…।؟][\p{Pe}\p{Pf}"'\s]*+\z"""
+_SENTENCE_END_LENGTH = 6
 
 # For each rule, when it votes against a text and when for it.
 RULES = {
     "symbols": ("n_symbols > 0.1 * n_words", "false"),
-    "letters": ("n_letters < 0.8 * word_chars", "n_letters > 0.93 * word_chars"),
+    "signs": ("n_signs > 0.2 * word_chars", "n_signs < 0.05 * word_chars"),
     "prose_words": ("n_odd_words > 0.25 * n_words", "n_odd_words < 0.1 * n_words"),
     "letterless_words": ("n_letterless_words > 0.2 * n_words", "false"),
     "punctuation_runs": ("n_sign_runs > 0.1 * n_words", "false"),
-    "capitals": ("n_capitals > 0.3 * n_letters", "false"),
+    "capitals": ("n_capitals > 0.3 * word_chars", "false"),
     "word_length": ("word_chars NOT BETWEEN 3 * n_words AND 10 * n_words", "false"),
     "repeated_lines": ("n_dup_lines > 0.3 * n_lines", "false"),
     "repeated_phrases": ("n_repeat_words > 0.35 * n_words", "false"),
@@ -40,53 +45,68 @@ RULES = {
 def quality_signals(documents: DataFrame) -> DataFrame:
     """The counts that the rules look at, per row, under the KEY. Every one is computed within its row."""
 
+    # Nothing that these two count occurs in a plain word, so one pass takes those out for all of them.
     def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        return F.regexp_count("unusual", F.lit(pattern))
 
-    def characters(kind: str) -> Column:
-        return F.length(F.regexp_replace("text", f"[^{kind}]+", ""))
+    def characters_but(kinds: str) -> Column:
+        return F.length(F.regexp_replace("unusual", f"[{kinds}]+", ""))
 
-    split = keyed(documents).select(*KEY, whole_text()).withColumns(
-        {
-            "words": F.regexp_extract_all("text", F.lit(f"{SOLID}+"), 0),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(SOLID)),
-        }
-    )
+    def is_ended(line: Column) -> Column:
+        return F.right(line, F.lit(_SENTENCE_END_LENGTH)).rlike(_SENTENCE_END)
+
+    parts = {
+        "words": F.regexp_extract_all("text", F.lit(r"\S+"), 0),
+        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
+        "unusual": F.regexp_replace("text", _PLAIN_WORDS, ""),
+    }
     signals = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": characters(SYMBOLS),
+        "n_symbols": characters_but(f"^{SYMBOLS}"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("phrases")),
+        "n_repeat_words": F.size("repeated"),
         "n_lines": F.size("lines"),
-        "n_ended_lines": F.size(F.filter("lines", lambda line: line.rlike(_SENTENCE_END))),
-        "n_letters": characters(r"\p{L}\p{M}"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_odd_words": matches(f"(?<!{SOLID})(?!{_PROSE_WORD}(?!{SOLID})){SOLID}"),
-        "n_letterless_words": matches(rf"(?<!{SOLID})[^\p{{L}}\x20\x09-\x0D]++(?!{SOLID})"),
+        "n_ended_lines": F.size(F.filter("lines", is_ended)),
+        "n_signs": characters_but(r"\p{L}\p{M}\s"),
+        "n_capitals": characters_but(r"\P{Lu}"),
+        "n_odd_words": matches(rf"(?<!\S)(?!{_PROSE_WORD}(?!\S))\S++"),
+        "n_letterless_words": matches(r"(?<!\S)[^\p{L}\s]++(?!\S)"),
         "n_sign_runs": matches(f"[!?{SYMBOLS}]{{2,}}+"),
     }
-    phrases = split.withColumn("phrases", _sorted_phrases(F.col("words")))
-    return phrases.select(*KEY, *(signal.cast("long").alias(name) for name, signal in signals.items()))
+    split = _with_repeated_words(keyed(documents).select(*KEY, whole_text()).withColumns(parts))
+    return split.select(*KEY, *(signal.cast("long").alias(name) for name, signal in signals.items()))
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every run of three words as its `hash` and `start`, with equal ones side by side. Null if there is none."""
+def _with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Add the places of the `words` that are `repeated`: inside a run of three that stands twice in the row.
 
-    def phrase(start: Column) -> Column:
-        hashed = F.xxhash64(words[start], words[start + 1], words[start + 2])
-        return F.struct(hashed.alias("hash"), start.alias("start"))
+    Each run is first one number, with a hash above its start, because numbers sort much faster than words. Only the
+    runs whose hash has a twin are then sorted by their words.
+    """
+    words = F.col("words")
 
-    return F.when(F.size(words) >= 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), phrase)))
+    def hashed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32).bitwiseOR(start)
 
+    def spelt_out(run: Column) -> Column:
+        start = run.bitwiseAND(2**31 - 1).cast("int")
+        three = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(three.alias("words"), start.alias("start"))
 
-def _repeated_words(phrases: Column) -> Column:
-    def has_twin(phrase: Column, place: Column) -> Column:
-        before, after = (F.get(phrases, place + step)["hash"] for step in (-1, 1))
-        return (phrase["hash"] == before) | (phrase["hash"] == after)
+    def with_twins(name: str, kind: Callable[[Column], Column]) -> Column:
+        return F.filter(name, lambda run, place: kind(run).isin([kind(F.get(name, place + step)) for step in (-1, 1)]))
 
-    inside = F.transform(F.filter(phrases, has_twin), lambda phrase: F.sequence(phrase["start"], phrase["start"] + 2))
-    return F.coalesce(F.array_size(F.array_distinct(F.flatten(inside))), F.lit(0))
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = with_twins("hashed", lambda run: F.shiftright(run, 32))
+    inside = F.transform(
+        with_twins("spelt_out", lambda run: run["words"]), lambda run: F.sequence(run.start, run.start + 2)
+    )
+    return (
+        rows.withColumn("hashed", F.sort_array(F.transform(firsts, hashed)))
+        .withColumn("spelt_out", F.sort_array(F.transform(suspects, spelt_out)))
+        .withColumn("repeated", F.array_distinct(F.flatten(inside)))
+    )
 
 
 def judge_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
