@@ -27,6 +27,8 @@ from skylag.operators.skew import join_groups
 from skylag.workspace import materialize_as_table
 
 BLOCK_BYTES = 1 << 17
+# In cutting tiles, a text counts once for every so many bytes that it has or has begun.
+BYTES_PER_LOAD = 1 << 16
 # From this many strips on, it is cheaper to thin a bucket out than to send each of its texts to every tile.
 CROWDED_STRIPS = 8
 
@@ -81,10 +83,10 @@ def group_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness())
     labelled = nodes.join(components, "node", "left").select(
         "digest", "check", "size", F.coalesce("component", "node").alias("component")
     )
-    members = join_groups(owners, materialize_as_table(labelled), ["digest", "check"])
+    members = join_groups(owners, labelled, ["digest", "check"])
     members = materialize_as_table(members.select(*KEY, "count", "component"))
     classes = members.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"), F.sum("count").alias("size"))
-    findings = join_groups(members, materialize_as_table(classes.where("size > 1")), ["component"]).select(
+    findings = join_groups(members, classes.where("size > 1"), ["component"]).select(
         *KEY, "size", F.col("first.doc").alias("first"), (F.struct(*KEY) != F.col("first")).alias("later")
     )
 
@@ -117,26 +119,17 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness) -> DataF
     # The number of its band can be read off a bucket as the remainder.
     bucket = F.pmod(F.xxhash64(values), F.lit(LAST_ID // nearness.bands)) * nearness.bands + F.col("band")
     banded = nodes.select("node", "signature", band).select("node", bucket.alias("bucket"))
-    shared = materialize_as_table(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize_as_table(join_groups(banded, shared, ["bucket"]))
 
     # The text from which others were copied shares the most buckets with them.
     centrality = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("centrality"))
+    load = F.ceil(F.octet_length("text") / BYTES_PER_LOAD).alias("load")
     candidates = materialize_as_table(
-        nodes.join(centrality, "node").join(texts, KEY).select("node", "centrality", "signature", "text")
+        nodes.join(centrality, "node").join(texts, KEY).select("node", "centrality", "signature", "text", load)
     )
-    buckets = materialize_as_table(
-        members.join(candidates.select("node", "centrality"), "node")
-        .groupBy("bucket", "size")
-        .agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
-    )
-    members = materialize_as_table(join_groups(members.drop("size"), buckets, ["bucket"]))
-
-    joined = materialize_as_table(connected_components(_links_to_centres(members, candidates, nearness)))
-    further = materialize_as_table(_links_across(members, joined.select("node", "component"), candidates, nearness))
-    if not further.isEmpty():
-        joined = connected_components(further.union(joined.select("node", "component")))
-    return joined.select("node", "component")
+    joined = connected_components(_links_to_centres(members, candidates, nearness))
+    return connected_components(_links_across(members, joined, candidates, nearness).union(joined))
 
 
 def _links_to_centres(members: DataFrame, candidates: DataFrame, nearness: Nearness) -> DataFrame:
@@ -145,10 +138,16 @@ def _links_to_centres(members: DataFrame, candidates: DataFrame, nearness: Nearn
         near = block.filter(similarities(*bags) >= nearness.threshold)
         return {"src": near["node"], "dst": near["centre"]}
 
-    pairs = materialize_as_table(members.select("node", "centre").where("node != centre").distinct())
-    partners = pairs.groupBy("centre").agg(F.count("*").alias("size"))
+    buckets = (
+        members.join(candidates.select("node", "centrality"), "node")
+        .groupBy("bucket", "size")
+        .agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
+    )
+    pairs = join_groups(members.drop("size"), buckets, ["bucket"]).select("node", "centre").where("node != centre")
+    pairs = materialize_as_table(pairs.distinct())
     texts = candidates.select("node", "text")
-    centres = materialize_as_table(partners.join(texts.toDF("centre", "centre_text"), "centre"))
+    partners = pairs.groupBy("centre").agg(F.count("*").alias("size"))
+    centres = partners.join(texts.toDF("centre", "centre_text"), "centre")
     both = join_groups(pairs.join(texts, "node"), centres, ["centre"])
     size = F.octet_length("text").cast("long") + F.octet_length("centre_text")
     sized = both.select(size, "node", "centre", "text", "centre_text")
@@ -157,19 +156,19 @@ def _links_to_centres(members: DataFrame, candidates: DataFrame, nearness: Nearn
 
 def _links_across(members: DataFrame, components: DataFrame, candidates: DataFrame, nearness: Nearness) -> DataFrame:
     """The links between components that the comparisons with centres have missed."""
-    labels = candidates.select("node").join(components, "node", "left")
-    labels = labels.select("node", F.coalesce("component", "node").alias("component"))
+    labels = candidates.select("node", "load").join(components, "node", "left")
+    labels = labels.withColumn("component", F.coalesce("component", "node"))
     members = materialize_as_table(members.where("size > 2").select("bucket", "node").join(labels, "node"))
     mixed = _mixed_buckets(members)
-    crowded = mixed.where(F.col("size") - F.col("largest.count") > CROWDED_STRIPS * nearness.tile_side)
+    crowded = mixed.where(F.col("size") - F.col("largest.load") > CROWDED_STRIPS * nearness.tile_side)
     if not crowded.isEmpty():
         members = materialize_as_table(_without_loners(members, crowded, candidates, nearness))
         mixed = _mixed_buckets(members)
 
     # The largest component of a bucket and all the rest are each cut into strips. A tile is two strips, of which at
     # least one is from the rest.
-    strips_of_rest = F.ceil((F.col("size") - F.col("largest.count")) / nearness.tile_side)
-    strips_of_largest = F.ceil(F.col("largest.count") / nearness.tile_side)
+    strips_of_rest = F.ceil((F.col("size") - F.col("largest.load")) / nearness.tile_side)
+    strips_of_largest = F.ceil(F.col("largest.load") / nearness.tile_side)
     in_largest, draw = F.col("component") == F.col("largest.component"), F.xxhash64("node")
     strip = F.when(in_largest, strips_of_rest + F.pmod(draw, strips_of_largest)).otherwise(F.pmod(draw, strips_of_rest))
     others = F.sequence(F.lit(0), strips_of_rest + F.when(in_largest, 0).otherwise(strips_of_largest) - 1)
@@ -195,10 +194,10 @@ def _links_across(members: DataFrame, components: DataFrame, candidates: DataFra
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The buckets that span several components, with their `size` and their `largest` component."""
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = parts.agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
-    return materialize_as_table(buckets.where("largest.count < size"))
+    """The buckets that span several components, with their whole load as `size`, and their `largest` component."""
+    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load")).groupBy("bucket")
+    buckets = parts.agg(F.sum("load").alias("size"), F.max(F.struct("load", "component")).alias("largest"))
+    return buckets.where("largest.load < size")
 
 
 def _without_loners(members: DataFrame, crowded: DataFrame, candidates: DataFrame, nearness: Nearness) -> DataFrame:
@@ -214,7 +213,7 @@ def _without_loners(members: DataFrame, crowded: DataFrame, candidates: DataFram
         return owners | {"shingle": bags.shingles(), "weight": bags.weights, "total": bags.totals()[bags.rows()]}
 
     inside = materialize_as_table(join_groups(members, crowded, ["bucket"]).select(*members.columns))
-    texts = candidates.join(inside.drop("bucket").distinct(), "node").select("text", "node", "component")
+    texts = candidates.join(inside.select("node", "component").distinct(), "node").select("text", "node", "component")
     schema = "shingle long, weight int, node long, component long, total double"
     shingles = map_blocks(texts, shingles_of, schema, BLOCK_BYTES)
     common = shingles.groupBy("shingle").agg(
