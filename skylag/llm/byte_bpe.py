@@ -17,13 +17,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.blocks import Texts, block_column, enumerate_runs, list_items, offsets_of
+from skylag.llm.blocks import Texts, Work, block_column, cut_blocks, enumerate_runs, list_items, offsets_of
 from skylag.llm.corpus import read_corpus_table, tokenizer_file, whole_text, with_fields
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # What the rank files were trained with: contractions, then letters, digits or other signs after an optional space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_BYTES = 2 << 20
 WORDS_PER_QUERY = 40_000
 WORDS_REMEMBERED = 500_000
 # The query passes over all of a word once for each merge, and packs positions into ten bits.
@@ -92,6 +93,9 @@ class Vocabulary:
         merges = np.array([merge for merge in halves if None not in merge], np.int32).reshape(-1, 3)
         return pa.table(list(merges.T), ["token", "next_token", "rank"])
 
+    def piece_table(self) -> pa.Table:
+        return pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "piece": list(self.ranks)})
+
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`. There are no special tokens: their strings are ordinary text.
@@ -99,13 +103,15 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows get equal results.
     """
     merges = vocabulary.merge_table()
-    ids = block_column(lambda: _Encoder(vocabulary, merges), "token_ids array<int>", whole_text(), block_bytes=2 << 20)
+    ids = block_column(
+        lambda: _Encoder(vocabulary, merges), "token_ids array<int>", whole_text(), block_bytes=BLOCK_BYTES
+    )
     return with_fields(documents, ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for. A null list, a null id and an unknown id stand for none."""
-    pieces = pa.table({"token": pa.array(vocabulary.ranks.values(), pa.int32()), "piece": list(vocabulary.ranks)})
+    pieces = vocabulary.piece_table()
     return with_fields(encoded, block_column(lambda: _Decoder(pieces), "decoded binary", "token_ids"))
 
 
@@ -203,9 +209,22 @@ class _Decoder:
 
 
 def round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode with the 50k vocabulary and decode again. Adds `token_ids`, `n_tokens` and `decoded`."""
+    """`encode` with the 50k vocabulary and `decode` again, in one Python worker. Also adds `n_tokens`."""
     vocabulary = Vocabulary.read(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    return decode(encode(documents, vocabulary), vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    merges, pieces = vocabulary.merge_table(), vocabulary.piece_table()
+
+    def start() -> Work:
+        encoder, decoder = _Encoder(vocabulary, merges), _Decoder(pieces)
+
+        def there_and_back(block: pa.RecordBatch) -> dict:
+            ids = encoder(block)
+            decoded = [decoder(part)["decoded"] for part in cut_blocks([pa.record_batch(ids)])]
+            return ids | {"decoded": pa.concat_arrays(decoded)}
+
+        return there_and_back
+
+    both = block_column(start, "token_ids array<int>, decoded binary", whole_text(), block_bytes=BLOCK_BYTES)
+    return with_fields(documents, both).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
