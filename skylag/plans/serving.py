@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylag.operators.joins import broadcast_if_small
 from skylag.operators.ranking import TOP, top_k_per_group
 from skylag.plans.counters import ORIGIN_CARRIER, ORIGIN_DEST, ROUTE_CARRIER, CounterQuestion
 from skylag.plans.snapshots import (
@@ -52,9 +53,13 @@ def best_and_worst(question: CounterQuestion, means: DataFrame, k: int = TOP) ->
 
 
 def answer_lookups(question: CounterQuestion, lookups: DataFrame, ranked: DataFrame) -> DataFrame:
-    """Give each call for this question the ranked rows of its group."""
+    """Give each call for this question the ranked rows of its group.
+
+    Calls crowd on a few hubs, so the rankings are sent to them if they are measured to be small enough.
+    """
     calls = lookups.where(F.col("question") == question.name).select("lookup_id", *question.group)
-    return calls.join(ranked, list(question.group)).select("lookup_id", "rank", *ranked.drop("rank").columns)
+    answers = calls.join(broadcast_if_small(ranked), list(question.group))
+    return answers.select("lookup_id", "rank", *ranked.drop("rank").columns)
 
 
 def _from_counters(spark: SparkSession, data_dir: str, question: CounterQuestion) -> DataFrame:
