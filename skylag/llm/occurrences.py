@@ -102,7 +102,7 @@ def _combine(pieces: dict[str, np.ndarray]) -> dict[str, np.ndarray | pa.Array]:
     witness[order] = heads | run_heads(row)
     witness &= ~preceded
     return pieces | {
-        "key": np.where(witness, pieces["key"].view(np.int64), pieces["doc"]),
+        "key": np.where(witness, pieces["key"].view(np.int64), pieces["doc"] ^ pieces["version"]),
         "check": pa.array(pieces["check"].view(np.int64), mask=~witness),
         "repeated": repeated,
         "preceded": preceded,
