@@ -16,6 +16,7 @@ from skylag.functions.delays import LATE_FROM_MINUTES, mean_delay, minutes_late
 from skylag.operators.effects import with_scores
 from skylag.operators.filters import having
 from skylag.operators.indicators import fit_on_terms, terms
+from skylag.operators.sizes import tasks_for
 from skylag.sinks.store import Store
 from skylag.sinks.table import Table
 from skylag.sources.flight_lines import CODES
@@ -26,6 +27,8 @@ DEFAULT_CUTOFF = date(2023, 7, 1)
 
 CHANCE_MARGIN = 1e-4
 ROC_STEPS = 10_000
+# The fit has converged when twenty iterations together change its loss by less than this share.
+LOSS_TOLERANCE = 1e-4
 
 # With this many flights, a route and carrier's plain mean weighs as much as the model's forecast.
 SELF_EVIDENT_FLIGHTS = 5000
@@ -74,9 +77,11 @@ def train_late_model(flights: DataFrame, penalty: float = 30.0) -> PipelineModel
         .select(terms(*LATE_FACTORS), "label", "flights")
         .union(notional)
     )
-    (total,) = cells.agg(F.sum("flights")).first()
-    regression = LogisticRegression(weightCol="flights", regParam=penalty / total, standardization=False)
-    return fit_on_terms(regression, cells)
+    total, size = cells.agg(F.sum("flights"), F.count("*")).first()
+    regression = LogisticRegression(
+        weightCol="flights", regParam=penalty / total, standardization=False, tol=LOSS_TOLERANCE
+    )
+    return fit_on_terms(regression, cells.coalesce(tasks_for(size)))
 
 
 def save_late_model(model: PipelineModel, cutoff: date, store: Store) -> None:
