@@ -203,8 +203,9 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
 def _without_loners(members: DataFrame, crowded: DataFrame, candidates: DataFrame, nearness: Nearness) -> DataFrame:
     """Take out of the `crowded` buckets each text that provably is near no other component in any of them.
 
-    A common passage crowds buckets with texts that are otherwise unlike. A text cannot overlap with another by more
-    than it does with all others together, and that sum takes only a count of shingles.
+    A common passage, or an original with many loose copies, crowds buckets with texts that are not near. A text
+    cannot overlap with another by more than it does with all others together, which takes only a count of shingles,
+    and that other is no shorter than the shortest in the bucket.
     """
 
     def shingles_of(block: pa.RecordBatch) -> dict:
@@ -216,12 +217,14 @@ def _without_loners(members: DataFrame, crowded: DataFrame, candidates: DataFram
     texts = candidates.join(inside.select("node", "component").distinct(), "node").select("text", "node", "component")
     schema = "shingle long, weight int, node long, component long, total double"
     shingles = map_blocks(texts, shingles_of, schema, BLOCK_BYTES)
-    common = shingles.groupBy("shingle").agg(
-        F.expr("min(component) < max(component) AS common"), F.count("*").alias("size")
-    )
-    overlaps = join_groups(shingles, materialize_as_table(common.where("common")), ["shingle"]).groupBy("node", "total")
-    hopeful = overlaps.agg(F.sum("weight").alias("overlap")).where(F.expr("overlap / total") >= nearness.threshold)
-    return members.join(inside.join(hopeful, "node", "left_anti"), ["bucket", "node"], "left_anti")
+    spread = F.expr("min(component) < max(component) AS common"), F.count("*").alias("size")
+    common = materialize_as_table(shingles.groupBy("shingle").agg(*spread).where("common"))
+    overlaps = join_groups(shingles, common, ["shingle"]).groupBy("node", "total").agg(F.sum("weight").alias("overlap"))
+    hopeful = materialize_as_table(inside.join(overlaps.where(F.expr("overlap / total") >= nearness.threshold), "node"))
+    shortest = hopeful.groupBy("bucket").agg(F.min("total").alias("shortest"), F.count("*").alias("size"))
+    at_most = F.expr("overlap / (total + greatest(shortest - overlap, 0))")
+    remaining = join_groups(hopeful, shortest, ["bucket"]).where(at_most >= nearness.threshold)
+    return members.join(inside, ["bucket", "node"], "left_anti").unionByName(remaining.select(*members.columns))
 
 
 def _tile_links(members: pa.StructArray, band: int, nearness: Nearness) -> list[tuple[int, int]]:
