@@ -52,10 +52,10 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").withColumns(dict(zip(KEY, _key_columns())))
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
+def with_fields(rows: DataFrame, result: Column, own: str = "*") -> DataFrame:
+    """The `own` columns and the fields of a struct, which take the place of any that have their names."""
     name = _unused_name()
-    rows = rows.withColumn(name, result)
+    rows = rows.select(own, result.alias(name))
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 

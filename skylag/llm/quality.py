@@ -6,14 +6,14 @@ corpus, and the votes are weighed into a probability. So one tripped rule does n
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.llm.corpus import KEY, keyed, read_corpus_table, whole_text, with_findings
+from skylag.llm.corpus import read_corpus_table, whole_text, with_fields
 from skylag.llm.label_model import fit_label_model
-from skylag.workspace import materialize_as_table
+from skylag.workspace import materialize
 
 SYMBOLS = "#*$%&|<>"
 BASE_SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -42,8 +42,8 @@ RULES = {
 }
 
 
-def quality_signals(documents: DataFrame) -> DataFrame:
-    """The counts that the rules look at, per row, under the KEY. Every one is computed within its row."""
+def _with_signals(texts: DataFrame) -> DataFrame:
+    """Add the counts that the rules look at. Every one is computed within its row."""
 
     # Nothing that these two count occurs in a plain word, so one pass takes those out for all of them.
     def matches(pattern: str) -> Column:
@@ -74,8 +74,8 @@ def quality_signals(documents: DataFrame) -> DataFrame:
         "n_letterless_words": matches(r"(?<!\S)[^\p{L}\s]++(?!\S)"),
         "n_sign_runs": matches(f"[!?{SYMBOLS}]{{2,}}+"),
     }
-    split = _with_repeated_words(keyed(documents).select(*KEY, whole_text()).withColumns(parts))
-    return split.select(*KEY, *(signal.cast("long").alias(name) for name, signal in signals.items()))
+    split = _with_repeated_words(texts.withColumns(parts))
+    return split.withColumns({name: signal.cast("long") for name, signal in signals.items()})
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
@@ -99,9 +99,8 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     suspects = with_twins("hashed", lambda run: F.shiftright(run, 32))
-    inside = F.transform(
-        with_twins("spelt_out", lambda run: run["words"]), lambda run: F.sequence(run.start, run.start + 2)
-    )
+    repeats = with_twins("spelt_out", lambda run: run["words"])
+    inside = F.transform(repeats, lambda run: F.sequence(run["start"], run["start"] + 2))
     return (
         rows.withColumn("hashed", F.sort_array(F.transform(firsts, hashed)))
         .withColumn("spelt_out", F.sort_array(F.transform(suspects, spelt_out)))
@@ -109,7 +108,7 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
     )
 
 
-def judge_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
+def judge_quality(documents: DataFrame, threshold: float = 0.5, columns: Sequence[str] = ("*",)) -> DataFrame:
     """Add the BASE_SIGNALS, `base_failed`, each rule's `votes`, `quality_probability` and the verdict `kept`.
 
     Words lie between ASCII white space. `word_chars` counts their code points and `n_symbols` the SYMBOLS;
@@ -117,22 +116,28 @@ def judge_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     stand twice in the text. A text fails the base if it has under 50 words or over half of them repeat. The label
     model is fitted to all other texts, and keeps those whose probability reaches `threshold`.
 
-    A null or empty text has all counts 0 and fails the base. Repeated rows get equal results and count once in the fit.
+    No text is shuffled: rows wait in the shared folder, with their votes, while the model is fitted. `columns` says
+    which of their own they keep.
+
+    A null or empty text has all counts 0 and fails the base. Repeated rows get equal results, and all count in the fit.
     """
     votes = (
         F.when(F.expr(against), -1).when(F.expr(in_favour), 1).otherwise(0).alias(rule)
         for rule, (against, in_favour) in RULES.items()
     )
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    signals = materialize_as_table(quality_signals(documents).distinct())
-    voted = signals.select(*KEY, *BASE_SIGNALS, base_failed.alias("base_failed"), F.struct(*votes).alias("votes"))
-    model = fit_label_model(voted.where("NOT base_failed").select("votes.*"))
-    judged = voted.withColumn("quality_probability", model.posterior(F.col("votes")))
-    judged = judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality_probability") >= threshold))
-    return with_findings(documents, judged, lambda found: found)
+    found = F.struct(*BASE_SIGNALS, base_failed.alias("base_failed"), F.struct(*votes).alias("votes"))
+    texts = documents.select(F.struct(*columns).alias("row"), whole_text())
+    voted = materialize(_with_signals(texts).select("row", found.alias("found")))
+    model = fit_label_model(voted.where("NOT found.base_failed").select("found.votes.*"))
+
+    chance = model.posterior(F.col("found.votes"))
+    kept = ~F.col("found.base_failed") & (chance >= threshold)
+    result = F.struct("found.*", chance.alias("quality_probability"), kept.alias("kept"))
+    return with_fields(voted, result, own="row.*")
 
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it fails on them, the verdict, and the chance that it is good prose."""
-    judged = judge_quality(read_corpus_table(spark, data_dir))
+    judged = judge_quality(read_corpus_table(spark, data_dir), columns=["doc_id"])
     return judged.select("doc_id", *BASE_SIGNALS, "base_failed", "kept", "quality_probability")
