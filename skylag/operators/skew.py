@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,9 +17,11 @@ SALTED_GROUPS = 20_000
 def with_least(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the least `value` of each row's group as `name`. Rows with a null in `group` are left out.
 
-    Every group is dealt over all tasks by its values. Only the least value of each share meets the others.
+    Every group is dealt over a third of the tasks by its values, so one with a third of the rows overloads none.
+    Only the least value of each share meets the others.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(shuffle_partitions(rows.sparkSession))))
+    salts = math.ceil(shuffle_partitions(rows.sparkSession) / 3)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
     shares = salted.groupBy(*group, "_salt").agg(F.min(value).alias(name))
     least = shares.withColumn(name, F.min(name).over(Window.partitionBy(*group)))
     return salted.join(least, [*group, "_salt"]).drop("_salt")

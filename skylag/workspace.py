@@ -60,7 +60,7 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def until_settled(rows: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: str) -> DataFrame:
-    """Apply `step` until the column `unsettled` is true in no row.
+    """Apply `step` until the condition `unsettled` holds in no row.
 
     Every pass is stored as a table in the shared folder, which is removed once the next one is complete.
     """
