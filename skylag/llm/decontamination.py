@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skylag.llm.corpus import KEY, read_corpus_table, with_findings
 from skylag.llm.positional_index import PositionalIndex, as_term, words_of
-from skylag.operators.joins import broadcast_if_small
+from skylag.operators.joins import broadcast_if_fits
 from skylag.workspace import materialize_as_table
 
 
@@ -35,7 +35,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     numbered = windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())
     phrases = materialize_as_table(numbered)
     index = PositionalIndex.build(documents, phrases.select(F.explode("terms").alias("term")))
-    items = broadcast_if_small(windows.join(phrases, "terms").select("phrase", "item"))
+    items = broadcast_if_fits(windows.join(phrases, "terms").select("phrase", "item"))
     findings = (
         index.search(phrases, slack)
         .join(items, "phrase")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylag.llm.corpus import KEY, keyed
-from skylag.operators.joins import broadcast_if_small
+from skylag.operators.joins import broadcast_if_fits
 from skylag.workspace import materialize_as_table
 
 # Words are separated by every ASCII character but letters and digits. Java looks listed characters up in a table,
@@ -41,9 +41,10 @@ class PositionalIndex(NamedTuple):
         # As a generator's output, the term is worked out once rather than again in each join key and filter.
         postings = words.select(F.explode(F.array(as_term(F.col("word")))).alias("term"), *KEY, "position")
         if terms is not None:
-            postings = postings.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi")
+            postings = postings.join(broadcast_if_fits(terms.select("term").distinct()), "term", "left_semi")
         postings = materialize_as_table(postings)
-        return cls(postings, postings.groupBy("term").agg(F.count("*").alias("frequency")))
+        frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
+        return cls(postings, materialize_as_table(frequencies))
 
     def search(self, phrases: DataFrame, slack: int = 0) -> DataFrame:
         """Where phrases occur: `phrase`, the KEY and `start`. `phrases` has a unique `phrase` and its `terms` per row.
@@ -55,33 +56,33 @@ class PositionalIndex(NamedTuple):
         own = Window.partitionBy("phrase")
         terms = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
         plan = materialize_as_table(
-            terms.join(broadcast_if_small(self.frequencies), "term")
+            terms.join(broadcast_if_fits(self.frequencies), "term")
             .withColumn("known", F.count("*").over(own))
             .withColumn("step", F.row_number().over(own.orderBy("frequency", "offset")))
             .where("known = length")
             .select("phrase", "length", "step", "term", "offset")
         )
-        proposed = self.postings.join(broadcast_if_small(plan.where("step = 1")), "term")
+        proposed = self.postings.join(broadcast_if_fits(plan.where("step = 1")), "term")
         starts = proposed.select("phrase", "length", *KEY, (F.col("position") - F.col("offset")).alias("start"))
 
         second = plan.where("step = 2")
-        of_second = self.postings.join(broadcast_if_small(second.select("term").distinct()), "term", "left_semi")
+        of_second = self.postings.join(broadcast_if_fits(second.select("term").distinct()), "term", "left_semi")
         likely = materialize_as_table(_confirmed(starts, second, of_second, slack).drop("offset").distinct())
 
-        of_likely = self.postings.join(broadcast_if_small(likely.select("doc").distinct()), "doc", "left_semi")
+        of_likely = self.postings.join(broadcast_if_fits(likely.select("doc").distinct()), "doc", "left_semi")
         complete = (
             _confirmed(likely, plan.where("step >= 2"), of_likely, slack)
             .groupBy(*starts.columns)
             .agg(F.size(F.collect_set("offset")).alias("others"))
             .where("others = length - 1")
         )
-        single = self.postings.join(broadcast_if_small(plan.where("length = 1")), "term")
+        single = self.postings.join(broadcast_if_fits(plan.where("length = 1")), "term")
         return complete.drop("others").union(single.select("phrase", "length", *KEY, "position"))
 
 
 def _confirmed(starts: DataFrame, steps: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
     """Each start once for every `offset` among `steps` at which the postings have the phrase's term."""
-    wanted = starts.join(broadcast_if_small(steps.select("phrase", "term", "offset")), "phrase")
+    wanted = starts.join(broadcast_if_fits(steps.select("phrase", "term", "offset")), "phrase")
     expected = F.col("start") + F.col("offset")
     places = F.explode(F.sequence(expected - slack, expected + slack)) if slack else expected
     probes = wanted.withColumn("position", places)
