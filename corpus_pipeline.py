@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit to train on.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given. Null and empty texts fall at the first stage, a row that stands twice is kept once by
-the second, and an empty table passes through all of them.
+the columns that they were given. Other columns are passed on untouched whatever their names, texts of any length are
+read whole, and an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -34,23 +34,23 @@ def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the weighed quality rules accept."""
+    """Keep the documents that the weighed quality rules accept. Null and empty texts go; repeated rows fare alike."""
     return _unpacked(judge_quality(_packed(docs)).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near copies, once."""
+    """Keep the document with the least id of each class of near copies, once. Texts without words all stay."""
     return _unpacked(keep_one_per_class(group_near_duplicates(_packed(docs))), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that share no ten-word passage with the benchmark."""
+    """Keep the documents that share no ten-word passage with the benchmark, null texts and repeated rows too."""
     found = find_contamination(_packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return _unpacked(found.where("NOT contaminated"), docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and bring `n_chars` up to date where a text has changed."""
+    """Put pseudonyms in place of personal data, and update `n_chars` where a text has changed. Every row stays."""
     replaced = pseudonymize(_packed(docs), session_secret(spark))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("pii_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -59,7 +59,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids` and `n_tokens`, the `text` that they decode to, and whether that is `lossless`."""
+    """Each document's `token_ids` and `n_tokens`, the `text` that they decode to, and whether that is `lossless`.
+
+    These replace columns of the same names. A null text has no tokens and decodes to an empty one.
+    """
     tokens = round_trip(docs).withColumn("lossless", F.col("decoded") == whole_text().cast("binary"))
     return tokens.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
 

@@ -101,6 +101,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`. There are no special tokens: their strings are ordinary text.
 
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows get equal results.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     merges = vocabulary.merge_table()
     ids = block_column(

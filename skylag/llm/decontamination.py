@@ -30,6 +30,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     A null or empty text, of a document or an item, has no words and matches nothing. An item of fewer words counts
     as one window. One without an id hits words but is not listed. Repeated rows of either table change nothing.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     windows = materialize_as_table(item_windows(benchmark, window))
     numbered = windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id())

@@ -138,6 +138,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text without a letter, also a null or empty one, is `und` with the score 0. So is every text under a model that
     has learnt no language. Repeated rows get equal results.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
 
     def start() -> Work:

@@ -65,6 +65,7 @@ def group_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness())
     with the least id are duplicates; between equal ids, a checksum of the text decides. A text without words, also a
     null one, is a class of its own. Repeated rows get equal results, and each counts in `class_size`. A class that has
     only null ids has a null `class_id`.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     texts = keyed(documents).select(*KEY, whole_text())
     sketch = block_column(

@@ -1,8 +1,8 @@
 """Replacing personal data by pseudonyms of the same format.
 
 A pattern proposes a value, and a check digit, a range or the calendar confirms it. The value is then permuted among
-the valid values of its format under a secret. Equal values get equal pseudonyms in every task, and different ones
-never share one, so documents stay linked without a lookup table or a shuffle.
+the valid values of its format under a secret. Equal values get equal pseudonyms in every task, and different ones of
+a format never share one, so documents stay linked without a lookup table or a shuffle.
 """
 
 from __future__ import annotations
@@ -196,6 +196,7 @@ def pseudonymize(documents: DataFrame, secret: str, undo: bool = False) -> DataF
     fail their check are left alone. With `undo`, the same secret turns pseudonyms back into the values.
 
     A text without such values stays as it is, also a null or empty one. Repeated rows get equal results.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     permute = Permutation(secret, -1 if undo else 1)
 

@@ -120,6 +120,7 @@ def judge_quality(documents: DataFrame, threshold: float = 0.5, columns: Sequenc
     which of their own they keep.
 
     A null or empty text has all counts 0 and fails the base. Repeated rows get equal results, and all count in the fit.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     votes = (
         F.when(F.expr(against), -1).when(F.expr(in_favour), 1).otherwise(0).alias(rule)

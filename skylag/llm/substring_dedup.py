@@ -45,6 +45,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
     A null, empty or shorter text loses nothing. Repeats within a text, or between rows with one id, do not count, so
     repeated rows get equal results. A row without an id loses its passages to any row that has one.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     if window < 1:
         raise ValueError("window must be positive")

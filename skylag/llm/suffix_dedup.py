@@ -49,6 +49,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, segments_per_
     A null, empty or shorter text loses nothing. Ids play no part, so a repeated row is a repeat like any other.
     A bucket of more than `segments_per_bucket` different segments is refined by a shuffle rather than in one task,
     with the same result.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     if length < 1:
         raise ValueError("length must be positive")

@@ -32,6 +32,7 @@ def count_tokens(documents: DataFrame, model_path: str, limit: int = 4096) -> Da
 
     No begin or end token is counted and nothing is truncated. A null or empty text has no tokens. Each row is counted
     on its own, so repeated rows get equal results. Raises ValueError for a model that the shortcut is not exact for.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
     model = Path(model_path).read_bytes()
     whole = pa.array(whole_tokens(model), pa.large_string())

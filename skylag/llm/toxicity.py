@@ -181,6 +181,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
 
     Only the text is read. A null or empty one gets the score of any text without a word of the lexicon. Repeated rows
     get equal results.
+    A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
 
     def start() -> Work:
