@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -93,10 +95,12 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
 
 
 def deliver(folder: Path, messages: Sequence[tuple]) -> None:
-    """Add one file of messages to a feed folder."""
+    """Add one file of messages to a feed folder. Streams go by the times of files, so no two get the same."""
     folder.mkdir(exist_ok=True)
-    name = f"{len(list(folder.iterdir())):04d}.parquet"
+    earlier = [path.stat().st_mtime for path in folder.iterdir()]
+    name, moment = f"{len(earlier):04d}.parquet", max([time.time(), *earlier]) + 0.01
     pq.write_table(arrow_table(messages, "flight_feed"), folder / f"_{name}")
+    os.utime(folder / f"_{name}", (moment, moment))
     (folder / f"_{name}").rename(folder / name)
 
 
