@@ -57,8 +57,11 @@ def _gram_counts(texts: pa.Array, folding: np.ndarray) -> _Vectors:
     hashes, usable, keys = np.zeros(len(letters) + 1, np.uint32), is_letter, []
     for last in range(LONGEST_GRAM):
         hashes = (hashes[:-1] ^ hashes[:-1] >> 15 ^ letters[last:]) * MULTIPLIER
-        if last:
-            usable = usable[:-1] | is_letter[1:] if last == 1 else usable[:-1] & is_letter[last - 1 : -1]
+        # An n-gram needs a letter, and may have gaps only at its ends. Two gaps in a row are where texts meet.
+        if last == 1:
+            usable = is_letter[:-1] | is_letter[1:]
+        elif last > 1:
+            usable = usable[:-1] & is_letter[last - 1 : -1]
         keys.append((row[last:] | hashes >> (32 - FEATURE_BITS))[usable])
     keys = np.sort(np.concatenate(keys))
     heads = np.flatnonzero(run_heads(keys))

@@ -36,7 +36,7 @@ class PositionalIndex(NamedTuple):
 
     @classmethod
     def build(cls, documents: DataFrame, terms: DataFrame | None = None) -> PositionalIndex:
-        """Index all words, or every occurrence of the `term`s that will be searched for. Nothing is shuffled."""
+        """Index all words, or every occurrence of the `term`s that will be searched for. No posting is shuffled."""
         words = keyed(documents).select(*KEY, F.posexplode(words_of("text")).alias("position", "word"))
         # As a generator's output, the term is worked out once rather than again in each join key and filter.
         postings = words.select(F.explode(F.array(as_term(F.col("word")))).alias("term"), *KEY, "position")
