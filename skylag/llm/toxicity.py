@@ -118,7 +118,7 @@ def _fit_lexicon(examples: DataFrame, most_stems: int) -> Lexicon:
         return {"stem": stems} | counts
 
     totals = F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless")
-    counted = map_blocks(examples, sightings, "stem long, toxic long, harmless long", 4 << 20)
+    counted = map_blocks(examples, sightings, "stem long, toxic long, harmless long")
     stems = materialize_as_table(counted.groupBy("stem").agg(*totals))
     in_toxic, in_harmless = (1 + (total or 0) for total in stems.agg(*totals).first())
 
