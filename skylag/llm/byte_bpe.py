@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import count, islice
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +28,7 @@ from skylag.llm.corpus import read_corpus_table, tokenizer_file, whole_text, wit
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 # What the rank files were trained with: contractions, then letters, digits or other signs after an optional space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SOME_SIGN = "\N{REPLACEMENT CHARACTER}"
 
 BLOCK_BYTES = 2 << 20
 WORDS_PER_QUERY = 40_000
@@ -97,15 +103,24 @@ class Vocabulary:
         return pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "piece": list(self.ranks)})
 
 
+@cache
+def newer_characters() -> str:
+    """The letters and numbers of Unicode versions that `regex` knows but tiktoken does not, and splits as signs."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    as_bytes = {bytes([byte]): byte for byte in range(256)}
+    signs = tiktoken.Encoding("signs", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=as_bytes, special_tokens={})
+    return bytes(signs.encode_ordinary(regex.sub(r"[^\p{L}\p{N}]+", "", everything))).decode()
+
+
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`. There are no special tokens: their strings are ordinary text.
 
     A null or empty text has no ids. Each row is encoded on its own, so repeated rows get equal results.
     A text of any length is read whole, an empty table stays empty, and a column named like a result is replaced.
     """
-    merges = vocabulary.merge_table()
+    merges, newer = vocabulary.merge_table(), newer_characters()
     ids = block_column(
-        lambda: _Encoder(vocabulary, merges), "token_ids array<int>", whole_text(), block_bytes=BLOCK_BYTES
+        lambda: _Encoder(vocabulary, merges, newer), "token_ids array<int>", whole_text(), block_bytes=BLOCK_BYTES
     )
     return with_fields(documents, ids)
 
@@ -123,12 +138,28 @@ def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     return database
 
 
+class _Splitter:
+    """Cuts texts into words by a pattern, in which each of the `newer` characters is matched as a sign would be."""
+
+    def __init__(self, pattern: str, newer: str) -> None:
+        self.pattern = regex.compile(pattern)
+        self.as_signs = dict.fromkeys(map(ord, newer), SOME_SIGN)
+        self.any_newer = f"[{SOME_SIGN}{newer}]"
+
+    def __call__(self, texts: pa.Array) -> Iterator[list[str]]:
+        for text, has_newer in zip(texts.to_pylist(), pc.match_substring_regex(texts, self.any_newer).to_pylist()):
+            if has_newer:
+                yield [text[slice(*word.span())] for word in self.pattern.finditer(text.translate(self.as_signs))]
+            else:
+                yield self.pattern.findall(text, concurrent=False)
+
+
 class _Encoder:
     """Encodes the blocks of one task, and remembers words so that each goes through the query only once."""
 
-    def __init__(self, vocabulary: Vocabulary, merges: pa.Table) -> None:
+    def __init__(self, vocabulary: Vocabulary, merges: pa.Table, newer: str) -> None:
         self.ranks = vocabulary.ranks
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.split = _Splitter(vocabulary.pattern, newer)
         self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.database = _database("merges", merges)
         self._forget()
@@ -141,8 +172,8 @@ class _Encoder:
         if len(self.numbers) > WORDS_REMEMBERED:
             self._forget()
         numbers, bounds = array("i"), [0]
-        for text in block["text"].to_pylist():
-            numbers.extend(map(self.numbers.__getitem__, self.split(text, concurrent=False)))
+        for words in self.split(block["text"]):
+            numbers.extend(map(self.numbers.__getitem__, words))
             bounds.append(len(numbers))
 
         unseen, parts = islice(self.numbers, len(self.encodings), None), [self.encodings]
@@ -212,10 +243,10 @@ class _Decoder:
 def round_trip(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """`encode` with the 50k vocabulary and `decode` again, in one Python worker. Also adds `n_tokens`."""
     vocabulary = Vocabulary.read(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    merges, pieces = vocabulary.merge_table(), vocabulary.piece_table()
+    merges, pieces, newer = vocabulary.merge_table(), vocabulary.piece_table(), newer_characters()
 
     def start() -> Work:
-        encoder, decoder = _Encoder(vocabulary, merges), _Decoder(pieces)
+        encoder, decoder = _Encoder(vocabulary, merges, newer), _Decoder(pieces)
 
         def there_and_back(block: pa.RecordBatch) -> dict:
             ids = encoder(block)

@@ -39,6 +39,14 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, name):
     assert in_order(result, "token_ids", "decoded") == [(expected(text or ""), (text or "").encode()) for text in TEXTS]
 
 
+def test_characters_of_all_unicode_versions_are_split_as_tiktoken_does(spark):
+    vocabulary = byte_bpe.Vocabulary.read(tokenizer_file(byte_bpe.RANKS_FILE))
+    codes = [*range(0, 0xD800, 61), *range(0xE000, 0x40000, 61)]
+    texts = ["".join(f"{chr(code)}'s a{chr(code)}'re 1" for code in codes[start::40]) for start in range(40)]
+    encoded = byte_bpe.encode(corpus(spark, texts), vocabulary)
+    assert in_order(encoded, "token_ids") == list(map(library_encoder(vocabulary), texts))
+
+
 def test_the_leftmost_pair_of_least_rank_goes_first(spark):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"aaa": 257, b"ab": 258, b"aa": 259}
     texts, expected = ["abc", "aaaa", "aaaaa"], [[97, 256], [257, 97], [257, 259]]
