@@ -80,17 +80,18 @@ def fit_languages(documents: DataFrame, most_examples: int = 8_000, optimiser: F
     """Learn from the documents that have a `lang` and a letter.
 
     Document frequencies are counted over all of them. The classifier sees at most `most_examples` whole texts, drawn
-    by a hash and about equally from each language. Every fifth is kept back to fit the temperature, and then joins the
-    others for the final weights.
+    by a hash and about equally from each language. Equal texts are one example, so that no group of copies can crowd
+    the sample. Every fifth is kept back to fit the temperature, and then joins the others for the final weights.
     """
-    known = documents.select(whole_text(), F.col("lang").cast("string"), F.xxhash64("doc_id", "text").alias("draw"))
+    known = documents.select(whole_text(), F.col("lang").cast("string"), F.xxhash64("text").alias("draw"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(known.groupBy("lang").count().take(most_examples + 1))
-    if len(sizes) > most_examples:
+    counts = sorted(known.groupBy("lang").agg(F.count("*"), F.count_distinct("draw")).take(most_examples + 1))
+    if len(counts) > most_examples:
         raise ValueError("there are more languages than examples to learn them from")
-    idf = _inverse_frequencies(known, sum(sizes.values()))
-    languages = sorted(sizes)
-    examples = _draw_examples(known, {name: sizes[name] for name in languages}, idf, most_examples) if sizes else []
+    idf = _inverse_frequencies(known, sum(rows for _, rows, _ in counts))
+    sizes = {language: different for language, _, different in counts}
+    languages = list(sizes)
+    examples = _draw_examples(known, sizes, idf, most_examples) if sizes else []
 
     kept_back = examples[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE]
     others = [example for place, example in enumerate(examples, start=1) if place % CALIBRATION_STRIDE]
@@ -128,7 +129,7 @@ def _draw_examples(known: DataFrame, sizes: dict[str, int], idf: np.ndarray, mos
         return dict(zip(("features", "values"), lists)) | {name: block[name] for name in ("lang", "draw")}
 
     schema = "features array<int>, values array<float>, lang string, draw double"
-    vectors = map_blocks(drawn, vectorise, schema, BLOCK_BYTES)
+    vectors = map_blocks(drawn.dropDuplicates(["draw", "lang"]), vectorise, schema, BLOCK_BYTES)
     sample = vectors.orderBy("draw", "lang").limit(most).toArrow()
     return [
         Example(features.values.to_numpy(), values.values.to_numpy(), labels[language.as_py()])

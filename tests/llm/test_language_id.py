@@ -56,3 +56,12 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
     accuracy, confidence = np.mean(unseen, axis=0)
     assert accuracy > 0.98
     assert confidence == pytest.approx(accuracy, abs=0.02)
+
+
+def test_copies_of_a_few_texts_do_not_crowd_the_others_out_of_the_sample(spark):
+    known = [(seed, prose(40, seed, syllables), lang) for lang, syllables in SYLLABLES.items() for seed in range(30)]
+    documents = frame(spark, known + known[:60] * 200, "doc_id int, text string, lang string")
+    model = fit_languages(documents, most_examples=90)
+    texts = corpus(spark, [prose(15, "new", syllables) for syllables in SYLLABLES.values()])
+    found = in_order(predict_languages(texts, model), "lang_pred", "score")
+    assert [lang for lang, score in found if score > 0.7] == list(SYLLABLES)
