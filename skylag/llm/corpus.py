@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skylag.sources.tables import table_path
 
-# A document is known by its id and a checksum of its text, so that null and repeated ids cannot mix up results.
+# A document is known by its id and a 64-bit hash of its text, so that null and repeated ids cannot mix up results.
 KEY = ["doc", "version"]
 LAST_ID = 2**63 - 1
 
@@ -40,7 +40,7 @@ def is_held_out() -> Column:
 
 
 def _key_columns() -> list[Column]:
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.hash("text")]
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.xxhash64("text")]
 
 
 def _unused_name() -> str:

@@ -126,9 +126,9 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness) -> DataF
     # The text from which others were copied shares the most buckets with them.
     centrality = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("centrality"))
     load = F.ceil(F.octet_length("text") / BYTES_PER_LOAD).alias("load")
-    candidates = materialize_as_table(
-        nodes.join(centrality, "node").join(texts, KEY).select("node", "centrality", "signature", "text", load)
-    )
+    candidates = nodes.join(centrality, "node").join(texts, KEY).select("node", "centrality", "signature", "text", load)
+    # A repeated row would give its node several texts, and multiply in every later join.
+    candidates = materialize_as_table(candidates.dropDuplicates(["node"]))
     joined = connected_components(_links_to_centres(members, candidates, nearness))
     return connected_components(_links_across(members, joined, candidates, nearness).union(joined))
 

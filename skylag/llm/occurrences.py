@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from skylag.llm.hashing import BASES, window_hashes
 # Hashing makes several numbers of every byte. Blocks of this size keep them in the processor's cache.
 BLOCK_BYTES = 1 << 17
 PIECES_PER_COMBINE = 500_000
-SCHEMA = "key long, check long, start int, length int, doc long, version int, repeated boolean, preceded boolean"
+SCHEMA = "key long, check long, start int, length int, doc long, version long, repeated boolean, preceded boolean"
 
 
 class Pieces(NamedTuple):
@@ -45,7 +45,7 @@ def compare_pieces(texts: DataFrame, cut: Callable[[pa.RecordBatch], Pieces]) ->
 
     Tasks compare their own pieces first and send one witness of each kind to meet those of other tasks. The rest
     have their answer by then, and are dealt by document. Rows are taken in a fixed order, so that a task which is
-    run again after a loss chooses the same witnesses.
+    run again after a loss chooses the same witnesses. Of a repeated row, each task reports two copies at most.
     """
     fields = arrow_schema(SCHEMA)
 
@@ -67,23 +67,34 @@ def compare_pieces(texts: DataFrame, cut: Callable[[pa.RecordBatch], Pieces]) ->
     )
 
 
+def _at_most_twice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by KEY, without the third and later of equal ones, which have nothing new to tell."""
+    recent = np.empty((0, len(KEY)), np.int64)
+    for batch in batches:
+        keys = np.concatenate([recent, np.column_stack([batch[name].to_numpy() for name in KEY])])
+        needed = np.ones(len(keys), bool)
+        needed[2:] = (keys[2:] != keys[:-2]).any(axis=1)
+        yield batch if needed.all() else batch.filter(needed[len(recent) :])
+        recent = keys[-2:]
+
+
 def _gathered(
     batches: Iterator[pa.RecordBatch], cut: Callable[[pa.RecordBatch], Pieces]
 ) -> Iterator[dict[str, np.ndarray]]:
     """The pieces of consecutive blocks with their documents' keys, about PIECES_PER_COMBINE at a time."""
     waiting: list[dict[str, np.ndarray]] = []
-    rows_seen = count = 0
+    count = 0
 
     def flush() -> dict[str, np.ndarray]:
         columns = {name: np.concatenate([part[name] for part in waiting]) for name in waiting[0]}
         waiting.clear()
         return columns
 
-    for block in cut_blocks(batches, BLOCK_BYTES):
+    for block in cut_blocks(_at_most_twice(batches), BLOCK_BYTES):
         pieces = cut(block)
         keys = {name: block[name].to_numpy()[pieces.row] for name in KEY}
-        waiting.append(pieces._asdict() | keys | {"row": pieces.row + rows_seen})
-        rows_seen, count = rows_seen + len(block), count + len(pieces.row)
+        waiting.append(pieces._asdict() | keys)
+        count += len(pieces.row)
         if count >= PIECES_PER_COMBINE:
             count = 0
             yield flush()
@@ -93,13 +104,13 @@ def _gathered(
 
 def _combine(pieces: dict[str, np.ndarray]) -> dict[str, np.ndarray | pa.Array]:
     order = np.argsort(pieces["key"], kind="stable")
-    key, check, doc, row = (pieces[name][order] for name in ("key", "check", "doc", "row"))
+    key, check, doc, version = (pieces[name][order] for name in ("key", "check", *KEY))
     heads = run_heads(key, check)
     kind = np.cumsum(heads) - 1
     repeated, preceded, witness = np.empty((3, len(order)), bool)
     repeated[order] = np.bincount(kind)[kind] > 1
     preceded[order] = doc > np.minimum.reduceat(doc, np.flatnonzero(heads))[kind]
-    witness[order] = heads | run_heads(row)
+    witness[order] = heads | run_heads(version)
     witness &= ~preceded
     return pieces | {
         "key": np.where(witness, pieces["key"].view(np.int64), pieces["doc"] ^ pieces["version"]),

@@ -60,7 +60,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
 
     at_cover = partial(_anchors, period=period, cover=difference_cover(period), width=window - period + 1)
     anchors = compare_pieces(originals.select("text", "doc_id", *KEY), at_cover)
-    shared = anchors.where("repeated").groupBy(*KEY).agg(F.collect_list("start").alias("anchors"))
+    shared = anchors.where("repeated").groupBy(*KEY).agg(F.collect_set("start").alias("anchors"))
     anchored = texts.join(shared, KEY).select("text", "doc_id", *KEY, "anchors")
     extended = compare_pieces(anchored, partial(_extend, period=period, window=window))
     findings = (
@@ -68,7 +68,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .select(*KEY, "start")
         .unionByName(copies, allowMissingColumns=True)
         .groupBy(*KEY)
-        .agg(F.collect_list("start").alias("starts"), F.bool_or(F.isnull("start")).alias("copy"))
+        .agg(F.collect_set("start").alias("starts"), F.bool_or(F.isnull("start")).alias("copy"))
     )
     return with_findings(
         documents,

@@ -61,21 +61,22 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, segments_per_
     undecided = materialize_as_table(join_groups(different, buckets, ["bucket"]))
 
     def with_texts(chosen: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct("bucket", "start", "length")))
+        in_order = F.sort_array(F.collect_set(F.struct("bucket", "start", "length")))
         wanted = chosen.groupBy(*KEY).agg(in_order.alias("segments"))
         return texts.join(wanted, KEY).select("text", "doc_id", *KEY, "segments")
 
     fits = F.col("size") <= segments_per_bucket
     sorted_in_tasks = _refine_in_tasks(with_texts(undecided.where(fits)), length)
     sorted_by_shuffle = compare_pieces(with_texts(undecided.where(~fits)), partial(_suffixes, length=length))
-    span = [*KEY, "start", "length"]
+    # A span is gathered as one number, with its start above its length, because sets of numbers are the cheapest.
+    span = [*KEY, (F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")).alias("span")]
     findings = (
         segments.where("repeated")
         .select(*span)
         .union(sorted_in_tasks.select(*span))
         .union(sorted_by_shuffle.where("repeated").select(*span))
         .groupBy(*KEY)
-        .agg(F.collect_list("start").alias("starts"), F.collect_list(F.expr("start + length")).alias("stops"))
+        .agg(F.collect_set("span").alias("spans"))
     )
     return with_findings(
         documents,
@@ -84,8 +85,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, segments_per_
             lambda: _remove,
             "n_bytes long, n_removed long, removed_spans array<struct<start: long, stop: long>>, kept_bytes binary",
             "text",
-            found["starts"].alias("starts"),
-            found["stops"].alias("stops"),
+            found["spans"].alias("spans"),
         ),
     )
 
@@ -157,12 +157,12 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarra
 
 def _refine_in_tasks(texts: DataFrame, length: int) -> DataFrame:
     """Bring the bytes of each bucket's segments together, and return the spans that repeat among them."""
-    segments = map_blocks(texts, _cut_out, "bucket long, doc long, version int, start int, data binary")
-    buckets = segments.groupBy("bucket").agg(
-        F.sum(F.length("data")).alias("n_bytes"), F.collect_list(F.struct(*KEY, "start", "data")).alias("segments")
-    )
-    spans = "doc long, version int, start int, length int"
-    return map_blocks(buckets.drop("bucket"), partial(_repeated_spans, length=length), spans, SORT_BYTES)
+    segments = map_blocks(texts, _cut_out, "bucket long, doc long, version long, start int, data binary")
+    buckets = segments.groupBy("bucket").agg(F.collect_set(F.struct(*KEY, "start", "data")).alias("segments"))
+    n_bytes = F.aggregate("segments", F.lit(0), lambda total, segment: total + F.length(segment["data"]))
+    sized = buckets.select(n_bytes.alias("n_bytes"), "segments")
+    spans = "doc long, version long, start int, length int"
+    return map_blocks(sized, partial(_repeated_spans, length=length), spans, SORT_BYTES)
 
 
 def _cut_out(block: pa.RecordBatch) -> dict:
@@ -202,8 +202,9 @@ def _suffixes(block: pa.RecordBatch, length: int) -> Pieces:
 
 def _remove(block: pa.RecordBatch) -> dict:
     data, offsets = Texts.of(block["text"])
-    row, starts = list_items(block["starts"])
-    lost = covered(len(data), offsets[row] + starts.to_numpy(), offsets[row] + block["stops"].flatten().to_numpy())
+    row, repeats = list_items(block["spans"])
+    start, length = np.divmod(repeats.to_numpy(), 1 << 32)
+    lost = covered(len(data), offsets[row] + start, offsets[row] + start + length)
 
     cuts = np.union1d(np.flatnonzero(run_heads(lost)), offsets)
     starts, stops = cuts[:-1][lost[cuts[:-1]]], cuts[1:][lost[cuts[:-1]]]
