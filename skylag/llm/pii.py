@@ -10,7 +10,7 @@ from __future__ import annotations
 import ipaddress
 import re
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from string import ascii_lowercase, digits
@@ -30,6 +30,7 @@ TRIAL_SECRET = "for trial runs only"
 ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 HEX = "0123456789abcdef"
 MONTHS = "January February March April May June July August September October November December".split()
+SHORT_MONTHS = [month[:3] for month in MONTHS]
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The values of an IPv4 octet by its number of digits, and those of the three parts of a social security number.
 OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -100,15 +101,25 @@ def _email(value: str, permute: Permutation) -> str:
     return f"{permute.string(mailbox, ALPHABETS, 'mailbox')}@{permute.string(domain, ALPHABETS, 'domain')}.{ending}"
 
 
-def _date(value: str, permute: Permutation, order: str) -> str:
-    """Days are permuted as days, so one date is linked across all ways of writing it."""
+def _date(
+    value: str,
+    permute: Permutation,
+    order: str,
+    months: Sequence[str] = MONTHS,
+    is_clear: Callable[[date], bool] = lambda day: True,
+) -> str:
+    """Days are permuted as days, so one date is linked across the ways of writing it.
+
+    An image that would be read as another format, like 03/04 with the day first, is permuted on until it `is_clear`.
+    """
     fields = dict(zip(order.split(), re.findall(r"\w+", value)))
-    day = date(**{name: MONTHS.index(field) + 1 if field in MONTHS else int(field) for name, field in fields.items()})
-    image = date.fromordinal(*permute.choices([day.toordinal()], [DAYS], "date"))
-    named = fields["month"] in MONTHS
+    day = date(**{name: months.index(field) + 1 if field in months else int(field) for name, field in fields.items()})
+    while not is_clear(image := date.fromordinal(*permute.choices([day.toordinal()], [DAYS], "date"))):
+        day = image
+    named = fields["month"] in months
     width = 1 if named else min(map(len, fields.values()))
     new = {name: f"{getattr(image, name):0{width}}" for name in fields}
-    written = iter((new | {"month": MONTHS[image.month - 1]} if named else new).values())
+    written = iter((new | {"month": months[image.month - 1]} if named else new).values())
     return re.sub(r"\w+", lambda _: next(written), value)
 
 
@@ -130,6 +141,9 @@ def _alone(pattern: str) -> str:
 
 
 _MONTH = f"(?:{'|'.join(MONTHS)})"
+_SHORT_MONTH = rf"(?:{'|'.join(SHORT_MONTHS)})\.?"
+_short_date = partial(_date, months=SHORT_MONTHS, is_clear=lambda day: MONTHS[day.month - 1] not in SHORT_MONTHS)
+_day_first_date = partial(_date, order="day month year", is_clear=lambda day: day.day > len(MONTHS))
 # Where two formats claim the same characters, the earlier one gets them.
 FORMATS = (
     Format("email", r"([\w.+-][\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,63})", _email),
@@ -148,11 +162,14 @@ FORMATS = (
     Format("phone", _alone(r"(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"), _phone),
     Format("phone", _alone(r"\+[1-9](?:[ .-]?\(?[0-9]\)?){6,13}[0-9]"), _phone),
     Format("date", "([0-9]{4}-[0-9]{2}-[0-9]{2})T[0-9]", partial(_date, order="year month day")),
-    Format("date", _alone("[0-9]{4}-[0-9]{2}-[0-9]{2}"), partial(_date, order="year month day")),
-    Format("date", _alone("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"), partial(_date, order="month day year")),
+    Format("date", _alone("[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}"), partial(_date, order="year month day")),
+    Format("date", _alone("[0-9]{1,2}[-/][0-9]{1,2}[-/][0-9]{4}"), partial(_date, order="month day year")),
+    Format("date", _alone("[0-9]{1,2}[-/][0-9]{1,2}[-/][0-9]{4}"), _day_first_date),
     Format("date", _alone(r"[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"), partial(_date, order="day month year")),
     Format("date", _alone(_MONTH + " [0-9]{1,2}, [0-9]{4}"), partial(_date, order="month day year")),
     Format("date", _alone("[0-9]{1,2} " + _MONTH + " [0-9]{4}"), partial(_date, order="day month year")),
+    Format("date", _alone(_SHORT_MONTH + " [0-9]{1,2}, [0-9]{4}"), partial(_short_date, order="month day year")),
+    Format("date", _alone("[0-9]{1,2} " + _SHORT_MONTH + " [0-9]{4}"), partial(_short_date, order="day month year")),
 )
 # Every value of every format has one of these. Texts without any never leave the JVM.
 TELLTALE = "[0-9@]|A[KS]IA"

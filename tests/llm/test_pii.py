@@ -80,6 +80,15 @@ def test_a_value_stays_linked_however_it_is_written():
     assert replaced("ANN@EXAMPLE.COM").lower() == replaced("ann@example.com")
 
 
+@pytest.mark.parametrize("layout", ["%d/%m/%Y", "%d-%m-%Y", "%Y/%m/%d", "%b %d, %Y", "%d %b. %Y"])
+def test_dates_with_the_day_first_or_a_short_month_keep_their_layout_and_lead_back(layout):
+    values = [date(year, 12, 13 + year % 19).strftime(layout) for year in range(1950, 2030)]
+    images = list(map(replaced, values))
+    assert len({datetime.strptime(image, layout) for image in images}) == len(values)
+    assert all(image != value for image, value in zip(images, values))
+    assert [replaced(image, step=-1) for image in images] == values
+
+
 def test_tasks_agree_on_pseudonyms_and_leave_other_texts_as_they_are(spark):
     clean = [*ODD_TEXTS, prose(200, 1), LOOK_ALIKES, "7" * 100_000 + "@" + "a." * 50_000]
     texts = [*clean, *(f"{prose(20, seed)} ann@example.com" for seed in range(9))]
