@@ -23,6 +23,7 @@ from skylag.llm.bag_minhash import Bags, Comparer, signatures, similarities
 from skylag.llm.blocks import Texts, block_column, map_blocks
 from skylag.llm.corpus import KEY, LAST_ID, keyed, read_corpus_table, whole_text, with_findings
 from skylag.operators.components import connected_components
+from skylag.operators.sizes import groups_fit
 from skylag.operators.skew import join_groups
 from skylag.workspace import materialize_as_table
 
@@ -126,9 +127,12 @@ def _components(nodes: DataFrame, texts: DataFrame, nearness: Nearness) -> DataF
     # The text from which others were copied shares the most buckets with them.
     centrality = members.groupBy("node").agg(F.sum(F.col("size") - 1).alias("centrality"))
     load = F.ceil(F.octet_length("text") / BYTES_PER_LOAD).alias("load")
-    candidates = nodes.join(centrality, "node").join(texts, KEY).select("node", "centrality", "signature", "text", load)
-    # A repeated row would give its node several texts, and multiply in every later join.
-    candidates = materialize_as_table(candidates.dropDuplicates(["node"]))
+    candidates = materialize_as_table(
+        nodes.join(centrality, "node").join(texts, KEY).select("node", "centrality", "signature", "text", load)
+    )
+    # A repeated row gives its node several equal texts, which would multiply in every later join.
+    if not groups_fit(candidates, ["node"], most_rows=1):
+        candidates = materialize_as_table(candidates.dropDuplicates(["node"]))
     joined = connected_components(_links_to_centres(members, candidates, nearness))
     return connected_components(_links_across(members, joined, candidates, nearness).union(joined))
 
