@@ -180,8 +180,9 @@ def forecast_error(forecasts: DataFrame, flights: DataFrame) -> DataFrame:
 def backtest_late_model(history: DataFrame, store: Store, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Store a model as of the cutoff, its scores for the later flights and their quality. Returns the scores."""
     past, later = split_history(history, cutoff)
-    save_late_model(train_late_model(past), cutoff, store)
-    scores = store.save(LATE_CHANCES, score_flights(later, load_late_model(store)))
+    model = train_late_model(past)
+    save_late_model(model, cutoff, store)
+    scores = store.save(LATE_CHANCES, score_flights(later, model))
     store.commit(LATE_MODEL_QUALITY.replace(score_quality(scores)))
     return scores
 

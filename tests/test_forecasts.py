@@ -118,6 +118,14 @@ def test_a_chance_is_never_certain(spark, store, late_flights):
     assert 0 < chance < 1 and was_late is None
 
 
+def test_the_stored_model_scores_as_the_fitted_one(spark, store):
+    past = [{"flight_date": date(2023, 1, 1), "carrier": f"C{number % 3}", "arr_delay": number} for number in range(20)]
+    flights = history(spark, [*past, {"carrier": "C0"}, {"carrier": "C2"}])
+    scores = forecasts.backtest_late_model(flights, store)
+    _, later = forecasts.split_history(flights, forecasts.DEFAULT_CUTOFF)
+    assert_same(forecasts.score_flights(later, forecasts.load_late_model(store)), scores)
+
+
 def test_a_fit_that_has_not_converged_is_refused(spark):
     examples = spark.range(50).selectExpr("array(string(id % 7), string(id % 5)) AS terms", "sign(id % 3) AS label")
     with pytest.raises(ArithmeticError, match="not converged"):
