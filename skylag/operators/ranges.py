missed_connections: make the counting blocks after the shuffle

Symptom: Counting connections shuffled about 30 times the size of the flight files.
Evidence: On 13 MB of files (the large input) it wrote and read 408 MB; 370 MB were 18.2 million block rows, about 35 per flight, that count_in_ranges made before its window's shuffle.
Fix: Shuffle each distinct flight by stopover and stretch of time, once as a departure and twice as an arrival, and make the blocks and the correction for return flights in the task; blocks have 16 parts, so two levels replace nine.
Effect: at 1 GB of input CPU 1378 -> 862 s, shuffle 4.88 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 269 -> 134 MB; at 6 GB of input CPU 5680 -> 3452 s, shuffle 23.69 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 45 -> 48 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 1354 -> 884 s, shuffle 4.88 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 269 -> 134 MB.

@@ -7,46 +7,87 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skylag.session import shuffle_partitions
+
+# A block has 2**PART_BITS parts. More parts mean fewer levels to sort, but more sums in each row.
+PART_BITS = 4
+PARTS = 2**PART_BITS
+
 
 def count_in_ranges(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], width: int, by: Sequence[str]
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    width: int,
+    by: Sequence[str],
+    unless_same: str | None = None,
 ) -> DataFrame:
     """Per value of the probes' columns `by`, how many `pairs` of a probe and a point there are, and how many `below`.
 
     A point has `at` and `value`. It pairs with a probe of the same keys if `at` is one of the `width`
     integers from the probe's `start` on, and is below if `value` is less than the probe's `limit`. A pair
-    counts as often as its probe's `weight` says, which may be negative.
+    counts as often as its probe's `weight` says, which may be negative, and not at all if both agree in the
+    column `unless_same`. There, as in the keys, null agrees with null.
 
-    As in a Fenwick tree, a range is a signed sum of a few blocks whose lengths are powers of two. Within a
-    block, a running sum in the order of the values answers all probes at once. So the work grows with
-    the distinct rows times the logarithm of the width, not with the pairs.
+    The integers are cut into stretches of `width`, so a range is one stretch, less its beginning, plus the
+    beginning of the next. A point is shuffled to its stretch and a probe to its two; the rest happens within
+    the task. The work grows with the distinct rows times the logarithm of the width, not with the pairs.
     """
-    top = (width - 1).bit_length()
-    start, stop = F.col("start"), F.col("start") + width
-
-    def block(level: int, number: Column, sign: Column) -> Column:
-        return F.struct(F.lit(level).alias("level"), number.alias("block"), sign.cast("int").alias("sign"))
-
-    parts = [block(top, F.shiftright(start, top), F.shiftright(stop, top) - F.shiftright(start, top))]
-    for level in range(top):
-        for end, sign in ((F.shiftright(stop, level), 1), (F.shiftright(start, level), -1)):
-            parts.append(block(level, end - 1, sign * end.bitwiseAND(1)))
+    compared = [*keys, unless_same] if unless_same else keys
     questions = (
-        probes.groupBy(*dict.fromkeys([*keys, *by]), "start", F.col("limit").alias("value"))
+        probes.groupBy(*dict.fromkeys([*compared, *by]), F.col("start").alias("at"), F.col("limit").alias("value"))
         .agg(F.sum("weight").alias("weight"))
-        .select("*", F.inline(F.array(*parts)))
-        .where("sign != 0")
-        .drop("start")
+        .withColumn("is_end", F.explode(F.lit([False, True])))
+        .withColumn("at", F.col("at") + F.when(F.col("is_end"), width).otherwise(0))
     )
-    blocks = F.posexplode(F.array(*(F.shiftright("at", level) for level in range(top + 1)))).alias("level", "block")
-    facts = points.groupBy(*keys, "at", "value").count().select(*keys, "value", "count", blocks)
+    facts = points.groupBy(*compared, "at", "value").agg(F.count("*").alias("weight"))
 
-    whole = Window.partitionBy(*keys, "level", "block")
-    before = whole.orderBy("value", F.asc_nulls_first("count")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
+    offset = F.pmod("at", F.lit(width))
+    stretch = F.col("at") - offset
+    # Rows multiply after the shuffle, so Spark must not merge partitions that look small before.
+    rows = (
         questions.unionByName(facts, allowMissingColumns=True)
-        .withColumns({"below": F.sum("count").over(before), "pairs": F.sum("count").over(whole)})
-        .where("sign IS NOT NULL AND pairs IS NOT NULL")
-        .groupBy(*by)
-        .agg(*(F.expr(f"sum(sign * weight * zeroifnull({name})) AS {name}") for name in ("pairs", "below")))
+        .repartition(shuffle_partitions(probes.sparkSession), stretch, *keys)
+        .withColumns({"stretch": stretch, "offset": offset})
     )
+    group, weight = ["stretch", *compared], F.col("weight")
+    if unless_same:
+        # All pairs are counted, and those that agree are counted once more with the opposite weight.
+        agreeing = F.col("agreeing")
+        rows = rows.withColumn("agreeing", F.explode(F.lit([False, True])))
+        rows = rows.withColumn(unless_same, F.when(agreeing, F.col(unless_same)))
+        group, weight = [*group, "agreeing"], F.when(agreeing, -weight).otherwise(weight)
+    shares = _count_in_stretches(rows, group, width)
+    return shares.groupBy(*by).agg(*(F.sum(weight * F.col(name)).alias(name) for name in ("pairs", "below")))
+
+
+def _count_in_stretches(rows: DataFrame, group: Sequence[str], width: int) -> DataFrame:
+    """What the start and the end of each range add to its `pairs` and `below`, in one row per level.
+
+    As in a Fenwick tree, a stretch is a block of parts, each of which is a block of the level below. The points
+    before an offset are those in the earlier parts of its block on every level. Within a block, running sums in
+    the order of the values answer all probes at once.
+    """
+    shifts = range(0, max(1, (width - 1).bit_length()), PART_BITS)
+    places = F.posexplode(F.array(*(F.shiftright("offset", shift) for shift in reversed(shifts))))
+    block, order = [*group, "level", "block"], ["value", F.asc_nulls_last("is_end")]
+    in_blocks = (
+        rows.select("*", places.alias("level", "place"))
+        .withColumns({"block": F.shiftright("place", PART_BITS), "part": (F.col("place") % PARTS).cast("int")})
+        # Left to the window, the sort would also carry the terms of all its sums.
+        .sortWithinPartitions(*block, *order)
+    )
+    is_point = F.isnull("is_end")
+
+    def share(last_row: int) -> Column:
+        frame = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+
+        def in_first(parts: int) -> Column:
+            return F.sum(F.when(is_point & (F.col("part") < parts), F.col("weight")).otherwise(0)).over(frame)
+
+        earlier = F.get(F.array(F.lit(0), *map(in_first, range(1, PARTS))), "part")
+        whole_stretch = F.when(F.col("level") == 0, in_first(PARTS)).otherwise(0)
+        return F.when(F.col("is_end"), earlier).otherwise(whole_stretch - earlier)
+
+    shares = in_blocks.withColumns({"pairs": share(Window.unboundedFollowing), "below": share(Window.currentRow)})
+    return shares.where(~is_point & (F.col("pairs") != 0))

@@ -71,8 +71,7 @@ def _planned_flights(lines: DataFrame) -> DataFrame:
 def broken_connections(lines: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
     """Per stopover and day, the planned changes of `shortest` to `longest` minutes, and those that delays broke.
 
-    Flights are never paired. All onward flights are counted, and those that lead straight back are counted
-    once more with the weight -1.
+    Flights are never paired. All onward flights are counted, less those that lead straight back.
     """
     if longest < shortest:
         raise ValueError("the longest time to change is less than the shortest")
@@ -82,24 +81,22 @@ def broken_connections(lines: DataFrame, shortest: int = 30, longest: int = 180)
     flights = having(timed, "due", "dep_delay").select("flight_date", *ROUTE, "planned", "due", *delays)
     flights = materialize_as_table(flights)
 
-    def in_all_and_by(end: str) -> Column:
-        return F.explode(F.array(F.lit(None), end)).alias("far_end")
-
     inbound = flights.select(
         F.col("dest").alias("stopover"),
-        in_all_and_by("origin"),
+        F.col("origin").alias("far_end"),
         "flight_date",
         (F.col("due") + shortest).alias("start"),
         (F.col("due") + F.col("arr_delay") + shortest).alias("limit"),
-    ).withColumn("weight", F.when(F.isnull("far_end"), 1).otherwise(-1))
+        F.lit(1).alias("weight"),
+    )
     onward = flights.select(
         F.col("origin").alias("stopover"),
-        in_all_and_by("dest"),
+        F.col("dest").alias("far_end"),
         F.col("planned").alias("at"),
         (F.col("planned") + F.col("dep_delay")).alias("value"),
     )
     width = longest - shortest + 1
-    counts = count_in_ranges(inbound, onward, ["stopover", "far_end"], width, by=["stopover", "flight_date"])
+    counts = count_in_ranges(inbound, onward, ["stopover"], width, ["stopover", "flight_date"], unless_same="far_end")
     return counts.where("pairs > 0").withColumnsRenamed({"pairs": "connections", "below": "missed"})
 
 

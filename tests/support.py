@@ -116,6 +116,21 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run a query and add up the rows that its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> list:
     floats_last = sorted(enumerate(row), key=lambda cell: cell[1] is None or isinstance(cell[1], float))
     return [(position, value is not None, value) for position, value in floats_last]

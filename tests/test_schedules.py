@@ -6,7 +6,17 @@ import pytest
 from skylag.catalog import QUERIES
 from skylag.definitions import library_definitions
 from skylag.plans.schedules import TIMETABLE, broken_connections, rebookings, timetable
-from tests.support import assert_same, file_rows, flight_line, frame, history, rows, run_sql, write_tables
+from tests.support import (
+    assert_same,
+    file_rows,
+    flight_line,
+    frame,
+    history,
+    rows,
+    run_sql,
+    shuffled_rows,
+    write_tables,
+)
 
 
 def january(day):
@@ -46,6 +56,17 @@ def test_connections_include_both_limits_and_reach_over_midnight(spark):
     assert rows(broken_connections(flights, 29, 29)) == [("BBB", january(1), 2, 2)]
 
 
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_connections_shuffle_a_few_rows_per_flight_and_none_for_its_copies(spark, copies):
+    flights = [
+        {"origin": origin, "dest": dest, "planned": f"{hour:02}{minute:02}", "landed": f"{hour + 2:02}{minute:02}"}
+        for origin, dest in [("AAA", "BBB"), ("BBB", "AAA"), ("BBB", "CCC")]
+        for hour in range(20)
+        for minute in range(0, 60, 7)
+    ]
+    assert 0 < shuffled_rows(broken_connections(lines(spark, *flights, *flights[:1] * copies))) < 6 * len(flights)
+
+
 def test_a_cancelled_flight_gets_the_first_that_really_left_after_it(spark):
     flights = lines(
         spark,

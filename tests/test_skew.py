@@ -49,6 +49,43 @@ def test_counts_in_ranges_are_those_of_all_pairs(spark, width):
     ]
 
 
+@pytest.mark.parametrize("width", [1, 16, 17, 151, 256, 257])
+def test_counts_in_ranges_leave_out_pairs_that_agree(spark, width):
+    draw = Random(width)
+
+    def drawn(count):
+        codes, reach = [None, "", "A"], range(-2 * width, 2 * width)
+        return [(*draw.choices(codes, k=2), draw.choice(reach), draw.randrange(9)) for _ in range(count)]
+
+    points = drawn(400) + drawn(5) * 20
+    probes = [(*probe, number, draw.choice([-1, 1, 3])) for number, probe in enumerate(drawn(80))]
+    counted = count_in_ranges(
+        frame(spark, probes * 2, "side string, kind string, start bigint, limit int, probe int, weight int"),
+        frame(spark, points, "side string, kind string, at bigint, value int"),
+        ["side"],
+        width,
+        by=["probe"],
+        unless_same="kind",
+    )
+    assert rows(counted.where("pairs != 0")) == [
+        (number, 2 * weight * len(values), 2 * weight * sum(value < limit for value in values))
+        for side, kind, start, limit, number, weight in probes
+        if (values := [value for s, k, at, value in points if s == side and k != kind and 0 <= at - start < width])
+    ]
+
+
+def test_a_null_place_is_in_no_range_and_a_null_value_is_the_least(spark):
+    probes = [(1, None, 5, 1), (2, 0, None, 1), (3, 0, 5, 1)]
+    counted = count_in_ranges(
+        frame(spark, probes, "probe int, start bigint, limit int, weight int"),
+        frame(spark, [(None, 1), (3, None), (4, 7)], "at bigint, value int"),
+        [],
+        20,
+        by=["probe"],
+    )
+    assert rows(counted) == [(2, 2, 0), (3, 2, 1)]
+
+
 def test_a_loop_keeps_only_its_last_pass(spark):
     halved = until_settled(spark.range(9), lambda numbers: numbers.selectExpr("id div 2 AS id"), "id > 0")
     assert rows(halved) == [(0,)] * 9
