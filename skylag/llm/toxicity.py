score_document_toxicity: find equal training texts by their digests

Symptom: Every labelled text was shuffled whole, only so that equal texts count once.
Evidence: On 0.51 GB of documents (the large input), grouping by text made 168 of the 324 shuffled MB and removed 3,163 of 76,736 rows.
Fix: Restore and store the texts in the tasks that read them, shuffle only their SHA-256 digests, and leave out the surplus copies by number; that list is broadcast only after it has been measured to be small.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 589 -> 564 s, shuffle 0.31 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.34 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 67 -> 51 MB; at 6 GB of input CPU 2288 -> 2239 s, shuffle 0.36 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.47 -> 18.67 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 101 -> 51 MB; with hot keys, at 0.6 GB of input CPU 353 -> 362 s, shuffle 0.14 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 50 -> 45 MB.

@@ -19,6 +19,7 @@ from skylag.llm.corpus import is_held_out, read_corpus_table, whole_text, with_f
 from skylag.llm.deobfuscation import CharacterModel, Restorer, restore_texts
 from skylag.llm.hashing import range_hashes
 from skylag.llm.letters import SPACE, folding_table, letter_stream
+from skylag.operators.joins import broadcast_if_fits
 from skylag.workspace import materialize_as_table
 
 SHORTEST_STEM, LONGEST_STEM = 3, 9
@@ -85,8 +86,7 @@ def fit_toxicity(
     drawn = known.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
     drawn = F.broadcast(drawn.orderBy(F.xxhash64("doc_id")).limit(most_labels))
     labelled = documents.select("doc_id", whole_text()).join(drawn, "doc_id")
-    examples = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    examples = materialize_as_table(restore_texts(examples, characters).select("restored_text", "toxic"))
+    examples = _distinct_examples(restore_texts(labelled, characters))
 
     lexicon, folding = _fit_lexicon(examples, most_stems), folding_table()
 
@@ -102,6 +102,25 @@ def fit_toxicity(
     return ToxicityModel(characters, lexicon, coefficients)
 
 
+def _distinct_examples(labelled: DataFrame) -> DataFrame:
+    """The `restored_text` and `toxic` of one copy of each text, a toxic one if there is any.
+
+    Texts are stored by the tasks that read them. Only their SHA-256 digests are shuffled to find the surplus copies.
+    """
+    stored = materialize_as_table(
+        labelled.select(
+            "restored_text",
+            "toxic",
+            F.unhex(F.sha2("text", 256)).alias("digest"),
+            F.monotonically_increasing_id().alias("copy"),
+        )
+    )
+    first_toxic = F.min(F.when(F.col("toxic") == 1, F.col("copy")))
+    kept = stored.groupBy("digest").agg(F.coalesce(first_toxic, F.min("copy")).alias("copy"))
+    surplus = materialize_as_table(stored.select("copy").join(kept, "copy", "left_anti"))
+    return stored.join(broadcast_if_fits(surplus), "copy", "left_anti").drop("copy", "digest")
+
+
 def _fit_lexicon(examples: DataFrame, most_stems: int) -> Lexicon:
     folding = folding_table()
 

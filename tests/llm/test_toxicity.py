@@ -1,5 +1,7 @@
 import random
+import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ DISGUISES = {
 }
 
 
+def example(number):
+    insults = random.Random(number).choices(INSULTS, k=3) if number % 5 == 0 else []
+    return " ".join([prose(20 + number % 90, number), *insults])
+
+
+def fitted(spark, documents, labels):
+    documents = frame(spark, documents, "doc_id bigint, text string")
+    return fit_toxicity(documents, frame(spark, labels, "doc_id bigint, toxic int"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    def text(number):
-        insults = random.Random(number).choices(INSULTS, k=3) if number % 5 == 0 else []
-        return " ".join([prose(20 + number % 90, number), *insults])
-
     labels = frame(spark, [(number, int(number % 5 == 0)) for number in range(600)], "doc_id bigint, toxic int")
-    return fit_toxicity(corpus(spark, map(text, range(600))), labels)
+    return fit_toxicity(corpus(spark, map(example, range(600))), labels)
 
 
 def test_disguised_words_are_restored(spark, model):
@@ -64,6 +72,28 @@ def test_without_labels_nothing_is_toxic(spark):
     assert in_order(score_toxicity(documents, untaught), "predicted") == [0, 0]
 
 
+def test_no_text_is_shuffled_for_learning(spark, stored_plans, many_tasks):
+    fitted(spark, [(1, example(0)), (2, example(0)), (3, example(1))], [(1, 1), (2, 0), (3, 0)])
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(stored_plans))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+def test_equal_texts_teach_once_and_as_toxic_if_any_of_them_is(spark):
+    # The text 101 is a made-up disguise of the text 102. They are restored alike, but are two examples.
+    documents = [*enumerate(map(example, range(100))), (100, ""), (101, "ka 1d10t"), (102, "ka idiot")]
+    labels = [(number, int(number % 5 == 0 or number > 100)) for number in range(103)]
+    plain = fitted(spark, [*documents, (103, example(103))], [*labels, (103, 0)])
+
+    copies = [(200, example(5)), (201, example(10)), (202, None), *documents[:8]]
+    under_odd_ids = [(1, example(103)), (None, example(105)), (203, example(110))]
+    relabelled = dict(labels) | {5: 0, 200: 1, 201: 0, 202: 0, None: 1, 203: None}
+    odd = fitted(spark, copies + documents + under_odd_ids, [*relabelled.items(), (15, 0)])
+
+    assert len(plain.lexicon.stems) > 1
+    np.testing.assert_equal(tuple(odd.lexicon), tuple(plain.lexicon))
+    np.testing.assert_allclose(odd.coefficients, plain.coefficients, atol=2e-5)
+
+
 def test_held_out_documents_of_the_sample_are_classified_well(spark, large_sample_dir):
     scored = score_document_toxicity(spark, large_sample_dir).where("held_out")
     scored = scored.join(read_corpus_table(spark, large_sample_dir, "labels"), "doc_id")
