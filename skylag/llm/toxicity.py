score_document_toxicity: shuffle fewer stem counts

Symptom: To learn the lexicon, every task shuffled a count for every stem it had seen, though only a stem seen twice in toxic texts can enter.
Evidence: On 0.51 GB of documents (the large input), 11.1 million stem counts from 19 tasks made 158 of the 183 shuffled MB and held the most memory of any task.
Fix: Count the toxic texts first and shuffle from harmless ones only the stems repeated there plus a total, in tasks sized by bytes of text; the list of stems is sent only if it fits 16 MB, otherwise all are shuffled.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 589 -> 564 s, shuffle 0.31 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 2.34 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 67 -> 51 MB; at 6 GB of input CPU 2288 -> 2239 s, shuffle 0.36 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.47 -> 18.67 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 101 -> 51 MB; with hot keys, at 0.6 GB of input CPU 353 -> 362 s, shuffle 0.14 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 50 -> 45 MB.

@@ -7,6 +7,7 @@ probability.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,11 @@ SHORTEST_STEM, LONGEST_STEM = 3, 9
 # A stem enters the lexicon if, at this many standard deviations, it is this many times as frequent in toxic texts.
 CONFIDENCE, LEAST_RATIO = 3.0, 4.0
 RIDGE = 0.1
+# The most stem hashes that are sent to the tasks as a filter, which is 16 MB.
+MOST_CANDIDATES = 2**21
+LAST_STEM = np.iinfo(np.int64).max
+# The bytes of text of which one task counts all stems, or only the candidates, which bound its memory.
+BYTES_FOR_ALL_STEMS, BYTES_FOR_CANDIDATES = 8 << 20, 32 << 20
 
 
 class Lexicon(NamedTuple):
@@ -103,7 +109,7 @@ def fit_toxicity(
 
 
 def _distinct_examples(labelled: DataFrame) -> DataFrame:
-    """The `restored_text` and `toxic` of one copy of each text, a toxic one if there is any.
+    """The `restored_text`, `toxic` and `size` of one copy of each text, a toxic one if there is any.
 
     Texts are stored by the tasks that read them. Only their SHA-256 digests are shuffled to find the surplus copies.
     """
@@ -111,6 +117,7 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
         labelled.select(
             "restored_text",
             "toxic",
+            F.octet_length("text").alias("size"),
             F.unhex(F.sha2("text", 256)).alias("digest"),
             F.monotonically_increasing_id().alias("copy"),
         )
@@ -121,7 +128,11 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return stored.join(broadcast_if_fits(surplus), "copy", "left_anti").drop("copy", "digest")
 
 
-def _fit_lexicon(examples: DataFrame, most_stems: int) -> Lexicon:
+def _sightings(examples: DataFrame, candidates: np.ndarray | None = None) -> DataFrame:
+    """Per block of examples and `stem`, how often it is sighted in `toxic` and in `harmless` texts.
+
+    `candidates` are sorted hashes that end in LAST_STEM. If they are given, all other stems are summed under that one.
+    """
     folding = folding_table()
 
     def sightings(block: pa.RecordBatch) -> dict:
@@ -134,12 +145,35 @@ def _fit_lexicon(examples: DataFrame, most_stems: int) -> Lexicon:
             name: np.bincount(place, np.repeat(np.bincount(word, seen), np.diff(words.offsets))).astype(np.int64)
             for name, seen in (("toxic", toxic), ("harmless", 1 - toxic))
         }
+        if candidates is not None:
+            wanted = candidates[np.searchsorted(candidates, stems)] == stems
+            stems = np.append(stems[wanted], LAST_STEM)
+            counts = {name: np.append(count[wanted], count[~wanted].sum()) for name, count in counts.items()}
         return {"stem": stems} | counts
 
+    # Every task shuffles the common stems again, so the number of tasks follows the text and not its many files.
+    # There are two at least, because a single one would hold the partial and the final sums at once.
+    size = examples.agg(F.sum("size")).first()[0] or 0
+    tasks = max(2, math.ceil(size / (BYTES_FOR_ALL_STEMS if candidates is None else BYTES_FOR_CANDIDATES)))
+    return map_blocks(examples.coalesce(tasks), sightings, "stem long, toxic long, harmless long")
+
+
+def _fit_lexicon(examples: DataFrame, most_stems: int) -> Lexicon:
+    """Only a stem that is sighted twice in toxic texts can enter, so those texts are counted first.
+
+    Of harmless texts, just these stems and a total are shuffled, unless they are too many to be sent to the tasks.
+    """
     totals = F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless")
-    counted = map_blocks(examples, sightings, "stem long, toxic long, harmless long")
+    of_toxic = materialize_as_table(_sightings(examples.where("toxic = 1")).groupBy("stem").agg(*totals))
+    toxic_total, repeats = of_toxic.agg(F.sum("toxic"), F.count_if(F.col("toxic") > 1)).first()
+    repeated, candidates = of_toxic.where("toxic > 1"), None
+    if repeats <= MOST_CANDIDATES:
+        candidates = np.append(np.sort(repeated.select("stem").toArrow()["stem"].to_numpy()), LAST_STEM)
+
+    counted = _sightings(examples.where("toxic = 0"), candidates).unionByName(repeated)
     stems = materialize_as_table(counted.groupBy("stem").agg(*totals))
-    in_toxic, in_harmless = (1 + (total or 0) for total in stems.agg(*totals).first())
+    harmless_total = stems.agg(F.sum("harmless")).first()[0]
+    in_toxic, in_harmless = (1 + (total or 0) for total in (toxic_total, harmless_total))
 
     def weight(toxic: Column, harmless: Column) -> Column:
         """The log of how far the lower end of Wilson's interval for the stem's odds lies above LEAST_RATIO."""
@@ -158,7 +192,7 @@ def _fit_lexicon(examples: DataFrame, most_stems: int) -> Lexicon:
     strongest = weighed.where("greatest > 0").orderBy(F.desc("greatest"), "stem").limit(most_stems).toArrow()
     hashes, *weights = (column.to_numpy() for column in strongest.sort_by("stem"))
     # A last stem without weight gives every search a place to end.
-    return Lexicon(np.append(hashes, np.iinfo(np.int64).max), np.pad(weights, ((0, 0), (0, 1))))
+    return Lexicon(np.append(hashes, LAST_STEM), np.pad(weights, ((0, 0), (0, 1))))
 
 
 def _evidence(texts: pa.Array, reading: np.ndarray, lexicon: Lexicon, folding: np.ndarray) -> np.ndarray:

@@ -1,13 +1,16 @@
 import random
 import re
+import string
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skylag.llm import toxicity
 from skylag.llm.corpus import read_corpus_table
 from skylag.llm.deobfuscation import restore_texts
 from skylag.llm.toxicity import fit_toxicity, score_document_toxicity, score_toxicity
+from skylag.workspace import materialize_as_table
 from tests.llm.texts import corpus, in_order, prose
 from tests.support import frame
 
@@ -72,6 +75,33 @@ def test_without_labels_nothing_is_toxic(spark):
     assert in_order(score_toxicity(documents, untaught), "predicted") == [0, 0]
 
 
+def test_stems_of_harmless_texts_alone_are_not_kept_but_weigh_as_if_they_were(spark, monkeypatch):
+    stored_stems = []
+
+    def noted(rows):
+        stored = materialize_as_table(rows)
+        if "stem" in stored.columns:
+            stored_stems.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(toxicity, "materialize_as_table", noted)
+    texts = [*map(example, range(30)), None, "", *(prose(300, seed, string.ascii_lowercase) for seed in range(60))]
+    labels = [(number, int(number <= 30 and number % 5 == 0)) for number in range(len(texts))]
+    filtered, most_kept = fitted(spark, enumerate(texts), labels), max(stored_stems)
+
+    monkeypatch.setattr(toxicity, "MOST_CANDIDATES", 0)
+    unfiltered = fitted(spark, enumerate(texts), labels)
+    assert 5 * most_kept < stored_stems[-1]
+    assert len(filtered.lexicon.stems) > 1
+    np.testing.assert_equal(tuple(filtered.lexicon), tuple(unfiltered.lexicon))
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_examples_of_one_kind_give_no_lexicon(spark, toxic):
+    taught = fitted(spark, enumerate([example(0), example(5), None]), [(number, toxic) for number in range(3)])
+    assert not taught.lexicon.weights.any()
+
+
 def test_no_text_is_shuffled_for_learning(spark, stored_plans, many_tasks):
     fitted(spark, [(1, example(0)), (2, example(0)), (3, example(1))], [(1, 1), (2, 0), (3, 0)])
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "".join(stored_plans))
